@@ -20,6 +20,11 @@ HEADERS = {
 }
 
 _COUNT = Rule(text.passenger_count, "not_integer")
+COUNT_FIELDS = (
+    Field("passageiros_pagantes", "passpag", _COUNT),
+    Field("passageiros_com_gratuidade", "passgra", _COUNT),
+    Field("tot_passageiros_transportados", "passtot", _COUNT),
+)
 
 # A bad date does not reject its row: the passengers still count, with an unknown day.
 FIELDS = (
@@ -28,9 +33,7 @@ FIELDS = (
     Field("lote", "lote", text_up_to(50)),
     Field("empresa", "empresa", text_up_to(100)),
     Field("linha", "linha", text_up_to(100)),
-    Field("passageiros_pagantes", "passpag", _COUNT),
-    Field("passageiros_com_gratuidade", "passgra", _COUNT),
-    Field("tot_passageiros_transportados", "passtot", _COUNT),
+    *COUNT_FIELDS,
 )
 
 

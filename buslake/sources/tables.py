@@ -47,3 +47,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files."""
     scan = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     return spread(scan) if name in _FILE_TABLES else scan
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Scan several tables of one folder."""
+    return [read_table(spark, folder, name) for name in names]
