@@ -10,6 +10,8 @@ from buslake.operators.fixes import (
     PREVIOUS,
     VEHICLE,
     distinct_fixes,
+    line_fixes,
+    line_steps,
     with_steps,
 )
 from buslake.operators.graph import connected_components
@@ -112,11 +114,8 @@ def daily_distance(positions: DataFrame) -> DataFrame:
 
 def speed_by_hour(positions: DataFrame) -> DataFrame:
     """Each line's running speed by local hour of day, beside its speed over all hours."""
-    fixes = distinct_fixes(_in_service(positions), "codigo_linha")
-    stayed_on_line = F.col("codigo_linha") == F.col("previous_codigo_linha")
     hourly = (
-        with_steps(fixes, "codigo_linha")
-        .where(stayed_on_line & (F.col("speed_kmh") <= MAX_SPEED_KMH))
+        line_steps(line_fixes(positions))
         .groupBy("codigo_linha", _local_hour("horario_localizacao"))
         .agg(
             F.count("*").alias("steps"),

@@ -40,3 +40,15 @@ def with_steps(fixes: DataFrame, *carried: str) -> DataFrame:
     return stepped.withColumn("step_km", geo.distance_m(PREVIOUS, VEHICLE) / 1000).withColumn(
         "speed_kmh", F.try_divide(F.col("step_km") * 3600, "gap_s")
     )
+
+
+def line_fixes(positions: DataFrame) -> DataFrame:
+    """The distinct fixes of vehicles that were running on a line, with that line."""
+    return distinct_fixes(positions.where(F.isnotnull("codigo_linha")), "codigo_linha")
+
+
+def line_steps(fixes: DataFrame) -> DataFrame:
+    """The steps between `line_fixes` that stay on one line, without signal gaps and jumps."""
+    stayed_on_line = F.col("codigo_linha") == F.col("previous_codigo_linha")
+    plausible = F.col("speed_kmh") <= MAX_SPEED_KMH
+    return with_steps(fixes, "codigo_linha").where(stayed_on_line & plausible)

@@ -25,7 +25,8 @@ def outcomes(attempts: DataFrame) -> DataFrame:
 
 def term_counts(sweeps: DataFrame) -> DataFrame:
     """Per endpoint and search term: its requests, its hits, and the codes that only it finds."""
-    parsed = documents.parse_bodies(sweeps, f"array<{json_values.object_type(['cl', 'cp'])}>")
+    answered = sweeps.withColumn("body", F.when(F.col("http_status") == 200, F.col("body")))
+    parsed = documents.parse_bodies(answered, f"array<{json_values.object_type(['cl', 'cp'])}>")
     is_line = F.col("endpoint") == client.LINE_SEARCH.path
     code = json_values.as_code(F.when(is_line, F.col("hit.cl")).otherwise(F.col("hit.cp")))
     found = (

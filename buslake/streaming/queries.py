@@ -1,0 +1,33 @@
+"""The live capture as a function of `(spark, sf_dir)`, where `sf_dir` is a folder of tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from buslake.plans.snapshots import POSITIONS, PREDICTIONS, Feed
+from buslake.session import scratch_folder
+from buslake.sources.service import RehearsedService, Service
+from buslake.sources.tables import read_table
+from buslake.storage.lake import Lake
+from buslake.streaming.ingest import capture_feeds
+
+
+def live_feed_capture(spark: SparkSession, sf_dir: str, service: Service | None = None) -> DataFrame:
+    """The documents that one trigger of the capture stream lands for the lines in `bus_lines`.
+
+    Pass a `LiveService` to poll for real. By default the same client logs in, asks and retries
+    against the recorded `api_responses`.
+    """
+    service = service or RehearsedService(read_table(spark, sf_dir, "api_responses"))
+    lake, lines = Lake.scratch(spark), read_table(spark, sf_dir, "bus_lines")
+    checkpoint = scratch_folder(spark, "checkpoint")
+    capture_feeds(service, lake, checkpoint, lines, drain=True).awaitTermination()
+
+    def landed(feed: Feed) -> DataFrame:
+        return (
+            feed.raw(lake)
+            .read()
+            .groupBy(F.lit(feed.dataset).alias("dataset"), "file_name", "captured_at")
+            .agg(F.sum(F.length("body")).alias("body_chars"))
+        )
+
+    return landed(POSITIONS).union(landed(PREDICTIONS))
