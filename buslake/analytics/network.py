@@ -12,13 +12,13 @@ from buslake.operators.arrivals import upcoming
 from buslake.operators.graph import connected_components, shortest_paths
 from buslake.operators.ranking import percentiles
 from buslake.operators.similarity import similar_sets
-from buslake.operators.skew import join_in_blocks, join_summary
+from buslake.operators.skew import broadcast_if_few, join_in_blocks, join_summary
 from buslake.session import materialize
 
 DAMPING = 0.85
 CENTRALITY_ITERATIONS = 20
 
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def components(line_stops: DataFrame) -> DataFrame:
@@ -60,22 +60,18 @@ def rides_from_hub(line_stops: DataFrame) -> DataFrame:
 def centrality(line_stops: DataFrame, iterations: int = CENTRALITY_ITERATIONS) -> DataFrame:
     """How likely a traveller who keeps changing lines at random is to be at each stop."""
     served = materialize(served_stops(line_stops))
-    stops = served.groupBy("codigo_parada").agg(F.count("*").alias("lines"))
-    even_share = 1 / max(stops.count(), 1)
-    scores = stops.withColumn("score", F.lit(even_share))
+    pairs, stops = served.agg(F.count("*"), F.count_distinct("codigo_parada")).first()
+    links = broadcast_if_few(served, pairs)
+    even_share = 1 / max(stops, 1)
+    line_count = F.count("*").alias("lines")
+    # A line hands each of its stops the mean of what they all sent it.
+    share = F.avg(F.col("score") / F.col("lines")).alias("share")
+    score = ((1 - DAMPING) * even_share + DAMPING * F.sum("share")).alias("score")
+    scores = served.groupBy("codigo_parada").agg(line_count, F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        # A line hands each of its stops the mean of what they all sent it.
-        lines = (
-            join_summary(served, scores, "codigo_parada")
-            .groupBy("codigo_linha")
-            .agg(F.avg(F.col("score") / F.col("lines")).alias("share"))
-        )
-        score = (1 - DAMPING) * even_share + DAMPING * F.sum("share")
-        scores = (
-            join_summary(served, lines, "codigo_linha")
-            .groupBy("codigo_parada")
-            .agg(F.count("*").alias("lines"), score.alias("score"))
-        )
+        lines = join_summary(links, scores, "codigo_parada").groupBy("codigo_linha").agg(share)
+        received = join_summary(links, lines, "codigo_linha")
+        scores = received.groupBy("codigo_parada").agg(line_count, score)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores

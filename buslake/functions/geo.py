@@ -1,5 +1,6 @@
 """Distances on the globe, and a grid that turns "near" into an equi-join key."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -26,14 +27,24 @@ def located(point: Point) -> Column:
     return possible & ((latitude != 0) | (longitude != 0))
 
 
-def distance_m(start: Point, end: Point) -> Column:
-    """The haversine distance in metres."""
+def _haversine(start: Point, end: Point) -> Column:
     north = F.sin(F.radians(F.col(end.latitude) - F.col(start.latitude)) / 2)
     east = F.sin(F.radians(F.col(end.longitude) - F.col(start.longitude)) / 2)
     narrowing = F.cos(F.radians(start.latitude)) * F.cos(F.radians(end.latitude))
-    half_chord = F.sqrt(F.pow(north, 2) + narrowing * F.pow(east, 2))
+    return F.pow(north, 2) + narrowing * F.pow(east, 2)
+
+
+def distance_m(start: Point, end: Point) -> Column:
+    """The haversine distance in metres."""
     # Floating-point error can push opposite points just past the domain of asin.
-    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(half_chord), F.pi() / 2)
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(_haversine(start, end))), F.pi() / 2)
+
+
+def within(start: Point, end: Point, radius_m: float) -> Column:
+    """Whether two points are at most `radius_m` apart; much cheaper than their distance."""
+    angle = radius_m / EARTH_RADIUS_M
+    in_band = F.abs(F.col(end.latitude) - F.col(start.latitude)) <= math.degrees(angle) * 1.001
+    return in_band & (_haversine(start, end) <= math.sin(angle / 2) ** 2)
 
 
 def cell(point: Point, side_m: float, shift: float = 0.0) -> Column:
@@ -46,7 +57,9 @@ def cell(point: Point, side_m: float, shift: float = 0.0) -> Column:
         raise ValueError(f"cells must be at least {SMALLEST_CELL_M} m wide")
     latitude, longitude = map(F.radians, point)
     axes = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return sum(
+    number = sum(
         F.floor(axis * (EARTH_RADIUS_M / side_m) + shift) * stride
         for axis, stride in zip(axes, AXIS_STRIDES)
     )
+    # A key that cannot be null spares joins from computing it again for their null check.
+    return F.coalesce(number, F.lit(0))

@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from buslake.operators.skew import broadcast_if_few, join_summary
 from buslake.session import checkpoint, materialize
 
 
@@ -16,43 +17,41 @@ def _stored_and_counted(
     return store(rows.observe(seen, F.count_if(counted).alias("rows"))), seen.get["rows"]
 
 
-def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    joined = edges.join(leaders.withColumnRenamed("node", end), end)
-    return joined.drop(end).withColumnRenamed("leader", end)
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the lowest hash in this step."""
+    both_ends = F.explode(F.array("a", "b"))
+    offers = edges.withColumn("node", both_ends).withColumn("leader", both_ends)
+    lowest = F.min_by("leader", F.xxhash64("leader", F.lit(step)))
+    return offers.groupBy("node").agg(lowest.alias("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of undirected `(a, b)` edges a `label` that only its component has.
 
-    At every step each node merges into the neighbour with the lowest hash. The graph shrinks by
-    a constant factor in expectation, so even a long chain needs only logarithmically many steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    At every step each node follows the neighbour with the lowest hash, twice, and merges into the
+    node it reaches. The graph shrinks by a constant factor in expectation, so even a long chain
+    needs only logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     merges = []
     for step in count():
-        ends = F.array("a", "b")
-        lower = F.when(
-            F.xxhash64("a", F.lit(step)) <= F.xxhash64("b", F.lit(step)), F.col("a")
-        ).otherwise(F.col("b"))
-        offers = edges.select(F.explode(ends).alias("node"), lower.alias("leader"))
-        leaders = materialize(
-            offers.groupBy("node").agg(
-                F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("leader")
-            )
-        )
-        merges.append(leaders)
-        merged = _renamed(_renamed(edges, "a", leaders), "b", leaders).where("a != b")
-        simple = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, left = _stored_and_counted(simple.distinct(), F.lit(True), materialize)
-        if not left:
+        edges, size = _stored_and_counted(edges.distinct(), F.lit(True), materialize)
+        if merges and not size:
             break
-
-    labels = merges.pop().withColumnRenamed("leader", "label")
-    for leaders in reversed(merges):
-        later = labels.withColumnRenamed("node", "leader")
-        labels = leaders.join(later, "leader", "left").select(
-            "node", F.coalesce("label", "leader").alias("label")
+        first = _leaders(edges, step)
+        second = broadcast_if_few(first.toDF("leader", "top"), 2 * size)
+        leaders = broadcast_if_few(join_summary(first, second, "leader").drop("leader"), 2 * size)
+        merges.append(leaders)
+        for end in ("a", "b"):
+            edges = join_summary(edges, leaders.toDF(end, f"new_{end}"), end)
+        edges = edges.where("new_a != new_b").select(
+            F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
         )
+
+    labels = merges[0].toDF("node", "label")
+    for leaders in merges[1:]:
+        merged = join_summary(labels, leaders.toDF("label", "leader"), "label", "left")
+        labels = merged.select("node", F.coalesce("leader", "label").alias("label"))
     return labels
 
 
@@ -62,17 +61,14 @@ def shortest_paths(sources: DataFrame, expand: Callable[[DataFrame], DataFrame])
     `expand` maps `(node, cost)` rows to the `(node, cost)` rows one move further; costs must not
     fall. Only nodes that have just improved are expanded, until none does.
     """
-    best = checkpoint(sources.select("node", F.lit(0).cast("bigint").alias("cost")).distinct())
-    frontier = best
+    offers = sources.select("node", F.lit(0).cast("bigint").alias("cost"))
+    known = offers.withColumn("before", F.col("cost")).where(F.lit(False))
     improved = ~F.col("cost").eqNullSafe(F.col("before"))
+    least = [F.min("cost").alias("cost"), F.min("before").alias("before")]
     while True:
-        known = best.select("node", "cost", F.col("cost").alias("before"))
-        merged = (
-            known.unionByName(expand(frontier), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
-        )
-        best, changes = _stored_and_counted(merged, improved, materialize)
+        merged = known.unionByName(offers, allowMissingColumns=True).groupBy("node").agg(*least)
+        best, changes = _stored_and_counted(merged, improved, checkpoint)
         if not changes:
-            return best.select("node", "cost")
-        frontier = best.where(improved).select("node", "cost")
+            return best.drop("before")
+        known = best.withColumn("before", F.col("cost"))
+        offers = expand(broadcast_if_few(best.where(improved).drop("before"), changes))

@@ -48,13 +48,12 @@ def join_within(
     a possible location are left out. With `how="left"`, a row near no place stays.
     """
     keys = {name: f"_place_{name}" for name in [*on, "_cell"]}
-    distance = geo.distance_m(point, place)
     same_keys = [F.col(name) == F.col(other) for name, other in keys.items()]
     copies = _in_reachable_cells(places, place, radius_m).withColumnsRenamed(keys)
     return (
         _in_own_cell(rows, point, radius_m)
-        .join(copies, [*same_keys, distance <= radius_m], how)
-        .withColumn("distance_m", distance)
+        .join(copies, [*same_keys, geo.within(point, place, radius_m)], how)
+        .withColumn("distance_m", geo.distance_m(point, place))
         .drop("_cell", *keys.values())
     )
 

@@ -81,18 +81,18 @@ def reject(rows: DataFrame, reason: Column, record: Column) -> DataFrame:
 def conform(rows: DataFrame, fields: Sequence[Field], record: Column | None = None) -> DataFrame:
     """Swap the fields' input columns for typed ones, and reject rows with an unfit value.
 
-    The reason names every failing column. The record defaults to the fields' input values.
+    The reason names the first failing column. The record defaults to the fields' input values.
     """
     typed = {f"_typed_{field.name}": field for field in fields}
-    converted = rows.withColumns(
-        {alias: field.rule.convert(F.col(field.source)) for alias, field in typed.items()}
-    )
+    values = [field.rule.convert(F.col(field.source)).alias(alias) for alias, field in typed.items()]
+    # Coming from a generator, the values are not computed a second time for later filters.
+    converted = rows.select("*", F.inline(F.array(F.struct(values))))
     failures = [
         F.when(rule.is_given(F.col(source)) & F.isnull(alias), f"{name}: {rule.failure}")
         for alias, (source, name, rule) in typed.items()
         if rule.failure
     ]
-    reason = text.non_empty(F.concat_ws(", ", *failures))
+    reason = F.coalesce(*failures, F.lit(None).cast("string"))
     record = as_record(*sources_of(fields)) if record is None else record
     return (
         reject(converted, reason, record)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that is small but costly to decode.
@@ -15,16 +17,22 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast rows of a few numbers each if their measured `count` is small; else shuffle."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows with an aggregate over the same keys, such that a hot key can be split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    an aggregate that is already partitioned by the keys does not. Rebalancing the summary, the
-    small side, restores that. Spark still broadcasts it when its measured size allows.
+    an aggregate that is already partitioned by the keys does not. Passing the summary's keys
+    through an identity function gives it that shuffle, unless it is small enough to broadcast.
     """
-    return rows.join(summary.hint("rebalance"), keys, how)
+    names = [keys] if isinstance(keys, str) else keys
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in names}), keys, how)
 
 
 def join_in_blocks(

@@ -1,17 +1,18 @@
 """One entry point for the six chains from source to warehouse."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from buslake.plans import catalogues, ridership, snapshots
 from buslake.plans.stages import StageReport
+from buslake.session import side_by_side
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import Warehouse
 
-# Each chain and its table, in running order: line stops and predictions read the raw lines file.
 CHAINS = {
     "lines": tables.LINES,
     "stops": tables.STOPS,
@@ -29,7 +30,12 @@ def run_chains(
     ridership_files: DataFrame | None = None,
     only: Collection[str] = CHAINS,
 ) -> list[StageReport]:
-    """Run all chains, or `only` the named ones. The first stage that fails stops the rest."""
+    """Run all chains, or `only` the named ones, and return the report of every stage.
+
+    Lines go first, because line stops and predictions read the raw lines file. The other five do
+    not depend on one another and run side by side. A stage that fails raises, and nothing that
+    depends on it runs.
+    """
     jobs = {
         "lines": (catalogues.refresh_lines, service),
         "stops": (catalogues.refresh_stops, service),
@@ -42,5 +48,10 @@ def run_chains(
         raise ValueError(f"unknown chains: {', '.join(sorted(unknown))}")
     if unfed := [name for name in only if jobs[name][1] is None]:
         raise ValueError(f"no source given for: {', '.join(unfed)}")
-    chosen = [jobs[name] for name in CHAINS if name in only]
-    return [stage for job, source in chosen for stage in job(source, lake, warehouse)]
+
+    def run(names: Collection[str]) -> list[StageReport]:
+        chains = [partial(*jobs[name], lake, warehouse) for name in names if name in only]
+        return [stage for reports in side_by_side(lake.spark, chains) for stage in reports]
+
+    first, *others = CHAINS
+    return run([first]) + run(others)

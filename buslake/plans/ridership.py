@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from buslake.functions import names
 from buslake.operators import ridership, screening
 from buslake.plans.stages import StageReport, report, tally
-from buslake.session import cached, checkpoint
+from buslake.session import cached, checkpoint, materialize
 from buslake.sources import sheets as sheet_source
 from buslake.sources.client import HttpTransport, Transport
 from buslake.storage.lake import Lake
@@ -79,27 +79,21 @@ def latest(sheets: DataFrame) -> DataFrame:
     return readable.join(ridership.last_versions(readable).select("file_id"), "file_id", "left_semi")
 
 
-def _replace(layer: MonthlyParquet, rows: DataFrame, files: DataFrame) -> None:
-    filled = rows.select("nome_arquivo").distinct()
-    layer.replace(rows, emptied=files.join(filled, "nome_arquivo", "left_anti"))
-
-
 def trust(rows: DataFrame, files: DataFrame, lake: Lake) -> StageReport:
     """Replace the given files in trusted with their text rows typed, setting unfit rows aside."""
     with cached(ridership.screen_rows(rows)) as screened:
         read, rejected = tally(screened)
         if rejected:
             lake.quarantine(DATASET, "trusted").keep(screened)
-        _replace(trusted(lake), screening.accepted(screened), files)
+        trusted(lake).replace(screening.accepted(screened), files)
     return report(DATASET, "trusted", read, read - rejected, rejected)
 
 
 def refine(files: DataFrame, lake: Lake) -> StageReport:
     """Replace the given files in refined from trusted."""
     rows = ridership.refine(trusted(lake).read(files))
-    with cached(rows):
-        count = rows.count()
-        _replace(refined(lake), rows, files)
+    refined(lake).replace(rows, files)
+    count = rows.count()
     return report(DATASET, "refined", count, count)
 
 
@@ -136,13 +130,22 @@ def ingest_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> list[Sta
 
 def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
     """Do the same for files that `open_sheets` has already decoded."""
-    affected = files_of(screening.accepted(sheets))
-    return [
-        land(sheets, lake),
-        trust(text_rows(raw(lake).read(affected)), affected, lake),
-        refine(affected, lake),
-        load(sheets, lake, warehouse),
-    ]
+    landed = land(sheets, lake)
+    if trusted(lake).was_interrupted() or refined(lake).was_interrupted():
+        typed = rebuild(lake)
+    else:
+        typed = _trust_and_refine(latest(sheets), lake)
+    return [landed, *typed, load(sheets, lake, warehouse)]
+
+
+def _trust_and_refine(sheets: DataFrame, lake: Lake) -> list[StageReport]:
+    affected = materialize(files_of(sheets))
+    return [trust(text_rows(sheets), affected, lake), refine(affected, lake)]
+
+
+def rebuild(lake: Lake) -> list[StageReport]:
+    """Type every raw file again, which repairs whatever an interrupted run left behind."""
+    return _trust_and_refine(raw(lake).read(), lake)
 
 
 def ingest_rows(rows: DataFrame, lake: Lake) -> list[StageReport]:
@@ -154,8 +157,8 @@ def ingest_rows(rows: DataFrame, lake: Lake) -> list[StageReport]:
             "nome_arquivo": names.parquet_name(file_name, "csv"),
         }
     )
-    affected = checkpoint(files_of(named))
-    return [trust(named.hint("rebalance", "file_name"), affected, lake), refine(affected, lake)]
+    affected = materialize(files_of(named))
+    return [trust(named, affected, lake), refine(affected, lake)]
 
 
 def compare_with_warehouse(versions: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:

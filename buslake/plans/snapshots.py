@@ -126,31 +126,37 @@ def land_predictions(
     )
 
 
-def _flatten_into_trusted(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport:
-    with cached(feed.flatten(documents.hint("rebalance", *DAY))) as screened:
+def _flatten_into_trusted(
+    feed: Feed, documents: DataFrame, files: DataFrame, lake: Lake, regroup: bool
+) -> StageReport:
+    with cached(feed.flatten(documents)) as screened:
         read, rejected = tally(screened)
         if rejected:
             lake.quarantine(feed.dataset, "trusted").keep(screened)
-        kept = feed.trusted(lake).append(_filed(screening.accepted(screened)), files=documents)
+        rows = _filed(screening.accepted(screened))
+        kept = feed.trusted(lake).append(rows.hint("rebalance", *DAY) if regroup else rows, files)
     return report(feed.dataset, "trusted", read, kept, rejected)
 
 
 def trust(feed: Feed, lake: Lake) -> StageReport:
     """Flatten the raw documents that trusted lacks. Empty and invalid ones count as done."""
-    documents, _ = feed.raw(lake).unprocessed(feed.trusted(lake).files())
-    return _flatten_into_trusted(feed, documents, lake)
+    if backlog := feed.raw(lake).unprocessed(feed.trusted(lake).files()):
+        # The raw files are already grouped by day, so nothing has to be shuffled.
+        return _flatten_into_trusted(feed, *backlog, lake, regroup=False)
+    return report(feed.dataset, "trusted", 0, 0)
 
 
 def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport:
     """Like `trust`, for `(file_name, captured_at, body)` documents kept outside the lake."""
-    new = feed.trusted(lake).without_known_files(_named(documents))
-    return _flatten_into_trusted(feed, _filed(new), lake)
+    new = _filed(feed.trusted(lake).without_known_files(_named(documents)))
+    return _flatten_into_trusted(feed, new, new, lake, regroup=True)
 
 
 def promote(feed: Feed, lake: Lake) -> StageReport:
     """Copy the trusted files that refined lacks, unchanged."""
     refined = feed.refined(lake)
-    kept = refined.append(*feed.trusted(lake).unprocessed(refined.files()))
+    backlog = feed.trusted(lake).unprocessed(refined.files())
+    kept = refined.append(*backlog) if backlog else 0
     return report(feed.dataset, "refined", kept, kept)
 
 
@@ -169,8 +175,8 @@ def promote_rows(feed: Feed, trusted: DataFrame, lake: Lake) -> StageReport:
 
 def load(feed: Feed, lake: Lake, warehouse: Warehouse) -> StageReport:
     """Append the refined files that the warehouse lacks."""
-    rows, _ = feed.refined(lake).unprocessed(warehouse.loaded_files(feed.table))
-    kept = warehouse.load(feed.table, rows)
+    backlog = feed.refined(lake).unprocessed(warehouse.loaded_files(feed.table))
+    kept = warehouse.load(feed.table, backlog.rows) if backlog else 0
     return report(feed.dataset, "warehouse", kept, kept)
 
 

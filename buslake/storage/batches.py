@@ -7,11 +7,14 @@ doubles nothing when it runs again. Nothing is ever deleted. A table has one wri
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from buslake.session import side_by_side
 from buslake.storage.files import locate, no_rows, write_counted
 
 _BATCH_NO = StructField("batch_no", LongType())
@@ -20,6 +23,10 @@ _BATCH_NO = StructField("batch_no", LongType())
 _DIRECT_PARTITIONS = 32
 
 
+def _numbered(rows: DataFrame, batch_no: int, schema: StructType) -> DataFrame:
+    return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")).select(schema.fieldNames())
+
+
 class CommitLog:
     """One marker per batch, which moves from `open/` to `done/` when the batch has finished."""
 
@@ -38,6 +45,10 @@ class CommitLog:
         """The number of the last finished batch, 0 if there is none."""
         return self._highest("done")
 
+    def was_interrupted(self) -> bool:
+        """Whether the last batch that began did not finish."""
+        return self._highest("open") > self.latest()
+
     def finished(self, latest: int) -> Column:
         """A filter for the rows of finished batches up to `latest`."""
         abandoned = [int(marker.getPath().getName()) for marker in self._markers("open")]
@@ -104,12 +115,12 @@ class AppendTable:
         self.schema = StructType([*schema, _BATCH_NO, *partition_fields])
         self.log = CommitLog(spark, f"{folder}/_log")
 
-    def read(self, folders: Sequence[str] = ()) -> DataFrame:
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of finished batches, from the whole table or the given partition folders."""
         latest = self.log.latest()
-        if not latest:
+        paths = [self.folder] if folders is None else [f"{self.folder}/{name}" for name in folders]
+        if not latest or not paths:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.folder}/{folder}" for folder in folders] or [self.folder]
         reader = self.spark.read.options(basePath=self.folder, **self.options)
         return reader.load(paths, self.file_format, self.schema).where(self.log.finished(latest))
 
@@ -119,15 +130,21 @@ class AppendTable:
             return self._write(rows, batch_no)
 
     def _write(self, rows: DataFrame, batch_no: int) -> int:
-        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         return write_counted(
-            numbered.select(self.schema.fieldNames()),
+            _numbered(rows, batch_no, self.schema),
             lambda out: out.save(
                 self.folder, self.file_format, "append", self.partitions, **self.options
             ),
         )
 
 
+class Backlog(NamedTuple):
+    """The rows and ledger entries of files that a later stage has yet to take in."""
+
+    rows: DataFrame
+    files: DataFrame
+
+
 class FileTable(AppendTable):
     """An append table with a ledger of the source files (`nome_arquivo`) that it has taken in.
 
@@ -157,27 +174,25 @@ class FileTable(AppendTable):
         folder, schema = self._ledger
         taken = (rows if files is None else files).select("nome_arquivo", *self.partitions)
         with self.log.batch() as batch_no:
-            count = self._write(rows, batch_no)
-            entries = taken.distinct().withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-            entries.select(schema.fieldNames()).write.parquet(folder, mode="append")
-        return count
+            entries = _numbered(taken.distinct(), batch_no, schema).write.mode("append")
+            writes = [partial(self._write, rows, batch_no), partial(entries.parquet, folder)]
+            return side_by_side(self.spark, writes)[0]
 
-    def unprocessed(self, done: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows and ledger entries of the files whose names are not in `done`.
+    def unprocessed(self, done: DataFrame) -> Backlog | None:
+        """The files whose names are not in `done`, if there are any.
 
         Only the partitions and batches that hold such files are read, so a run costs in
         proportion to its backlog rather than to the table's history.
         """
         waiting = self.files().join(done.select("nome_arquivo"), "nome_arquivo", "left_anti")
         # One row per partition with a backlog: at most the days or hours of the calendar.
-        backlog = waiting.groupBy(self.partitions).agg(F.min("batch_no").alias("since")).collect()
-        since = min((part.since for part in backlog if part.since), default=None)
-        if since is None:
-            return no_rows(self.spark, self.schema), no_rows(self.spark, waiting.schema)
-        folders = ["/".join(f"{name}={part[name]}" for name in self.partitions) for part in backlog]
-        rows = self.read(self._existing(folders) if len(folders) <= _DIRECT_PARTITIONS else ())
-        rows = rows.where(F.col("batch_no") >= since)
-        return rows.join(waiting, ["nome_arquivo", *self.partitions], "left_semi"), waiting
+        parts = waiting.groupBy(self.partitions).agg(F.min("batch_no").alias("since")).collect()
+        if not parts:
+            return None
+        folders = ["/".join(f"{name}={part[name]}" for name in self.partitions) for part in parts]
+        rows = self.read(self._existing(folders) if len(folders) <= _DIRECT_PARTITIONS else None)
+        rows = rows.where(F.col("batch_no") >= min(part.since for part in parts))
+        return Backlog(rows.join(waiting, "nome_arquivo", "left_semi"), waiting)
 
     def _existing(self, folders: list[str]) -> list[str]:
         file_system, root = locate(self.spark, self.folder)

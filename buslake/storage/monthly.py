@@ -1,35 +1,21 @@
-"""Datasets of monthly files, in which a re-issued file replaces its earlier version.
+"""Datasets under `ano=…/mes=…`, in which a re-issued monthly file replaces its earlier version."""
 
-Each file has a folder of its own, `ano=…/mes=…/file=…`, so a correction rewrites nothing else.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buslake.storage.batches import CommitLog
 from buslake.storage.files import exists, no_rows, read_parquet, replace_partitions
 
-PARTITIONS = ("ano", "mes", "file")
-_PARTITION_TYPES = ", ".join(f"{name} string" for name in PARTITIONS)
-
-
-def _folder_name() -> Column:
-    # Percent-encoding keeps the path in ASCII, whatever the locale of the executors.
-    return F.url_encode("nome_arquivo")
+MONTH = ["ano", "mes"]
 
-
-def _only(stored: DataFrame, files: DataFrame | None) -> DataFrame:
-    if files is None:
-        return stored
-    month = F.concat_ws("-", "ano", "mes")
-    # One row per calendar month, which lets the scan skip all other months.
-    months = [row[0] for row in files.select(month).distinct().collect()]
-    wanted = files.select(_folder_name().alias("file"))
-    return stored.where(month.isin(months)).join(wanted, "file", "left_semi")
+_RAW_FILES = """
+    path string, modificationTime timestamp, length bigint, content binary,
+    ano string, mes string, file string"""
 
 
 class MonthlyCsv:
-    """Raw files: one CSV file each, with its own columns."""
+    """Raw files. Each has its own columns, and so its own folder within the month."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
@@ -38,40 +24,55 @@ class MonthlyCsv:
         """Store each sheet's `content` under its `ano`, `mes` and `nome_arquivo`."""
         # The text writer ends the file with a line break of its own.
         text = F.regexp_replace(F.col("content").cast("string"), r"\n\z", "")
-        files = sheets.select(text, "ano", "mes", _folder_name().alias("file"))
-        return replace_partitions(files, self._folder, PARTITIONS, "text")
+        # Percent-encoding keeps the path in ASCII, whatever the locale of the executors.
+        files = sheets.select(text, *MONTH, F.url_encode("nome_arquivo").alias("file"))
+        return replace_partitions(files, self._folder, [*MONTH, "file"], "text")
 
-    def read(self, files: DataFrame | None = None) -> DataFrame:
-        """The `content` of the given files, or of all."""
-        schema = StructType.fromDDL(
-            f"path string, modificationTime timestamp, length bigint, content binary, {_PARTITION_TYPES}"
-        )
+    def read(self) -> DataFrame:
+        """Every file's `content`."""
+        schema = StructType.fromDDL(_RAW_FILES)
         if exists(self._spark, self._folder):
             stored = self._spark.read.load(self._folder, "binaryFile", schema)
         else:
             stored = no_rows(self._spark, schema)
-        name = F.url_decode("file").alias("nome_arquivo")
-        return _only(stored, files).select("content", "ano", "mes", name)
+        return stored.select("content", *MONTH, F.url_decode("file").alias("nome_arquivo"))
 
 
 class MonthlyParquet:
-    """Typed rows, stored by the file that they came from."""
+    """Typed rows. A month's many small source files share a few large Parquet files."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark, self._folder = spark, folder
-        self._schema = StructType([*schema, *StructType.fromDDL(_PARTITION_TYPES)])
+        self._schema = StructType([*schema, *StructType.fromDDL("ano string, mes string")])
+        self._log = CommitLog(spark, f"{folder}/_log")
 
-    def replace(self, rows: DataFrame, emptied: DataFrame) -> None:
-        """Replace the files that the rows name, and clear the files in `emptied`.
-
-        Spark replaces only partitions that receive a row, so an emptied file gets one row of
-        nulls, which `read` leaves out.
-        """
-        blanks = emptied.select("ano", "mes", _folder_name().alias("file"))
-        stored = rows.withColumn("file", _folder_name()).select(self._schema.fieldNames())
-        replace_partitions(stored.unionByName(blanks, True), self._folder, PARTITIONS)
+    def was_interrupted(self) -> bool:
+        """Whether the last `replace` died, in which case a month may be missing."""
+        return self._log.was_interrupted()
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
-        """The rows of the given files, or of all."""
-        stored = read_parquet(self._spark, self._folder, self._schema)
-        return _only(stored, files).where(F.isnotnull("nome_arquivo")).drop("file")
+        """All rows, or those of the given files."""
+        if files is None:
+            stored = read_parquet(self._spark, self._folder, self._schema)
+            return stored.where(F.isnotnull("nome_arquivo"))
+        return self._months_of(files).join(files, "nome_arquivo", "left_semi")
+
+    def _months_of(self, files: DataFrame) -> DataFrame:
+        month = F.concat_ws("-", *MONTH)
+        # One row per calendar month, which lets the scan skip all other months.
+        months = [row[0] for row in files.select(month).distinct().collect()]
+        return self.read().where(month.isin(months))
+
+    def replace(self, rows: DataFrame, files: DataFrame) -> None:
+        """Make `rows` the whole content of `files`, keeping the other files of their months.
+
+        Spark replaces only the months that receive a row. A month that ends up empty therefore
+        gets one row of nulls, which `read` leaves out.
+        """
+        rows = rows.select(self._schema.fieldNames())
+        if exists(self._spark, self._folder):
+            rows = rows.unionByName(self._months_of(files).join(files, "nome_arquivo", "left_anti"))
+        blanks = files.select(MONTH).subtract(rows.select(MONTH).distinct())
+        stored = rows.unionByName(blanks, allowMissingColumns=True).hint("rebalance", *MONTH)
+        with self._log.batch():
+            replace_partitions(stored, self._folder, MONTH)

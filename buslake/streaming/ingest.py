@@ -5,6 +5,7 @@ output already has, so a batch that is delivered again after a crash adds nothin
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from buslake.functions.clock import POLL_SECONDS
 from buslake.plans import snapshots
 from buslake.plans.catalogues import lines_file
 from buslake.plans.snapshots import Feed
+from buslake.session import side_by_side
 from buslake.sources.service import Service
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import Warehouse
@@ -41,8 +43,10 @@ def capture_feeds(
     """
 
     def poll(_tick: DataFrame, _batch_id: int) -> None:
-        snapshots.land_positions(service, lake)
-        snapshots.land_predictions(service, lines_file(lake) if lines is None else lines, lake)
+        asked = lines_file(lake) if lines is None else lines
+        positions = partial(snapshots.land_positions, service, lake)
+        predictions = partial(snapshots.land_predictions, service, asked, lake)
+        side_by_side(lake.spark, [positions, predictions])
 
     ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return for_each_batch(ticks, poll, checkpoint, drain)
@@ -73,10 +77,9 @@ def stream_to_warehouse(
     refined = feed.refined(lake)
 
     def load(_commits: DataFrame, _batch_id: int) -> None:
-        if check_clock:
-            rows, _ = refined.unprocessed(warehouse.loaded_files(feed.table))
-            snapshots.load_rows(feed, rows, lake, warehouse)
-        else:
+        if not check_clock:
             snapshots.load(feed, lake, warehouse)
+        elif backlog := refined.unprocessed(warehouse.loaded_files(feed.table)):
+            snapshots.load_rows(feed, backlog.rows, lake, warehouse)
 
     return for_each_batch(refined.log.watch(), load, checkpoint, drain)
