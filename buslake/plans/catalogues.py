@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from buslake.operators import catalogues, screening
 from buslake.operators.screening import Field
-from buslake.plans.stages import StageReport, report, tally
+from buslake.plans.stages import StageReport, report, set_aside
 from buslake.session import cached
 from buslake.sources import client
 from buslake.sources.service import Service
-from buslake.storage import files, warehouse as tables
+from buslake.storage import files
+from buslake.storage import warehouse as tables
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import Table, Warehouse
 
@@ -84,9 +85,8 @@ def _land_answers(
     to_records: Callable[[DataFrame], DataFrame],
     lake: Lake,
 ) -> StageReport:
-    read, rejected = tally(screened)
-    if rejected:
-        lake.quarantine(catalogue.dataset, "raw").keep(screened, F.lit("service"))
+    quarantine = lake.quarantine(catalogue.dataset, "raw")
+    read, rejected = set_aside(screened, quarantine, F.lit("service"))
     if read == rejected and files.exists(lake.spark, f"{lake.raw}/{catalogue.dataset}"):
         if not catalogue.raw(lake).isEmpty():
             raise EmptyAnswerError(f"no usable record for {catalogue.dataset}")
@@ -119,9 +119,8 @@ def trust(catalogue: Catalogue, lake: Lake) -> StageReport:
     """Replace the trusted rows with the typed raw file, setting unfit records aside."""
     raw = catalogue.raw(lake).select(screening.sources_of(catalogue.fields))
     with cached(screening.conform(raw, catalogue.fields)) as screened:
-        read, rejected = tally(screened)
-        if rejected:
-            lake.quarantine(catalogue.dataset, "trusted").keep(screened, F.lit("raw file"))
+        quarantine = lake.quarantine(catalogue.dataset, "trusted")
+        read, rejected = set_aside(screened, quarantine, F.lit("raw file"))
         rows = screening.accepted(screened)
         kept = files.replace_parquet(
             rows.distinct() if catalogue.distinct else rows, f"{lake.trusted}/{catalogue.dataset}"

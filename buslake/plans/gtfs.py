@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buslake.operators import gtfs, screening
-from buslake.plans.stages import StageReport, report, tally
+from buslake.plans.stages import StageReport, report, set_aside
 from buslake.session import cached
 from buslake.storage import files
 from buslake.storage.lake import Lake
@@ -27,9 +27,7 @@ def ingest_feed(lines: DataFrame, lake: Lake) -> list[StageReport]:
     raw = files.read_parquet(lake.spark, raw_folder, lines.schema)
     for file_name in gtfs.LAYOUTS:
         with cached(gtfs.screen_file(raw, file_name)) as screened:
-            read, rejected = tally(screened)
-            if rejected:
-                lake.quarantine(DATASET, file_name).keep(screened, F.col("file_name"))
+            read, rejected = set_aside(screened, lake.quarantine(DATASET, file_name), "file_name")
             typed = screening.accepted(screened).distinct()
             kept = files.replace_parquet(typed, _typed_folder(lake, file_name))
         reports.append(report(f"{DATASET}/{file_name}", "trusted", read, kept, rejected))

@@ -226,8 +226,9 @@ def ridership_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     workbooks = _ridership_files(spark, sf_dir, ".xls")
     opened = ridership.open_sheets(workbooks, lake, require_headers=False)
-    ridership.land(opened, lake)
-    landed = ridership.latest(opened).select("file_id", F.lit("landed").alias("landed"))
+    current, _ = ridership.split_versions(opened)
+    ridership.raw(lake).replace(current)
+    landed = current.select("file_id", F.lit("landed").alias("landed"))
     outcome = F.when(F.isnotnull("reason"), "unreadable").otherwise(
         F.coalesce("landed", F.lit("replaced"))
     )
@@ -240,8 +241,9 @@ def ridership_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ridership_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed rows of each monthly CSV file's latest version, whatever its column order."""
     lake = Lake.scratch(spark)
-    latest = ridership.latest(ridership.open_sheets(_ridership_files(spark, sf_dir, ".csv"), lake))
-    ridership.trust(ridership.text_rows(latest), ridership.files_of(latest), lake)
+    opened = ridership.open_sheets(_ridership_files(spark, sf_dir, ".csv"), lake)
+    current, _ = ridership.split_versions(opened)
+    ridership.trust(ridership.text_rows(current), ridership.files_of(current), lake)
     return ridership.trusted(lake).read().drop("ano", "mes")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from buslake.functions import names
 from buslake.operators import ridership, screening
-from buslake.plans.stages import StageReport, report, tally
+from buslake.plans.stages import StageReport, report, set_aside, tally
 from buslake.session import cached, checkpoint, materialize
 from buslake.sources import sheets as sheet_source
 from buslake.sources.client import HttpTransport, Transport
@@ -54,37 +54,37 @@ def fetch_workbooks(
 
 
 def open_sheets(files: DataFrame, lake: Lake, require_headers: bool = True) -> DataFrame:
-    """Decode every version of every file once, as screened sheets; unreadable ones are kept."""
+    """Decode every version of every file once, as screened sheets. Unreadable ones are kept."""
     decoded = ridership.identify_files(sheet_source.decode_sheets(files))
     sheets = checkpoint(ridership.screen_sheets(decoded, require_headers))
     lake.quarantine(DATASET, "raw").keep(sheets)
     return sheets
 
 
+def split_versions(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's latest readable version, and the readable versions that it supersedes.
+
+    Only the version numbers are ranked; the contents stay where they are.
+    """
+    readable = screening.accepted(sheets)
+    last = materialize(ridership.last_versions(readable).select("file_id"))
+    return readable.join(last, "file_id", "left_semi"), readable.join(last, "file_id", "left_anti")
+
+
 def text_rows(sheets: DataFrame, *carried: str) -> DataFrame:
     """The eight ridership columns of each sheet, as text."""
     return sheet_source.sheet_rows(sheets.select("content", *_FILE, *carried), ridership.HEADERS)
 
 
-def land(sheets: DataFrame, lake: Lake) -> StageReport:
-    """Replace each file's raw CSV with its latest readable version."""
-    read, rejected = tally(sheets)
-    kept = raw(lake).replace(latest(sheets))
-    return report(DATASET, "raw", read, kept, rejected)
-
-
-def latest(sheets: DataFrame) -> DataFrame:
-    """Each file's latest readable version. Only the version numbers are ranked, not contents."""
-    readable = screening.accepted(sheets)
-    return readable.join(ridership.last_versions(readable).select("file_id"), "file_id", "left_semi")
+def files_of(rows: DataFrame) -> DataFrame:
+    """The distinct monthly files that sheets or rows belong to."""
+    return materialize(rows.select(_FILE).distinct())
 
 
 def trust(rows: DataFrame, files: DataFrame, lake: Lake) -> StageReport:
     """Replace the given files in trusted with their text rows typed, setting unfit rows aside."""
     with cached(ridership.screen_rows(rows)) as screened:
-        read, rejected = tally(screened)
-        if rejected:
-            lake.quarantine(DATASET, "trusted").keep(screened)
+        read, rejected = set_aside(screened, lake.quarantine(DATASET, "trusted"))
         trusted(lake).replace(screening.accepted(screened), files)
     return report(DATASET, "trusted", read, read - rejected, rejected)
 
@@ -97,30 +97,20 @@ def refine(files: DataFrame, lake: Lake) -> StageReport:
     return report(DATASET, "refined", count, count)
 
 
-def _first_usable_rows(sheets: DataFrame) -> DataFrame:
-    """For files with several versions, the rows of the first superseded one that has any."""
-    readable = screening.accepted(sheets)
-    superseded = readable.join(latest(sheets).select("file_id"), "file_id", "left_anti")
-    rows = checkpoint(ridership.typed_rows(text_rows(superseded, "file_id", "fetched_at")))
-    usable = rows.select("nome_arquivo", "file_id", "fetched_at").distinct()
-    return rows.join(ridership.first_versions(usable).select("file_id"), "file_id", "left_semi")
-
+def load(files: DataFrame, superseded: DataFrame, lake: Lake, warehouse: Warehouse) -> StageReport:
+    """Append those of the given files that the warehouse lacks, each in its first usable version.
 
-def load(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> StageReport:
-    """Append the files that the warehouse lacks, each in its first usable version.
-
-    That is the refined one, unless this run has already superseded an earlier version.
+    That is the refined one, unless a `superseded` sheet from the same run has a usable row.
     """
-    earlier = _first_usable_rows(sheets).select(*RIDERSHIP.types)
-    current = refined(lake).read(files_of(screening.accepted(sheets))).select(*RIDERSHIP.types)
-    others = current.join(earlier.select("nome_arquivo").distinct(), "nome_arquivo", "left_anti")
-    kept = load_new_files(warehouse, RIDERSHIP, earlier.unionByName(others))
-    return report(DATASET, "warehouse", kept, kept)
-
-
-def files_of(rows: DataFrame) -> DataFrame:
-    """The distinct monthly files that sheets or rows belong to."""
-    return rows.select(_FILE).distinct()
+    older = materialize(ridership.screen_rows(text_rows(superseded, "file_id", "fetched_at")))
+    _, rejected = set_aside(older, lake.quarantine(DATASET, "trusted"))
+    usable = ridership.refine(screening.accepted(older))
+    firsts = ridership.first_versions(usable.select("nome_arquivo", "file_id", "fetched_at"))
+    first_rows = usable.join(firsts, "file_id", "left_semi").select(*RIDERSHIP.types)
+    others = refined(lake).read(files).join(firsts, "nome_arquivo", "left_anti")
+    rows = first_rows.union(others.select(*RIDERSHIP.types))
+    kept = load_new_files(warehouse, RIDERSHIP, rows)
+    return report(DATASET, "warehouse", kept + rejected, kept, rejected)
 
 
 def ingest_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
@@ -129,23 +119,23 @@ def ingest_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> list[Sta
 
 
 def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
-    """Do the same for files that `open_sheets` has already decoded."""
-    landed = land(sheets, lake)
-    if trusted(lake).was_interrupted() or refined(lake).was_interrupted():
-        typed = rebuild(lake)
-    else:
-        typed = _trust_and_refine(latest(sheets), lake)
-    return [landed, *typed, load(sheets, lake, warehouse)]
+    """Do the same for files that `open_sheets` has already decoded.
 
-
-def _trust_and_refine(sheets: DataFrame, lake: Lake) -> list[StageReport]:
-    affected = materialize(files_of(sheets))
-    return [trust(text_rows(sheets), affected, lake), refine(affected, lake)]
-
-
-def rebuild(lake: Lake) -> list[StageReport]:
-    """Type every raw file again, which repairs whatever an interrupted run left behind."""
-    return _trust_and_refine(raw(lake).read(), lake)
+    A run that died while swapping a month may have lost other files of that month. After such a
+    run, trusted and refined are rebuilt from all the raw files.
+    """
+    read, unreadable = tally(sheets)
+    current, superseded = split_versions(sheets)
+    landed = report(DATASET, "raw", read, raw(lake).replace(current), unreadable)
+    if trusted(lake).was_interrupted() or refined(lake).was_interrupted():
+        current = raw(lake).read()
+    files = files_of(current)
+    return [
+        landed,
+        trust(text_rows(current), files, lake),
+        refine(files, lake),
+        load(files, superseded, lake, warehouse),
+    ]
 
 
 def ingest_rows(rows: DataFrame, lake: Lake) -> list[StageReport]:
@@ -157,7 +147,7 @@ def ingest_rows(rows: DataFrame, lake: Lake) -> list[StageReport]:
             "nome_arquivo": names.parquet_name(file_name, "csv"),
         }
     )
-    affected = materialize(files_of(named))
+    affected = files_of(named)
     return [trust(named, affected, lake), refine(affected, lake)]
 
 

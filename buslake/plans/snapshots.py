@@ -16,7 +16,7 @@ from buslake.operators import positions, predictions, screening
 from buslake.operators.screening import Field
 from buslake.operators.skew import join_summary
 from buslake.plans.catalogues import lines_file
-from buslake.plans.stages import StageReport, report, tally
+from buslake.plans.stages import StageReport, report, set_aside
 from buslake.session import cached
 from buslake.sources import client
 from buslake.sources.service import Service
@@ -103,9 +103,7 @@ def _land_answers(
     feed: Feed, screened: DataFrame, to_documents: Callable[[DataFrame], DataFrame], lake: Lake
 ) -> StageReport:
     with cached(screened):
-        read, rejected = tally(screened)
-        if rejected:
-            lake.quarantine(feed.dataset, "raw").keep(screened, F.col("file_name"))
+        read, rejected = set_aside(screened, lake.quarantine(feed.dataset, "raw"), "file_name")
         kept = land_documents(feed, to_documents(screening.accepted(screened)), lake)
     return report(feed.dataset, "raw", read, kept, rejected)
 
@@ -130,9 +128,7 @@ def _flatten_into_trusted(
     feed: Feed, documents: DataFrame, files: DataFrame, lake: Lake, regroup: bool
 ) -> StageReport:
     with cached(feed.flatten(documents)) as screened:
-        read, rejected = tally(screened)
-        if rejected:
-            lake.quarantine(feed.dataset, "trusted").keep(screened)
+        read, rejected = set_aside(screened, lake.quarantine(feed.dataset, "trusted"))
         rows = _filed(screening.accepted(screened))
         kept = feed.trusted(lake).append(rows.hint("rebalance", *DAY) if regroup else rows, files)
     return report(feed.dataset, "trusted", read, kept, rejected)
@@ -185,9 +181,7 @@ def load_rows(feed: Feed, refined: DataFrame, lake: Lake, warehouse: Warehouse)
     new = refined.join(warehouse.loaded_files(feed.table), "nome_arquivo", "left_anti")
     clock_field = Field(feed.clock_column, feed.clock_column, screening.CLOCK_TIME)
     screened = screening.conform(new, [clock_field], screening.as_record(*feed.table.types))
-    read, rejected = tally(screened)
-    if rejected:
-        lake.quarantine(feed.dataset, "warehouse").keep(screened)
+    read, rejected = set_aside(screened, lake.quarantine(feed.dataset, "warehouse"))
     kept = warehouse.load(feed.table, screening.accepted(screened)) if read > rejected else 0
     return report(feed.dataset, "warehouse", read, kept, rejected)
 

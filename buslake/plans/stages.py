@@ -3,9 +3,11 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buslake.storage.lake import Quarantine
+
 _LOG = logging.getLogger("buslake")
 
 
@@ -28,3 +30,13 @@ def report(dataset: str, stage: str, read: int, kept: int, rejected: int = 0) ->
 def tally(screened: DataFrame) -> tuple[int, int]:
     """The numbers of all rows and of rejected rows."""
     return tuple(screened.agg(F.count("*"), F.count("reason")).first())
+
+
+def set_aside(
+    screened: DataFrame, quarantine: Quarantine, source: Column | str = "nome_arquivo"
+) -> tuple[int, int]:
+    """Put the rejected rows, if any, into the quarantine under their `source`; return the tally."""
+    read, rejected = tally(screened)
+    if rejected:
+        quarantine.keep(screened, source)
+    return read, rejected

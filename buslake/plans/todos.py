@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from buslake.functions import json_values
 from buslake.operators import documents, screening
 from buslake.operators.screening import Field
-from buslake.plans.stages import StageReport, report, tally
+from buslake.plans.stages import StageReport, report, set_aside
 from buslake.session import cached
 from buslake.sources import client
 from buslake.sources.service import Service
@@ -31,11 +31,9 @@ def load_completed_titles(service: Service, lake: Lake, warehouse: Warehouse) ->
         "record",
     )
     with cached(records):
-        fetched, failed = tally(records)
-        lake.quarantine(DATASET, "fetch").keep(records, F.col("request_id"))
+        fetched, failed = set_aside(records, lake.quarantine(DATASET, "fetch"), "request_id")
         titles = screening.conform(records.where("completed"), [_TITLE])
-        completed, too_long = tally(titles)
-        lake.quarantine(DATASET, "warehouse").keep(titles, F.col("request_id"))
+        completed, too_long = set_aside(titles, lake.quarantine(DATASET, "warehouse"), "request_id")
         inserted = warehouse.load(TODOS, screening.accepted(titles))
     return [
         report(DATASET, "fetch", fetched, completed, failed),

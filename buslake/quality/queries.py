@@ -1,7 +1,6 @@
 """Every audit as a function of `(spark, sf_dir)`, where `sf_dir` is a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buslake.plans import ridership as ridership_plan
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS, Feed
@@ -16,7 +15,7 @@ from buslake.storage.lake import Lake
 def _with_rejects_kept(screened: DataFrame, feed: Feed) -> DataFrame:
     stored = checkpoint(screened)
     quarantine = Lake.scratch(screened.sparkSession).quarantine(feed.dataset, "trusted")
-    quarantine.keep(stored, F.col("file_name"))
+    quarantine.keep(stored, "file_name")
     return stored.drop("record")
 
 
@@ -79,7 +78,8 @@ def partition_key_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ridership_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ridership values that the warehouse would refuse; their rows go to the quarantine."""
     rows = read_table(spark, sf_dir, "ridership_rows")
-    ridership.set_aside(rows, Lake.scratch(spark).quarantine(ridership_plan.DATASET, "trusted"))
+    quarantine = Lake.scratch(spark).quarantine(ridership_plan.DATASET, "trusted")
+    ridership.quarantine_and_check(rows, quarantine)
     return ridership.refused_values(rows)
 
 

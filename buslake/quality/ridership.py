@@ -31,10 +31,10 @@ def refused_values(rows: DataFrame) -> DataFrame:
     return failures.where(F.isnotnull("reason"))
 
 
-def set_aside(rows: DataFrame, quarantine: Quarantine) -> None:
+def quarantine_and_check(rows: DataFrame, quarantine: Quarantine) -> None:
     """Store the rejected rows whole in a new quarantine, and check that no row went missing."""
     screened = ridership.screen_rows(rows)
-    quarantine.keep(screened, F.col("file_name"))
+    quarantine.keep(screened, "file_name")
     read, accepted = screened.agg(F.count("*"), F.count_if(F.isnull("reason"))).first()
     stored = quarantine.read().count()
     if accepted + stored != read:

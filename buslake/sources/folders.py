@@ -56,7 +56,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `.txt` files of a static feed in the shape of `gtfs_text`, one row per line."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    text = F.regexp_replace("value", r"\A﻿|\r?\n\z", "")
+    text = F.regexp_replace("value", r"\A\x{FEFF}|\r?\n\z", "")
     lines = files.select(
         names.decoded_path(F.col("_metadata.file_name")).alias("file_name"),
         F.posexplode(F.split(text, r"\r?\n")).alias("index", "line_text"),

@@ -31,7 +31,7 @@ class CommitLog:
     """One marker per batch, which moves from `open/` to `done/` when the batch has finished."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark, self.folder = spark, folder
         self._file_system, self._root = locate(spark, folder)
 
     def _markers(self, state: str) -> Sequence:

@@ -25,13 +25,12 @@ class Quarantine:
         """The rejects as `source`, `reason` and `record`."""
         return self._table.read().select(_REJECT_COLUMNS)
 
-    def keep(self, screened: DataFrame, source: Column | None = None) -> None:
+    def keep(self, screened: DataFrame, source: Column | str = "nome_arquivo") -> None:
         """Store the rejected rows, except those that an earlier run has stored already.
 
-        `source` names a row's origin, by default its `nome_arquivo`.
+        `source` names a row's origin.
         """
-        source = F.col("nome_arquivo") if source is None else source
-        rejects = rejected(screened).select(source.alias("source"), "reason", "record")
+        rejects = rejected(screened).select(source, "reason", "record").toDF(*_REJECT_COLUMNS)
         rejects = rejects.withColumn("digest", F.md5(F.to_json(F.struct(_REJECT_COLUMNS))))
         if self._table.log.latest():
             # Source names rise with time, so their range skips most of the history on disk.

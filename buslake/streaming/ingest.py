@@ -16,6 +16,7 @@ from buslake.plans.catalogues import lines_file
 from buslake.plans.snapshots import Feed
 from buslake.session import side_by_side
 from buslake.sources.service import Service
+from buslake.storage.batches import FileTable
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import Warehouse
 
@@ -52,7 +53,7 @@ def capture_feeds(
     return for_each_batch(ticks, poll, checkpoint, drain)
 
 
-def stream_to_trusted(
+def stream_documents(
     feed: Feed, documents: DataFrame, lake: Lake, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
     """Flatten each document of a `(file_name, captured_at, body)` stream into trusted, once."""
@@ -61,6 +62,24 @@ def stream_to_trusted(
     )
 
 
+def _after_each_commit(
+    layer: FileTable, stage: Callable[[], object], checkpoint: str, drain: bool
+) -> StreamingQuery:
+    """Follow a layer's finished batches rather than its data files, never to see half a poll."""
+    return for_each_batch(layer.log.watch(), lambda *_: stage(), checkpoint, drain)
+
+
+def stream_to_trusted(feed: Feed, lake: Lake, checkpoint: str, drain: bool = False) -> StreamingQuery:
+    """Flatten each document as it appears in the raw layer."""
+    return _after_each_commit(feed.raw(lake), partial(snapshots.trust, feed, lake), checkpoint, drain)
+
+
+def stream_to_refined(feed: Feed, lake: Lake, checkpoint: str, drain: bool = False) -> StreamingQuery:
+    """Promote each file as it appears in trusted."""
+    promote = partial(snapshots.promote, feed, lake)
+    return _after_each_commit(feed.trusted(lake), promote, checkpoint, drain)
+
+
 def stream_to_warehouse(
     feed: Feed,
     lake: Lake,
@@ -71,15 +90,14 @@ def stream_to_warehouse(
 ) -> StreamingQuery:
     """Load each file into the warehouse as it appears in refined.
 
-    The stream follows refined's finished batches rather than its data files, so it never sees
-    half of a poll. Use `check_clock` where `promote_rows` fills refined with unchecked times.
+    Use `check_clock` where `promote_rows` fills refined with times that nothing has checked yet.
     """
     refined = feed.refined(lake)
 
-    def load(_commits: DataFrame, _batch_id: int) -> None:
+    def load() -> None:
         if not check_clock:
             snapshots.load(feed, lake, warehouse)
         elif backlog := refined.unprocessed(warehouse.loaded_files(feed.table)):
             snapshots.load_rows(feed, backlog.rows, lake, warehouse)
 
-    return for_each_batch(refined.log.watch(), load, checkpoint, drain)
+    return _after_each_commit(refined, load, checkpoint, drain)

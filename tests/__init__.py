@@ -1,0 +1,7 @@
+"""Tests of the library. Their stand-ins travel to the executors inside the tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

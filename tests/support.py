@@ -2,9 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buslake.sources.tables import SCHEMAS
+from buslake.storage.batches import CommitLog
 
 NOON = datetime(2024, 10, 28, 15, tzinfo=timezone.utc)
 
@@ -86,3 +89,23 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action on `result`, the plan that really ran."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Crash(Exception):
+    """A failure staged by a test."""
+
+
+@contextmanager
+def crash_before_commit(folder: str = "") -> Iterator[None]:
+    """Let batches of the tables below `folder` write all their data and then die."""
+    real_batch = CommitLog.batch
+
+    @contextmanager
+    def batch(log: CommitLog) -> Iterator[int]:
+        with real_batch(log) as number:
+            yield number
+            if log.folder.startswith(folder):
+                raise Crash
+
+    with patch.object(CommitLog, "batch", batch):
+        yield
