@@ -40,6 +40,11 @@ def distance_m(start: Point, end: Point) -> Column:
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(_haversine(start, end))), F.pi() / 2)
 
 
+def chord_m(start: Point, end: Point) -> Column:
+    """The straight-line distance, which is cheaper and within a millimetre up to 10 km."""
+    return 2 * EARTH_RADIUS_M * F.sqrt(_haversine(start, end))
+
+
 def within(start: Point, end: Point, radius_m: float) -> Column:
     """Whether two points are at most `radius_m` apart; much cheaper than their distance."""
     angle = radius_m / EARTH_RADIUS_M

@@ -20,13 +20,16 @@ from buslake.session import materialize
 
 STOP = ["codigo_linha", "codigo_parada"]
 
-# A step passes a stop if going by way of the stop is at most this much longer.
-_DETOUR_M = 60
+# A step passes a stop if going by way of it adds at most so many metres. It may have passed one,
+# around a corner, if that adds at most this share of the step's length.
+_DETOUR_M = 30
 _DETOUR_SHARE = 0.4
 _SEARCH_M = 900
-_ALIGNMENTS = 3
+_STANDING_KM = 0.05
+_PREDICTION_WEIGHT = 3
+_ALIGNMENTS = 2
 
-_CALL = ["codigo_linha", "codigo_parada", "prefixo_veiculo", "called_at", "ahead", "feed"]
+_CALL = ["codigo_linha", "codigo_parada", "prefixo_veiculo", "called_at", "ahead", "doubtful", "feed"]
 
 
 def stop_places(line_stops: DataFrame) -> DataFrame:
@@ -43,14 +46,17 @@ def stop_places(line_stops: DataFrame) -> DataFrame:
 def driven_calls(fixes: DataFrame, places: DataFrame) -> DataFrame:
     """The stops that vehicles passed between two fixes, even if neither fix was at the stop."""
     middle = Point("middle_latitude", "middle_longitude")
-    steps = line_steps(fixes).withColumns(
+    steps = line_steps(fixes).where(F.col("step_km") > _STANDING_KM)
+    steps = steps.withColumns(
         {name: (F.col(a) + F.col(b)) / 2 for name, a, b in zip(middle, PREVIOUS, VEHICLE)}
     )
     near = join_within(steps, middle, places, LISTED_STOP, _SEARCH_M, ["codigo_linha"])
-    by_way_of_stop = F.col("ahead") + geo.distance_m(LISTED_STOP, VEHICLE)
+    step_m = F.col("step_km") * 1000
+    detour = F.col("ahead") + geo.chord_m(LISTED_STOP, VEHICLE) - step_m
     return (
-        near.withColumn("ahead", geo.distance_m(PREVIOUS, LISTED_STOP))
-        .where(by_way_of_stop <= F.col("step_km") * 1000 * (1 + _DETOUR_SHARE) + _DETOUR_M)
+        near.withColumn("ahead", geo.chord_m(PREVIOUS, LISTED_STOP))
+        .where(detour <= _DETOUR_M + step_m * _DETOUR_SHARE)
+        .withColumn("doubtful", detour > _DETOUR_M)
         .withColumns({"called_at": F.col("horario_localizacao"), "feed": F.lit("positions")})
         .select(_CALL)
     )
@@ -61,27 +67,35 @@ def predicted_calls(predictions: DataFrame) -> DataFrame:
     return (
         upcoming(predictions, *STOP, "prefixo_veiculo")
         .groupBy(*STOP, "prefixo_veiculo", F.col("captured_at").alias("called_at"))
-        .agg(F.min("wait").cast("double").alias("ahead"), F.lit("predictions").alias("feed"))
+        .agg(F.min("wait").cast("double").alias("ahead"))
+        .withColumns({"doubtful": F.lit(False), "feed": F.lit("predictions")})
         .select(_CALL)
     )
 
 
 def _ranked_runs(calls: DataFrame) -> DataFrame:
-    """Each stop's `rank` within each `run`. Stops that tie share the mean of their ranks."""
+    """Each stop's `rank` within each `run`. Stops that tie share the mean of their ranks.
+
+    A run's `weight` grows with its stops, and is higher if the service itself named them.
+    """
     shift = ["feed", "codigo_linha", "prefixo_veiculo", "day"]
     in_time = Window.partitionBy(shift).orderBy("called_at")
     breaks = clock.seconds_between(F.lag("called_at").over(in_time), "called_at") > MAX_GAP_S
-    in_run = Window.partitionBy(*shift, "run").orderBy("first_call")
+    first_sure_call = F.min(F.struct("doubtful", "called_at", "ahead"))
+    trust = F.when(F.col("feed") == "predictions", _PREDICTION_WEIGHT).otherwise(1)
+    run = Window.partitionBy(*shift, "run")
+    in_run = run.orderBy("first_call")
     return (
         calls.withColumn("day", clock.local_date("called_at"))
         .withColumn("breaks", breaks)
         .withColumn("run", F.count_if("breaks").over(in_time))
         .groupBy(*shift, "run", "codigo_parada")
-        .agg(F.min(F.struct("called_at", "ahead")).alias("first_call"))
+        .agg(first_sure_call.dropFields("doubtful").alias("first_call"))
         .select(
             *STOP,
             F.xxhash64(*shift, "run").alias("run"),
             ((F.rank().over(in_run) + F.count("*").over(in_run)) / 2).alias("rank"),
+            (F.count("*").over(run) * trust).alias("weight"),
         )
     )
 
@@ -89,21 +103,20 @@ def _ranked_runs(calls: DataFrame) -> DataFrame:
 def travel_order(calls: DataFrame) -> DataFrame:
     """Each called stop's `stop_no` on its line, from 1, and the number of `runs` behind it."""
     runs = materialize(_ranked_runs(calls))
-    run = Window.partitionBy("run")
 
     def consensus(ranks: DataFrame) -> DataFrame:
-        # A long run has seen more of the line, so it counts for more.
-        weighted = ranks.withColumn("weight", F.pow(F.count("*").over(run), 2))
-        return weighted.groupBy(STOP).agg(
-            (F.sum(F.col("rank") * F.col("weight")) / F.sum("weight")).alias("place"),
-            F.count("*").alias("runs"),
+        # A median ignores the runs that joined a circular line halfway.
+        place = F.percentile("rank", 0.5, F.col("weight"))
+        return ranks.groupBy(STOP).agg(
+            place.alias("place"), F.avg("rank").alias("mean_rank"), F.count("*").alias("runs")
         )
 
     places = consensus(runs)
+    offset = F.median(F.col("place") - F.col("rank")).over(Window.partitionBy("run"))
     for _ in range(_ALIGNMENTS):
-        shifted = F.col("rank") + F.median(F.col("place") - F.col("rank")).over(run)
-        places = consensus(join_summary(runs, places, STOP).withColumn("rank", shifted))
-    along = Window.partitionBy("codigo_linha").orderBy("place", "codigo_parada")
+        aligned = join_summary(runs, places, STOP).withColumn("rank", F.col("rank") + offset)
+        places = consensus(aligned)
+    along = Window.partitionBy("codigo_linha").orderBy("place", "mean_rank", "codigo_parada")
     return places.select(*STOP, F.row_number().over(along).alias("stop_no"), "runs")
 
 

@@ -12,24 +12,21 @@ from buslake.functions.geo import Point
 # The offsets from a cell's number to those of the 2 x 2 x 2 block that it starts.
 _BLOCK = [sum(steps) for steps in product(*((0, stride) for stride in geo.AXIS_STRIDES))]
 
+# Room for floating-point error at the edge of a cell.
+_MARGIN = 1.0001
 
-def _side_m(radius_m: float) -> float:
-    return max(2.001 * radius_m, geo.SMALLEST_CELL_M)
 
-
-def _in_own_cell(rows: DataFrame, point: Point, radius_m: float) -> DataFrame:
-    return rows.where(geo.located(point)).withColumn("_cell", geo.cell(point, _side_m(radius_m)))
-
-
-def _in_reachable_cells(rows: DataFrame, point: Point, radius_m: float) -> DataFrame:
-    """Copy each row into the eight cells that a ball of the radius around it can touch."""
-    corner = geo.cell(point, _side_m(radius_m), shift=-0.5)
+def _in_reachable_cells(places: DataFrame, place: Point, radius_m: float, side_m: float) -> DataFrame:
+    """Copy each place into the cells, eight at most, that a ball of the radius around it touches."""
+    reach = radius_m * _MARGIN / side_m
+    corners = {"_cell": geo.cell(place, side_m, -reach), "_far": geo.cell(place, side_m, reach)}
+    offset, span = F.col("_offset"), F.col("_far") - F.col("_cell")
     return (
-        rows.where(geo.located(point))
-        .withColumn("_cell", corner)
+        places.withColumns(corners)
         .withColumn("_offset", F.explode(F.lit(_BLOCK)))
-        .withColumn("_cell", F.col("_cell") + F.col("_offset"))
-        .drop("_offset")
+        .where(offset.bitwiseAND(span) == offset)
+        .withColumn("_cell", F.col("_cell") + offset)
+        .drop("_offset", "_far")
     )
 
 
@@ -41,18 +38,22 @@ def join_within(
     radius_m: float,
     on: Sequence[str] = (),
     how: str = "inner",
+    cell_m: float = geo.SMALLEST_CELL_M,
 ) -> DataFrame:
     """Pair each row with the places at most `radius_m` away that agree in `on`; add `distance_m`.
 
-    `places` should be the smaller side, as it is copied into eight cells. Rows and places without
-    a possible location are left out. With `how="left"`, a row near no place stays.
+    Rows and places without a possible location are left out. With `how="left"`, a row near no
+    place stays. `places` should be the smaller side, as it is copied into up to eight cells; a
+    `cell_m` of several radii makes fewer copies but compares more candidates.
     """
+    side_m = max(cell_m, 2 * radius_m * _MARGIN**2)
     keys = {name: f"_place_{name}" for name in [*on, "_cell"]}
     same_keys = [F.col(name) == F.col(other) for name, other in keys.items()]
-    copies = _in_reachable_cells(places, place, radius_m).withColumnsRenamed(keys)
+    copies = _in_reachable_cells(places.where(geo.located(place)), place, radius_m, side_m)
     return (
-        _in_own_cell(rows, point, radius_m)
-        .join(copies, [*same_keys, geo.within(point, place, radius_m)], how)
+        rows.where(geo.located(point))
+        .withColumn("_cell", geo.cell(point, side_m))
+        .join(copies.withColumnsRenamed(keys), [*same_keys, geo.within(point, place, radius_m)], how)
         .withColumn("distance_m", geo.distance_m(point, place))
         .drop("_cell", *keys.values())
     )
@@ -78,7 +79,7 @@ def count_with_neighbour(
     loners = spots.where(F.col("members") == 1).select(*keys, "_spot", *point)
     others = placed.select(*keys, "_spot", *point).toDF(*keys, "_other_spot", *other)
     accompanied = (
-        join_within(others, other, loners, point, radius_m, keys)
+        join_within(others, other, loners, point, radius_m, keys, cell_m=8 * radius_m)
         .where(F.col("_spot") != F.col("_other_spot"))
         .select(*keys, "_spot")
         .distinct()

@@ -141,14 +141,13 @@ def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[S
 def ingest_rows(rows: DataFrame, lake: Lake) -> list[StageReport]:
     """Carry text rows in the shape of `ridership_rows` into trusted and refined."""
     file_name = F.col("file_name")
-    named = rows.withColumns(
-        {
-            **names.period_from_name(file_name, "csv"),
-            "nome_arquivo": names.parquet_name(file_name, "csv"),
-        }
+    periods = names.period_from_name(file_name, "csv")
+    files = materialize(
+        rows.select(file_name)
+        .distinct()
+        .withColumns({**periods, "nome_arquivo": names.parquet_name(file_name, "csv")})
     )
-    affected = files_of(named)
-    return [trust(named, affected, lake), refine(affected, lake)]
+    return [trust(rows.join(files, "file_name"), files, lake), refine(files, lake)]
 
 
 def compare_with_warehouse(versions: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:

@@ -8,6 +8,9 @@ from buslake.functions import names
 # File streams skip what is a week older than their newest file unless told otherwise.
 ANY_AGE = {"maxFileAge": "36500d"}
 
+# A larger backlog is worked off in several micro-batches.
+BATCH_BYTES = 16 << 30
+
 _DOCUMENT_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,14 +30,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _as_documents(spark.read.options(**_DOCUMENT_FILES).load(folder, "binaryFile"))
 
 
-def watch_documents(spark: SparkSession, folder: str, max_bytes: str = "16g") -> DataFrame:
+def watch_documents(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """`read_documents` as a stream that takes each file once, however late it lands."""
     reader = spark.readStream.options(**_DOCUMENT_FILES, **ANY_AGE, maxBytesPerTrigger=max_bytes)
     return _as_documents(reader.load(folder, "binaryFile", _BINARY_FILE))
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: str, max_bytes: int = 16 << 30
+    spark: SparkSession, folder: str, schema: str, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, each taken once, however late."""
     reader = spark.readStream.options(**ANY_AGE, maxBytesPerTrigger=max_bytes)

@@ -39,14 +39,14 @@ SCHEMAS = {
     "gtfs_text": "file_name string, line_no bigint, line_text string",
 }
 
-# Tables with a whole file in each row, which take far longer to decode than to read.
-_FILE_TABLES = {"position_files", "prediction_files", "ridership_files"}
+# These take far longer to decode than to read.
+_UNDECODED = {"position_files", "prediction_files", "ridership_files", "ridership_rows"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files."""
     scan = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return spread(scan) if name in _FILE_TABLES else scan
+    return spread(scan) if name in _UNDECODED else scan
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
