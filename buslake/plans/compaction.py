@@ -1,6 +1,9 @@
 """Rewriting a feed's many small files, one per poll, into a few large ones per day."""
 
-from pyspark.sql import DataFrame
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from buslake.functions import clock
@@ -8,58 +11,69 @@ from buslake.plans.snapshots import DAY
 from buslake.session import materialize
 from buslake.storage import files
 
-ROWS_PER_FILE = 8_000_000
+ROWS_PER_FILE = 4_000_000
+
+# A small job writes files down to this size rather than leave cores idle.
+_LEAST_ROWS_PER_FILE = 250_000
 
 
 class CompactionError(RuntimeError):
     """The rewritten days do not hold the rows that were read."""
 
 
+def _file_plan(days: list[Row], rows_per_file: float) -> pd.DataFrame:
+    """Each day's number of `files`, never more than its polls, and the first one's number."""
+    counts = [min(day.polls, math.ceil(day.rows / rows_per_file)) for day in days]
+    plan = pd.DataFrame({"day": [day.day for day in days], "files": counts})
+    return plan.assign(first_file=plan["files"].cumsum() - plan["files"])
+
+
+def _describe(written: DataFrame) -> DataFrame:
+    per_file = written.groupBy(*DAY, "nome_arquivo", "_metadata.file_name").agg(
+        F.count("*").alias("rows"),
+        F.min("captured_at").alias("first_poll"),
+        F.max("captured_at").alias("last_poll"),
+    )
+    return per_file.groupBy(*DAY).agg(
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("nome_arquivo").alias("source_files"),
+        F.min("first_poll").alias("first_poll"),
+        F.max("last_poll").alias("last_poll"),
+        F.count_distinct("file_name").alias("output_files"),
+    )
+
+
 def compact_days(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Replace the local days that the rows cover in `folder`, and describe them as read back.
 
-    Rows keep every column, including the `nome_arquivo` that loads depend on. A day never gets
-    more files than it had polls. Its rows are dealt out by hash, so neither a busy day nor one
-    huge poll falls to a single task.
+    Rows keep every column, including the `nome_arquivo` that loads depend on. One task writes
+    each file. Rows are dealt to a day's files by hash, so neither a busy day nor one huge poll
+    falls to a single task.
     """
-    day = list(DAY)
+    spark = rows.sparkSession
+    dated = rows.withColumn("day", clock.local_date("captured_at"))
+    polls = dated.groupBy("day", "nome_arquivo").count()
+    # One row per calendar day.
+    days = polls.groupBy("day").agg(F.count("*").alias("polls"), F.sum("count").alias("rows")).collect()
+    per_core = sum(day.rows for day in days) / spark.sparkContext.defaultParallelism
+    plan = _file_plan(days, min(rows_per_file, max(per_core, _LEAST_ROWS_PER_FILE)))
+
+    file_no = F.col("first_file") + F.pmod(F.hash(*rows.columns), "files")
     values = clock.partition_values("captured_at")
-    dated = rows.withColumns({name: values[name] for name in day})
-    per_poll = dated.groupBy(*day, "nome_arquivo").count()
-    wanted_files = F.least(F.count("*"), F.ceil(F.sum("count") / rows_per_file))
-    days = materialize(
-        per_poll.groupBy(day).agg(F.sum("count").alias("rows_read"), wanted_files.alias("files"))
-    )
-    slot = F.pmod(F.xxhash64(*rows.columns), "files")
     arranged = (
-        dated.join(days, day)
-        .repartition(*day, slot)
-        .select(dated.columns)
-        .sortWithinPartitions(*day, "captured_at")
+        dated.join(F.broadcast(spark.createDataFrame(plan, "day date, files int, first_file int")), "day")
+        .repartitionById(max(int(plan["files"].sum()), 1), file_no)
+        .select(rows.columns)
+        .withColumns({name: values[name] for name in DAY})
+        .sortWithinPartitions(*DAY, "captured_at")
     )
-    files.replace_partitions(arranged, folder, day)
-
-    written = files.read_parquet(rows.sparkSession, folder, dated.schema)
-    per_file = (
-        written.withColumn("data_file", F.input_file_name())
-        .join(days, day, "left_semi")
-        .groupBy(*day, "nome_arquivo", "data_file")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("captured_at").alias("first_poll"),
-            F.max("captured_at").alias("last_poll"),
-        )
-    )
-    summary = materialize(
-        per_file.groupBy(day).agg(
-            F.sum("rows").alias("row_count"),
-            F.count_distinct("nome_arquivo").alias("source_files"),
-            F.min("first_poll").alias("first_poll"),
-            F.max("last_poll").alias("last_poll"),
-            F.count_distinct("data_file").alias("output_files"),
-        )
-    )
-    compared = days.join(summary, day, "left")
-    if wrong := compared.where(~F.col("rows_read").eqNullSafe(F.col("row_count"))).first():
-        raise CompactionError(f"row counts differ after compaction: {wrong}")
+    files.replace_partitions(arranged, folder, DAY)
+
+    expected = {day.day.isoformat(): day.rows for day in days}
+    iso_day = F.concat_ws("-", *DAY)
+    written = spark.read.schema(arranged.schema).parquet(folder).where(iso_day.isin(list(expected)))
+    summary = materialize(_describe(written))
+    if (found := dict(summary.select(iso_day, "row_count").collect())) != expected:
+        wrong = sorted(day for day in expected if found.get(day) != expected[day])
+        raise CompactionError(f"row counts differ after compacting {', '.join(wrong)}")
     return summary
