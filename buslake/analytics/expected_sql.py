@@ -20,7 +20,8 @@ def _steps(condition: str = "true") -> str:
             longitude_veiculo AS x
         FROM vehicle_positions
         WHERE {located()} AND prefixo_veiculo IS NOT NULL AND t IS NOT NULL AND {condition}
-        QUALIFY row_number() OVER (PARTITION BY prefixo_veiculo, t ORDER BY y, x, codigo_linha) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY prefixo_veiculo, t ORDER BY y, x, codigo_linha) = 1),
     steps AS (
         SELECT *, {seconds("t0", "t")} AS s, {metres("y0", "x0", "y", "x")} AS m FROM (
             SELECT *, lag(t) OVER w AS t0, lag(y) OVER w AS y0, lag(x) OVER w AS x0,
@@ -216,7 +217,8 @@ NEXT_ARRIVALS_BOARD = f"""
 PREDICTION_DRIFT = f"""
     WITH {_APPROACHES},
     revisions AS (
-        SELECT codigo_linha, ({seconds("lag(arrives_at) OVER w", "arrives_at")} / 60)::INTEGER AS drift
+        SELECT codigo_linha,
+            ({seconds("lag(arrives_at) OVER w", "arrives_at")} / 60)::INTEGER AS drift
         FROM approaches
         WINDOW w AS (PARTITION BY codigo_linha, codigo_parada, prefixo_veiculo ORDER BY captured_at)
         QUALIFY {seconds("lag(captured_at) OVER w", "captured_at")} <= 300)
@@ -228,13 +230,13 @@ PREDICTION_DRIFT = f"""
 
 def seen_arrival(within_s: int) -> str:
     """When the position feed first saw the vehicle of prediction `p` at its stop."""
-    to_stop = metres("v.latitude_veiculo", "v.longitude_veiculo", "latitude_parada", "longitude_parada")
+    fix = ("v.latitude_veiculo", "v.longitude_veiculo")
+    stop = ("latitude_parada", "longitude_parada")
     return f"""(
         SELECT min(v.horario_localizacao) FROM vehicle_positions v
         WHERE v.codigo_linha = p.codigo_linha AND v.prefixo_veiculo = p.prefixo_veiculo
             AND {seconds("p.captured_at", "v.horario_localizacao")} BETWEEN 0 AND {within_s}
-            AND {located("v.latitude_veiculo", "v.longitude_veiculo")}
-            AND {located("latitude_parada", "longitude_parada")} AND {to_stop} <= 100)"""
+            AND {located(*fix)} AND {located(*stop)} AND {metres(*fix, *stop)} <= 100)"""
 
 
 PREDICTION_ACCURACY = f"""

@@ -40,7 +40,7 @@ def components(line_stops: DataFrame) -> DataFrame:
 
 
 def rides_from_hub(line_stops: DataFrame) -> DataFrame:
-    """The fewest rides from the stop with the most lines to every stop; null if none leads there."""
+    """The fewest rides from the stop with the most lines to every stop; null if unreachable."""
     served = materialize(served_stops(line_stops).withColumnRenamed("codigo_parada", "node"))
     stops = served.groupBy("node").count()
     hub = materialize(stops.orderBy(F.desc("count"), "node").limit(1).select("node"))
@@ -78,7 +78,7 @@ def centrality(line_stops: DataFrame, iterations: int = CENTRALITY_ITERATIONS) -
 
 
 def similar_lines(line_stops: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Pairs of lines whose shared stops are at least `threshold` of the stops that either serves."""
+    """Pairs of lines whose shared stops are at least `threshold` of those that either serves."""
     pairs = similar_sets(materialize(served_stops(line_stops).toDF("set", "item")), threshold)
     return pairs.toDF("line_a", "line_b", "shared_stops", "similarity")
 

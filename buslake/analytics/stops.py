@@ -64,6 +64,7 @@ def service_summary(bus_stops: DataFrame, line_stops: DataFrame, bus_lines: Data
     signs = bus_lines.select(
         F.col("cl").alias("codigo_linha"), sign.alias("sign"), F.lit(True).alias("known")
     ).distinct()
+    all_signs = F.array_join(F.sort_array(F.collect_set("sign")), "|")
     service = (
         served_stops(line_stops)
         .join(signs, "codigo_linha", "left")
@@ -71,7 +72,7 @@ def service_summary(bus_stops: DataFrame, line_stops: DataFrame, bus_lines: Data
         .agg(
             F.count_distinct("codigo_linha").alias("lines"),
             F.count_if(F.isnull("known")).alias("unknown_lines"),
-            text.non_empty(F.array_join(F.sort_array(F.collect_set("sign")), "|")).alias("letreiros"),
+            text.non_empty(all_signs).alias("letreiros"),
         )
     )
     return stops.join(service, "codigo_parada", "left").fillna(0, ["lines", "unknown_lines"])
@@ -102,7 +103,7 @@ def walking_transfers(bus_stops: DataFrame, line_stops: DataFrame) -> DataFrame:
     pair = ["from_stop", "to_stop"]
     on_line = walks(served.join(places, "codigo_parada"), "codigo_linha")
     shared = on_line.groupBy(pair).agg(F.count("*").alias("shared"))
-    offered = served.groupBy(F.col("codigo_parada").alias("to_stop")).agg(F.count("*").alias("lines"))
+    offered = served.groupBy("codigo_parada").count().toDF("to_stop", "lines")
     return (
         walks(places)
         .join(shared, pair, "left")

@@ -10,6 +10,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,13 @@ from buslake.analytics import queries as analytics_queries
 from buslake.models import queries as model_queries
 from buslake.plans import chains, snapshots
 from buslake.plans import queries as plan_queries
+from buslake.plans.compaction import compact_refined
+from buslake.plans.gtfs import ingest_feed
 from buslake.plans.ridership import fetch_workbooks
 from buslake.quality import queries as quality_queries
 from buslake.session import build_session
 from buslake.sources.client import HttpTransport
-from buslake.sources.folders import watch_documents
+from buslake.sources.folders import read_text_lines, watch_documents
 from buslake.sources.service import LiveService, RecordedService, Service
 from buslake.sources.tables import read_table
 from buslake.storage.jdbc import JdbcWarehouse
@@ -47,8 +50,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _service(spark: SparkSession, args: Namespace) -> Service | None:
     if args.api:
-        connect = partial(HttpTransport, args.api)
-        return LiveService(spark, connect, os.environ.get("BUSLAKE_API_TOKEN"))
+        connect, token = partial(HttpTransport, args.api), os.environ.get("BUSLAKE_API_TOKEN")
+        return LiveService(spark, connect, token, f"{Lake.under(spark, args.lake).audit}/requests")
     return RecordedService(read_table(spark, args.tables, "api_responses")) if args.tables else None
 
 
@@ -99,6 +102,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    compact_refined(FEEDS[args.feed], Lake.under(spark, args.lake), args.days).show(len(args.days))
+
+
+def _gtfs(spark: SparkSession, args: Namespace) -> None:
+    ingest_feed(read_text_lines(spark, args.folder), Lake.under(spark, args.lake))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     result = named_queries()[args.name](spark, args.tables)
     if args.output:
@@ -137,6 +148,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", help="follow a folder of JSON files instead of the raw layer")
     stream.set_defaults(command=_stream)
 
+    compact = commands.add_parser("compact", parents=[lake], help="merge a feed's refined files")
+    compact.add_argument("feed", choices=FEEDS)
+    compact.add_argument("days", nargs="+", type=date.fromisoformat, help="local dates")
+    compact.set_defaults(command=_compact)
+
+    gtfs = commands.add_parser("gtfs", parents=[lake], help="land and type the static feed")
+    gtfs.add_argument("folder", help="folder of the feed's text files")
+    gtfs.set_defaults(command=_gtfs)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("--tables", required=True, help="folder of input tables")

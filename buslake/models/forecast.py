@@ -59,12 +59,12 @@ def fit(daily: DataFrame, before: date, holidays: Sequence[str] = HOLIDAYS) -> D
     typed = daily.where(F.col("service_date") < before).withColumn("day_type", _day_type(holidays))
     growth = F.lit(_daily_growth(typed, before))
     level = F.col("passengers") / _trend(growth, before)
-    weekdays = range(7)
-    levels = [F.median(F.when(F.col("day_type") == day, level)) for day in weekdays]
-    means = [F.avg(F.when(F.weekday("service_date") == day, F.col("passengers"))) for day in weekdays]
+    passengers, weekday = F.col("passengers"), F.weekday("service_date")
+    levels = F.array([F.median(F.when(F.col("day_type") == day, level)) for day in range(7)])
+    means = F.array([F.avg(F.when(weekday == day, passengers)) for day in range(7)])
     return (
         typed.groupBy("letreiro")
-        .agg(F.count("*").alias("days"), F.array(levels).alias("levels"), F.array(means).alias("means"))
+        .agg(F.count("*").alias("days"), levels.alias("levels"), means.alias("means"))
         .where(F.col("days") >= LEAST_TRAINING_DAYS)
         .withColumn("growth", growth)
     )
@@ -75,7 +75,8 @@ def predict(
 ) -> DataFrame:
     """Each route's `forecast` and `baseline` from `first`, the model's own date, to `last`."""
     level = F.greatest(F.col("levels")[_day_type(holidays)], F.lit(0.0))
-    return model.withColumn("service_date", F.explode(F.sequence(F.lit(first), F.lit(last)))).select(
+    dates = F.sequence(F.lit(first), F.lit(last))
+    return model.withColumn("service_date", F.explode(dates)).select(
         "letreiro",
         "service_date",
         (level * _trend(F.col("growth"), first)).alias("forecast"),

@@ -4,7 +4,7 @@ The path's skeleton is the line's stops in the order that vehicles pass them. Be
 bends to the median of the fixes along the way, which stray fixes cannot pull aside.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslake.functions import clock, geo
@@ -27,7 +27,7 @@ _LEAST_FIXES = 3
 _NEXT = Point("next_latitude", "next_longitude")
 
 
-def _medians(point: Point) -> list:
+def _medians(point: Point) -> list[Column]:
     return [F.percentile_approx(axis, 0.5, 100).alias(name) for axis, name in zip(VEHICLE, point)]
 
 
@@ -105,13 +105,13 @@ def learn_paths(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     )
 
 
-def judge_fixes(fixes: DataFrame, paths: DataFrame) -> DataFrame:
+def mark_fixes(fixes: DataFrame, paths: DataFrame) -> DataFrame:
     """The fixes of lines that have a path, each marked as `off_route` or not."""
     points = _along_legs(paths.select("codigo_linha", "vertex_no", *VERTEX), "vertex_no")
     lines_with_path = paths.where(F.col("vertex_no") == 2).select("codigo_linha")
-    judged = fixes.join(lines_with_path, "codigo_linha", "left_semi")
+    covered = fixes.join(lines_with_path, "codigo_linha", "left_semi")
     return (
-        join_within(judged, VEHICLE, points, VERTEX, OFF_ROUTE_M, ["codigo_linha"], "left")
+        join_within(covered, VEHICLE, points, VERTEX, OFF_ROUTE_M, ["codigo_linha"], "left")
         .groupBy(fixes.columns)
         .agg((F.count("distance_m") == 0).alias("off_route"))
     )
@@ -120,7 +120,7 @@ def judge_fixes(fixes: DataFrame, paths: DataFrame) -> DataFrame:
 def map_points(fixes: DataFrame, paths: DataFrame) -> DataFrame:
     """What a route map draws: the `path` vertices of each line, and the `off_route` fixes."""
     strays = (
-        judge_fixes(fixes, paths)
+        mark_fixes(fixes, paths)
         .where("off_route")
         .withColumnsRenamed(dict(zip(VEHICLE, VERTEX)))
         .select(F.lit("off_route").alias("kind"), "codigo_linha", *VERTEX, *FIX_KEY)
@@ -134,7 +134,7 @@ def stray_vehicles(fixes: DataFrame, paths: DataFrame) -> DataFrame:
     off_at = F.when(F.col("off_route"), F.col("horario_localizacao"))
     day = clock.local_date("horario_localizacao").alias("service_date")
     return (
-        judge_fixes(fixes, paths)
+        mark_fixes(fixes, paths)
         .groupBy("codigo_linha", "prefixo_veiculo", day)
         .agg(
             F.count("*").alias("fixes"),

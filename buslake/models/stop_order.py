@@ -29,7 +29,7 @@ _STANDING_KM = 0.05
 _PREDICTION_WEIGHT = 3
 _ALIGNMENTS = 2
 
-_CALL = ["codigo_linha", "codigo_parada", "prefixo_veiculo", "called_at", "ahead", "doubtful", "feed"]
+_CALL = [*STOP, "prefixo_veiculo", "called_at", "ahead", "doubtful", "feed"]
 
 
 def stop_places(line_stops: DataFrame) -> DataFrame:
@@ -120,7 +120,9 @@ def travel_order(calls: DataFrame) -> DataFrame:
     return places.select(*STOP, F.row_number().over(along).alias("stop_no"), "runs")
 
 
-def line_stop_order(line_stops: DataFrame, predictions: DataFrame, positions: DataFrame) -> DataFrame:
+def line_stop_order(
+    line_stops: DataFrame, predictions: DataFrame, positions: DataFrame
+) -> DataFrame:
     """Every catalogue stop of every line with its `stop_no`; null if no vehicle went that way."""
     served = materialize(served_stops(line_stops))
     driven = driven_calls(line_fixes(positions), stop_places(line_stops))

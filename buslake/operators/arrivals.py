@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from buslake.functions import clock
 from buslake.functions.geo import Point
-from buslake.operators.documents import with_column_once
+from buslake.operators.columns import with_columns_once
 from buslake.operators.fixes import MAX_GAP_S, VEHICLE, timed_fixes
 from buslake.operators.proximity import join_within
 from buslake.operators.sequences import with_next_event, with_previous
@@ -23,7 +23,7 @@ def upcoming(predictions: DataFrame, *required: str) -> DataFrame:
     Rows with a null in one of the `required` columns are left out.
     """
     wait = clock.wait_minutes(F.col("captured_at"), F.col("horario_chegada"))
-    rows = with_column_once(predictions, "wait", wait)
+    rows = with_columns_once(predictions, wait=wait)
     for name in (*required, "wait"):
         rows = rows.where(F.isnotnull(name))
     return rows

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslake.functions import json_values, names
+from buslake.operators.columns import with_columns_once
 from buslake.operators.screening import as_record, reject
 
 
@@ -17,11 +18,6 @@ def named_files(files: DataFrame) -> DataFrame:
     return files.select(name.alias("nome_arquivo"), "captured_at", "body")
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. It comes from a generator, so later filters do not recompute it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def parse_bodies(rows: DataFrame, shape: str) -> DataFrame:
     """Add `is_json`, and `document`: the `body` cast to `shape`, null wherever it differs.
 
@@ -29,8 +25,8 @@ def parse_bodies(rows: DataFrame, shape: str) -> DataFrame:
     in an envelope, whose end is reached only if the body is exactly one JSON value.
     """
     envelope = F.try_parse_json(F.concat(F.lit('{"values":['), "body", F.lit('],"whole":true}')))
-    parsed = with_column_once(
-        rows, "_envelope", envelope.try_cast(f"struct<values: array<{shape}>, whole: boolean>")
+    parsed = with_columns_once(
+        rows, _envelope=envelope.try_cast(f"struct<values: array<{shape}>, whole: boolean>")
     )
     is_json = F.coalesce(F.col("_envelope.whole") & (F.size("_envelope.values") == 1), F.lit(False))
     document = F.when(is_json, F.get("_envelope.values", 0))

@@ -40,7 +40,7 @@ def count(text: str) -> str:
 
 def elements(array: str) -> str:
     """A JSON array as a list of JSON values; empty for anything else."""
-    return f"(CASE WHEN json_type({array}) = 'ARRAY' THEN json_extract({array}, '$[*]') ELSE [] END)"
+    return f"if(json_type({array}) = 'ARRAY', json_extract({array}, '$[*]'), [])"
 
 
 def has_keys(value: str, keys: str) -> str:
@@ -70,8 +70,9 @@ def fitting(source: str, *columns: str, kept: str = "") -> str:
     for column in columns:
         path, name, kind = column.split()
         value, key = path.split(".")
-        selected.append(f"{typed(value, key, kind)} AS {name}")
-        conditions.append(f"(({value}->>'$.{key}') IS NULL OR {typed(value, key, kind)} IS NOT NULL)")
+        converted = typed(value, key, kind)
+        selected.append(f"{converted} AS {name}")
+        conditions.append(f"(({value}->>'$.{key}') IS NULL OR {converted} IS NOT NULL)")
     return f"SELECT {', '.join(selected)}, {kept} FROM {source} WHERE {' AND '.join(conditions)}"
 
 
@@ -130,14 +131,16 @@ def position_rows(files: str) -> str:
 
 def all_objects(array: str, each: str = "true", name: str = "x") -> str:
     """Whether a JSON value is an array of objects, each of which meets a condition."""
-    passing = f"list_filter({elements(array)}, lambda {name}: json_type({name}) = 'OBJECT' AND {each})"
-    return f"coalesce(json_type({array}) = 'ARRAY' AND len({passing}) = len({elements(array)}), false)"
+    items = elements(array)
+    passing = f"list_filter({items}, lambda {name}: json_type({name}) = 'OBJECT' AND {each})"
+    return f"coalesce(json_type({array}) = 'ARRAY' AND len({passing}) = len({items}), false)"
 
 
 def sound_stops(array: str) -> str:
     """Whether a JSON value is an array of stops whose vehicle lists are all well formed."""
     vehicles = all_objects("s->'$.vs'", name="v")
-    return all_objects(array, f"(coalesce(json_type(s, '$.vs'), 'NULL') = 'NULL' OR {vehicles})", "s")
+    no_vehicles = "coalesce(json_type(s, '$.vs'), 'NULL') = 'NULL'"
+    return all_objects(array, f"({no_vehicles} OR {vehicles})", "s")
 
 
 _STOPS, _VEHICLES = elements("entry->'$.previsoes'"), elements("stop->'$.vs'")
@@ -206,9 +209,10 @@ RIDERSHIP = f"""
 WAITS = f"""
     waits AS (
         SELECT *, date_trunc('minute', captured_at) + to_minutes(wait) AS arrives_at FROM (
-            SELECT *, ((try_cast(horario_chegada[1:2] AS INTEGER) - hour({local("captured_at")})) * 60
-                + try_cast(horario_chegada[4:5] AS INTEGER) - minute({local("captured_at")})
-                + 1440)::INTEGER % 1440 AS wait
+            SELECT *, (
+                (try_cast(horario_chegada[1:2] AS INTEGER) - hour({local("captured_at")})) * 60
+                + try_cast(horario_chegada[4:5] AS INTEGER) - minute({local("captured_at")}) + 1440
+            )::INTEGER % 1440 AS wait
             FROM arrival_predictions WHERE {is_clock("horario_chegada")})
         WHERE wait < 720)"""
 

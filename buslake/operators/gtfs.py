@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from buslake.functions import text
 from buslake.operators import screening
-from buslake.operators.documents import with_column_once
+from buslake.operators.columns import with_columns_once
 from buslake.operators.screening import INTEGER, TEXT, Field, Rule
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -42,9 +42,9 @@ def records(lines: DataFrame, file_name: str) -> DataFrame:
     content = lines.where(
         (F.col("file_name") == file_name) & (line != "") & ~line.rlike("^(<{7}|={7}|>{7})")
     )
-    split = with_column_once(content, "fields", text.csv_fields(line))
-    id_column = next(iter(LAYOUTS[file_name]))
-    return split.where(~F.get("fields", 0).eqNullSafe(id_column))
+    split = with_columns_once(content, fields=text.csv_fields(line))
+    is_header = F.get("fields", 0).isin([next(iter(layout)) for layout in LAYOUTS.values()])
+    return split.where(~is_header.eqNullSafe(True))
 
 
 def screen_file(lines: DataFrame, file_name: str) -> DataFrame:

@@ -126,6 +126,27 @@ def consolidate(answers: DataFrame, lines: DataFrame, part_bytes: int = PART_BYT
     )
 
 
+def entry_sizes(parts: DataFrame) -> DataFrame:
+    """The entries of consolidated documents, numbered from 1, with their stops and vehicles."""
+    shape = "array<struct<codigo_linha: bigint, previsoes: array<struct<vs: array<variant>>>>>"
+
+    def sizes(entry: Column) -> Column:
+        vehicles = F.flatten(F.array_compact(entry["previsoes"]["vs"]))
+        return F.struct(
+            entry["codigo_linha"].alias("codigo_linha"),
+            F.size(entry["previsoes"]).cast("bigint").alias("stops"),
+            F.size(vehicles).cast("bigint").alias("vehicles"),
+        )
+
+    sized = documents.parse_bodies(parts, shape).select(
+        "file_name", "part_no", F.transform("document", sizes).alias("entries")
+    )
+    so_far = F.sum(F.size("entries")).over(Window.partitionBy("file_name").orderBy("part_no"))
+    numbered = sized.withColumn("before", so_far - F.size("entries"))
+    entry_no = (F.col("before") + F.col("entry_index") + 1).cast("int").alias("entry_no")
+    return documents.unnest(numbered, "entries", "entry").select("file_name", entry_no, "entry.*")
+
+
 def screen_documents(files: DataFrame) -> DataFrame:
     """Parse raw files into `document`, rejecting those whose nesting is broken."""
 

@@ -16,8 +16,8 @@ _BLOCK = [sum(steps) for steps in product(*((0, stride) for stride in geo.AXIS_S
 _MARGIN = 1.0001
 
 
-def _in_reachable_cells(places: DataFrame, place: Point, radius_m: float, side_m: float) -> DataFrame:
-    """Copy each place into the cells, eight at most, that a ball of the radius around it touches."""
+def _in_cells_around(places: DataFrame, place: Point, radius_m: float, side_m: float) -> DataFrame:
+    """Copy each place into the cells, eight at most, that lie within the radius of it."""
     reach = radius_m * _MARGIN / side_m
     corners = {"_cell": geo.cell(place, side_m, -reach), "_far": geo.cell(place, side_m, reach)}
     offset, span = F.col("_offset"), F.col("_far") - F.col("_cell")
@@ -49,11 +49,12 @@ def join_within(
     side_m = max(cell_m, 2 * radius_m * _MARGIN**2)
     keys = {name: f"_place_{name}" for name in [*on, "_cell"]}
     same_keys = [F.col(name) == F.col(other) for name, other in keys.items()]
-    copies = _in_reachable_cells(places.where(geo.located(place)), place, radius_m, side_m)
+    near = geo.within(point, place, radius_m)
+    copies = _in_cells_around(places.where(geo.located(place)), place, radius_m, side_m)
     return (
         rows.where(geo.located(point))
         .withColumn("_cell", geo.cell(point, side_m))
-        .join(copies.withColumnsRenamed(keys), [*same_keys, geo.within(point, place, radius_m)], how)
+        .join(copies.withColumnsRenamed(keys), [*same_keys, near], how)
         .withColumn("distance_m", geo.distance_m(point, place))
         .drop("_cell", *keys.values())
     )

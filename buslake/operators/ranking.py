@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from buslake.operators.skew import join_summary
 
+_BANDS_PER_E_FOLD = 128
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -54,8 +56,8 @@ def wide_percentiles(
     A first pass finds the logarithmic band that holds each rank, out of a few thousand at most.
     A second pass sorts only the values in that band.
     """
-    magnitude = F.signum(value) * F.log1p(F.abs(value))
-    banded = rows.select(F.struct(*keys).alias("key"), value, F.floor(magnitude * 128).alias("band"))
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    banded = rows.select(F.struct(*keys).alias("key"), value, band.alias("band"))
     wanted = F.explode(F.lit(list(percents.values())))
     rank_in_band = _rank(F.col("percent"), F.col("total")) - F.col("up_to") + F.col("count")
     targets = (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslake.functions import json_values, text
+from buslake.operators.columns import with_columns_once
 
 
 class Rule(NamedTuple):
@@ -84,9 +85,9 @@ def conform(rows: DataFrame, fields: Sequence[Field], record: Column | None = No
     The reason names the first failing column. The record defaults to the fields' input values.
     """
     typed = {f"_typed_{field.name}": field for field in fields}
-    values = [field.rule.convert(F.col(field.source)).alias(alias) for alias, field in typed.items()]
-    # Coming from a generator, the values are not computed a second time for later filters.
-    converted = rows.select("*", F.inline(F.array(F.struct(values))))
+    converted = with_columns_once(
+        rows, **{alias: field.rule.convert(F.col(field.source)) for alias, field in typed.items()}
+    )
     failures = [
         F.when(rule.is_given(F.col(source)) & F.isnull(alias), f"{name}: {rule.failure}")
         for alias, (source, name, rule) in typed.items()

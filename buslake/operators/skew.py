@@ -1,4 +1,4 @@
-"""Spreading work evenly when a few files or one key hold much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that is small but costly to decode.
-
-    A scan that already has enough partitions, as any large one does, is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Broadcast rows of a few numbers each if their measured `count` is small; else shuffle."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows

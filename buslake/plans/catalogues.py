@@ -73,10 +73,9 @@ LINE_STOPS = Catalogue(
 def land_records(catalogue: Catalogue, records: DataFrame, lake: Lake) -> int:
     """Replace a catalogue's raw CSV file, and return its number of records."""
     booleans = [name for name, kind in records.dtypes if kind == "boolean"]
-    spelled = records.withColumns({name: F.initcap(F.col(name).cast("string")) for name in booleans})
-    return files.replace_csv(
-        spelled.select(*catalogue.raw_columns), f"{lake.raw}/{catalogue.dataset}"
-    )
+    spelled = {name: F.initcap(F.col(name).cast("string")) for name in booleans}
+    cells = records.withColumns(spelled).select(*catalogue.raw_columns)
+    return files.replace_csv(cells, f"{lake.raw}/{catalogue.dataset}")
 
 
 def _land_answers(

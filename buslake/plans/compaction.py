@@ -1,15 +1,18 @@
 """Rewriting a feed's many small files, one per poll, into a few large ones per day."""
 
 import math
+from collections.abc import Sequence
+from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buslake.functions import clock
-from buslake.plans.snapshots import DAY
+from buslake.plans.snapshots import DAY, Feed
 from buslake.session import materialize
 from buslake.storage import files
+from buslake.storage.lake import Lake
 
 ROWS_PER_FILE = 4_000_000
 
@@ -21,11 +24,26 @@ class CompactionError(RuntimeError):
     """The rewritten days do not hold the rows that were read."""
 
 
-def _file_plan(days: list[Row], rows_per_file: float) -> pd.DataFrame:
-    """Each day's number of `files`, never more than its polls, and the first one's number."""
-    counts = [min(day.polls, math.ceil(day.rows / rows_per_file)) for day in days]
+def _iso_day() -> Column:
+    return F.concat_ws("-", *DAY)
+
+
+def _arranged(rows: DataFrame, days: list[Row], rows_per_file: int) -> DataFrame:
+    """Give each file to be written a partition. A day never gets more files than it had polls."""
+    spark = rows.sparkSession
+    per_core = sum(day.rows for day in days) / spark.sparkContext.defaultParallelism
+    size = min(rows_per_file, max(per_core, _LEAST_ROWS_PER_FILE))
+    counts = [min(day.polls, math.ceil(day.rows / size)) for day in days]
     plan = pd.DataFrame({"day": [day.day for day in days], "files": counts})
-    return plan.assign(first_file=plan["files"].cumsum() - plan["files"])
+    plan["first_file"] = plan["files"].cumsum() - plan["files"]
+    calendar = F.broadcast(spark.createDataFrame(plan, "day string, files int, first_file int"))
+    file_no = F.col("first_file") + F.pmod(F.hash(*rows.columns), "files")
+    return (
+        rows.join(calendar, _iso_day() == calendar["day"])
+        .repartitionById(max(sum(counts), 1), file_no)
+        .select(rows.columns)
+        .sortWithinPartitions(*DAY, "captured_at")
+    )
 
 
 def _describe(written: DataFrame) -> DataFrame:
@@ -50,30 +68,30 @@ def compact_days(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FIL
     each file. Rows are dealt to a day's files by hash, so neither a busy day nor one huge poll
     falls to a single task.
     """
-    spark = rows.sparkSession
-    dated = rows.withColumn("day", clock.local_date("captured_at"))
-    polls = dated.groupBy("day", "nome_arquivo").count()
-    # One row per calendar day.
-    days = polls.groupBy("day").agg(F.count("*").alias("polls"), F.sum("count").alias("rows")).collect()
-    per_core = sum(day.rows for day in days) / spark.sparkContext.defaultParallelism
-    plan = _file_plan(days, min(rows_per_file, max(per_core, _LEAST_ROWS_PER_FILE)))
-
-    file_no = F.col("first_file") + F.pmod(F.hash(*rows.columns), "files")
     values = clock.partition_values("captured_at")
-    arranged = (
-        dated.join(F.broadcast(spark.createDataFrame(plan, "day date, files int, first_file int")), "day")
-        .repartitionById(max(int(plan["files"].sum()), 1), file_no)
-        .select(rows.columns)
-        .withColumns({name: values[name] for name in DAY})
-        .sortWithinPartitions(*DAY, "captured_at")
-    )
-    files.replace_partitions(arranged, folder, DAY)
-
-    expected = {day.day.isoformat(): day.rows for day in days}
-    iso_day = F.concat_ws("-", *DAY)
-    written = spark.read.schema(arranged.schema).parquet(folder).where(iso_day.isin(list(expected)))
-    summary = materialize(_describe(written))
-    if (found := dict(summary.select(iso_day, "row_count").collect())) != expected:
-        wrong = sorted(day for day in expected if found.get(day) != expected[day])
+    dated = rows.withColumns({name: values[name] for name in DAY if name not in rows.columns})
+    polls = dated.groupBy(_iso_day().alias("day"), "nome_arquivo").count()
+    # One row per calendar day.
+    per_day = polls.groupBy("day").agg(F.count("*").alias("polls"), F.sum("count").alias("rows"))
+    days = per_day.collect()
+    files.replace_partitions(_arranged(dated, days, rows_per_file), folder, DAY)
+
+    expected = {day.day: day.rows for day in days}
+    stored = rows.sparkSession.read.schema(dated.schema).parquet(folder)
+    summary = materialize(_describe(stored.where(_iso_day().isin(list(expected)))))
+    found = dict(summary.select(_iso_day(), "row_count").collect())
+    if wrong := sorted(day for day in expected if found.get(day) != expected[day]):
         raise CompactionError(f"row counts differ after compacting {', '.join(wrong)}")
     return summary
+
+
+def compact_refined(feed: Feed, lake: Lake, days: Sequence[date]) -> DataFrame:
+    """Compact past days of a feed's refined layer, while nothing else writes to those days.
+
+    The rows come from trusted, which holds the same ones. A run that dies while swapping a day
+    therefore loses nothing, and is repaired by running it again.
+    """
+    refined = feed.refined(lake)
+    trusted = feed.trusted(lake).read([f"{day:ano=%Y/mes=%m/dia=%d}" for day in set(days)])
+    promoted = refined.files().select("nome_arquivo", "batch_no")
+    return compact_days(trusted.drop("batch_no").join(promoted, "nome_arquivo"), refined.folder)

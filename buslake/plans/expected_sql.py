@@ -43,6 +43,13 @@ _DISTINCT_STOPS = f"""(
         'cp', hit->'cp', 'np', hit->'np', 'ed', hit->'ed', 'py', hit->'py', 'px', hit->'px') AS hit
     FROM {search_hits("Parada/Buscar")})"""
 
+STOPS_TO_RAW = f"""
+    SELECT nullif(COLUMNS(*), '') AS "\\0" FROM (
+        SELECT hit->>'cp' AS cp, hit->>'np' AS np, hit->>'ed' AS ed,
+            regexp_replace(hit->>'py', '[.]0$', '') AS py,
+            regexp_replace(hit->>'px', '[.]0$', '') AS px
+        FROM {_DISTINCT_STOPS})"""
+
 STOPS_REFRESH = fitting(
     _without_empty_strings(_DISTINCT_STOPS),
     "hit.cp codigo_parada BIGINT",
@@ -61,21 +68,25 @@ _ANSWERED_STOPS = fitting(
     f"(FROM elements WHERE {rules.has_keys('stop', 'cp np ed py px')})",
     "stop.cp codigo_parada BIGINT",
     "stop.np nome_parada VARCHAR",
+    "stop.ed endereco VARCHAR",
     "stop.py latitude DOUBLE",
     "stop.px longitude DOUBLE",
     kept="codigo_linha",
 )
 
-LINE_STOPS_REFRESH = f"""
+LINE_STOPS_TO_TRUSTED = f"""
     WITH answers AS (
         FROM api_responses WHERE endpoint = 'Parada/BuscarParadasPorLinha' AND attempt = 1
         QUALIFY row_number() OVER (PARTITION BY codigo_linha ORDER BY request_id DESC) = 1),
     elements AS (
         SELECT codigo_linha, unnest({elements(DOCUMENT)}) AS stop
         FROM answers WHERE http_status = 200)
-    SELECT codigo_linha, codigo_parada, nullif(nome_parada, '') AS nome_parada, latitude, longitude
+    SELECT codigo_linha, sl AS sentido, codigo_parada, nullif(nome_parada, '') AS nome_parada,
+        nullif(endereco, '') AS endereco, latitude, longitude
     FROM ({_ANSWERED_STOPS}) JOIN bus_lines ON cl = codigo_linha"""
 
+LINE_STOPS_REFRESH = f"SELECT * EXCLUDE (sentido, endereco) FROM ({LINE_STOPS_TO_TRUSTED})"
+
 LINE_STOPS_TO_REFINED = """
     SELECT codigo_linha, codigo_parada, nullif(nome_parada, '') AS nome_parada, latitude, longitude
     FROM line_stops"""
@@ -90,8 +101,8 @@ _POSITION_POLLS = f"""(
 
 def day_columns(instant: str) -> str:
     """The zero-padded local `ano`, `mes` and `dia` of an instant."""
-    parts = {"ano": "%Y", "mes": "%m", "dia": "%d"}
-    return ", ".join(f"strftime({local(instant)}, '{form}') AS {name}" for name, form in parts.items())
+    parts = (("ano", "%Y"), ("mes", "%m"), ("dia", "%d"))
+    return ", ".join(f"strftime({local(instant)}, '{form}') AS {name}" for name, form in parts)
 
 
 POSITIONS_TO_RAW = f"""
@@ -170,12 +181,12 @@ def _feed_file(file_name: str, columns: dict[str, str]) -> str:
     """A static file's distinct accepted records; `{}` in a column stands for its field."""
     fields = {name: f"f[{place}]" for place, name in enumerate(columns, 1)}
     values = {name: columns[name].replace("{}", field) for name, field in fields.items()}
-    fit = " AND ".join(f"({fields[name]} IS NULL OR {values[name]} IS NOT NULL)" for name in columns)
+    fits = [f"({fields[name]} IS NULL OR {values[name]} IS NOT NULL)" for name in columns]
     return f"""
     SELECT DISTINCT file_name, {", ".join(f"{values[name]} AS {name}" for name in columns)}
     FROM records
     WHERE file_name = '{file_name}' AND len(f) = {len(columns)}
-        AND f[1] IS DISTINCT FROM '{next(iter(columns))}' AND {fit}"""
+        AND f[1] IS DISTINCT FROM '{next(iter(columns))}' AND {" AND ".join(fits)}"""
 
 
 _FLAG = "(CASE {} WHEN '1' THEN true WHEN '0' THEN false END)"

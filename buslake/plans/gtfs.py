@@ -1,13 +1,13 @@
 """Landing and typing the static feed."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buslake.operators import gtfs, screening
 from buslake.plans.stages import StageReport, report, set_aside
-from buslake.session import cached
+from buslake.session import cached, side_by_side
 from buslake.storage import files
 from buslake.storage.lake import Lake
 
@@ -18,20 +18,21 @@ def _typed_folder(lake: Lake, file_name: str) -> str:
     return f"{lake.trusted}/{DATASET}/{file_name.removesuffix('.txt')}"
 
 
+def _trust(lines: DataFrame, file_name: str, lake: Lake) -> StageReport:
+    with cached(gtfs.screen_file(lines, file_name)) as screened:
+        read, rejected = set_aside(screened, lake.quarantine(DATASET, file_name), "file_name")
+        typed = screening.accepted(screened).distinct()
+        kept = files.replace_parquet(typed, _typed_folder(lake, file_name))
+    return report(f"{DATASET}/{file_name}", "trusted", read, kept, rejected)
+
+
 def ingest_feed(lines: DataFrame, lake: Lake) -> list[StageReport]:
-    """Land the numbered lines of the feed's files unchanged, and replace a typed table for each."""
-    raw_folder = f"{lake.raw}/{DATASET}"
+    """Land the feed's files as text, unchanged, and replace a typed table for each."""
     known = lines.where(F.col("file_name").isin(*gtfs.LAYOUTS))
-    landed = files.replace_partitions(known, raw_folder, ["file_name"])
-    reports = [report(DATASET, "raw", landed, landed)]
-    raw = files.read_parquet(lake.spark, raw_folder, lines.schema)
-    for file_name in gtfs.LAYOUTS:
-        with cached(gtfs.screen_file(raw, file_name)) as screened:
-            read, rejected = set_aside(screened, lake.quarantine(DATASET, file_name), "file_name")
-            typed = screening.accepted(screened).distinct()
-            kept = files.replace_parquet(typed, _typed_folder(lake, file_name))
-        reports.append(report(f"{DATASET}/{file_name}", "trusted", read, kept, rejected))
-    return reports
+    in_order = known.orderBy("file_name", "line_no").select("line_text", "file_name")
+    landed = files.replace_partitions(in_order, f"{lake.raw}/{DATASET}", ["file_name"], "text")
+    typing = [partial(_trust, lines, file_name, lake) for file_name in gtfs.LAYOUTS]
+    return [report(DATASET, "raw", landed, landed), *side_by_side(lake.spark, typing)]
 
 
 def read_feed(lake: Lake) -> DataFrame:

@@ -26,11 +26,13 @@ _PRECEDENCE = (
 
 def last_positions(lake: Lake) -> VersionedTable:
     """The stored table, with one row per vehicle."""
-    return VersionedTable(lake.spark, f"{lake.refined}/ultima-posicao", StructType.fromDDL(_COLUMNS))
+    schema = StructType.fromDDL(_COLUMNS)
+    return VersionedTable(lake.spark, f"{lake.refined}/ultima-posicao", schema)
 
 
 def _newest(fixes: DataFrame, *keys: str) -> DataFrame:
-    return fixes.groupBy(*keys).agg(F.max(F.struct(*_PRECEDENCE)).alias("fix")).select(*keys, "fix.*")
+    newest = F.max(F.struct(*_PRECEDENCE)).alias("fix")
+    return fixes.groupBy(*keys).agg(newest).select(*keys, "fix.*")
 
 
 def merge_batch(positions: DataFrame, lake: Lake) -> int:

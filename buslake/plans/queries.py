@@ -7,10 +7,10 @@ Each runs its job into a new lake and warehouse in the cluster's shared folder,
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslake.operators import documents, screening
+from buslake.operators import predictions, screening
 from buslake.operators import ridership as ridership_ops
 from buslake.plans import (
     catalogues,
@@ -41,7 +41,9 @@ def _ridership_files(spark: SparkSession, sf_dir: str, extension: str) -> DataFr
     return files.where(F.col("file_name").endswith(extension))
 
 
-def _loaded(spark: SparkSession, table: Table, job: Callable[..., object], source, **options):
+def _loaded(
+    spark: SparkSession, table: Table, job: Callable, source: object, **options: DataFrame
+) -> DataFrame:
     warehouse = ParquetWarehouse.scratch(spark)
     job(source, Lake.scratch(spark), warehouse, **options)
     return warehouse.read(table)
@@ -110,6 +112,13 @@ def all_chains_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return first.join(_row_counts(warehouse, "second_run_rows"), "table_name")
 
 
+def chain_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows that each stage of the six chains read, kept and rejected."""
+    sources = _recording(spark, sf_dir), _ridership_files(spark, sf_dir, ".xls")
+    reports = chains.run_chains(Lake.scratch(spark), ParquetWarehouse.scratch(spark), *sources)
+    return spark.createDataFrame(reports)
+
+
 def positions_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The position documents in the raw layer, named and filed by the local clock."""
     lake = Lake.scratch(spark)
@@ -123,26 +132,7 @@ def predictions_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The entries of the consolidated prediction documents, with their stops and vehicles."""
     lake, lines = Lake.scratch(spark), read_table(spark, sf_dir, "bus_lines")
     snapshots.land_predictions(_recording(spark, sf_dir), lines, lake, check_vehicles=False)
-    stored = snapshots.PREDICTIONS.raw(lake).read()
-    shape = "array<struct<codigo_linha: bigint, previsoes: array<struct<vs: array<variant>>>>>"
-
-    def sizes(entry):
-        vehicles = F.flatten(F.array_compact(entry["previsoes"]["vs"]))
-        return F.struct(
-            entry["codigo_linha"].alias("codigo_linha"),
-            F.size(entry["previsoes"]).cast("bigint").alias("stops"),
-            F.size(vehicles).cast("bigint").alias("vehicles"),
-        )
-
-    parts = documents.parse_bodies(stored, shape).select(
-        "file_name", "part_no", F.transform("document", sizes).alias("entries")
-    )
-    so_far = F.sum(F.size("entries")).over(Window.partitionBy("file_name").orderBy("part_no"))
-    entries = documents.unnest(
-        parts.withColumn("before", so_far - F.size("entries")), "entries", "entry"
-    )
-    entry_no = (F.col("before") + F.col("entry_index") + 1).cast("int")
-    return entries.select("file_name", entry_no.alias("entry_no"), "entry.*")
+    return predictions.entry_sizes(snapshots.PREDICTIONS.raw(lake).read())
 
 
 def positions_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,6 +169,21 @@ def lines_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalogues.LINES.raw(lake).drop("row_no")
 
 
+def stops_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw stops file that a search sweep lands, as text."""
+    lake = Lake.scratch(spark)
+    catalogues.land_sweep(catalogues.STOPS, client.STOP_SEARCH, _recording(spark, sf_dir), lake)
+    return catalogues.STOPS.raw(lake).drop("row_no")
+
+
+def line_stops_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The looked-up stops of every line, with the direction and address that refined drops."""
+    lake, lines = Lake.scratch(spark), read_table(spark, sf_dir, "bus_lines")
+    catalogues.land_line_stops(_recording(spark, sf_dir), lines, lake)
+    catalogues.trust(catalogues.LINE_STOPS, lake)
+    return catalogues.LINE_STOPS.trusted(lake)
+
+
 def _refined(catalogue: Catalogue, records: DataFrame) -> DataFrame:
     lake = Lake.scratch(records.sparkSession)
     catalogues.land_records(catalogue, records, lake)
@@ -226,16 +231,7 @@ def ridership_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     workbooks = _ridership_files(spark, sf_dir, ".xls")
     opened = ridership.open_sheets(workbooks, lake, require_headers=False)
-    current, _ = ridership.split_versions(opened)
-    ridership.raw(lake).replace(current)
-    landed = current.select("file_id", F.lit("landed").alias("landed"))
-    outcome = F.when(F.isnotnull("reason"), "unreadable").otherwise(
-        F.coalesce("landed", F.lit("replaced"))
-    )
-    header = F.array_join(F.array_remove("header", ""), "|")
-    return opened.join(landed, "file_id", "left").select(
-        "file_id", "ano", "mes", outcome.alias("outcome"), header.alias("header"), "row_count"
-    )
+    return ridership.land_sheets(opened, lake)
 
 
 def ridership_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:

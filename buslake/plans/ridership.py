@@ -5,6 +5,7 @@ warehouse keeps the first version that had any usable row.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,19 @@ def split_versions(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return readable.join(last, "file_id", "left_semi"), readable.join(last, "file_id", "left_anti")
 
 
+def land_sheets(sheets: DataFrame, lake: Lake) -> DataFrame:
+    """Land each file's latest readable version in raw, and say what became of every sheet."""
+    current, superseded = split_versions(sheets)
+    raw(lake).replace(current)
+    header = F.array_join(F.array_remove("header", ""), "|").alias("header")
+    groups = {"landed": current, "replaced": superseded, "unreadable": screening.rejected(sheets)}
+    outcomes = [
+        group.select("file_id", "ano", "mes", F.lit(name).alias("outcome"), header, "row_count")
+        for name, group in groups.items()
+    ]
+    return reduce(DataFrame.union, outcomes)
+
+
 def text_rows(sheets: DataFrame, *carried: str) -> DataFrame:
     """The eight ridership columns of each sheet, as text."""
     return sheet_source.sheet_rows(sheets.select("content", *_FILE, *carried), ridership.HEADERS)

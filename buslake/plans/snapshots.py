@@ -28,8 +28,12 @@ from buslake.storage.warehouse import Table, Warehouse
 DAY = ("ano", "mes", "dia")
 HOUR = (*DAY, "hora")
 
-_RAW_COLUMNS = "nome_arquivo string, file_name string, captured_at timestamp, part_no int, body string"
-_RAW_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxStringLen": str(2**31 - 1)}
+_RAW_COLUMNS = """
+    nome_arquivo string, file_name string, captured_at timestamp, part_no int, body string"""
+_RAW_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 @dataclass(frozen=True)

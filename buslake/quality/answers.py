@@ -18,7 +18,8 @@ def outcomes(attempts: DataFrame) -> DataFrame:
         .when(refused, "login_refused")
         .otherwise("ok")
     )
-    ending = F.struct("endpoint", F.col("attempt").alias("attempts"), status, outcome.alias("outcome"))
+    tries = F.col("attempt").alias("attempts")
+    ending = F.struct("endpoint", tries, status, outcome.alias("outcome"))
     last = attempts.groupBy("request_id").agg(F.max_by(ending, "attempt").alias("ending"))
     return last.select("request_id", "ending.*")
 

@@ -7,7 +7,7 @@ from buslake.plans.expected_sql import SWEPT_LINES
 
 def _audit(vehicles: str, /, **counts: str) -> str:
     tallies = ", ".join(
-        f"CASE WHEN valid THEN (SELECT count(*) FROM {rows} AND file_name = f.file_name) END AS {name}"
+        f"if(valid, (SELECT count(*) FROM {rows} AND file_name = f.file_name), NULL) AS {name}"
         for name, rows in counts.items()
     )
     return f"""
@@ -22,7 +22,7 @@ POSITION_FILE_AUDIT = f"WITH {rules.position_vehicles('position_files')}" + _aud
     lines="lines WHERE true",
     complete_vehicles="vehicles WHERE complete",
     incomplete_vehicles="vehicles WHERE NOT complete",
-    miscounted_lines=f"lines WHERE {typed('line', 'qv', 'DOUBLE')} <> json_array_length(line, '$.vs')",
+    miscounted_lines=f"lines WHERE {typed('line', 'qv', 'DOUBLE')} <> len(line->'$.vs[*]')",
 )
 
 POSITION_VEHICLE_REJECTS = f"""
@@ -126,7 +126,8 @@ LAKE_INVENTORY = f"""
 
 UNPROCESSED_FILES = rf"""
     WITH {_DATA_FILES},
-    known AS (SELECT *, regexp_replace(name, '\.json$', '.parquet') AS nome_arquivo FROM data_files),
+    known AS (
+        SELECT *, regexp_replace(name, '\.json$', '.parquet') AS nome_arquivo FROM data_files),
     due AS (
         SELECT *, CASE layer WHEN 'raw' THEN 'trusted' ELSE 'refined' END AS target
         FROM known WHERE layer IN ('raw', 'trusted'))
@@ -143,10 +144,12 @@ PARTITION_KEY_REPAIR = rf"""
         SELECT *, printf('%s/%s/ano=%s/mes=%s/dia=%s/%s',
             layer, dataset, name[-21:-18], name[-17:-16], name[-15:-14], name) AS target_key
         FROM data_files
-        WHERE layer IN ('trusted', 'refined') AND regexp_matches(name, '_\d{{8}}_\d{{4}}\.parquet$'))
+        WHERE layer IN ('trusted', 'refined')
+            AND regexp_matches(name, '_\d{{8}}_\d{{4}}\.parquet$'))
     SELECT object_key, target_key,
         CASE WHEN target_key NOT IN (SELECT object_key FROM lake_objects)
-            AND row_number() OVER (PARTITION BY target_key ORDER BY modified_at DESC, object_key) = 1
+            AND row_number() OVER (
+                PARTITION BY target_key ORDER BY modified_at DESC, object_key) = 1
         THEN 'move' ELSE 'duplicate' END AS action
     FROM planned WHERE object_key <> target_key"""
 
@@ -210,7 +213,8 @@ POLL_GAPS = """
     WITH slots AS (
         SELECT 'positions' AS feed, floor(epoch(captured_at) / 120)::BIGINT AS slot
         FROM vehicle_positions
-        UNION SELECT 'predictions', floor(epoch(captured_at) / 120)::BIGINT FROM arrival_predictions)
+        UNION
+        SELECT 'predictions', floor(epoch(captured_at) / 120)::BIGINT FROM arrival_predictions)
     SELECT feed, to_timestamp((before + 1) * 120) AS gap_start, to_timestamp(slot * 120) AS gap_end,
         slot - before - 1 AS missed_polls
     FROM (SELECT *, lag(slot) OVER (PARTITION BY feed ORDER BY slot) AS before FROM slots)

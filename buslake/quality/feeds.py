@@ -1,7 +1,7 @@
 """The health of the two-minute feeds, and how well the datasets refer to one another."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,15 +44,16 @@ def poll_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The stretches of two-minute slots in which a feed delivered no row."""
     slot = F.floor(F.unix_seconds("captured_at") / clock.POLL_SECONDS).alias("slot")
     per_feed = [rows.select(F.lit(name).alias("feed"), slot) for name, rows in feeds.items()]
-    day = Window.partitionBy("feed", F.floor(F.col("slot") / _SLOTS_PER_DAY)).orderBy("slot")
+    day = Window.partitionBy("feed", F.floor(F.col("slot") / _SLOTS_PER_DAY))
     covered = (
         reduce(DataFrame.union, per_feed)
         .distinct()
-        .withColumns({"previous": F.lag("slot").over(day), "day_end": F.max("slot").over(_whole(day))})
+        .withColumn("previous", F.lag("slot").over(day.orderBy("slot")))
+        .withColumn("day_end", F.max("slot").over(day))
     )
     # Only each day's first slot looks beyond its day, at the last slot of the day before it.
-    days = Window.partitionBy("feed").orderBy("slot")
-    first_of_day = covered.where(F.isnull("previous")).withColumn("previous", F.lag("day_end").over(days))
+    day_before = F.lag("day_end").over(Window.partitionBy("feed").orderBy("slot"))
+    first_of_day = covered.where(F.isnull("previous")).withColumn("previous", day_before)
     missed = F.col("slot") - F.col("previous") - 1
     return (
         covered.union(first_of_day)
@@ -66,50 +67,46 @@ def poll_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _whole(window):
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def orphans(tables: Mapping[str, DataFrame], bus_lines: DataFrame, bus_stops: DataFrame) -> DataFrame:
+def orphans(
+    tables: Mapping[str, DataFrame], bus_lines: DataFrame, bus_stops: DataFrame
+) -> DataFrame:
     """The line and stop codes that the tables use and the catalogues lack, with their rows."""
-    catalogues = {"codigo_linha": bus_lines.select("cl"), "codigo_parada": bus_stops.select("cp")}
 
     def codes_in(table_name: str, rows: DataFrame) -> DataFrame:
-        columns = [name for name in catalogues if name in rows.columns]
+        columns = [name for name in ("codigo_linha", "codigo_parada") if name in rows.columns]
         named = rows.withColumn("table_name", F.lit(table_name))
         return named.unpivot("table_name", columns, "column_name", "code")
 
     used = reduce(DataFrame.union, [codes_in(name, rows) for name, rows in tables.items()])
-    known = reduce(
-        DataFrame.union,
-        [codes.toDF("code").withColumn("column_name", F.lit(name)) for name, codes in catalogues.items()],
-    )
+    lines = codes_in("bus_lines", bus_lines.withColumnRenamed("cl", "codigo_linha"))
+    stops = codes_in("bus_stops", bus_stops.withColumnRenamed("cp", "codigo_parada"))
+    known = lines.union(stops).distinct().withColumnRenamed("table_name", "catalogue")
+    # The optimiser would move an anti join below the count, where it has to shuffle every row.
     return (
         used.where(F.isnotnull("code"))
         .groupBy("table_name", "column_name", "code")
         .agg(F.count("*").alias("row_count"))
-        .join(known.distinct().withColumn("known", F.lit(True)), ["column_name", "code"], "left")
-        .where(F.isnull("known"))
+        .join(known, ["column_name", "code"], "left")
+        .where(F.isnull("catalogue"))
         .select("table_name", "column_name", "code", "row_count")
     )
 
 
-def sign_crosswalk(bus_lines: DataFrame, positions: DataFrame, ridership_rows: DataFrame) -> DataFrame:
+def sign_crosswalk(bus_lines: DataFrame, positions: DataFrame, ridership: DataFrame) -> DataFrame:
     """The rows per route in each of the three datasets, which all spell route signs differently."""
     signs = {
         "catalogue_count": (bus_lines, F.concat_ws("", "lt", "tl")),
         "position_count": (positions, F.col("letreiro_completo")),
-        "ridership_count": (ridership_rows, names.route_prefix(F.col("linha"))),
+        "ridership_count": (ridership, names.route_prefix(F.col("linha"))),
     }
     counted = [
-        rows.groupBy(sign.alias("sign")).agg(F.lit(name).alias("source"), F.count("*").alias("rows"))
+        rows.groupBy(sign.alias("sign")).agg(F.count("*").alias(name))
         for name, (rows, sign) in signs.items()
     ]
-    totals = [F.sum(F.when(F.col("source") == name, F.col("rows")).otherwise(0)).alias(name) for name in signs]
     return (
-        reduce(DataFrame.union, counted)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted)
         .groupBy(names.route_key(F.col("sign")).alias("route_key"))
-        .agg(*totals)
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in signs])
         .where(F.isnotnull("route_key"))
         .withColumn("in_all", F.least(*signs) > 0)
     )

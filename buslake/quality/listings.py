@@ -1,6 +1,6 @@
 """Housekeeping from a listing of a lake with one file per poll, shaped like `lake_objects`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslake.functions import names
@@ -13,19 +13,16 @@ _POLL_DATE = r"_([0-9]{4})([0-9]{2})([0-9]{2})_[0-9]{4}\.parquet\z"
 def data_files(objects: DataFrame) -> DataFrame:
     """The JSON and Parquet files, with `layer`, `dataset` and `name`; leftovers are ignored."""
     segments = F.split("object_key", "/", 3)
-    name = F.col("name")
-    return objects.withColumns(
-        {
-            "layer": F.get(segments, 0),
-            "dataset": F.get(segments, 1),
-            "name": names.base_name(F.col("object_key")),
-        }
-    ).where((name.endswith(".json") | name.endswith(".parquet")) & ~name.substr(1, 1).isin(".", "_"))
+    name = names.base_name(F.col("object_key"))
+    return objects.where(name.rlike(r"(?s)\A[^._].*\.(?:json|parquet)\z")).withColumns(
+        {"layer": F.get(segments, 0), "dataset": F.get(segments, 1), "name": name}
+    )
 
 
 def inventory(objects: DataFrame) -> DataFrame:
     """Files and bytes by layer, dataset and the partition values in their paths."""
-    values = [names.partition_from_path(F.col("object_key"), name).alias(name) for name in _PARTITIONS]
+    key = F.col("object_key")
+    values = [names.partition_from_path(key, name).alias(name) for name in _PARTITIONS]
     return (
         data_files(objects)
         .groupBy("layer", "dataset", *values)
@@ -42,7 +39,7 @@ def backlog(objects: DataFrame) -> DataFrame:
     """The files that the next layer lacks. A file is known by its name, whatever its folder."""
     stages = {"to_trusted": ("raw", "trusted"), "to_refined": ("trusted", "refined")}
 
-    def in_layer(layer: str, column: str):
+    def in_layer(layer: str, column: str) -> Column:
         return F.min(F.when(F.col("layer") == layer, F.col(column)))
 
     steps = [

@@ -57,7 +57,8 @@ def doubts_per_file(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy(rows.columns)
         .count()
-        .withColumns({"date": text.service_date(F.col("data_servico")), "excess": total - paying - free})
+        .withColumn("date", text.service_date(F.col("data_servico")))
+        .withColumn("excess", total - paying - free)
         .groupBy("file_name")
         .agg(
             F.sum(copies).alias("row_count"),

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Other engines read these as instants, and filters on them can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams run for months; let Spark drop the checkpoints that nothing uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a key keeps its last value instead of being set aside.

@@ -64,4 +64,5 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
         names.decoded_path(F.col("_metadata.file_name")).alias("file_name"),
         F.posexplode(F.split(text, r"\r?\n")).alias("index", "line_text"),
     )
-    return lines.select("file_name", (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
+    line_no = (F.col("index") + 1).cast("bigint")
+    return lines.select("file_name", line_no.alias("line_no"), "line_text")

@@ -75,7 +75,8 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         links = _links(archive, workbook)
         shared = []
         if links.get("sharedStrings") in archive.namelist():
-            shared = list(map(_string, ElementTree.fromstring(archive.read(links["sharedStrings"]))))
+            items = ElementTree.fromstring(archive.read(links["sharedStrings"]))
+            shared = [_string(item) for item in items]
         sheet = links[_first_sheet_id(ElementTree.fromstring(archive.read(workbook)))]
         number = 0
         for _, row in ElementTree.iterparse(archive.open(sheet)):

@@ -4,6 +4,7 @@ Both give an *attempt log* in the shape of the `api_responses` table: one row pe
 failures included. Jobs read only that log, so a recording can stand in for the service.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -42,19 +43,21 @@ class LiveService:
     """The real service, asked from the executors over at most `connections` sessions at once.
 
     `connect` makes a task's transport, such as `partial(HttpTransport, base_url)`. The token
-    travels with the tasks and is never written anywhere.
+    travels with the tasks and is never written anywhere. The attempt logs are kept below
+    `log_folder`, from where `RecordedService` can play them back, or else in the shared folder.
     """
 
     spark: SparkSession
     connect: Callable[[], Transport]
     token: str | None = field(default=None, repr=False)
+    log_folder: str | None = None
     connections: int = 8
     pause_s: float = 5
     clock: Callable[[], datetime] = _now
 
     def ask(self, endpoint: Endpoint, lines: DataFrame | None = None) -> DataFrame:
         """Make the requests now and store the answers, so that no later action asks again."""
-        connect, token, pause_s = self.connect, self.token, self.pause_s
+        connect, token, pause_s, run_at = self.connect, self.token, self.pause_s, self.clock()
 
         def ask_all(requests: Iterator[dict]) -> Iterator[dict]:
             client = Client(connect(), token, pause_s)
@@ -62,14 +65,16 @@ class LiveService:
                 numbers = range(1, endpoint.attempts + 1)
                 yield from client.ask({**request, "attempt": number} for number in numbers)
 
-        requests = self._requests(endpoint, lines).repartition(self.connections)
-        return materialize(map_rows(requests, ask_all, SCHEMAS["api_responses"], _ANSWERS_PER_BATCH))
+        requests = self._requests(endpoint, lines, run_at).repartition(self.connections)
+        answers = map_rows(requests, ask_all, SCHEMAS["api_responses"], _ANSWERS_PER_BATCH)
+        name = f"{endpoint.path}/{run_at:%Y/%m/%d/%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return materialize(answers, self.log_folder and f"{self.log_folder}/{name}")
 
-    def _requests(self, endpoint: Endpoint, lines: DataFrame | None) -> DataFrame:
+    def _requests(self, endpoint: Endpoint, lines: DataFrame | None, run_at: datetime) -> DataFrame:
         no_line = self.spark.sql("SELECT CAST(NULL AS BIGINT) AS codigo_linha")
         terms = F.lit(list(endpoint.search_terms)).cast("array<string>")
         requests = (no_line if lines is None else _line_codes(lines)).select(
-            F.lit(self.clock()).alias("run_at"),
+            F.lit(run_at).alias("run_at"),
             F.lit(endpoint.path).alias("endpoint"),
             F.explode_outer(terms).alias("search_term"),
             "codigo_linha",

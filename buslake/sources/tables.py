@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buslake.operators.skew import spread
+from buslake.storage.files import locate
 
 _DOCUMENTS = "file_name string, captured_at timestamp, landed_at timestamp, body string"
 
@@ -41,12 +41,28 @@ SCHEMAS = {
 
 # These take far longer to decode than to read.
 _UNDECODED = {"position_files", "prediction_files", "ridership_files", "ridership_rows"}
+_SMALL_BYTES_PER_CORE = 32 << 20
+
+
+def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
+    """Whether a table is small and has fewer files than there are cores."""
+    file_system, location = locate(spark, path)
+    listing, sizes = file_system.listFiles(location, True), []
+    while len(sizes) < cores and listing.hasNext():
+        sizes.append(listing.next().getLen())
+    return len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files."""
-    scan = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return spread(scan) if name in _UNDECODED else scan
+    """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files.
+
+    A small table that is costly to decode is dealt out to all cores. A large one is not shuffled.
+    """
+    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
+    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name in _UNDECODED and _leaves_cores_idle(spark, path, cores):
+        return scan.repartition(cores)
+    return scan
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

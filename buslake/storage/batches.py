@@ -6,22 +6,31 @@ doubles nothing when it runs again. Nothing is ever deleted. A table has one wri
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from buslake.session import side_by_side
-from buslake.storage.files import locate, no_rows, write_counted
+from buslake.storage.files import exists, locate, no_rows, write_counted
 
 _BATCH_NO = StructField("batch_no", LongType())
 
 # Up to this many partitions are opened by path, which spares listing the whole table.
 _DIRECT_PARTITIONS = 32
 
+# Markers and ledgers are kept in volumes of so many batches, a day of polls, and only the last
+# volume is ever listed or read.
+BATCHES_PER_VOLUME = 720
+
+
+def _volume(batch_no: int) -> str:
+    return f"{batch_no // BATCHES_PER_VOLUME:09d}"
+
 
 def _numbered(rows: DataFrame, batch_no: int, schema: StructType) -> DataFrame:
     return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")).select(schema.fieldNames())
@@ -34,44 +43,47 @@ class CommitLog:
         self._spark, self.folder = spark, folder
         self._file_system, self._root = locate(spark, folder)
 
-    def _markers(self, state: str) -> Sequence:
-        return self._file_system.globStatus(self._root.suffix(f"/{state}/[0-9]*")) or []
+    def _listed(self, folder: JavaObject) -> Sequence[JavaObject]:
+        return self._file_system.globStatus(folder.suffix("/[0-9]*")) or []
 
-    def _highest(self, state: str) -> int:
-        markers = self._markers(state)
-        return int(markers[-1].getPath().getName()) if markers else 0
+    def _unfinished(self) -> list[int]:
+        markers = self._listed(self._root.suffix("/open"))
+        return [int(marker.getPath().getName()) for marker in markers]
 
     def latest(self) -> int:
         """The number of the last finished batch, 0 if there is none."""
-        return self._highest("done")
+        for volume in reversed(self._listed(self._root.suffix("/done"))):
+            if markers := self._listed(volume.getPath()):
+                return int(markers[-1].getPath().getName())
+        return 0
 
     def was_interrupted(self) -> bool:
         """Whether the last batch that began did not finish."""
-        return self._highest("open") > self.latest()
+        return max(self._unfinished(), default=0) > self.latest()
 
-    def finished(self, latest: int) -> Column:
-        """A filter for the rows of finished batches up to `latest`."""
-        abandoned = [int(marker.getPath().getName()) for marker in self._markers("open")]
-        return (F.col("batch_no") <= latest) & ~F.col("batch_no").isin(abandoned)
+    def finished(self, batch_no: Column, latest: int) -> Column:
+        """Whether a number is that of a finished batch, up to `latest`."""
+        return (batch_no <= latest) & ~batch_no.isin(self._unfinished())
 
     @contextmanager
     def batch(self) -> Iterator[int]:
         """Claim the next batch number, and mark it finished if the block raises nothing."""
-        number = max(self._highest("open"), self.latest()) + 1
+        number = max([*self._unfinished(), self.latest()]) + 1
         marker = self._root.suffix(f"/open/{number:012d}")
-        content = self._file_system.create(marker, False)
-        content.writeBytes(f"{number}\n")
-        content.close()
+        with closing(self._file_system.create(marker, False)) as content:
+            content.writeBytes(f"{number}\n")
         yield number
-        self._file_system.mkdirs(self._root.suffix("/done"))
-        if not self._file_system.rename(marker, self._root.suffix(f"/done/{number:012d}")):
-            raise OSError(f"could not commit {marker.toString()}")
+        volume = self._root.suffix(f"/done/{_volume(number)}")
+        self._file_system.mkdirs(volume)
+        if not self._file_system.rename(marker, volume.suffix(f"/{number:012d}")):
+            raise OSError(f"could not commit batch {number} in {self.folder}")
 
     def watch(self) -> DataFrame:
         """A stream with the `batch_no` of each batch as it finishes."""
         done = self._root.suffix("/done")
         self._file_system.mkdirs(done)
-        return self._spark.readStream.schema(StructType([_BATCH_NO])).csv(done.toString())
+        markers = self._spark.readStream.option("recursiveFileLookup", True)
+        return markers.csv(done.toString(), StructType([_BATCH_NO]))
 
 
 class VersionedTable:
@@ -118,11 +130,13 @@ class AppendTable:
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of finished batches, from the whole table or the given partition folders."""
         latest = self.log.latest()
-        paths = [self.folder] if folders is None else [f"{self.folder}/{name}" for name in folders]
-        if not latest or not paths:
+        wanted = [self.folder] if folders is None else [f"{self.folder}/{name}" for name in folders]
+        paths = [path for path in wanted if latest and exists(self.spark, path)]
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.options(basePath=self.folder, **self.options)
-        return reader.load(paths, self.file_format, self.schema).where(self.log.finished(latest))
+        rows = reader.load(paths, self.file_format, self.schema)
+        return rows.where(self.log.finished(F.col("batch_no"), latest))
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows as one batch and return their number."""
@@ -152,18 +166,22 @@ class FileTable(AppendTable):
     file's rows need not meet in one task for the file to be loaded whole.
     """
 
+    def _ledger(self, batch_no: int) -> str:
+        return f"{self.log.folder}/files/{_volume(batch_no)}"
+
     @property
-    def _ledger(self) -> tuple[str, StructType]:
+    def _entry(self) -> StructType:
         names = ["nome_arquivo", *self.partitions, "batch_no"]
-        return f"{self.folder}/_log/files", StructType([self.schema[name] for name in names])
+        return StructType([self.schema[name] for name in names])
 
     def files(self) -> DataFrame:
         """Every file taken in, with its partition values and batch."""
-        folder, schema = self._ledger
         latest = self.log.latest()
         if not latest:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(folder).where(self.log.finished(latest))
+            return no_rows(self.spark, self._entry)
+        stored = self.spark.read.schema(self._entry.add("written_in", LongType()))
+        entries = stored.parquet(self._ledger(latest))
+        return entries.where(self.log.finished(F.col("written_in"), latest)).drop("written_in")
 
     def without_known_files(self, rows: DataFrame) -> DataFrame:
         """The rows whose file the table has not taken in."""
@@ -171,11 +189,14 @@ class FileTable(AppendTable):
 
     def append(self, rows: DataFrame, files: DataFrame | None = None) -> int:
         """Add the rows, and record `files` as taken in; by default, those that the rows name."""
-        folder, schema = self._ledger
         taken = (rows if files is None else files).select("nome_arquivo", *self.partitions)
         with self.log.batch() as batch_no:
-            entries = _numbered(taken.distinct(), batch_no, schema).write.mode("append")
-            writes = [partial(self._write, rows, batch_no), partial(entries.parquet, folder)]
+            ledger = self._ledger(batch_no)
+            entries = _numbered(taken.distinct(), batch_no, self._entry)
+            if ledger != self._ledger(self.log.latest()):
+                entries = entries.union(self.files().hint("rebalance"))
+            record = entries.withColumn("written_in", F.lit(batch_no).cast("bigint")).write.parquet
+            writes = [partial(self._write, rows, batch_no), partial(record, ledger, "append")]
             return side_by_side(self.spark, writes)[0]
 
     def unprocessed(self, done: DataFrame) -> Backlog | None:
@@ -190,10 +211,6 @@ class FileTable(AppendTable):
         if not parts:
             return None
         folders = ["/".join(f"{name}={part[name]}" for name in self.partitions) for part in parts]
-        rows = self.read(self._existing(folders) if len(folders) <= _DIRECT_PARTITIONS else None)
+        rows = self.read(folders if len(folders) <= _DIRECT_PARTITIONS else None)
         rows = rows.where(F.col("batch_no") >= min(part.since for part in parts))
         return Backlog(rows.join(waiting, "nome_arquivo", "left_semi"), waiting)
-
-    def _existing(self, folders: list[str]) -> list[str]:
-        file_system, root = locate(self.spark, self.folder)
-        return [folder for folder in folders if file_system.exists(root.suffix(f"/{folder}"))]

@@ -74,7 +74,8 @@ def replace_partitions(
     """Replace the partitions that the rows fall into, and leave all others untouched."""
 
     def save(out: DataFrameWriter) -> None:
-        out.save(folder, file_format, "overwrite", list(partitions), partitionOverwriteMode="dynamic")
+        dynamic = out.option("partitionOverwriteMode", "dynamic")
+        dynamic.save(folder, file_format, "overwrite", list(partitions))
 
     return write_counted(rows, save)
 

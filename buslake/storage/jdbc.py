@@ -14,9 +14,10 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from buslake.functions import clock
-from buslake.session import materialize
+from buslake.session import checkpoint
 from buslake.storage.warehouse import Table
 
 _ROW_ID = "load_row_id"
@@ -105,6 +106,10 @@ class Statements:
         )
         return f"SELECT {columns} FROM {self.qualified(table.name)}"
 
+    def files(self, table: Table) -> str:
+        """List the files that have rows in a table."""
+        return f"SELECT DISTINCT {self.quoted('nome_arquivo')} FROM {self.qualified(table.name)}"
+
 
 class JdbcWarehouse:
     """Tables in one schema of PostgreSQL, MySQL or Derby, used over at most `connections` at once.
@@ -170,7 +175,7 @@ class JdbcWarehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, read in parallel by the remainder of its first integer column."""
-        key = next(name for name, kind in table.types.items() if kind in ("int", "bigint", "identity"))
+        key = next(item.name for item in table.schema if isinstance(item.dataType, IntegralType))
         share = f"ABS(MOD(COALESCE({self._sql.quoted(key)}, 0), {self._connections}))"
         rows = self._reader(table).jdbc(
             self._url,
@@ -182,8 +187,7 @@ class JdbcWarehouse:
 
     def loaded_files(self, table: Table) -> DataFrame:
         """The distinct `nome_arquivo` of the table's rows, which the database works out."""
-        query = f"SELECT DISTINCT {self._sql.quoted('nome_arquivo')} FROM {self._sql.qualified(table.name)}"
-        return materialize(self._reader(table).load(format="jdbc", query=query))
+        return checkpoint(self._reader(table).load(format="jdbc", query=self._sql.files(table)))
 
     def load(self, table: Table, rows: DataFrame) -> int:
         """Replace or extend the table, as its definition says, and return the rows loaded.
@@ -193,7 +197,7 @@ class JdbcWarehouse:
         """
         self._ensure(table)
         in_utc = {name: clock.wall_time(name, "UTC") for name in _timestamps(table)}
-        numbered = materialize(
+        numbered = checkpoint(
             rows.select(table.loaded_columns)
             .withColumns(in_utc)
             .withColumn(_ROW_ID, F.monotonically_increasing_id())

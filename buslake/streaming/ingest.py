@@ -69,12 +69,17 @@ def _after_each_commit(
     return for_each_batch(layer.log.watch(), lambda *_: stage(), checkpoint, drain)
 
 
-def stream_to_trusted(feed: Feed, lake: Lake, checkpoint: str, drain: bool = False) -> StreamingQuery:
+def stream_to_trusted(
+    feed: Feed, lake: Lake, checkpoint: str, drain: bool = False
+) -> StreamingQuery:
     """Flatten each document as it appears in the raw layer."""
-    return _after_each_commit(feed.raw(lake), partial(snapshots.trust, feed, lake), checkpoint, drain)
+    trust = partial(snapshots.trust, feed, lake)
+    return _after_each_commit(feed.raw(lake), trust, checkpoint, drain)
 
 
-def stream_to_refined(feed: Feed, lake: Lake, checkpoint: str, drain: bool = False) -> StreamingQuery:
+def stream_to_refined(
+    feed: Feed, lake: Lake, checkpoint: str, drain: bool = False
+) -> StreamingQuery:
     """Promote each file as it appears in trusted."""
     promote = partial(snapshots.promote, feed, lake)
     return _after_each_commit(feed.trusted(lake), promote, checkpoint, drain)

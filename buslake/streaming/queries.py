@@ -11,7 +11,9 @@ from buslake.storage.lake import Lake
 from buslake.streaming.ingest import capture_feeds
 
 
-def live_feed_capture(spark: SparkSession, sf_dir: str, service: Service | None = None) -> DataFrame:
+def live_feed_capture(
+    spark: SparkSession, sf_dir: str, service: Service | None = None
+) -> DataFrame:
     """The documents that one trigger of the capture stream lands for the lines in `bus_lines`.
 
     Pass a `LiveService` to poll for real. By default the same client logs in, asks and retries

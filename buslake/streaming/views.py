@@ -53,15 +53,14 @@ class DailyView(ABC):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch."""
         folder = f"{self.folder}/evidence"
-        touched = Observation()
         evidence = self.evidence(batch).withColumn("batch_id", F.lit(batch_id))
-        arranged = evidence.hint("rebalance", "day")
-        files.replace_partitions(
-            arranged.observe(touched, F.collect_set("day").alias("days")), folder, ["day", "batch_id"]
-        )
+        touched = Observation()
+        by_day = evidence.hint("rebalance", "day")
+        noted = by_day.observe(touched, F.collect_set("day").alias("days"))
+        files.replace_partitions(noted, folder, ["day", "batch_id"])
         if days := [f"{folder}/day={day}" for day in touched.get["days"]]:
-            stored = self.spark.read.schema(evidence.schema).option("basePath", folder).parquet(*days)
-            summary = self.summarise(stored).hint("rebalance", "day")
+            reader = self.spark.read.schema(evidence.schema).option("basePath", folder)
+            summary = self.summarise(reader.parquet(*days)).hint("rebalance", "day")
             files.replace_partitions(summary, f"{self.folder}/days", ["day"])
 
     def read(self) -> DataFrame:

@@ -66,7 +66,7 @@ class _Generator(random.Random):
 
     def ridership(self) -> dict:
         day = date(2024, 10, 1) + timedelta(days=self.randrange(150))
-        counts = [*map(str, range(0, 900, 9)), "12.0", "-3", "12.5", " 7", "2147483647", "2147483648"]
+        counts = [*map(str, [*range(0, 900, 9), 12.0, -3, 12.5, " 7", 2**31 - 1, 2**31])]
         return {
             "file_name": self.choice(["Consolidado 11-Novembro-2024.csv", "other.csv"]),
             "data_servico": self.choice([f"{day:%d/%m/%Y}"] * 30 + ["31/02/2024", "1/2/2024"]),

@@ -119,7 +119,9 @@ def workbook_bytes(rows: list[list], first_row: int = 3, inline: bool = False) -
     return content.getvalue()
 
 
-def monthly_file(file_id: int, content: bytes, folder: str = "north", extension: str = "xls") -> dict:
+def monthly_file(
+    file_id: int, content: bytes, folder: str = "north", extension: str = "xls"
+) -> dict:
     """A row of `ridership_files`; a higher id was fetched later."""
     name = f"Consolidado 03-Março-2024.{extension}"
     fetch = {"file_id": file_id, "fetched_at": at(file_id)}

@@ -1,10 +1,12 @@
 """The jobs end to end: what they keep, what they set aside, and how they resume."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from buslake.plans import catalogues, chains, gtfs, live_map, snapshots, todos
+from buslake.plans.compaction import compact_refined
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS
 from buslake.sources import client
 from buslake.sources.service import RecordedService
@@ -48,7 +50,9 @@ def test_lines_feed_the_per_line_chains_and_survive_an_outage(spark, lake, wareh
     assert reasons(lake, "linhas", "trusted") == ["circular: not_boolean"]
     assert reasons(lake, "paradas-por-linha", "raw") == ["bad_json", "empty_number", "missing_key"]
 
-    outage = recording(spark, answer(1, client.LINE_SEARCH, "", 503), answer(2, client.POSITIONS, {}))
+    outage = recording(
+        spark, answer(1, client.LINE_SEARCH, "", 503), answer(2, client.POSITIONS, {})
+    )
     with pytest.raises(catalogues.EmptyAnswerError):
         chains.run_chains(lake, warehouse, outage, only=["lines", "positions"])
     assert_rows(warehouse.read(tables.LINES), lines)
@@ -123,10 +127,26 @@ def test_rows_from_outside_are_filed_whole_and_checked_on_loading(spark, lake, w
         snapshots.promote_rows(POSITIONS, rows, lake)
         snapshots.load_rows(POSITIONS, rows, lake, warehouse)
     assert rows_of(POSITIONS.refined(lake).read(), "dia") == [("28",)] * 3
-    assert rows_of(warehouse.read(tables.POSITIONS), "horario_referencia") == [("23:59:00",), (None,)]
+    loaded = warehouse.read(tables.POSITIONS)
+    assert rows_of(loaded, "horario_referencia") == [("23:59:00",), (None,)]
     assert reasons(lake, POSITIONS.dataset, "warehouse") == ["horario_referencia: not_clock_time"]
 
 
+def test_compacting_refined_keeps_its_rows_and_the_loads_that_follow(spark, lake, warehouse):
+    for name in "abc":
+        documents = frame(spark, "position_files", [document(name, poll())])
+        snapshots.trust_documents(POSITIONS, documents, lake)
+        if name != "c":
+            snapshots.promote(POSITIONS, lake)
+    summary = compact_refined(POSITIONS, lake, [date(2024, 10, 28), date(2024, 10, 29)])
+    assert rows_of(summary, "dia", "source_files", "output_files") == [("28", 2, 1)]
+
+    snapshots.promote(POSITIONS, lake)
+    snapshots.load(POSITIONS, lake, warehouse)
+    loaded = rows_of(warehouse.read(tables.POSITIONS), "nome_arquivo")
+    assert loaded == [(f"{name}.parquet",) for name in "abc"]
+
+
 def test_a_late_older_fix_never_replaces_a_newer_one(spark, lake):
     def merge(*fixes):
         place = {"latitude_veiculo": -23.5, "longitude_veiculo": -46.6, "captured_at": at(0)}
@@ -159,5 +179,7 @@ def test_static_feed_survives_an_unresolved_merge(spark, lake):
     lines = [("fare_attributes.txt", number, text) for number, text in enumerate(texts, 1)]
     gtfs.ingest_feed(frame(spark, "gtfs_text", lines), lake)
     assert rows_of(gtfs.read_feed(lake), "fare_id", "transfers") == [("Comum", None)]
+    parts = sorted(Path(lake.raw).glob("gtfs/file_name=fare_attributes.txt/part-*"))
+    assert "".join(part.read_text("utf-8") for part in parts).splitlines() == texts
     refused = ["broken_quotes", "price: not_decimal", "wrong_field_count"]
     assert reasons(lake, "gtfs", "fare_attributes.txt") == refused

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, data_folder, rows_of
 
 def test_run_loads_a_chosen_chain_into_a_database(spark, tmp_path):
     url, folder = "jdbc:derby:memory:command_line;create=true", data_folder("sf0.001")
-    main(["run", "--only", "stops", "--tables", folder, "--lake", str(tmp_path), "--warehouse", url])
+    main(["run", "--only=stops", f"--tables={folder}", f"--lake={tmp_path}", f"--warehouse={url}"])
     assert_matches_sql(JdbcWarehouse(spark, url).read(tables.STOPS), STOPS_REFRESH, folder)
 
 

@@ -11,7 +11,7 @@ from buslake.operators.predictions import consolidate, flatten_predictions, scre
 from buslake.operators.screening import accepted
 from buslake.sources import client
 from tests.samples import ABSENT, answer, document, entry, line, poll, stop, vehicle
-from tests.support import assert_rows, at, frame, plan_of, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 
 KEPT = None
 
@@ -102,10 +102,9 @@ def test_nesting_then_flattening_returns_the_readings(spark, readings_by_sign):
         for sign, readings in readings_by_sign.items()
     ]
     rows = flatten_positions(frame(spark, "position_files", [document("a", poll(l=lines))]))
-    assert_rows(
-        accepted(rows).select("letreiro_completo", "prefixo_veiculo", "acessivel", "latitude_veiculo"),
-        [(sign, p, a, py + 0.0) for sign in readings_by_sign for p, a, py in readings_by_sign[sign]],
-    )
+    columns = ("letreiro_completo", "prefixo_veiculo", "acessivel", "latitude_veiculo")
+    expected = [(item["c"], bus["p"], bus["a"], bus["py"]) for item in lines for bus in item["vs"]]
+    assert_rows(accepted(rows).select(*columns), expected)
 
 
 def test_flattening_parses_once_without_shuffle_or_python(spark):
@@ -118,11 +117,11 @@ def test_flattening_parses_once_without_shuffle_or_python(spark):
 
 def test_consolidation_keeps_file_order_and_continues_large_polls_in_parts(spark):
     stops = [{"cp": 1, "np": None, "extra": {"x": [None]}, "codigo_linha": 0}]
-    answers = [answer(code, client.PREDICTIONS, {"ps": stops}, codigo_linha=code) for code in (7, 8)]
+    answers = [answer(n, client.PREDICTIONS, {"ps": stops}, codigo_linha=n) for n in (7, 8)]
     kept = accepted(screen_answers(frame(spark, "api_responses", answers), check_vehicles=True))
     lines = frame(spark, "row_no bigint, cl bigint", [(900, 8), (2, 8), (300, 7), (301, 9)])
     expected = [
-        {"codigo_linha": code, "previsoes": [{**stops[0], "codigo_linha": code}]} for code in (8, 7, 8)
+        {"codigo_linha": n, "previsoes": [{**stops[0], "codigo_linha": n}]} for n in (8, 7, 8)
     ]
 
     ((whole,),) = rows_of(consolidate(kept, lines), "body")

@@ -33,7 +33,11 @@ def results(spark, function, values, data_type="string") -> dict:
             ["29/02/2023", "1/2/2024", "2024-02-01", "01/02/2024 ", "01/01/0000"],
         ),
         (text.compact_date, {"20241231": date(2024, 12, 31)}, ["20240231", "2024121"]),
-        (text.clock_time, {"00:00": "00:00:00", "23:59": "23:59:00"}, ["24:00", "7:05", "07:05:00"]),
+        (
+            text.clock_time,
+            {"00:00": "00:00:00", "23:59": "23:59:00"},
+            ["24:00", "7:05", "07:05:00"],
+        ),
         (text.price, {"4.4": Decimal("4.4"), "0": Decimal(0)}, ["1e2", "4,40", "1000000"]),
         (
             text.csv_fields,
@@ -41,7 +45,11 @@ def results(spark, function, values, data_type="string") -> dict:
             ['"cut', '"a"b'],
         ),
         (names.route_key, {"n102-11": "N10211", "0300,10": "030010"}, ["-", "ç"]),
-        (names.poll_instant, {"a_20181201_1000.json": utc(2018, 12, 1, 12)}, ["a.json", "a_20181301_1000.json"]),
+        (
+            names.poll_instant,
+            {"a_20181201_1000.json": utc(2018, 12, 1, 12)},
+            ["a.json", "a_20181301_1000.json"],
+        ),
         (names.decoded_path, {"a%20b+c%25.json": "a b+c%.json"}, []),
     ],
 )

@@ -34,7 +34,8 @@ def test_forecast_beats_weekday_means_on_the_held_out_month(spark, folder):
     means = training.groupby(["letreiro", "weekday"]).passengers.mean().rename("usual")
     scored = result.merge(daily).join(means, on=["letreiro", "weekday"]).fillna({"usual": 0})
     assert len(scored) == result.actual.count() and (scored.actual == scored.passengers).all()
-    assert (scored.actual - scored.forecast).abs().sum() < (scored.actual - scored.usual).abs().sum()
+    errors = scored[["forecast", "usual"]].sub(scored.actual, axis=0).abs().sum()
+    assert errors.forecast < errors.usual
 
 
 def test_forecast_ignores_outliers_and_later_rows_and_knows_holidays(spark, lake):
@@ -66,8 +67,10 @@ def test_arrival_model_is_far_better_than_the_median(spark, folder):
 
 
 def test_clusters_are_settled_and_tighter_than_weekend_quartiles(spark, folder):
-    result = queries.route_demand_clusters(spark, folder).toArrow().to_pandas().set_index("letreiro")
-    means = run_sql(RIDERSHIP_WEEKDAY_PROFILE, folder).to_pandas().set_index("letreiro")[[*WEEKDAYS]]
+    clustered = queries.route_demand_clusters(spark, folder)
+    result = clustered.toArrow().to_pandas().set_index("letreiro")
+    profiles = run_sql(RIDERSHIP_WEEKDAY_PROFILE, folder).to_pandas()
+    means = profiles.set_index("letreiro")[[*WEEKDAYS]]
     shapes = means.div(means.sum(axis=1), axis=0)[(means > 0).all(axis=1)]
     assert sorted(result.index) == sorted(shapes.index)
     shapes = shapes.loc[result.index]
@@ -128,7 +131,8 @@ def circle_positions(spark):
     schema = """
         codigo_linha bigint, prefixo_veiculo bigint, horario_localizacao timestamp,
         latitude_veiculo double, longitude_veiculo double"""
-    return frame(spark, schema, [*rows, *rows[:50], (1, 1, at(7), 0.0, 0.0), (1, None, None, 1.0, 1.0)])
+    odd_rows = [*rows[:50], (1, 1, at(7), 0.0, 0.0), (1, None, None, 1.0, 1.0)]
+    return frame(spark, schema, rows + odd_rows)
 
 
 def test_stop_order_is_recovered_from_either_feed(spark, circle_stops, circle_positions):
@@ -154,7 +158,8 @@ def test_stop_order_is_recovered_from_either_feed(spark, circle_stops, circle_po
 def test_paths_follow_the_road_and_only_the_detour_is_flagged(circle_stops, circle_positions):
     fixes = materialize(line_fixes(circle_positions))
     paths = materialize(route_shapes.learn_paths(fixes, circle_stops))
-    by_line = dict(list(paths.toArrow().to_pandas().sort_values("vertex_no").groupby("codigo_linha")))
+    vertices = paths.toArrow().to_pandas().sort_values("vertex_no")
+    by_line = dict(list(vertices.groupby("codigo_linha")))
     assert set(by_line) == {1, 3}
     assert by_line[1].codigo_parada.dropna().tolist() == STOP_CODES
     for path in by_line.values():

@@ -5,7 +5,6 @@ import random
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from buslake.analytics import fleet
 from buslake.functions.geo import Point
@@ -47,10 +46,9 @@ def test_next_events_are_found_across_slice_borders(spark, chance):
 
 def test_wide_percentiles_are_exact(spark, chance):
     values = {None: [chance.gauss(0, 1e3) for _ in range(999)], 1: [5.0] * 20 + [5.001], 2: [-1.0]}
-    rows = [(key, value) for key in values for value in [*values[key], None]]
-    result = wide_percentiles(frame(spark, "key int, x double", rows), ["key"], "x", {"a": 50, "b": 96})
+    rows = frame(spark, "key int, x double", [(k, x) for k in values for x in [*values[k], None]])
     assert_rows(
-        result,
+        wide_percentiles(rows, ["key"], "x", {"a": 50, "b": 96}),
         [
             (key, *(sorted(xs)[math.ceil(len(xs) * percent / 100) - 1] for percent in (50, 96)))
             for key, xs in values.items()
@@ -89,7 +87,7 @@ def test_similar_sets_miss_no_pair(spark, chance, threshold):
 
 
 def test_a_join_in_blocks_equals_the_plain_join(spark):
-    left = spark.range(40).select((F.col("id") % 7 % 4).alias("key"), F.floor(F.col("id") / 2).alias("a"))
+    left = spark.range(40).selectExpr("id % 7 % 4 AS key", "id DIV 2 AS a")
     right = left.withColumnRenamed("a", "b")
     assert rows_of(join_in_blocks(left, right, ["key"], 3)) == rows_of(left.join(right, "key"))
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from codecs import BOM_UTF8
 from datetime import date
 from pathlib import Path
 
@@ -45,7 +46,7 @@ def test_cells_come_back_unchanged_whatever_the_format_and_column_order(spark):
     files = [
         monthly_file(1, workbook_bytes([["Title"], [], TITLES, rows[0], [], rows[1]], first_row=1)),
         monthly_file(2, workbook_bytes(drifted, inline=True), extension="csv"),
-        monthly_file(3, b"\xef\xbb\xbf" + csv_bytes([TITLES, rows[0], [], rows[1][:-1]]), "a", "csv"),
+        monthly_file(3, BOM_UTF8 + csv_bytes([TITLES, rows[0], [], rows[1][:-1]]), extension="csv"),
         monthly_file(4, csv_bytes(drifted), extension="csv"),
     ]
     decoded = sheets.decode_sheets(frame(spark, "ridership_files", files))
@@ -96,8 +97,8 @@ def test_lake_follows_corrections_and_warehouse_keeps_first_loads(spark, lake, w
         ridership.ingest_files(frame(spark, "ridership_files", files), lake, warehouse)
 
     other_month = {**workbook(9, "west", 90), "file_name": "odd name.xls"}
-    first_run = [workbook(1, "north", "n/d"), workbook(2, "north", 20, 20), workbook(3, "north", 30)]
-    ingest(*first_run, workbook(4, "São = 1%", 40), other_month)
+    issues = [workbook(1, "north", "n/d"), workbook(2, "north", 20, 20), workbook(3, "north", 30)]
+    ingest(*issues, workbook(4, "São = 1%", 40), other_month)
     loaded = [("São = 1%", 40), ("north", 20), ("north", 20), ("west", 90)]
     assert totals(warehouse.read(RIDERSHIP)) == loaded
     assert totals(ridership.refined(lake).read()) == [("São = 1%", 40), ("north", 30), ("west", 90)]

@@ -1,4 +1,4 @@
-"""Round trips, and what readers see after a writer has died."""
+"""Writing and reading back, and what readers see after a writer has died."""
 
 import os
 from pathlib import Path
@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 from buslake.plans.compaction import compact_days
 from buslake.session import scratch_folder
 from buslake.sources import folders
-from buslake.storage import files
+from buslake.storage import batches, files
 from buslake.storage.batches import FileTable
 from tests.support import Crash, assert_rows, at, crash_before_commit, frame, rows_of
 
-AWKWARD_TEXT = st.none() | st.text(st.sampled_from('a ,"\\\n\r\t#ç\0') | st.characters(codec="utf-8"))
+AWKWARD_CHARACTER = st.sampled_from('a ,"\\\n\r\t#ç\0') | st.characters(codec="utf-8")
+AWKWARD_TEXT = st.none() | st.text(AWKWARD_CHARACTER)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -56,6 +57,16 @@ def test_a_batch_that_died_before_its_commit_stays_invisible(spark, table):
     assert rows_of(table.read(), "nome_arquivo", "dia") == [("a", "01"), ("b", "01")]
 
 
+def test_the_ledger_carries_over_into_a_new_volume(spark, table, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_VOLUME", 2)
+    table.append(polls(spark, ("a", "01")))
+    with crash_before_commit(), pytest.raises(Crash):
+        table.append(polls(spark, ("b", "01")))
+    for name in "cd":
+        table.append(polls(spark, (name, "01")))
+    assert rows_of(table.files(), "nome_arquivo", "batch_no") == [("a", 1), ("c", 3), ("d", 4)]
+
+
 def test_a_backlog_opens_only_the_partitions_that_hold_it(spark, table):
     table.append(polls(spark, ("a", "01"), ("b", "02"), ("c", "02")))
     backlog = table.unprocessed(polls(spark, ("a", "01"), ("b", "02")))

@@ -61,13 +61,15 @@ def test_stages_follow_each_other_from_raw_to_the_warehouse(spark, lake, warehou
         # A new checkpoint each time delivers the earlier batches again.
         checkpoint = f"{tmp_path}/3{names[-1]}"
         ingest.stream_to_warehouse(POSITIONS, lake, warehouse, checkpoint, True).awaitTermination()
-    assert rows_of(warehouse.read(POSITIONS.table), "nome_arquivo") == [("a.parquet",), ("b.parquet",)]
+    loaded = warehouse.read(POSITIONS.table)
+    assert rows_of(loaded, "nome_arquivo") == [("a.parquet",), ("b.parquet",)]
 
 
 def test_capture_lands_every_recorded_poll(spark):
     folder = data_folder("sf0.01")
     sql = f"""
-        SELECT file_name FROM ({POSITIONS_TO_RAW}) UNION SELECT file_name FROM ({PREDICTIONS_TO_RAW})"""
+        SELECT file_name FROM ({POSITIONS_TO_RAW})
+        UNION SELECT file_name FROM ({PREDICTIONS_TO_RAW})"""
     assert_matches_sql(live_feed_capture(spark, folder).select("file_name"), sql, folder)
 
 
@@ -89,7 +91,8 @@ def test_windows_count_a_vehicle_once_across_files_and_restarts(spark, tmp_path)
     view, inbox = views.LineFleetWindows(spark, f"{tmp_path}/view"), f"{tmp_path}/inbox"
     for rows in ([(1, 7, 0), (1, None, 0)], [(1, 7, -1), (None, 7, 299)]):
         sightings(spark, *rows).write.parquet(inbox, mode="append")
-        view.follow(watch_parquet(spark, inbox, SCHEMAS["vehicle_positions"]), True).awaitTermination()
+        arrivals = watch_parquet(spark, inbox, SCHEMAS["vehicle_positions"])
+        view.follow(arrivals, drain=True).awaitTermination()
     counts = {-600: (1, 1, 1), -300: (3, 2, 1), 0: (2, 1, 1)}
     assert_rows(view.read(), [(7, at(MIDNIGHT_UTC + start), *counts[start]) for start in counts])
 

@@ -26,7 +26,8 @@ def rows_for(spark, table, rows):
 
 
 def reading(file: str, code: int | None = -7) -> tuple:
-    return ("23:59:00", " Praça\n'1' ", code, 1, None, "", 2, 2**40, None, at(0.25), -23.5, 0.0, file)
+    line = (" Praça\n'1' ", code, 1, None, "", 2)
+    return ("23:59:00", *line, 2**40, None, at(0.25), -23.5, 0.0, file)
 
 
 def test_files_load_once_with_their_repeats_and_exact_values(spark, either):
@@ -34,7 +35,8 @@ def test_files_load_once_with_their_repeats_and_exact_values(spark, either):
     first = [reading("a"), reading("a"), (*[None] * 12, "b")]
     assert rows_of(either.read(table)) == []
     assert load_new_files(either, table, rows_for(spark, table, first)) == 3
-    assert load_new_files(either, table, rows_for(spark, table, [reading("a", 1), reading("c")])) == 1
+    second = [reading("a", 1), reading("c")]
+    assert load_new_files(either, table, rows_for(spark, table, second)) == 1
     assert either.read(table).dtypes == rows_for(spark, table, []).dtypes
     assert_rows(either.read(table), [*first, reading("c")])
 
