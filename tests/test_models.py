@@ -11,6 +11,7 @@ import pytest
 from buslake.analytics.expected_sql import RIDERSHIP_WEEKDAY_PROFILE, seen_arrival
 from buslake.analytics.queries import approx_active_vehicles
 from buslake.models import forecast, queries, route_shapes, stop_order
+from buslake.models.demand_clusters import cluster_routes
 from buslake.operators.expected_sql import RIDERSHIP, local, seconds
 from buslake.operators.fixes import line_fixes
 from buslake.operators.gtfs import WEEKDAYS
@@ -85,6 +86,27 @@ def test_clusters_are_settled_and_tighter_than_weekend_quartiles(spark, folder):
     assert spread(result.cluster_id) <= spread(pd.qcut(result.weekend_share, 4, labels=False))
 
 
+def test_clusters_tell_apart_kinds_of_route_with_the_same_weekend_share(spark, lake):
+    kinds = {
+        "commuter": [9, 9, 9, 9, 9, 2, 1],
+        "market": [5, 5, 15, 5, 5, 12, 2],
+        "all week": [7, 7, 7, 7, 7, 7, 7],
+        "leisure": [3, 3, 3, 3, 3, 15, 18],
+    }
+    chance = random.Random(3)
+    routes = [
+        (f"{kind}:{size}", *(size * day * chance.uniform(0.95, 1.05) for day in week))
+        for (kind, week), count in zip(kinds.items(), (60, 5, 20, 5))
+        for size in range(1, count + 1)
+    ]
+    unfit = [("no sundays:1", *[1.0] * 6, None), ("empty sundays:1", *[1.0] * 6, 0.0)]
+    schema = "letreiro string, " + ", ".join(f"{day} double" for day in WEEKDAYS)
+    result = cluster_routes(frame(spark, schema, routes + unfit), lake)
+    found = {(name.split(":")[0], cluster) for name, _, cluster in rows_of(result)}
+    assert len(found) == len({cluster for _, cluster in found}) == 4
+    assert {("commuter", 0), ("leisure", 3)} <= found
+
+
 def test_vehicle_estimates_are_close_in_every_scope(spark, folder):
     sql = f"""
         SELECT ['line_day', 'line', 'day', 'all'][grouping(codigo_linha, day) + 1], codigo_linha,
