@@ -22,6 +22,7 @@ from buslake.plans import queries as plan_queries
 from buslake.plans.compaction import compact_refined
 from buslake.plans.gtfs import ingest_feed
 from buslake.plans.ridership import fetch_workbooks
+from buslake.plans.todos import load_completed_titles
 from buslake.quality import queries as quality_queries
 from buslake.session import build_session
 from buslake.sources.client import HttpTransport
@@ -31,10 +32,15 @@ from buslake.sources.tables import read_table
 from buslake.storage.jdbc import JdbcWarehouse
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import ParquetWarehouse, Warehouse
-from buslake.streaming import ingest
+from buslake.streaming import ingest, views
 from buslake.streaming import queries as stream_queries
 
 FEEDS = {"positions": snapshots.POSITIONS, "predictions": snapshots.PREDICTIONS}
+VIEWS = {
+    "line_fleet_windows": views.LineFleetWindows,
+    "vehicle_sessions": views.VehicleSessions,
+    "feed_agreement": views.FeedAgreement,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -102,6 +108,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def _view(spark: SparkSession, args: Namespace) -> None:
+    lake = Lake.under(spark, args.lake)
+    view = VIEWS[args.name](spark, f"{lake.refined}/views/{args.name}")
+    view.follow_lake(lake, args.drain).awaitTermination()
+
+
+def _todos(spark: SparkSession, args: Namespace) -> None:
+    lake = Lake.under(spark, args.lake)
+    load_completed_titles(_service(spark, args), lake, _warehouse(spark, args))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_refined(FEEDS[args.feed], Lake.under(spark, args.lake), args.days).show(len(args.days))
 
@@ -148,6 +165,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", help="follow a folder of JSON files instead of the raw layer")
     stream.set_defaults(command=_stream)
 
+    view = commands.add_parser("view", parents=[lake, drain], help="keep a live view current")
+    view.add_argument("name", choices=VIEWS)
+    view.set_defaults(command=_view)
+
+    todos = commands.add_parser("todos", parents=[lake, target], help="load completed to-dos")
+    todos.add_argument("--api", required=True, help="base URL of the to-do service")
+    todos.set_defaults(command=_todos)
+
     compact = commands.add_parser("compact", parents=[lake], help="merge a feed's refined files")
     compact.add_argument("feed", choices=FEEDS)
     compact.add_argument("days", nargs="+", type=date.fromisoformat, help="local dates")

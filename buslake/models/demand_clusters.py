@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslake.operators.gtfs import WEEKDAYS
-from buslake.session import materialize
+from buslake.session import materialize, side_by_side
 from buslake.storage.lake import Lake
 
 CLUSTERS = 4

@@ -7,13 +7,10 @@ key missing from a vehicle drops that vehicle. A key whose value is `null` is no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buslake.functions import names
 from buslake.functions.json_values import object_type
 from buslake.operators import documents, screening
 from buslake.operators.screening import Field, names_of, sources_of
 
-FILE_PREFIX = "veiculos_posicao"
-
 # The service's JSON keys and the warehouse columns they fill.
 POLL_FIELD = Field("hr", "horario_referencia", screening.JSON_CLOCK_TIME)
 LINE_FIELDS = (
@@ -39,10 +36,10 @@ _DOCUMENT = object_type(["hr"], l=f"array<{object_type(LINE_KEYS, vs='array<vari
 
 
 def screen_polls(answers: DataFrame) -> DataFrame:
-    """Name each poll by the local clock, and reject those that failed or are no JSON."""
+    """Reject the polls, attempts with a `file_name`, that failed or did not answer in JSON."""
     parsed = documents.parse_bodies(documents.reject_failed_requests(answers), "variant")
     return documents.reject_malformed(parsed, F.lit(True)).select(
-        names.poll_file_name(FILE_PREFIX, "run_at").alias("file_name"),
+        "file_name",
         F.col("run_at").alias("captured_at"),
         "request_id",
         "body",

@@ -7,14 +7,12 @@ rows. Only a document whose nesting is broken is set aside.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buslake.functions import clock, names
+from buslake.functions import clock
 from buslake.functions.json_values import all_objects, is_given, object_type
 from buslake.operators import documents, screening
 from buslake.operators.screening import Field, names_of, sources_of
 from buslake.operators.skew import join_summary
 
-FILE_PREFIX = "previsao_linha_consolidado"
-
 # The service's JSON keys and the warehouse columns they fill.
 LINE_FIELD = Field("codigo_linha", "codigo_linha", screening.JSON_CODE)
 STOP_FIELDS = (
@@ -54,15 +52,13 @@ def _vehicles_well_formed(stops: Column) -> Column:
 
 
 def screen_answers(answers: DataFrame, check_vehicles: bool) -> DataFrame:
-    """Each line's answer in each poll, with its stops as `stops`, beside the failed attempts.
+    """Each line's answer in each poll (`file_name`) as a JSON `entry`, and the failed attempts.
 
     Of several successes the latest request stands, at its first successful attempt. With
     `check_vehicles`, an answer with a broken vehicle list is rejected here, where it costs one
     line; stored, it would void the whole poll.
     """
-    attempts = documents.reject_failed_requests(answers).withColumn(
-        "file_name", names.poll_file_name(FILE_PREFIX, "run_at")
-    )
+    attempts = documents.reject_failed_requests(answers)
     precedence = F.struct("request_id", -F.col("attempt"))
     chosen = (
         attempts.where(F.col("http_status") == 200)

@@ -50,7 +50,10 @@ def fetch_workbooks(
 ) -> DataFrame:
     """Download every folder's monthly workbooks, skipping the months that are not published."""
     manifest = sheet_source.monthly_manifest(folders, years, base_url)
-    published = sheet_source.download(manifest, connect).where(F.isnotnull("file_bytes"))
+    fetched = sheet_source.download(manifest, connect)
+    asked, found = fetched.agg(F.count("*"), F.count_if(F.col("http_status") == 200)).first()
+    report(DATASET, "fetch", asked, found, asked - found)
+    published = fetched.where(F.isnotnull("file_bytes"))
     return published.select("file_id", "folder", "file_name", "fetched_at", "file_bytes")
 
 

@@ -6,6 +6,7 @@ Rerunning a stage therefore adds nothing, and a run after a crash finishes exact
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from buslake.session import cached
 from buslake.sources import client
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
-from buslake.storage.batches import FileTable
+from buslake.storage.batches import Backlog, FileTable
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import Table, Warehouse
 
@@ -41,6 +42,7 @@ class Feed:
     """How one feed looks in each layer."""
 
     dataset: str
+    file_prefix: str
     raw_partitions: Sequence[str]
     flatten: Callable[[DataFrame], DataFrame]
     table: Table
@@ -73,15 +75,21 @@ class Feed:
 
 
 POSITIONS = Feed(
-    "veiculos-posicao", HOUR, positions.flatten_positions, tables.POSITIONS, "horario_referencia"
+    dataset="veiculos-posicao",
+    file_prefix="veiculos_posicao",
+    raw_partitions=HOUR,
+    flatten=positions.flatten_positions,
+    table=tables.POSITIONS,
+    clock_column="horario_referencia",
 )
 PREDICTIONS = Feed(
-    "previsao-linha",
-    DAY,
-    predictions.flatten_predictions,
-    tables.PREDICTIONS,
-    "horario_chegada",
-    "horario_localizacao_local timestamp_ntz, captured_at timestamp",
+    dataset="previsao-linha",
+    file_prefix="previsao_linha_consolidado",
+    raw_partitions=DAY,
+    flatten=predictions.flatten_predictions,
+    table=tables.PREDICTIONS,
+    clock_column="horario_chegada",
+    lake_columns="horario_localizacao_local timestamp_ntz, captured_at timestamp",
 )
 
 
@@ -93,28 +101,38 @@ def _named(documents: DataFrame) -> DataFrame:
     return documents.withColumn("nome_arquivo", names.parquet_name(F.col("file_name"), "json"))
 
 
-def land_documents(feed: Feed, documents: DataFrame, lake: Lake) -> int:
-    """Add the documents that the raw layer lacks, filed by the local time of their poll."""
-    raw = feed.raw(lake)
+def _append_to_raw(feed: Feed, documents: DataFrame, lake: Lake) -> int:
     if "part_no" not in documents.columns:
         documents = documents.withColumn("part_no", F.lit(0))
-    new = _filed(raw.without_known_files(_named(documents)))
-    with cached(new.hint("rebalance", *feed.raw_partitions)) as landing:
-        return raw.append(landing)
+    with cached(_filed(_named(documents)).hint("rebalance", *feed.raw_partitions)) as landing:
+        return feed.raw(lake).append(landing)
+
+
+def land_documents(feed: Feed, documents: DataFrame, lake: Lake) -> int:
+    """Import the `(file_name, captured_at, body)` documents that the raw layer lacks."""
+    return _append_to_raw(feed, feed.raw(lake).without_known_files(_named(documents)), lake)
+
+
+def _new_polls(feed: Feed, answers: DataFrame, lake: Lake) -> DataFrame:
+    """The attempts of the polls that the raw layer lacks, each with its poll's `file_name`."""
+    polls = answers.withColumn("file_name", names.poll_file_name(feed.file_prefix, "run_at"))
+    return feed.raw(lake).without_known_files(_named(polls)).drop("nome_arquivo")
 
 
 def _land_answers(
     feed: Feed, screened: DataFrame, to_documents: Callable[[DataFrame], DataFrame], lake: Lake
 ) -> StageReport:
+    kept = 0
     with cached(screened):
         read, rejected = set_aside(screened, lake.quarantine(feed.dataset, "raw"), "file_name")
-        kept = land_documents(feed, to_documents(screening.accepted(screened)), lake)
+        if read > rejected:
+            kept = _append_to_raw(feed, to_documents(screening.accepted(screened)), lake)
     return report(feed.dataset, "raw", read, kept, rejected)
 
 
 def land_positions(service: Service, lake: Lake) -> StageReport:
     """Poll the position of every vehicle, and store each answer that is JSON."""
-    polls = positions.screen_polls(service.ask(client.POSITIONS))
+    polls = positions.screen_polls(_new_polls(POSITIONS, service.ask(client.POSITIONS), lake))
     return _land_answers(POSITIONS, polls, positions.poll_documents, lake)
 
 
@@ -122,41 +140,42 @@ def land_predictions(
     service: Service, lines: DataFrame, lake: Lake, check_vehicles: bool = True
 ) -> StageReport:
     """Ask for every line's predictions, and store each poll's answers as one document."""
-    answers = predictions.screen_answers(service.ask(client.PREDICTIONS, lines), check_vehicles)
-    return _land_answers(
-        PREDICTIONS, answers, lambda kept: predictions.consolidate(kept, lines), lake
-    )
+    attempts = _new_polls(PREDICTIONS, service.ask(client.PREDICTIONS, lines), lake)
+    answers = predictions.screen_answers(attempts, check_vehicles)
+    return _land_answers(PREDICTIONS, answers, partial(predictions.consolidate, lines=lines), lake)
 
 
-def _flatten_into_trusted(
-    feed: Feed, documents: DataFrame, files: DataFrame, lake: Lake, regroup: bool
-) -> StageReport:
-    with cached(feed.flatten(documents)) as screened:
-        read, rejected = set_aside(screened, lake.quarantine(feed.dataset, "trusted"))
+def _flatten_into_trusted(feed: Feed, new: Backlog, lake: Lake, regroup: bool) -> tuple[int, int]:
+    """Add documents to trusted as one batch, and return the rows kept and rejected."""
+    with cached(feed.flatten(new.rows)) as screened:
+        _, rejected = set_aside(screened, lake.quarantine(feed.dataset, "trusted"))
         rows = _filed(screening.accepted(screened))
-        kept = feed.trusted(lake).append(rows.hint("rebalance", *DAY) if regroup else rows, files)
-    return report(feed.dataset, "trusted", read, kept, rejected)
+        by_day = rows.hint("rebalance", *DAY) if regroup else rows
+        return feed.trusted(lake).append(by_day, new.files), rejected
 
 
 def trust(feed: Feed, lake: Lake) -> StageReport:
     """Flatten the raw documents that trusted lacks. Empty and invalid ones count as done."""
-    if backlog := feed.raw(lake).unprocessed(feed.trusted(lake).files()):
+    kept = rejected = 0
+    for portion in feed.raw(lake).unprocessed(feed.trusted(lake).files()):
         # The raw files are already grouped by day, so nothing has to be shuffled.
-        return _flatten_into_trusted(feed, *backlog, lake, regroup=False)
-    return report(feed.dataset, "trusted", 0, 0)
+        good, bad = _flatten_into_trusted(feed, portion, lake, regroup=False)
+        kept, rejected = kept + good, rejected + bad
+    return report(feed.dataset, "trusted", kept + rejected, kept, rejected)
 
 
 def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport:
     """Like `trust`, for `(file_name, captured_at, body)` documents kept outside the lake."""
     new = _filed(feed.trusted(lake).without_known_files(_named(documents)))
-    return _flatten_into_trusted(feed, new, new, lake, regroup=True)
+    kept, rejected = _flatten_into_trusted(feed, Backlog(new, new), lake, regroup=True)
+    return report(feed.dataset, "trusted", kept + rejected, kept, rejected)
 
 
 def promote(feed: Feed, lake: Lake) -> StageReport:
     """Copy the trusted files that refined lacks, unchanged."""
     refined = feed.refined(lake)
     backlog = feed.trusted(lake).unprocessed(refined.files())
-    kept = refined.append(*backlog) if backlog else 0
+    kept = sum(refined.append(portion.rows, portion.files) for portion in backlog)
     return report(feed.dataset, "refined", kept, kept)
 
 
@@ -176,7 +195,7 @@ def promote_rows(feed: Feed, trusted: DataFrame, lake: Lake) -> StageReport:
 def load(feed: Feed, lake: Lake, warehouse: Warehouse) -> StageReport:
     """Append the refined files that the warehouse lacks."""
     backlog = feed.refined(lake).unprocessed(warehouse.loaded_files(feed.table))
-    kept = warehouse.load(feed.table, backlog.rows) if backlog else 0
+    kept = sum(warehouse.load(feed.table, portion.rows) for portion in backlog)
     return report(feed.dataset, "warehouse", kept, kept)
 
 

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslake.functions import names
-
-# File streams skip what is a week older than their newest file unless told otherwise.
-ANY_AGE = {"maxFileAge": "36500d"}
+from buslake.storage.files import ANY_AGE
 
 # A larger backlog is worked off in several micro-batches.
 BATCH_BYTES = 16 << 30

@@ -5,18 +5,19 @@ batch finished. Readers skip unfinished batches, so a job that dies at any point
 doubles nothing when it runs again. Nothing is ever deleted. A table has one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from buslake.session import side_by_side
-from buslake.storage.files import exists, locate, no_rows, write_counted
+from buslake.storage.files import ANY_AGE, exists, locate, no_rows, write_counted
 
 _BATCH_NO = StructField("batch_no", LongType())
 
@@ -27,6 +28,9 @@ _DIRECT_PARTITIONS = 32
 # volume is ever listed or read.
 BATCHES_PER_VOLUME = 720
 
+# A backlog is handed out about a month of polls at a time.
+FILES_PER_PORTION = 20_000
+
 
 def _volume(batch_no: int) -> str:
     return f"{batch_no // BATCHES_PER_VOLUME:09d}"
@@ -82,7 +86,7 @@ class CommitLog:
         """A stream with the `batch_no` of each batch as it finishes."""
         done = self._root.suffix("/done")
         self._file_system.mkdirs(done)
-        markers = self._spark.readStream.option("recursiveFileLookup", True)
+        markers = self._spark.readStream.options(**ANY_AGE, recursiveFileLookup=True)
         return markers.csv(done.toString(), StructType([_BATCH_NO]))
 
 
@@ -199,18 +203,39 @@ class FileTable(AppendTable):
             writes = [partial(self._write, rows, batch_no), partial(record, ledger, "append")]
             return side_by_side(self.spark, writes)[0]
 
-    def unprocessed(self, done: DataFrame) -> Backlog | None:
-        """The files whose names are not in `done`, if there are any.
+    def unprocessed(self, done: DataFrame) -> Iterator[Backlog]:
+        """The files whose names are not in `done`, oldest first, in portions of bounded size.
 
         Only the partitions and batches that hold such files are read, so a run costs in
-        proportion to its backlog rather than to the table's history.
+        proportion to its backlog rather than to the table's history. A backfill of years commits
+        portion by portion, and keeps its progress if it dies.
         """
         waiting = self.files().join(done.select("nome_arquivo"), "nome_arquivo", "left_anti")
-        # One row per partition with a backlog: at most the days or hours of the calendar.
-        parts = waiting.groupBy(self.partitions).agg(F.min("batch_no").alias("since")).collect()
-        if not parts:
-            return None
-        folders = ["/".join(f"{name}={part[name]}" for name in self.partitions) for part in parts]
-        rows = self.read(folders if len(folders) <= _DIRECT_PARTITIONS else None)
-        rows = rows.where(F.col("batch_no") >= min(part.since for part in parts))
-        return Backlog(rows.join(waiting, "nome_arquivo", "left_semi"), waiting)
+        portions, files_before = defaultdict(list), 0
+        for part in self._partitions_of(waiting):
+            portions[files_before // FILES_PER_PORTION].append(part)
+            files_before += part.files
+        return (self._backlog(waiting, parts) for parts in portions.values())
+
+    def added_by(self, batches: DataFrame) -> DataFrame:
+        """The rows that the batches with the given `batch_no` added."""
+        files = self.files().join(batches, "batch_no", "left_semi")
+        return self._backlog(files, self._partitions_of(files)).rows
+
+    def _partition_path(self) -> Column:
+        return F.format_string("/".join(f"{name}=%s" for name in self.partitions), *self.partitions)
+
+    def _partitions_of(self, files: DataFrame) -> list[Row]:
+        """One row per partition that holds any of the files: at most the hours of the calendar."""
+        per_partition = files.groupBy(self._partition_path().alias("path")).agg(
+            F.count("*").alias("files"), F.min("batch_no").alias("since")
+        )
+        return sorted(per_partition.collect())
+
+    def _backlog(self, files: DataFrame, parts: list[Row]) -> Backlog:
+        paths = [part.path for part in parts]
+        since = min((part.since for part in parts), default=0)
+        span = self._partition_path().between(min(paths, default=""), max(paths, default=""))
+        rows = self.read(paths if len(paths) <= _DIRECT_PARTITIONS else None)
+        recent, files = rows.where(span & (F.col("batch_no") >= since)), files.where(span)
+        return Backlog(recent.join(files, "nome_arquivo", "left_semi"), files)

@@ -102,7 +102,8 @@ def stream_to_warehouse(
     def load() -> None:
         if not check_clock:
             snapshots.load(feed, lake, warehouse)
-        elif backlog := refined.unprocessed(warehouse.loaded_files(feed.table)):
-            snapshots.load_rows(feed, backlog.rows, lake, warehouse)
+            return
+        for portion in refined.unprocessed(warehouse.loaded_files(feed.table)):
+            snapshots.load_rows(feed, portion.rows, lake, warehouse)
 
     return _after_each_commit(refined, load, checkpoint, drain)

@@ -7,6 +7,7 @@ the history. Both writes replace partitions, so a replayed batch changes nothing
 """
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from buslake.functions.clock import DAY_SECONDS, seconds_between
+from buslake.plans.snapshots import POSITIONS, PREDICTIONS, Feed
 from buslake.storage import files
+from buslake.storage.lake import Lake
 from buslake.streaming.ingest import for_each_batch
 
 SESSION_GAP_S = 900
@@ -34,10 +37,15 @@ class DailyView(ABC):
     """A result table in `folder`, beside its evidence and the stream's checkpoint."""
 
     summary_columns: str
+    feeds: tuple[Feed, ...] = (POSITIONS,)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def combine(self, *rows: DataFrame) -> DataFrame:
+        """Make the view's one input from the rows of each of its `feeds`."""
+        return rows[0]
+
     @abstractmethod
     def evidence(self, batch: DataFrame) -> DataFrame:
         """Reduce a batch to what the result needs, with the `day` that each piece bears on."""
@@ -50,6 +58,18 @@ class DailyView(ABC):
         """Keep the result current after each batch, resuming where the last run stopped."""
         return for_each_batch(stream, self.update, f"{self.folder}/checkpoint", drain)
 
+    def follow_lake(self, lake: Lake, drain: bool = False) -> StreamingQuery:
+        """Like `follow`, for the rows of each batch that finishes in the lake's refined layer."""
+        tables = {feed.dataset: feed.refined(lake) for feed in self.feeds}
+
+        def take_in(commits: DataFrame, batch_id: int) -> None:
+            rows = [tables[name].added_by(commits.where(F.col("feed") == name)) for name in tables]
+            self.update(self.combine(*rows), batch_id)
+
+        logs = [tables[name].log.watch().withColumn("feed", F.lit(name)) for name in tables]
+        checkpoint = f"{self.folder}/checkpoint"
+        return for_each_batch(reduce(DataFrame.union, logs), take_in, checkpoint, drain)
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch."""
         folder = f"{self.folder}/evidence"
@@ -185,10 +205,11 @@ class FeedAgreement(DailyView):
     summary_columns = """
         captured_at timestamp, codigo_linha bigint, prefixo_veiculo bigint, partner_polls bigint,
         agreement string"""
+    feeds = (PREDICTIONS, POSITIONS)
 
-    @staticmethod
-    def both_feeds(predictions: DataFrame, positions: DataFrame) -> DataFrame:
-        """The one stream that this view follows. Either feed may run ahead of the other."""
+    def combine(self, *rows: DataFrame) -> DataFrame:
+        """Both feeds' mentions of vehicles. Either feed may run ahead of the other."""
+        predictions, positions = rows
         columns = ["captured_at", "codigo_linha", "prefixo_veiculo"]
         predicted = predictions.select(*columns, F.lit(True).alias("predicted")).dropna()
         seen = positions.where(F.isnotnull("prefixo_veiculo")).select(*columns, F.lit(False))

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[*]", settings)
+    # Two attempts per task, as on a cluster, where a lost executor's tasks run again.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture

@@ -82,7 +82,7 @@ def test_positions_arrive_once_although_every_stage_dies_once(spark, lake, wareh
         assert warehouse.read(tables.POSITIONS).isEmpty()
     reports = snapshots.poll_positions(service, lake, warehouse)
 
-    assert [(report.read, report.kept) for report in reports] == [(5, 0), (0, 0), (0, 0), (2, 2)]
+    assert [(report.read, report.kept) for report in reports] == [(0, 0), (0, 0), (0, 0), (2, 2)]
     loaded = rows_of(warehouse.read(tables.POSITIONS), "prefixo_veiculo", "nome_arquivo")
     assert loaded == [(2, "veiculos_posicao_20241028_1200.parquet")] * 2
     assert reasons(lake, POSITIONS.dataset, "raw") == ["bad_json"]

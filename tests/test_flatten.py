@@ -5,6 +5,7 @@ from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from buslake.operators.positions import flatten_positions
 from buslake.operators.predictions import consolidate, flatten_predictions, screen_answers
@@ -118,7 +119,8 @@ def test_flattening_parses_once_without_shuffle_or_python(spark):
 def test_consolidation_keeps_file_order_and_continues_large_polls_in_parts(spark):
     stops = [{"cp": 1, "np": None, "extra": {"x": [None]}, "codigo_linha": 0}]
     answers = [answer(n, client.PREDICTIONS, {"ps": stops}, codigo_linha=n) for n in (7, 8)]
-    kept = accepted(screen_answers(frame(spark, "api_responses", answers), check_vehicles=True))
+    attempts = frame(spark, "api_responses", answers).withColumn("file_name", F.lit("poll.json"))
+    kept = accepted(screen_answers(attempts, check_vehicles=True))
     lines = frame(spark, "row_no bigint, cl bigint", [(900, 8), (2, 8), (300, 7), (301, 9)])
     expected = [
         {"codigo_linha": n, "previsoes": [{**stops[0], "codigo_linha": n}]} for n in (8, 7, 8)

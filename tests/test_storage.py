@@ -69,10 +69,20 @@ def test_the_ledger_carries_over_into_a_new_volume(spark, table, monkeypatch):
 
 def test_a_backlog_opens_only_the_partitions_that_hold_it(spark, table):
     table.append(polls(spark, ("a", "01"), ("b", "02"), ("c", "02")))
-    backlog = table.unprocessed(polls(spark, ("a", "01"), ("b", "02")))
+    (backlog,) = table.unprocessed(polls(spark, ("a", "01"), ("b", "02")))
     assert rows_of(backlog.rows, "nome_arquivo") == [("c",)]
     assert not any("dia=01" in path for path in backlog.rows.inputFiles())
-    assert table.unprocessed(table.files()) is None
+    assert not list(table.unprocessed(table.files()))
+
+
+def test_a_large_backlog_comes_in_portions_oldest_first(spark, table, monkeypatch):
+    monkeypatch.setattr(batches, "FILES_PER_PORTION", 35)
+    days = [f"{day:02d}" for day in range(40)]
+    table.append(polls(spark, *zip(days, days)))
+    portions = list(table.unprocessed(polls(spark, ("01", "01"))))
+    expected = [[(day,) for day in part if day != "01"] for part in (days[:36], days[36:])]
+    assert [rows_of(portion.rows, "dia") for portion in portions] == expected
+    assert [rows_of(portion.files, "dia") for portion in portions] == expected
 
 
 def test_quarantine_keeps_repeats_within_a_run_but_not_across_runs(spark, lake):

@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from buslake.plans import snapshots
 from buslake.plans.expected_sql import POSITIONS_TO_RAW, PREDICTIONS_TO_RAW
@@ -116,10 +117,28 @@ def test_late_rows_join_sessions_within_and_across_days(spark, tmp_path):
 def test_agreement_is_revised_when_the_other_feed_catches_up(spark, tmp_path):
     view = views.FeedAgreement(spark, str(tmp_path))
     predicted = sightings(spark, (1, 7, 0), (1, 7, 0), (2, 7, 0), (3, 7, 0), (4, None, 0))
-    view.update(view.both_feeds(predicted, sightings(spark)), 0)
+    view.update(view.combine(predicted, sightings(spark)), 0)
     assert rows_of(view.read(), "agreement") == [("unseen",)] * 3
 
     seen = sightings(spark, (1, 7, -120), (1, 8, 120), (1, 9, 120), (2, None, 0), (3, 7, 120.5))
-    view.update(view.both_feeds(sightings(spark), seen), 1)
+    view.update(view.combine(sightings(spark), seen), 1)
     verdicts = rows_of(view.read(), "prefixo_veiculo", "partner_polls", "agreement")
     assert verdicts == [(1, 2, "same_line"), (2, 1, "other_line"), (3, 0, "unseen")]
+
+
+def test_a_view_follows_only_the_finished_batches_of_the_lake(spark, lake, tmp_path):
+    view = views.FeedAgreement(spark, f"{tmp_path}/view")
+
+    def promote(feed, name: str, line: int) -> None:
+        rows = sightings(spark, (1, line, 0)).withColumn("nome_arquivo", F.lit(name))
+        snapshots.promote_rows(feed, rows, lake)
+
+    promote(PREDICTIONS, "a", 7)
+    with crash_before_commit(lake.refined), pytest.raises(Crash):
+        promote(POSITIONS, "b", 7)
+    view.follow_lake(lake, drain=True).awaitTermination()
+    assert rows_of(view.read(), "agreement") == [("unseen",)]
+
+    promote(POSITIONS, "c", 8)
+    view.follow_lake(lake, drain=True).awaitTermination()
+    assert rows_of(view.read(), "agreement") == [("other_line",)]

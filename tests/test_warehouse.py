@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from buslake.storage import warehouse as tables
@@ -61,6 +62,18 @@ def test_generated_keys_are_positive_and_never_reused(spark, either):
     assert len(set(keys)) == 6 and min(keys) > 0
 
 
+def test_a_task_that_dies_halfway_and_runs_again_doubles_nothing(spark, either):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged loss of an executor")
+
+    rows = [reading(f"poll{number % 3}", number) for number in range(30)]
+    offered = rows_for(spark, tables.POSITIONS, rows).repartition(2)
+    assert either.load(tables.POSITIONS, offered.mapInArrow(die_once, offered.schema)) == 30
+    assert_rows(either.read(tables.POSITIONS), rows)
+
+
 def test_a_value_that_the_database_refuses_rolls_the_whole_load_back(spark, database):
     table = tables.Table("tb_short", "code int, name varchar(3)", full_refresh=True)
     database.load(table, rows_for(spark, table, [(1, "old")]))
