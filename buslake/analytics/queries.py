@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buslake.analytics import demand, fleet, network, stops, waits
 from buslake.operators import positions, ridership, screening
-from buslake.sources.tables import read_table, read_tables
+from buslake.sources.tables import read_table, read_tables, read_to_decode
 from buslake.storage.lake import Lake
 
 
 def typed_ridership(spark: SparkSession, folder: str) -> DataFrame:
     """The network-wide ridership rows that the warehouse would accept, typed."""
-    return ridership.typed_rows(read_table(spark, folder, "ridership_rows"))
+    return ridership.typed_rows(read_to_decode(spark, folder, "ridership_rows"))
 
 
 def line_activity_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readings, vehicles and accessible readings per line, straight from raw documents."""
-    readings = positions.flatten_positions(read_table(spark, sf_dir, "position_files"))
+    readings = positions.flatten_positions(read_to_decode(spark, sf_dir, "position_files"))
     return fleet.line_activity(screening.accepted(readings))
 
 

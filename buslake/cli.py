@@ -28,7 +28,7 @@ from buslake.session import build_session
 from buslake.sources.client import HttpTransport
 from buslake.sources.folders import read_text_lines, watch_documents
 from buslake.sources.service import LiveService, RecordedService, Service
-from buslake.sources.tables import read_table
+from buslake.sources.tables import read_table, read_to_decode
 from buslake.storage.jdbc import JdbcWarehouse
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import ParquetWarehouse, Warehouse
@@ -65,7 +65,7 @@ def _ridership_files(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.workbooks:
         folders = spark.createDataFrame([(name,) for name in args.folders], "folder string")
         return fetch_workbooks(folders, args.years, args.workbooks)
-    return read_table(spark, args.tables, "ridership_files") if args.tables else None
+    return read_to_decode(spark, args.tables, "ridership_files") if args.tables else None
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -1,7 +1,8 @@
 """Readers of JSON values held as variants.
 
 A variant keeps apart what a typed `from_json` merges: an absent key is SQL null, a JSON `null` is
-a value, and `"12"` differs from `12`. The feeds' rules depend on all three differences.
+a value, and `"12"` differs from `12`. The feeds' rules depend on all three differences. Numbers
+and booleans are read from their JSON text, which is stricter and faster than casting the variant.
 """
 
 from collections.abc import Iterable
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from buslake.functions import text
 
 _ISO_INSTANT = (
-    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
 )
 
 
@@ -38,24 +39,24 @@ def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
-def as_integer(value: Column) -> Column:
-    """A 32-bit integer, quoted or not."""
-    return text.integer(as_text(value))
+def as_integer(value: Column, data_type: str = "int") -> Column:
+    """An integer, quoted or not, that fits `data_type`."""
+    return F.regexp_extract(F.to_json(value), r'\A"?(-?[0-9]+)"?\z', 1).try_cast(data_type)
 
 
 def as_code(value: Column) -> Column:
-    """A 64-bit integer, quoted or not."""
-    return text.code(as_text(value))
+    """A line code, stop code or fleet number."""
+    return as_integer(value, "bigint")
 
 
 def as_number(value: Column) -> Column:
     """A JSON number; quoted numbers and booleans do not count."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return text.number(F.to_json(value))
 
 
 def as_boolean(value: Column) -> Column:
     """JSON `true` or `false`; strings and numbers do not count."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return text.flag(F.to_json(value), "true", "false")
 
 
 def as_clock_time(value: Column) -> Column:
@@ -65,8 +66,7 @@ def as_clock_time(value: Column) -> Column:
 
 def as_instant(value: Column) -> Column:
     """An ISO-8601 time that names its offset, so that no session setting can shift it."""
-    written = as_text(value)
-    return F.when(text.matches(written, _ISO_INSTANT), written.try_cast("timestamp"))
+    return F.regexp_extract(as_text(value), _ISO_INSTANT, 0).try_cast("timestamp")
 
 
 def as_cell(value: Column) -> Column:

@@ -26,7 +26,7 @@ from buslake.plans.catalogues import Catalogue
 from buslake.session import materialize
 from buslake.sources import client, sheets
 from buslake.sources.service import RecordedService
-from buslake.sources.tables import read_table
+from buslake.sources.tables import read_table, read_to_decode
 from buslake.storage import warehouse as tables
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import ParquetWarehouse, Table, Warehouse
@@ -37,7 +37,7 @@ def _recording(spark: SparkSession, sf_dir: str) -> RecordedService:
 
 
 def _ridership_files(spark: SparkSession, sf_dir: str, extension: str) -> DataFrame:
-    files = read_table(spark, sf_dir, "ridership_files")
+    files = read_to_decode(spark, sf_dir, "ridership_files")
     return files.where(F.col("file_name").endswith(extension))
 
 
@@ -138,14 +138,14 @@ def predictions_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def positions_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trusted rows flattened from the raw position documents."""
     lake, feed = Lake.scratch(spark), snapshots.POSITIONS
-    snapshots.trust_documents(feed, read_table(spark, sf_dir, "position_files"), lake)
+    snapshots.trust_documents(feed, read_to_decode(spark, sf_dir, "position_files"), lake)
     return feed.trusted(lake).read().select(*feed.table.types)
 
 
 def predictions_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trusted rows flattened from the raw prediction documents, with local fix times."""
     lake, feed = Lake.scratch(spark), snapshots.PREDICTIONS
-    snapshots.trust_documents(feed, read_table(spark, sf_dir, "prediction_files"), lake)
+    snapshots.trust_documents(feed, read_to_decode(spark, sf_dir, "prediction_files"), lake)
     return feed.trusted(lake).read().select(*feed.table.types, "horario_localizacao_local")
 
 
@@ -246,7 +246,7 @@ def ridership_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ridership_to_refined(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The network-wide ridership rows typed, with route signs, under their files' months."""
     lake = Lake.scratch(spark)
-    ridership.ingest_rows(read_table(spark, sf_dir, "ridership_rows"), lake)
+    ridership.ingest_rows(read_to_decode(spark, sf_dir, "ridership_rows"), lake)
     typed = screening.names_of(ridership_ops.FIELDS)
     return ridership.refined(lake).read().select(*typed, "letreiro", "ano", "mes", "nome_arquivo")
 

@@ -8,7 +8,7 @@ from buslake.quality import answers, feeds, listings, raw_files, ridership
 from buslake.session import checkpoint
 from buslake.sources import client
 from buslake.sources.service import RecordedService, rehearse
-from buslake.sources.tables import read_table, read_tables
+from buslake.sources.tables import read_table, read_tables, read_to_decode
 from buslake.storage.lake import Lake
 
 
@@ -21,25 +21,25 @@ def _with_rejects_kept(screened: DataFrame, feed: Feed) -> DataFrame:
 
 def position_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each raw position file is usable; invalid ones go to the quarantine whole."""
-    audit = raw_files.audit_positions(read_table(spark, sf_dir, "position_files"))
+    audit = raw_files.audit_positions(read_to_decode(spark, sf_dir, "position_files"))
     return _with_rejects_kept(audit, POSITIONS).drop("reason")
 
 
 def position_vehicle_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vehicle that flattening skips and the keys it lacks; its text goes to the quarantine."""
-    skipped = raw_files.skipped_vehicles(read_table(spark, sf_dir, "position_files"))
+    skipped = raw_files.skipped_vehicles(read_to_decode(spark, sf_dir, "position_files"))
     return _with_rejects_kept(skipped, POSITIONS)
 
 
 def prediction_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each raw prediction file is usable; invalid ones go to the quarantine whole."""
-    audit = raw_files.audit_predictions(read_table(spark, sf_dir, "prediction_files"))
+    audit = raw_files.audit_predictions(read_to_decode(spark, sf_dir, "prediction_files"))
     return _with_rejects_kept(audit, PREDICTIONS).drop("reason")
 
 
 def prediction_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first three predictions of every raw file."""
-    return raw_files.preview_predictions(read_table(spark, sf_dir, "prediction_files"))
+    return raw_files.preview_predictions(read_to_decode(spark, sf_dir, "prediction_files"))
 
 
 def fetch_outcomes(spark: SparkSession, sf_dir: str, token: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def partition_key_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ridership_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ridership values that the warehouse would refuse; their rows go to the quarantine."""
-    rows = read_table(spark, sf_dir, "ridership_rows")
+    rows = read_to_decode(spark, sf_dir, "ridership_rows")
     quarantine = Lake.scratch(spark).quarantine(ridership_plan.DATASET, "trusted")
     ridership.quarantine_and_check(rows, quarantine)
     return ridership.refused_values(rows)

@@ -39,11 +39,26 @@ SCHEMAS = {
     "gtfs_text": "file_name string, line_no bigint, line_text string",
 }
 
-# These take far longer to decode than to read.
-_UNDECODED = {"position_files", "prediction_files", "ridership_files", "ridership_rows"}
+# The tables that take far longer to decode than to read, and columns that spread their rows.
+_UNDECODED = {
+    "position_files": ["file_name"],
+    "prediction_files": ["file_name"],
+    "ridership_files": ["file_id"],
+    "ridership_rows": ["data_servico", "linha"],
+}
 _SMALL_BYTES_PER_CORE = 32 << 20
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Scan several tables of one folder."""
+    return [read_table(spark, folder, name) for name in names]
+
+
 def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
     """Whether a table is small and has fewer files than there are cores."""
     file_system, location = locate(spark, path)
@@ -53,18 +68,9 @@ def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
     return len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files.
-
-    A small table that is costly to decode is dealt out to all cores. A large one is not shuffled.
-    """
-    path, cores = f"{folder}/{name}.parquet", spark.sparkContext.defaultParallelism
-    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name in _UNDECODED and _leaves_cores_idle(spark, path, cores):
-        return scan.repartition(cores)
+def read_to_decode(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like `read_table`, but a small table is dealt out to all cores. A large one stays put."""
+    scan, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if _leaves_cores_idle(spark, f"{folder}/{name}.parquet", cores):
+        return scan.repartition(cores, *_UNDECODED[name])
     return scan
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Scan several tables of one folder."""
-    return [read_table(spark, folder, name) for name in names]
