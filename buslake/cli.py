@@ -26,7 +26,7 @@ from buslake.plans.todos import load_completed_titles
 from buslake.quality import queries as quality_queries
 from buslake.session import build_session
 from buslake.sources.client import HttpTransport
-from buslake.sources.folders import read_text_lines, watch_documents
+from buslake.sources.folders import read_monthly_files, read_text_lines, watch_documents
 from buslake.sources.service import LiveService, RecordedService, Service
 from buslake.sources.tables import read_table, read_to_decode
 from buslake.storage.jdbc import JdbcWarehouse
@@ -62,6 +62,8 @@ def _service(spark: SparkSession, args: Namespace) -> Service | None:
 
 
 def _ridership_files(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    if args.files:
+        return read_monthly_files(spark, args.files)
     if args.workbooks:
         folders = spark.createDataFrame([(name,) for name in args.folders], "folder string")
         return fetch_workbooks(folders, args.years, args.workbooks)
@@ -153,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--workbooks", help="base URL of the ridership workbooks")
     run.add_argument("--folders", nargs="+", help="publishing areas under --workbooks")
     run.add_argument("--years", nargs="+", type=int, help="years to fetch from --workbooks")
-    run.add_argument("--tables", help="folder of recorded inputs, used where no URL is given")
+    run.add_argument("--files", help="folder of ridership files, with a subfolder per area")
+    run.add_argument("--tables", help="folder of recorded inputs, for sources not given above")
     run.set_defaults(command=_run)
 
     capture = commands.add_parser("capture", parents=[lake, drain], help="poll both feeds into raw")

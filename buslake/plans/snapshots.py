@@ -18,7 +18,7 @@ from buslake.operators.screening import Field
 from buslake.operators.skew import join_summary
 from buslake.plans.catalogues import lines_file
 from buslake.plans.stages import StageReport, report, set_aside
-from buslake.session import cached
+from buslake.session import cached, checkpoint
 from buslake.sources import client
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
@@ -34,6 +34,7 @@ _RAW_COLUMNS = """
 _RAW_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "maxStringLen": str(2**31 - 1),
+    "mode": "FAILFAST",
 }
 
 
@@ -101,6 +102,13 @@ def _named(documents: DataFrame) -> DataFrame:
     return documents.withColumn("nome_arquivo", names.parquet_name(F.col("file_name"), "json"))
 
 
+def _new_documents(documents: DataFrame, table: FileTable) -> DataFrame:
+    """The documents that a table lacks. Bodies are shuffled only if a file was delivered twice."""
+    new = table.without_known_files(_named(documents))
+    repeated = new.groupBy("nome_arquivo").count().where("count > 1")
+    return new if repeated.isEmpty() else checkpoint(new.dropDuplicates(["nome_arquivo"]))
+
+
 def _append_to_raw(feed: Feed, documents: DataFrame, lake: Lake) -> int:
     if "part_no" not in documents.columns:
         documents = documents.withColumn("part_no", F.lit(0))
@@ -110,7 +118,7 @@ def _append_to_raw(feed: Feed, documents: DataFrame, lake: Lake) -> int:
 
 def land_documents(feed: Feed, documents: DataFrame, lake: Lake) -> int:
     """Import the `(file_name, captured_at, body)` documents that the raw layer lacks."""
-    return _append_to_raw(feed, feed.raw(lake).without_known_files(_named(documents)), lake)
+    return _append_to_raw(feed, _new_documents(documents, feed.raw(lake)), lake)
 
 
 def _new_polls(feed: Feed, answers: DataFrame, lake: Lake) -> DataFrame:
@@ -166,7 +174,7 @@ def trust(feed: Feed, lake: Lake) -> StageReport:
 
 def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport:
     """Like `trust`, for `(file_name, captured_at, body)` documents kept outside the lake."""
-    new = _filed(feed.trusted(lake).without_known_files(_named(documents)))
+    new = _filed(_new_documents(documents, feed.trusted(lake)))
     kept, rejected = _flatten_into_trusted(feed, Backlog(new, new), lake, regroup=True)
     return report(feed.dataset, "trusted", kept + rejected, kept, rejected)
 

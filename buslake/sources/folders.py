@@ -24,7 +24,7 @@ def _as_documents(files: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `.json` file below a folder as one raw document, timed by its name."""
+    """Each non-empty `.json` file below a folder as one raw document, timed by its name."""
     return _as_documents(spark.read.options(**_DOCUMENT_FILES).load(folder, "binaryFile"))
 
 
@@ -42,6 +42,18 @@ def watch_parquet(
     return reader.schema(schema).parquet(folder)
 
 
+def read_monthly_files(spark: SparkSession, root: str) -> DataFrame:
+    """The workbooks and CSV files in each area's folder below a root, as `ridership_files`."""
+    files = spark.read.load(f"{root}/*", "binaryFile", pathGlobFilter="*.{xls,csv}")
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("folder"),
+        names.base_name(F.col("path")).alias("file_name"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """The data files below a root, in the shape of `lake_objects`, without opening them."""
     listing = spark.read.option("recursiveFileLookup", True).load(root, "binaryFile")

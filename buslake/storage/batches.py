@@ -5,6 +5,7 @@ batch finished. Readers skip unfinished batches, so a job that dies at any point
 doubles nothing when it runs again. Nothing is ever deleted. A table has one writer at a time.
 """
 
+import posixpath
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -12,7 +13,7 @@ from functools import partial
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,8 +22,8 @@ from buslake.storage.files import ANY_AGE, exists, locate, no_rows, write_counte
 
 _BATCH_NO = StructField("batch_no", LongType())
 
-# Up to this many partitions are opened by path, which spares listing the whole table.
-_DIRECT_PARTITIONS = 32
+# A backlog is opened by its partitions' paths or, beyond this many, by their parents' paths.
+_MOST_FOLDERS = 32
 
 # Markers and ledgers are kept in volumes of so many batches, a day of polls, and only the last
 # volume is ever listed or read.
@@ -131,10 +132,10 @@ class AppendTable:
         self.schema = StructType([*schema, _BATCH_NO, *partition_fields])
         self.log = CommitLog(spark, f"{folder}/_log")
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+    def read(self, folders: Sequence[str] = ("",)) -> DataFrame:
         """The rows of finished batches, from the whole table or the given partition folders."""
         latest = self.log.latest()
-        wanted = [self.folder] if folders is None else [f"{self.folder}/{name}" for name in folders]
+        wanted = [f"{self.folder}/{name}" for name in folders]
         paths = [path for path in wanted if latest and exists(self.spark, path)]
         if not paths:
             return no_rows(self.spark, self.schema)
@@ -148,12 +149,11 @@ class AppendTable:
             return self._write(rows, batch_no)
 
     def _write(self, rows: DataFrame, batch_no: int) -> int:
-        return write_counted(
-            _numbered(rows, batch_no, self.schema),
-            lambda out: out.save(
-                self.folder, self.file_format, "append", self.partitions, **self.options
-            ),
-        )
+        def save(out: DataFrameWriter) -> None:
+            configured = out.options(**self.options).partitionBy(self.partitions)
+            configured.save(self.folder, self.file_format, "append")
+
+        return write_counted(_numbered(rows, batch_no, self.schema), save)
 
 
 class Backlog(NamedTuple):
@@ -236,6 +236,7 @@ class FileTable(AppendTable):
         paths = [part.path for part in parts]
         since = min((part.since for part in parts), default=0)
         span = self._partition_path().between(min(paths, default=""), max(paths, default=""))
-        rows = self.read(paths if len(paths) <= _DIRECT_PARTITIONS else None)
-        recent, files = rows.where(span & (F.col("batch_no") >= since)), files.where(span)
-        return Backlog(recent.join(files, "nome_arquivo", "left_semi"), files)
+        while len(paths) > _MOST_FOLDERS:
+            paths = sorted(set(map(posixpath.dirname, paths)))
+        rows, files = self.read(paths).where(span & (F.col("batch_no") >= since)), files.where(span)
+        return Backlog(rows.join(files, "nome_arquivo", "left_semi"), files)

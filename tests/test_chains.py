@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from buslake.plans import catalogues, chains, gtfs, live_map, snapshots, todos
+from buslake.plans import catalogues, chains, gtfs, live_map, ridership, snapshots, todos
 from buslake.plans.compaction import compact_refined
+from buslake.plans.queries import chain_stage_counts
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS
 from buslake.sources import client
 from buslake.sources.service import RecordedService
 from buslake.storage import warehouse as tables
 from tests.samples import ABSENT, answer, document, line, poll, stop, vehicle
-from tests.support import Crash, assert_rows, at, crash_before_commit, frame, rows_of
+from tests.support import Crash, assert_rows, at, crash_before_commit, data_folder, frame, rows_of
 
 
 def recording(spark, *answers) -> RecordedService:
@@ -59,6 +60,15 @@ def test_lines_feed_the_per_line_chains_and_survive_an_outage(spark, lake, wareh
     assert POSITIONS.raw(lake).read().isEmpty()
 
 
+def test_stage_counts_account_for_every_row_from_trusted_on(spark):
+    counts = chain_stage_counts(spark, data_folder("sf0.001"))
+    kept = counts.groupBy("dataset").pivot("stage", ["trusted", "refined", "warehouse"]).sum("kept")
+    assert kept.count() == len(chains.CHAINS)
+    for dataset, trusted, refined, loaded in rows_of(kept):
+        assert trusted == refined > 0
+        assert loaded == refined or dataset == ridership.DATASET
+
+
 def test_chains_refuse_unknown_names_and_missing_sources(lake, warehouse):
     with pytest.raises(ValueError, match="unknown chains: trams"):
         chains.run_chains(lake, warehouse, only=["trams"])
@@ -111,12 +121,13 @@ def test_one_broken_prediction_answer_costs_only_its_line(spark, lake, warehouse
     assert reasons(lake, PREDICTIONS.dataset, "raw") == ["bad_structure", "http_error"]
 
 
-def test_empty_and_invalid_documents_count_as_done(spark, lake):
+def test_each_document_is_taken_once_even_if_empty_or_invalid(spark, lake):
     def trust(*documents):
         return snapshots.trust_documents(POSITIONS, frame(spark, "position_files", documents), lake)
 
     trust(document("empty", poll(l=[])), document("cut", "{"))
-    again = trust(document("empty", poll()), document("cut", poll()), document("old", poll(), -1e8))
+    delivered_twice = [document("old", poll(), -1e8)] * 2
+    again = trust(document("empty", poll()), document("cut", poll()), *delivered_twice)
     assert (again.read, again.kept) == (1, 1)
 
 

@@ -134,6 +134,15 @@ def test_loose_documents_are_read_whole_and_listed(spark, tmp_path):
     assert_rows(listing, [(key, 17, at(60)) for key in keys])
 
 
+def test_monthly_files_take_their_area_from_their_folder(spark, tmp_path):
+    for name in ("zona sul/Consolidado 04-Abril-2024.xls", "north/a.csv", "north/notes.txt"):
+        put(tmp_path / name, "x")
+    assert rows_of(folders.read_monthly_files(spark, str(tmp_path)).drop("file_id")) == [
+        ("north", "a.csv", at(60), b"x"),
+        ("zona sul", "Consolidado 04-Abril-2024.xls", at(60), b"x"),
+    ]
+
+
 def test_static_feed_files_are_read_as_numbered_lines(spark, tmp_path):
     put(tmp_path / "agency.txt", "\N{ZERO WIDTH NO-BREAK SPACE}agency_id\r\n\r\n07\r\n")
     lines = folders.read_text_lines(spark, str(tmp_path))
