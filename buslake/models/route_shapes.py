@@ -1,7 +1,7 @@
 """Learning each line's path from its vehicles' fixes, and noticing vehicles that leave it.
 
-The path's skeleton is the line's stops in the order that vehicles pass them. Between the stops it
-bends to the median of the fixes along the way, which stray fixes cannot pull aside.
+The path's skeleton is the line's landmarks, mostly its stops, in the order that vehicles pass them.
+Between them it bends to the median of the fixes along the way, which stray fixes cannot pull aside.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,25 +22,33 @@ LEAST_STRAY_FIXES = 3
 
 _WAYPOINT_SPACING_M = 100
 _CORRIDOR_M = 250
-_LANDMARK_CELL_M = 500
 _LEAST_FIXES = 3
-_NEXT = Point("next_latitude", "next_longitude")
+_SPOT_M = 500
+_REMOTE_M = 1000
+_LEAST_VISITS = 2
 
+# Where vehicles were seen, landmarks lie closer than this. Nothing is known along a longer leg.
+_LONGEST_KNOWN_LEG_M = 2500
 
-def _medians(point: Point) -> list[Column]:
-    return [F.percentile_approx(axis, 0.5, 100).alias(name) for axis, name in zip(VEHICLE, point)]
+_NEXT = Point("next_latitude", "next_longitude")
 
 
 def _landmarks(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
-    """A line's stops or, if the catalogue has none for it, the spots where its fixes gather."""
+    """A line's stops and, far from any of them, the spots where its vehicles keep turning up."""
     stops = stop_places(line_stops).withColumn("is_stop", F.lit(True))
+    hour = F.floor(F.unix_seconds("horario_localizacao") / 3600)
+    visits = fixes.groupBy(
+        "codigo_linha", geo.cell(VEHICLE, _SPOT_M).alias("spot"), "prefixo_veiculo", hour
+    ).agg(*[F.avg(axis).alias(axis) for axis in VEHICLE])
     spots = (
-        fixes.join(stops.select("codigo_linha").distinct(), "codigo_linha", "left_anti")
-        .groupBy("codigo_linha", geo.cell(VEHICLE, _LANDMARK_CELL_M).alias("codigo_parada"))
-        .agg(*_medians(VERTEX), F.lit(False).alias("is_stop"), F.count("*").alias("fixes"))
-        .where(F.col("fixes") >= _LEAST_FIXES)
+        visits.groupBy("codigo_linha", "spot")
+        .agg(*[F.avg(axis).alias(axis) for axis in VEHICLE], F.count("*").alias("visits"))
+        .where(F.col("visits") >= _LEAST_VISITS)
+    )
+    remote = join_within(spots, VEHICLE, stops, VERTEX, _REMOTE_M, ["codigo_linha"], "left")
+    return stops.union(
+        remote.where(F.isnull("is_stop")).select("codigo_linha", "spot", *VEHICLE, F.lit(False))
     )
-    return stops.unionByName(spots.drop("fixes"))
 
 
 def _along_legs(vertices: DataFrame, order: str, close_loops: bool = False) -> DataFrame:
@@ -56,7 +64,8 @@ def _along_legs(vertices: DataFrame, order: str, close_loops: bool = False) -> D
     # A line is circular if the way back to its first vertex is no longer than its other legs.
     longest = F.max(F.when(~F.col("is_last"), F.col("leg_m"))).over(line)
     circular = (F.col("leg_m") <= 1.1 * longest) & (F.count("*").over(line) > 3) & close_loops
-    pieces = F.greatest(F.ceil(F.col("leg_m") / _WAYPOINT_SPACING_M), F.lit(1))
+    known = F.col("leg_m").between(_WAYPOINT_SPACING_M, _LONGEST_KNOWN_LEG_M)
+    pieces = F.when(known, F.ceil(F.col("leg_m") / _WAYPOINT_SPACING_M)).otherwise(1)
     last_piece = F.when(~F.col("is_last"), pieces - 1).when(circular, pieces).otherwise(0)
     between = {
         axis: F.col(axis) + (F.col(end) - F.col(axis)) * F.col("piece") / pieces
@@ -77,12 +86,13 @@ def learn_paths(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     guides = materialize(_along_legs(skeleton, "stop_no", close_loops=True))
     guide = ["codigo_linha", "stop_no", "piece"]
     driven = Point("driven_latitude", "driven_longitude")
+    medians = [F.percentile_approx(a, 0.5, 100).alias(name) for a, name in zip(VEHICLE, driven)]
     waypoints = (
         join_within(fixes, VEHICLE, guides, VERTEX, _CORRIDOR_M, ["codigo_linha"])
         .groupBy(*FIX_KEY, *VEHICLE)
         .agg(F.min(F.struct("distance_m", *guide)).alias("nearest"))
         .groupBy([F.col("nearest")[name].alias(name) for name in guide])
-        .agg(*_medians(driven), F.count("*").alias("fixes"))
+        .agg(*medians, F.count("*").alias("fixes"))
     )
     is_end = F.col("is_end")
     placed = {
