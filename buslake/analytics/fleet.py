@@ -158,7 +158,7 @@ def bunching(positions: DataFrame) -> DataFrame:
     poll = ["codigo_linha", "captured_at"]
     sightings = (
         _in_service(positions)
-        .where(geo.located(VEHICLE))
+        .where(geo.located(VEHICLE) & F.isnotnull("captured_at"))
         .groupBy(*poll, "prefixo_veiculo")
         .agg(F.min(F.struct(*VEHICLE)).alias("place"))
         .select(*poll, "place.*")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslake.operators.skew import join_summary
+from buslake.session import materialize
 
 _BANDS_PER_E_FOLD = 128
 
@@ -26,10 +27,13 @@ def _rank(percent: Column | int, total: Column) -> Column:
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each distinct value's `count`, the rows `up_to` and including it, and its key's `total`."""
+    return rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+
+
+def _cumulative(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the rows `up_to` and including each value, and its key's `total`."""
     key = Window.partitionBy(*keys)
-    counted = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    return counted.withColumns(
+    return histogram.withColumns(
         {"up_to": F.sum("count").over(key.orderBy(value)), "total": F.sum("count").over(key)}
     )
 
@@ -45,7 +49,8 @@ def percentiles(
         F.min(F.when(F.col("up_to") >= _rank(percent, F.col("total")), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return _histogram(rows, keys, value).groupBy(*keys, "total").agg(*picks)
+    levels = _cumulative(_histogram(rows, keys, value), keys, value)
+    return levels.groupBy(*keys, "total").agg(*picks)
 
 
 def wide_percentiles(
@@ -57,18 +62,21 @@ def wide_percentiles(
     A second pass sorts only the values in that band.
     """
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    banded = rows.select(F.struct(*keys).alias("key"), value, band.alias("band"))
+    # Held in a struct, a null key joins like any other.
+    columns = [F.struct(*keys).alias("key"), band.alias("band"), value, "count"]
+    banded = materialize(_histogram(rows, keys, value).select(columns))
+    bands = banded.groupBy("key", "band").agg(F.sum("count").alias("count"))
     wanted = F.explode(F.lit(list(percents.values())))
     rank_in_band = _rank(F.col("percent"), F.col("total")) - F.col("up_to") + F.col("count")
     targets = (
-        _histogram(banded, ["key"], "band")
+        _cumulative(bands, ["key"], "band")
         .withColumn("percent", wanted)
         .withColumn("rank", rank_in_band)
         .where(F.col("rank").between(1, F.col("count")))
         .select("key", "band", "percent", "rank")
     )
     inside = join_summary(banded, targets, ["key", "band"])
-    reached = _histogram(inside, ["key", "percent", "rank"], value).where("up_to >= rank")
+    reached = _cumulative(inside, ["key", "percent", "rank"], value).where("up_to >= rank")
     picks = [
         F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name)
         for name, percent in percents.items()

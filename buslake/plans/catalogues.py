@@ -41,6 +41,11 @@ class Catalogue:
         """The raw CSV file as text, with its order as `row_no`."""
         return files.read_csv(lake.spark, f"{lake.raw}/{self.dataset}", self.raw_columns)
 
+    def has_records(self, lake: Lake) -> bool:
+        """Whether an earlier run has landed any record."""
+        landed = files.exists(lake.spark, f"{lake.raw}/{self.dataset}")
+        return landed and not self.raw(lake).isEmpty()
+
     def trusted(self, lake: Lake) -> DataFrame:
         """The typed rows."""
         return lake.spark.read.parquet(f"{lake.trusted}/{self.dataset}")
@@ -86,9 +91,8 @@ def _land_answers(
 ) -> StageReport:
     quarantine = lake.quarantine(catalogue.dataset, "raw")
     read, rejected = set_aside(screened, quarantine, F.lit("service"))
-    if read == rejected and files.exists(lake.spark, f"{lake.raw}/{catalogue.dataset}"):
-        if not catalogue.raw(lake).isEmpty():
-            raise EmptyAnswerError(f"no usable record for {catalogue.dataset}")
+    if read == rejected and catalogue.has_records(lake):
+        raise EmptyAnswerError(f"no usable record for {catalogue.dataset}")
     kept = land_records(catalogue, to_records(screened), lake)
     return report(catalogue.dataset, "raw", read, kept, rejected)
 

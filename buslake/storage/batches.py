@@ -37,8 +37,13 @@ def _volume(batch_no: int) -> str:
     return f"{batch_no // BATCHES_PER_VOLUME:09d}"
 
 
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The table's columns in their types. A missing or incompatible column is an error."""
+    return rows.select(schema.fieldNames()).to(schema)
+
+
 def _numbered(rows: DataFrame, batch_no: int, schema: StructType) -> DataFrame:
-    return rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")).select(schema.fieldNames())
+    return _as_declared(rows.withColumn("batch_no", F.lit(batch_no)), schema)
 
 
 class CommitLog:
@@ -109,7 +114,7 @@ class VersionedTable:
         """Make the rows, which may derive from `read()`, the next version."""
         with self.log.batch() as version:
             return write_counted(
-                rows.select(self.schema.fieldNames()),
+                _as_declared(rows, self.schema),
                 lambda out: out.parquet(f"{self.folder}/version-{version}"),
             )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from buslake.functions.clock import DAY_SECONDS, seconds_between
+from buslake.functions.clock import DAY_SECONDS, MICROS, seconds_between
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS, Feed
 from buslake.storage import files
 from buslake.storage.lake import Lake
@@ -141,7 +141,7 @@ class VehicleSessions(DailyView):
     """The spells in which each vehicle was in service. A late file can extend or join them.
 
     Sessions are worked out per day. The few that come near midnight may go on beyond it; they are
-    joined across days into a second table.
+    joined across days into a second, small table, which every batch rewrites whole.
     """
 
     summary_columns = """
@@ -184,18 +184,27 @@ class VehicleSessions(DailyView):
         return sessions.withColumn("lines", F.size("line_codes").cast("bigint")).drop("line_codes")
 
 
-def _with_partner_polls(predicted: DataFrame, seen: DataFrame, *keys: str) -> DataFrame:
-    """Count, per key and predicting poll, the position polls close in time that have the key."""
-    width = 2 * PARTNER_WITHIN_S
-    first_slot = _slot("captured_at", width, -PARTNER_WITHIN_S)
-    asked = predicted.select("day", *keys, "captured_at").distinct()
-    offered = seen.select("day", *keys, F.col("captured_at").alias("seen_at")).distinct()
+def _partner_polls(predicted: DataFrame, seen: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Count, per key and predicting poll, the position polls close in time that have the key.
+
+    That is a running count at the end of the time range minus the one just before its start, so
+    the two feeds' rows are never paired up.
+    """
+    instant, reach = F.unix_micros("captured_at"), PARTNER_WITHIN_S * MICROS
+    polls = seen.select(*keys, instant.alias("at")).distinct()
+    ends = (
+        predicted.select(*keys, "captured_at")
+        .distinct()
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("at", instant + F.when(F.col("sign") == 1, reach).otherwise(-reach - 1))
+    )
+    so_far = F.count_if(F.isnull("sign")).over(Window.partitionBy(keys).orderBy("at"))
     return (
-        asked.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        .join(offered.withColumn("slot", _slot("seen_at", width)), ["day", *keys, "slot"])
-        .where(F.abs(seconds_between("captured_at", "seen_at")) <= PARTNER_WITHIN_S)
+        ends.unionByName(polls, allowMissingColumns=True)
+        .withColumn("signed", F.col("sign") * so_far)
+        .where(F.isnotnull("sign"))
         .groupBy(*keys, "captured_at")
-        .count()
+        .agg(F.sum("signed").alias(name))
     )
 
 
@@ -223,24 +232,18 @@ class FeedAgreement(DailyView):
 
     def summarise(self, evidence: DataFrame) -> DataFrame:
         """The verdict on each predicted vehicle at each poll."""
-        mention = ["prefixo_veiculo", "codigo_linha", "captured_at"]
-        predicted = evidence.where("predicted").select("day", *mention).distinct()
-        seen = evidence.where("NOT predicted")
-        anywhere = _with_partner_polls(predicted, seen, "prefixo_veiculo")
-        on_line = _with_partner_polls(predicted, seen, "prefixo_veiculo", "codigo_linha")
+        vehicle = ["day", "prefixo_veiculo"]
+        on_line = [*vehicle, "codigo_linha"]
+        predicted, seen = evidence.where("predicted"), evidence.where("NOT predicted")
+        anywhere = _partner_polls(predicted, seen, vehicle, "partner_polls")
         agreement = (
-            F.when(F.isnotnull("on_line"), "same_line")
-            .when(F.isnotnull("partner_polls"), "other_line")
+            F.when(F.col("same_line_polls") > 0, "same_line")
+            .when(F.col("partner_polls") > 0, "other_line")
             .otherwise("unseen")
         )
         return (
-            predicted.join(on_line.withColumnRenamed("count", "on_line"), mention, "left")
-            .join(
-                anywhere.withColumnRenamed("count", "partner_polls"),
-                ["prefixo_veiculo", "captured_at"],
-                "left",
-            )
+            _partner_polls(predicted, seen, on_line, "same_line_polls")
+            .join(anywhere, [*vehicle, "captured_at"])
             .withColumn("agreement", agreement)
-            .fillna({"partner_polls": 0})
-            .drop("on_line")
+            .drop("same_line_polls")
         )

@@ -54,6 +54,16 @@ def test_a_refresh_replaces_all_rows_or_none(spark, either):
     assert rows_of(either.read(tables.LINES), "codigo_linha") == [(3,)]
 
 
+def test_a_reload_cannot_change_a_tables_definition(spark, either):
+    narrow = "codigo_linha int, circular boolean, sentido int, letreiro string"
+    rows = frame(spark, narrow, [(1, True, 1, "a")])
+    either.load(tables.LINES, rows)
+    with pytest.raises(Exception, match="(?i)boolean"):
+        either.load(tables.LINES, rows.withColumn("circular", F.lit(0.5)))
+    assert either.read(tables.LINES).dtypes[0] == ("codigo_linha", "bigint")
+    assert rows_of(either.read(tables.LINES)) == [(1, True, 1, "a")]
+
+
 def test_generated_keys_are_positive_and_never_reused(spark, either):
     titles = frame(spark, "title string", [("a",), ("a",), (None,)])
     either.load(tables.TODOS, titles)
