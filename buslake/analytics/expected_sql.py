@@ -47,6 +47,13 @@ FLEET_BY_HOUR = f"""
         FROM vehicle_positions WHERE {_IN_SERVICE})
     GROUP BY 1, 2, 3"""
 
+EXACT_ACTIVE_VEHICLES = f"""
+    SELECT ['line_day', 'line', 'day', 'all'][grouping(codigo_linha, service_date) + 1] AS scope,
+        codigo_linha, service_date, count(*) AS readings,
+        count(DISTINCT prefixo_veiculo) AS vehicles
+    FROM (SELECT *, {_POLL_DATE} AS service_date FROM vehicle_positions WHERE {_IN_SERVICE})
+    GROUP BY CUBE (codigo_linha, service_date)"""
+
 VEHICLE_DAILY_DISTANCE = f"""
     WITH {_steps()}
     SELECT prefixo_veiculo, {local("t")}::DATE AS service_date,

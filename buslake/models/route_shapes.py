@@ -22,6 +22,7 @@ LEAST_STRAY_FIXES = 3
 
 _WAYPOINT_SPACING_M = 100
 _CORRIDOR_M = 250
+_CELL_M = 1500
 _LEAST_FIXES = 3
 _SPOT_M = 500
 _REMOTE_M = 1000
@@ -79,6 +80,11 @@ def _along_legs(vertices: DataFrame, order: str, close_loops: bool = False) -> D
     )
 
 
+def _beside_path(fixes: DataFrame, points: DataFrame, radius_m: float, how: str) -> DataFrame:
+    """Join fixes with nearby points of their line. A path is thin, so wide cells cost little."""
+    return join_within(fixes, VEHICLE, points, VERTEX, radius_m, ["codigo_linha"], how, _CELL_M)
+
+
 def learn_paths(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     """The vertices of each line's path in travel order, from its distinct fixes."""
     landmarks = materialize(_landmarks(fixes, line_stops))
@@ -88,7 +94,7 @@ def learn_paths(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     driven = Point("driven_latitude", "driven_longitude")
     medians = [F.percentile_approx(a, 0.5, 100).alias(name) for a, name in zip(VEHICLE, driven)]
     waypoints = (
-        join_within(fixes, VEHICLE, guides, VERTEX, _CORRIDOR_M, ["codigo_linha"])
+        _beside_path(fixes, guides, _CORRIDOR_M, "inner")
         .groupBy(*FIX_KEY, *VEHICLE)
         .agg(F.min(F.struct("distance_m", *guide)).alias("nearest"))
         .groupBy([F.col("nearest")[name].alias(name) for name in guide])
@@ -121,7 +127,7 @@ def mark_fixes(fixes: DataFrame, paths: DataFrame) -> DataFrame:
     lines_with_path = paths.where(F.col("vertex_no") == 2).select("codigo_linha")
     covered = fixes.join(lines_with_path, "codigo_linha", "left_semi")
     return (
-        join_within(covered, VEHICLE, points, VERTEX, OFF_ROUTE_M, ["codigo_linha"], "left")
+        _beside_path(covered, points, OFF_ROUTE_M, "left")
         .groupBy(fixes.columns)
         .agg((F.count("distance_m") == 0).alias("off_route"))
     )

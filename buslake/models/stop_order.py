@@ -13,6 +13,7 @@ from buslake.analytics.stops import served_stops
 from buslake.functions import clock, geo
 from buslake.functions.geo import Point
 from buslake.operators.arrivals import LISTED_STOP, upcoming
+from buslake.operators.columns import with_columns_once
 from buslake.operators.fixes import MAX_GAP_S, PREVIOUS, VEHICLE, line_fixes, line_steps
 from buslake.operators.proximity import join_within
 from buslake.operators.skew import join_summary
@@ -46,16 +47,19 @@ def stop_places(line_stops: DataFrame) -> DataFrame:
 def driven_calls(fixes: DataFrame, places: DataFrame) -> DataFrame:
     """The stops that vehicles passed between two fixes, even if neither fix was at the stop."""
     middle = Point("middle_latitude", "middle_longitude")
-    steps = line_steps(fixes).where(F.col("step_km") > _STANDING_KM)
-    steps = steps.withColumns(
-        {name: (F.col(a) + F.col(b)) / 2 for name, a, b in zip(middle, PREVIOUS, VEHICLE)}
+    steps = with_columns_once(
+        line_steps(fixes).where(F.col("step_km") > _STANDING_KM),
+        **{name: (F.col(a) + F.col(b)) / 2 for name, a, b in zip(middle, PREVIOUS, VEHICLE)},
+    )
+    near = with_columns_once(
+        join_within(steps, middle, places, LISTED_STOP, _SEARCH_M, ["codigo_linha"]),
+        ahead=geo.chord_m(PREVIOUS, LISTED_STOP),
+        behind=geo.chord_m(LISTED_STOP, VEHICLE),
     )
-    near = join_within(steps, middle, places, LISTED_STOP, _SEARCH_M, ["codigo_linha"])
     step_m = F.col("step_km") * 1000
-    detour = F.col("ahead") + geo.chord_m(LISTED_STOP, VEHICLE) - step_m
+    detour = F.col("ahead") + F.col("behind") - step_m
     return (
-        near.withColumn("ahead", geo.chord_m(PREVIOUS, LISTED_STOP))
-        .where(detour <= _DETOUR_M + step_m * _DETOUR_SHARE)
+        near.where(detour <= _DETOUR_M + step_m * _DETOUR_SHARE)
         .withColumn("doubtful", detour > _DETOUR_M)
         .withColumns({"called_at": F.col("horario_localizacao"), "feed": F.lit("positions")})
         .select(_CALL)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from buslake.functions import geo
 from buslake.functions.geo import Point
+from buslake.operators.columns import with_columns_once
 from buslake.operators.sequences import with_previous
 
 VEHICLE = Point("latitude_veiculo", "longitude_veiculo")
@@ -37,9 +38,8 @@ def with_steps(fixes: DataFrame, *carried: str) -> DataFrame:
     stepped = with_previous(
         fixes, ["prefixo_veiculo"], "horario_localizacao", MAX_GAP_S, [*VEHICLE, *carried]
     )
-    return stepped.withColumn("step_km", geo.distance_m(PREVIOUS, VEHICLE) / 1000).withColumn(
-        "speed_kmh", F.try_divide(F.col("step_km") * 3600, "gap_s")
-    )
+    measured = with_columns_once(stepped, step_km=geo.distance_m(PREVIOUS, VEHICLE) / 1000)
+    return measured.withColumn("speed_kmh", F.try_divide(F.col("step_km") * 3600, "gap_s"))
 
 
 def line_fixes(positions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+pytest.register_assert_rewrite("tests.support")

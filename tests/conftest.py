@@ -5,8 +5,7 @@ import pytest
 from buslake.session import build_session
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import ParquetWarehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         # Neither UTC nor the network's zone, so that any reliance on the session's zone shows.
@@ -26,6 +25,13 @@ def spark(tmp_path_factory):
     return build_session("local[*,2]", settings)
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(spark, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake.under(spark, str(tmp_path / "lake"))

@@ -1,4 +1,7 @@
-"""The jobs end to end: what they keep, what they set aside, and how they resume."""
+"""The jobs end to end: what they keep, what they set aside, and how they resume.
+
+All answers here are made up, and the broken ones are corrupted on purpose.
+"""
 
 from datetime import date
 from pathlib import Path

@@ -8,14 +8,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from buslake.analytics.expected_sql import RIDERSHIP_WEEKDAY_PROFILE, seen_arrival
+from buslake.analytics.expected_sql import EXACT_ACTIVE_VEHICLES, RIDERSHIP_WEEKDAY_PROFILE
 from buslake.analytics.queries import approx_active_vehicles
 from buslake.models import forecast, queries, route_shapes, stop_order
+from buslake.models.arrival_times import predict_later_polls
 from buslake.models.demand_clusters import cluster_routes
-from buslake.operators.expected_sql import RIDERSHIP, local, seconds
+from buslake.models.expected_sql import ARRIVAL_EXAMPLES, DAILY_PASSENGERS
 from buslake.operators.fixes import line_fixes
 from buslake.operators.gtfs import WEEKDAYS
 from buslake.session import materialize
+from buslake.sources.tables import read_tables
 from tests.support import at, data_folder, frame, rows_of, run_sql
 
 
@@ -26,7 +28,7 @@ def folder():
 
 def test_forecast_beats_weekday_means_on_the_held_out_month(spark, folder):
     result = queries.ridership_forecast(spark, folder).toArrow().to_pandas()
-    daily = run_sql(f"WITH {RIDERSHIP} FROM daily", folder).to_pandas()
+    daily = run_sql(DAILY_PASSENGERS, folder).to_pandas()
     daily["weekday"] = daily.service_date.map(date.weekday)
     training = daily[daily.service_date < date(2024, 12, 1)]
     assert len(result) == 31 * (training.letreiro.value_counts() >= 28).sum()
@@ -51,15 +53,24 @@ def test_forecast_ignores_outliers_and_later_rows_and_knows_holidays(spark, lake
     assert dict(rows_of(result, "service_date", "forecast")) == pytest.approx(expected)
 
 
+def test_arrival_predictions_do_not_depend_on_later_polls(spark, lake, awkward_folder):
+    examples = run_sql(ARRIVAL_EXAMPLES, awkward_folder).to_pandas()
+    split, end = (examples.captured_at.quantile(share).to_pydatetime(False) for share in (0.5, 0.8))
+    tables = read_tables(spark, awkward_folder, "arrival_predictions", "vehicle_positions")
+
+    def predicted(predictions) -> pd.DataFrame:
+        return predict_later_polls(predictions, tables[1], split, lake).toArrow().to_pandas()
+
+    whole = predicted(tables[0])
+    assert len(whole) == len(whole.merge(examples)) == (examples.captured_at >= split).sum()
+    assert np.isfinite(whole.predicted_seconds).all()
+    earlier = predicted(tables[0].where(tables[0].captured_at < end))
+    assert 0 < len(earlier) == len(earlier.merge(whole)) < len(whole)
+
+
 def test_arrival_model_is_far_better_than_the_median(spark, folder):
     result = queries.arrival_time_model(spark, folder).toArrow().to_pandas()
-    sql = f"""
-        FROM (
-            SELECT captured_at, codigo_linha, codigo_parada, prefixo_veiculo,
-                min({seconds("captured_at", seen_arrival(1200))}) AS actual_seconds
-            FROM arrival_predictions p GROUP BY 1, 2, 3, 4)
-        WHERE COLUMNS(*) IS NOT NULL"""
-    examples = run_sql(sql, folder).to_pandas()
+    examples = run_sql(ARRIVAL_EXAMPLES, folder).to_pandas()
     training = examples.captured_at < "2024-11-02 03:00Z"
     assert len(result) == len(result.merge(examples[~training])) == (~training).sum()
     baseline = (result.actual_seconds - examples[training].actual_seconds.median()).abs().mean()
@@ -107,14 +118,10 @@ def test_clusters_tell_apart_kinds_of_route_with_the_same_weekend_share(spark, l
     assert {("commuter", 0), ("leisure", 3)} <= found
 
 
-def test_vehicle_estimates_are_close_in_every_scope(spark, folder):
-    sql = f"""
-        SELECT ['line_day', 'line', 'day', 'all'][grouping(codigo_linha, day) + 1], codigo_linha,
-            day, count(*), count(DISTINCT prefixo_veiculo)
-        FROM (SELECT *, {local("captured_at")}::DATE AS day FROM vehicle_positions)
-        WHERE codigo_linha IS NOT NULL AND prefixo_veiculo IS NOT NULL
-        GROUP BY CUBE (codigo_linha, day)"""
-    counted = zip(*run_sql(sql, folder).to_pydict().values())
+@pytest.mark.parametrize("tables", ["folder", "awkward_folder"])
+def test_vehicle_estimates_are_close_in_every_scope(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    counted = zip(*run_sql(EXACT_ACTIVE_VEHICLES, folder).to_pydict().values())
     exact = {row[:4]: row[4] for row in counted}
     estimates = {row[:4]: row[4] for row in rows_of(approx_active_vehicles(spark, folder))}
     assert estimates == pytest.approx(exact, rel=0.03)

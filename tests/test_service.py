@@ -1,6 +1,7 @@
 """The live client, against a stand-in that answers inside the process and opens no port."""
 
 import io
+import json
 from email.message import Message
 from functools import partial
 from urllib.error import URLError
@@ -11,11 +12,14 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.errors import PythonException
 
+from buslake.operators.predictions import entry_sizes
 from buslake.plans.ridership import fetch_workbooks
+from buslake.plans.snapshots import POSITIONS, PREDICTIONS
 from buslake.sources import client
 from buslake.sources.client import Client, HttpTransport, LoginError
 from buslake.sources.service import LiveService, rehearse
-from tests.samples import answer
+from buslake.streaming.ingest import capture_feeds
+from tests.samples import answer, stop
 from tests.support import at, frame, rows_of
 
 # Made up for the tests.
@@ -26,13 +30,13 @@ BASE_URL = "https://transit.example/v1"
 class FakeService(BaseHandler):
     """Gives a cookie for the token, then answers each query with its scripted statuses."""
 
-    def __init__(self, statuses: dict[str, list[int | None]] | None = None):
-        self.statuses, self.calls = statuses or {}, []
+    def __init__(self, statuses: dict[str, list[int | None]] | None = None, body: str = ""):
+        self.statuses, self.body, self.calls = statuses or {}, body, []
 
     def default_open(self, request):
         url, headers = urlsplit(request.full_url), Message()
         self.calls.append(f"{request.get_method()} {url.path.removeprefix('/v1/')}")
-        status, body = 200, url.query or url.path
+        status, body = 200, self.body or url.query or url.path
         if url.path.endswith(client.LOGIN.path):
             headers["Set-Cookie"] = "session=open; Path=/"
             body = str(parse_qs(url.query).get("token") == [TOKEN]).lower()
@@ -72,9 +76,9 @@ def test_a_refused_login_raises_without_quoting_the_token():
     assert "made-up" not in str(refusal.value)
 
 
-def live(spark, service: FakeService, token: str = TOKEN) -> LiveService:
+def live(spark, service: FakeService, token: str = TOKEN, seconds: int = 0) -> LiveService:
     connect = partial(HttpTransport, BASE_URL, 1, service)
-    return LiveService(spark, connect, token, connections=2, pause_s=0, clock=lambda: at(0))
+    return LiveService(spark, connect, token, connections=2, pause_s=0, clock=lambda: at(seconds))
 
 
 def test_live_service_asks_each_distinct_line_and_logs_every_attempt(spark):
@@ -100,6 +104,17 @@ def test_a_refused_login_fails_the_job(spark):
         live(spark, FakeService(), token="also-made-up").ask(client.POSITIONS)
 
 
+def test_capture_polls_the_present_and_does_not_replay_an_outage(spark, lake, tmp_path):
+    service = FakeService({"codigoLinha=8": [500] * 3}, json.dumps({"ps": [stop()]}))
+    lines = frame(spark, "row_no bigint, cl bigint", [(1, 7), (2, 8), (3, None)])
+    for seconds in (0, 3600):
+        asked = live(spark, service, seconds=seconds)
+        capture_feeds(asked, lake, f"{tmp_path}/checkpoint", lines, drain=True).awaitTermination()
+    assert rows_of(POSITIONS.raw(lake).read(), "captured_at") == [(at(0),), (at(3600),)]
+    entries = entry_sizes(PREDICTIONS.raw(lake).read())
+    assert rows_of(entries, "entry_no", "codigo_linha") == [(1, 7), (1, 7)]
+
+
 def test_rehearsal_makes_only_the_attempts_that_the_policy_allows(spark):
     recorded = [
         answer(request, endpoint, body, status, attempt=attempt)

@@ -36,6 +36,7 @@ def test_documents_are_flattened_once_however_late_and_despite_a_crash(spark, la
         documents, checkpoint = watch_documents(spark, str(inbox)), str(tmp_path / "checkpoint")
         ingest.stream_documents(PREDICTIONS, documents, lake, checkpoint, True).awaitTermination()
 
+    # The first file is cut short on purpose.
     (inbox / "a_20241028_1200.json").write_text("[{")
     (inbox / "b_20241028_1202.json").write_text(json.dumps([entry()]))
     with crash_before_commit(lake.trusted), pytest.raises(Exception, match=Crash.__name__):
