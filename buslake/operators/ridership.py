@@ -84,3 +84,19 @@ def first_versions(versions: DataFrame) -> DataFrame:
 def last_versions(versions: DataFrame) -> DataFrame:
     """Each file's latest version."""
     return _first_per_file(versions, F.desc("fetched_at"), F.desc("file_id"))
+
+
+def changed_since(sheets: DataFrame, issues: DataFrame) -> DataFrame:
+    """The readable sheets newer than their file's last known issue, for files that differ from it.
+
+    `issues` holds the known versions with the MD5 `digest` of their content.
+    """
+    version = F.struct("fetched_at", "file_id")
+    known = last_versions(issues).select("nome_arquivo", version.alias("known"), "digest")
+    newer = (
+        sheets.where(F.isnull("reason"))
+        .join(known, "nome_arquivo", "left")
+        .where(F.isnull("known") | (version > F.col("known")))
+    )
+    changed = newer.where(~F.md5("content").eqNullSafe(F.col("digest"))).select("nome_arquivo")
+    return newer.join(changed, "nome_arquivo", "left_semi").select(sheets.columns)

@@ -17,6 +17,7 @@ from buslake.plans.stages import StageReport, report, set_aside, tally
 from buslake.session import cached, checkpoint, materialize
 from buslake.sources import sheets as sheet_source
 from buslake.sources.client import HttpTransport, Transport
+from buslake.storage.batches import AppendTable
 from buslake.storage.lake import Lake
 from buslake.storage.monthly import MonthlyCsv, MonthlyParquet
 from buslake.storage.warehouse import RIDERSHIP, Warehouse, load_new_files
@@ -42,6 +43,12 @@ def refined(lake: Lake) -> MonthlyParquet:
     return MonthlyParquet(lake.spark, f"{lake.refined}/{DATASET}", RIDERSHIP.schema)
 
 
+def _issues(lake: Lake) -> AppendTable:
+    """The versions that finished runs have taken in."""
+    columns = "nome_arquivo string, fetched_at timestamp, file_id bigint, digest string"
+    return AppendTable(lake.spark, f"{lake.audit}/issues/{DATASET}", StructType.fromDDL(columns))
+
+
 def fetch_workbooks(
     folders: DataFrame,
     years: Sequence[int],
@@ -138,21 +145,30 @@ def ingest_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> list[Sta
 def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
     """Do the same for files that `open_sheets` has already decoded.
 
-    A run that died while swapping a month may have lost other files of that month. After such a
-    run, trusted and refined are rebuilt from all the raw files.
+    Only files that changed since the last finished run are rewritten. A run that died while
+    swapping a month may have lost other files of that month; after such a run, trusted and
+    refined are rebuilt from all the raw files.
     """
     read, unreadable = tally(sheets)
+    issues = _issues(lake)
+    if issues.log.latest():
+        sheets = checkpoint(ridership.changed_since(sheets, issues.read()))
     current, superseded = split_versions(sheets)
     landed = report(DATASET, "raw", read, raw(lake).replace(current), unreadable)
-    if trusted(lake).was_interrupted() or refined(lake).was_interrupted():
-        current = raw(lake).read()
-    files = files_of(current)
-    return [
+    interrupted = trusted(lake).was_interrupted() or refined(lake).was_interrupted()
+    if not landed.kept and not interrupted:
+        return [landed]
+
+    to_type = raw(lake).read() if interrupted else current
+    files = files_of(to_type)
+    reports = [
         landed,
-        trust(text_rows(current), files, lake),
+        trust(text_rows(to_type), files, lake),
         refine(files, lake),
         load(files, superseded, lake, warehouse),
     ]
+    issues.append(current.withColumn("digest", F.md5("content")))
+    return reports
 
 
 def ingest_rows(rows: DataFrame, lake: Lake) -> list[StageReport]:

@@ -113,6 +113,22 @@ def test_lake_follows_corrections_and_warehouse_keeps_first_loads(spark, lake, w
     assert rows_of(rejects, "reason") == [("passtot: not_integer",)]
 
 
+def test_only_a_newer_and_different_version_rewrites_its_month(spark, lake, warehouse):
+    def ingest(*files) -> int:
+        landed, *_ = ridership.ingest_files(frame(spark, "ridership_files", files), lake, warehouse)
+        return landed.kept
+
+    def april(file_id: int, total: int) -> dict:
+        return {**workbook(file_id, "north", total), "file_name": "Consolidado 04-Abril-2024.xls"}
+
+    assert ingest(workbook(5, "north", 30), april(6, 40)) == 2
+    march_files = set(Path(lake.refined).glob("*/*/mes=03/*.parquet"))
+    assert ingest(workbook(7, "north", 30), april(1, 39)) == 0
+    assert ingest(workbook(8, "north", 30), april(9, 41)) == 1
+    assert set(Path(lake.refined).glob("*/*/mes=03/*.parquet")) == march_files != set()
+    assert totals(ridership.refined(lake).read()) == [("north", 30), ("north", 41)]
+
+
 def test_corrections_report_where_the_warehouse_is_stale(spark, tmp_path):
     history = [("same", 5), ("fixed", 1), ("fixed", 2), ("fixed", 3, 4), ("late", "x"), ("late", 7)]
     history += [("emptied", 9), ("emptied",)]
