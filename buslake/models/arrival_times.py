@@ -15,6 +15,7 @@ from buslake.functions import clock, geo
 from buslake.models.evaluation import report_error
 from buslake.operators.arrivals import PREDICTED_STOP, with_actual_arrival
 from buslake.operators.fixes import VEHICLE
+from buslake.operators.ranking import median_at
 from buslake.session import materialize
 from buslake.storage.lake import Lake
 
@@ -70,9 +71,9 @@ def predict(rows: DataFrame, baseline: float, tables: Sequence[DataFrame]) -> Da
 
 def fit(training: DataFrame, lake: Lake) -> tuple[float, list[DataFrame]]:
     """Learn and store the median of all examples, and the tables that correct it."""
-    median = training.agg(F.percentile_approx("actual_seconds", 0.5).alias("seconds"))
+    median = training.agg(median_at(F.col("actual_seconds"), 0).alias("seconds"))
     baseline = lake.publish("arrival-model/baseline", median).first().seconds or 0.0
-    residual = F.percentile_approx(F.col("actual_seconds") - F.col("predicted_seconds"), 0.5, 500)
+    residual = median_at(F.col("actual_seconds") - F.col("predicted_seconds"), 0)
     tables = []
     for keys, half_trust in _TABLES:
         shrunk = residual * F.count("*") / (F.count("*") + half_trust)

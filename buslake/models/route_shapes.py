@@ -4,7 +4,7 @@ The path's skeleton is the line's landmarks, mostly its stops, in the order that
 Between them it bends to the median of the fixes along the way, which stray fixes cannot pull aside.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslake.functions import clock, geo
@@ -13,6 +13,7 @@ from buslake.models.stop_order import STOP, driven_calls, stop_places, travel_or
 from buslake.operators.arrivals import LISTED_STOP as VERTEX
 from buslake.operators.fixes import FIX_KEY, VEHICLE
 from buslake.operators.proximity import join_within
+from buslake.operators.ranking import median_at
 from buslake.session import materialize
 
 OFF_ROUTE_M = 150
@@ -34,6 +35,11 @@ _LONGEST_KNOWN_LEG_M = 2500
 _NEXT = Point("next_latitude", "next_longitude")
 
 
+def _middle(point: Point) -> list[Column]:
+    """The median place of a group's fixes, to about a metre, under the names in `point`."""
+    return [median_at(F.col(axis), 5).alias(name) for axis, name in zip(VEHICLE, point)]
+
+
 def _landmarks(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     """A line's stops and, far from any of them, the spots where its vehicles keep turning up."""
     stops = stop_places(line_stops).withColumn("is_stop", F.lit(True))
@@ -43,7 +49,7 @@ def _landmarks(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     ).agg(*[F.avg(axis).alias(axis) for axis in VEHICLE])
     spots = (
         visits.groupBy("codigo_linha", "spot")
-        .agg(*[F.avg(axis).alias(axis) for axis in VEHICLE], F.count("*").alias("visits"))
+        .agg(*_middle(VEHICLE), F.count("*").alias("visits"))
         .where(F.col("visits") >= _LEAST_VISITS)
     )
     remote = join_within(spots, VEHICLE, stops, VERTEX, _REMOTE_M, ["codigo_linha"], "left")
@@ -92,13 +98,12 @@ def learn_paths(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     guides = materialize(_along_legs(skeleton, "stop_no", close_loops=True))
     guide = ["codigo_linha", "stop_no", "piece"]
     driven = Point("driven_latitude", "driven_longitude")
-    medians = [F.percentile_approx(a, 0.5, 100).alias(name) for a, name in zip(VEHICLE, driven)]
     waypoints = (
         _beside_path(fixes, guides, _CORRIDOR_M, "inner")
         .groupBy(*FIX_KEY, *VEHICLE)
         .agg(F.min(F.struct("distance_m", *guide)).alias("nearest"))
         .groupBy([F.col("nearest")[name].alias(name) for name in guide])
-        .agg(*medians, F.count("*").alias("fixes"))
+        .agg(*_middle(driven), F.count("*").alias("fixes"))
     )
     is_end = F.col("is_end")
     placed = {

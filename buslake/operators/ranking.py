@@ -82,3 +82,12 @@ def wide_percentiles(
         for name, percent in percents.items()
     ]
     return reached.groupBy("key").agg(*picks).select("key.*", *percents)
+
+
+def median_at(value: Column, decimals: int) -> Column:
+    """The median of values taken to so many decimals, as an aggregate.
+
+    Spark counts each distinct value, so the state is bounded by the values' range however large
+    the group. Unlike a sketch, the result does not depend on the order of the rows.
+    """
+    return F.median(F.rint(value * 10**decimals)) / 10**decimals

@@ -146,6 +146,16 @@ PREDICTIONS_TO_TRUSTED = f"""
     SELECT *, {local("horario_localizacao")} AS horario_localizacao_local
     FROM ({rules.PREDICTION_ROWS})"""
 
+COMPLETED_TITLES = f"""
+    SELECT hit->>'title' AS title FROM {search_hits("todos")}
+    WHERE {rules.typed("hit", "completed", "BOOLEAN")} AND coalesce(length(title), 0) <= 255"""
+
+COMPACTED_DAYS = f"""
+    SELECT {day_columns("captured_at")}, count(*) AS row_count,
+        count(DISTINCT nome_arquivo) AS source_files, min(captured_at) AS first_poll,
+        max(captured_at) AS last_poll
+    FROM vehicle_positions GROUP BY ALL"""
+
 VEHICLE_LAST_POSITION_UPSERT = f"""
     SELECT prefixo_veiculo, codigo_linha, horario_localizacao, captured_at, latitude_veiculo,
         longitude_veiculo

@@ -35,6 +35,19 @@ def test_on_awkward_tables(spark, awkward_folder, name):
     assert_matches_sql(QUERIES[name](spark, awkward_folder), EXPECTED[name], awkward_folder)
 
 
+@pytest.mark.parametrize(
+    ("name", "open_column", "sql"),
+    [
+        ("completed_titles_load", "id", plans_sql.COMPLETED_TITLES),
+        ("snapshot_compaction", "output_files", plans_sql.COMPACTED_DAYS),
+    ],
+    ids=["titles", "compaction"],
+)
+def test_apart_from_the_column_that_the_job_chooses(spark, name, open_column, sql):
+    folder = data_folder("sf0.01")
+    assert_matches_sql(QUERIES[name](spark, folder).drop(open_column), sql, folder)
+
+
 def test_all_chains_use_the_fresh_lines_file_and_a_rerun_changes_nothing(spark):
     folder = data_folder("sf0.01")
     fresh_lines = f"""bus_lines AS (
