@@ -25,8 +25,11 @@ STOP = ["codigo_linha", "codigo_parada"]
 # around a corner, if that adds at most this share of the step's length.
 _DETOUR_M = 30
 _DETOUR_SHARE = 0.4
+
+# Stops are looked for this far around the middle of a step, unless the vehicle hardly moved.
 _SEARCH_M = 900
 _STANDING_KM = 0.05
+
 _PREDICTION_WEIGHT = 3
 _ALIGNMENTS = 2
 

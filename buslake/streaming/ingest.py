@@ -20,12 +20,19 @@ from buslake.storage.batches import FileTable
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import Warehouse
 
+# Stages that follow one another look this often, so a poll passes all of them before the next one.
+_COMMIT_CHECK_S = 10
+
 
 def for_each_batch(
-    stream: DataFrame, step: Callable[[DataFrame, int], object], checkpoint: str, drain: bool
+    stream: DataFrame,
+    step: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    drain: bool,
+    every_s: int = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Run `step` on a stream every two minutes or, with `drain`, until its backlog is empty."""
-    trigger = {"availableNow": True} if drain else {"processingTime": f"{POLL_SECONDS} seconds"}
+    """Run `step` on a stream at intervals or, with `drain`, until its backlog is empty."""
+    trigger = {"availableNow": True} if drain else {"processingTime": f"{every_s} seconds"}
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
 
@@ -37,7 +44,7 @@ def capture_feeds(
     lines: DataFrame | None = None,
     drain: bool = False,
 ) -> StreamingQuery:
-    """Poll positions and per-line predictions at every trigger, and land the answers.
+    """Poll positions and per-line predictions every two minutes, and land the answers.
 
     A trigger asks for the present state, so polls missed during an outage are not replayed.
     `lines` defaults to the lake's raw lines file, read anew each time.
@@ -56,7 +63,10 @@ def capture_feeds(
 def stream_documents(
     feed: Feed, documents: DataFrame, lake: Lake, checkpoint: str, drain: bool = False
 ) -> StreamingQuery:
-    """Flatten each document of a `(file_name, captured_at, body)` stream into trusted, once."""
+    """Flatten each document of a `(file_name, captured_at, body)` stream into trusted, once.
+
+    It runs every two minutes or, with `drain`, until the backlog is empty.
+    """
     return for_each_batch(
         documents, lambda batch, _: snapshots.trust_documents(feed, batch, lake), checkpoint, drain
     )
@@ -66,7 +76,7 @@ def _after_each_commit(
     layer: FileTable, stage: Callable[[], object], checkpoint: str, drain: bool
 ) -> StreamingQuery:
     """Follow a layer's finished batches rather than its data files, never to see half a poll."""
-    return for_each_batch(layer.log.watch(), lambda *_: stage(), checkpoint, drain)
+    return for_each_batch(layer.log.watch(), lambda *_: stage(), checkpoint, drain, _COMMIT_CHECK_S)
 
 
 def stream_to_trusted(

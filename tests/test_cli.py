@@ -6,6 +6,7 @@ import pytest
 
 from buslake.cli import main
 from buslake.plans.expected_sql import STOPS_REFRESH
+from buslake.plans.gtfs import read_feed
 from buslake.storage import warehouse as tables
 from buslake.storage.jdbc import JdbcWarehouse
 from tests.samples import poll
@@ -26,6 +27,12 @@ def test_stream_drains_an_inbox_into_the_warehouse(warehouse, tmp_path):
     assert rows_of(warehouse.read(tables.POSITIONS), "codigo_linha") == [(7,)]
 
 
+def test_gtfs_types_a_folder_of_text_files(lake, tmp_path):
+    (tmp_path / "agency.txt").write_text("agency_id,name,url,zone,lang\n07,Expresso,,,pt\n")
+    main(["gtfs", f"--lake={tmp_path / 'lake'}", str(tmp_path)])
+    assert rows_of(read_feed(lake), "agency_id", "agency_url") == [("07", None)]
+
+
 def test_query_writes_its_result(spark, tmp_path):
     output = str(tmp_path / "gaps")
     main(["query", "poll_gaps", "--tables", data_folder("sf0.001"), "--output", output])

@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from email.message import Message
 from functools import partial
 from urllib.error import URLError
@@ -17,7 +18,7 @@ from buslake.plans.ridership import fetch_workbooks
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS
 from buslake.sources import client
 from buslake.sources.client import Client, HttpTransport, LoginError
-from buslake.sources.service import LiveService, rehearse
+from buslake.sources.service import LiveService, RecordedService, rehearse
 from buslake.streaming.ingest import capture_feeds
 from tests.samples import answer, stop
 from tests.support import at, frame, rows_of
@@ -94,8 +95,10 @@ def test_live_service_asks_each_distinct_line_and_logs_every_attempt(spark):
     assert TOKEN not in f"{rows_of(log)} {service}"
 
 
-def test_live_service_sweeps_every_term(spark):
-    log = live(spark, FakeService()).ask(client.LINE_SEARCH)
+def test_live_service_sweeps_every_term_and_leaves_a_recording(spark, tmp_path):
+    replace(live(spark, FakeService()), log_folder=str(tmp_path)).ask(client.LINE_SEARCH)
+    recording = RecordedService(spark.read.parquet(str(tmp_path), recursiveFileLookup=True))
+    log = recording.ask(client.LINE_SEARCH)
     assert rows_of(log, "search_term", "body") == [(n, f"termosBusca={n}") for n in "0123456789"]
 
 
