@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslake.llm import host_quality, licenses, packing, sentence_pieces
+from buslake.llm import host_quality, licenses, packing, pii, sentence_pieces, toxicity
+from buslake.llm.near_duplicates import near_duplicate_groups
+from buslake.llm.pii_patterns import PATTERN_KINDS
+from buslake.llm.repeats import remove_repeats
+from buslake.llm.sketches import Similarity
 from buslake.llm.tables import read_table, tokenizer_file
 from buslake.llm.url_filter import SiteRule, judge_urls
 
@@ -26,12 +30,56 @@ def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of what is left."""
+    return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = toxicity.train(docs, labels.where(~toxicity.held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        *("doc_id", toxicity.held_out().alias("held_out"), "score", "predicted"),
+        F.size("hits").alias("n_hits"),
+    )
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs and a Jaccard similarity of 0.8."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=2))
+
+
 def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its place in a sequence of at most 2,048 tokens."""
     docs = read_table(spark, sf_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the pattern matches."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("bigint")
+
+    proven = F.filter("spans", lambda span: span["by_pattern"])
+    return pii.find_personal_data(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(proven), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures and verdict, with its source taken as its host."""
     return host_quality.judge_by_host(read_table(spark, sf_dir, "documents"), "source").select(

@@ -36,14 +36,21 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add a struct's fields as columns, in place of any columns that have their names.
+def quoted(name: str) -> str:
+    """A column name in which no character has a special meaning."""
+    return "`" + name.replace("`", "``") + "`"
 
-    The struct passes through a generator, so later filters cannot make Spark compute it twice.
+
+def with_fields(rows: DataFrame, struct: Column, within: str | None = None) -> DataFrame:
+    """Add a struct's fields to the columns, in place of any that have their names.
+
+    With `within`, the columns are the fields of that struct column. The new struct passes through a
+    generator, so later filters cannot make Spark compute it twice.
     """
-    names = rows.select(struct).schema[0].dataType.names
-    taken = {name.lower() for name in names}
-    others = ["`" + c.replace("`", "``") + "`" for c in rows.columns if c.lower() not in taken]
+    taken = {name.lower() for name in rows.select(struct).schema[0].dataType.names}
+    names = rows.schema[within].dataType.names if within else rows.columns
+    prefix = f"{within}." if within else ""
+    others = [prefix + quoted(name) for name in names if name.lower() not in taken]
     return rows.select(*others, F.inline_outer(F.array(struct)))
 
 
