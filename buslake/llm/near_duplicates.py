@@ -18,20 +18,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buslake.llm.sketches import SKETCH_FIELDS, Similarity, differing_bits
-from buslake.llm.steps import finish_step
+from buslake.llm.steps import finish_step, lookup_table
 from buslake.llm.texts import or_empty, per_text, with_fields
 from buslake.operators.graph import connected_components
-from buslake.operators.skew import broadcast_if_few, join_summary
+from buslake.operators.skew import join_summary
 
 BLOCK_DOCUMENTS = 1024
 _SHINGLES_PER_DOCUMENT = 400
 
 
-def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is in a stored table of ids."""
-    return rows.join(broadcast_if_few(ids, ids.count()), "doc_id", "left_semi")
-
-
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """`(bucket, doc_id, first)` for the members of each band bucket that has several."""
     members = sets.select("doc_id", F.explode("bands").alias("bucket"))
@@ -188,9 +183,10 @@ def near_duplicate_groups(
     )
 
     members = finish_step(_shared_buckets(sets))
-    candidates = finish_step(members.select("doc_id").distinct())
-    described = _among(sets, candidates).drop("set_key", "bands")
-    details = finish_step(described.join(_among(texts, candidates).distinct(), ["doc_id", "version"]))
+    candidates = lookup_table(members.select("doc_id").distinct())
+    described = sets.join(candidates, "doc_id").drop("set_key", "bands")
+    spelled_out = texts.join(candidates, "doc_id").distinct()
+    details = finish_step(described.join(spelled_out, ["doc_id", "version"]))
     labels = finish_step(connected_components(_links_to_firsts(members, details, similarity)))
     links = _remaining_links(members, labels, details, similarity, block)
 
@@ -208,6 +204,5 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs`, unchanged, that `near_duplicate_groups` keeps."""
     groups = near_duplicate_groups(docs, similarity)
-    dropped = finish_step(groups.where(~F.col("kept")).select("doc_id"))
-    dropped = broadcast_if_few(dropped, dropped.count())
+    dropped = lookup_table(groups.where(~F.col("kept")).select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

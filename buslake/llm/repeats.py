@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from buslake.llm.anchors import shared_runs
-from buslake.llm.steps import finish_step, shuffle_partitions
+from buslake.llm.steps import finish_step, lookup_table, shuffle_partitions
 from buslake.llm.suffix_array import suffix_array
 from buslake.llm.texts import or_empty, slices, with_fields
 from buslake.operators.skew import broadcast_if_few, join_summary
@@ -38,21 +38,27 @@ def _text_columns() -> list[Column]:
 def _earliest(stretches: DataFrame) -> DataFrame:
     """Keep one of equal stretches, from the smallest `doc_id`; this combines before the shuffle."""
     place = F.shiftleft(F.col("version").cast("bigint"), 32) + F.col("start")
-    first = stretches.groupBy("anchor", "data").agg(
+    first = stretches.groupBy("anchor", "data", "apart").agg(
         F.min("doc_id").alias("doc_id"), F.min_by(place, "doc_id").alias("place")
     )
     return first.select(
-        *("anchor", "data", "doc_id"),
+        *("anchor", "data", "apart", "doc_id"),
         F.shiftright("place", 32).cast("int").alias("version"),
         F.pmod("place", 1 << 32).cast("int").alias("start"),
     )
 
 
 def _stretches(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes that each run of windows covers."""
-    each = texts.join(runs, _DOCUMENT).select(*_DOCUMENT, "data", F.inline("runs"))
+    """The bytes that each run of windows covers.
+
+    Different texts with one id can own the same bytes, so their stretches are kept `apart`.
+    """
+    reused_ids = lookup_table(runs.groupBy("doc_id").count().where("count > 1"))
+    apart = F.when(F.isnotnull("count"), F.col("version")).alias("apart")
+    described = texts.join(runs.join(reused_ids, "doc_id", "left"), _DOCUMENT)
+    each = described.select(*_DOCUMENT, "data", apart, F.inline("runs"))
     covered = F.substring("data", F.col("start") + 1, F.col("windows") + length - 1)
-    return each.select(*_DOCUMENT, "start", "anchor", covered.alias("data"))
+    return each.select(*_DOCUMENT, "start", "anchor", "apart", covered.alias("data"))
 
 
 def _into_shards(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -188,7 +194,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHAR
     def sort_shard(shard: pa.Table) -> pa.Table:
         return _owned_windows(shard, min_bytes)
 
-    shards = _into_shards(stretches, min_bytes, shard_bytes).drop("anchor").groupBy("shard")
+    shards = _into_shards(stretches, min_bytes, shard_bytes).drop("anchor", "apart").groupBy("shard")
     windows = shards.applyInArrow(sort_shard, "doc_id bigint, version int, start int, windows int")
     owned = finish_step(windows.groupBy(_DOCUMENT).agg(F.collect_list(own).alias("owned")))
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from buslake.operators.skew import broadcast_if_few
 from buslake.session import configured, materialize
 
 _FRUGAL = {
@@ -19,6 +20,12 @@ def finish_step(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store narrow rows for joining; they are broadcast only if they turn out to be few."""
+    stored = finish_step(rows)
+    return broadcast_if_few(stored, stored.count())
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -73,7 +73,7 @@ def test_only_fifty_whole_bytes_within_one_document_count(spark):
 def test_a_phrase_in_every_document_is_spread_over_shards(spark):
     texts = [(n, f"{prose(3, n)} all share this very same phrase {prose(3, -n)}") for n in range(600)]
     stretches = documents(spark, texts).select(
-        *repeats._text_columns(), F.lit(0).alias("start"), F.lit(7).alias("anchor")
+        *repeats._text_columns(), *(F.lit(0).alias(name) for name in ("start", "anchor", "apart"))
     )
     shards = repeats._into_shards(stretches, 50, 2_000).groupBy("shard")
     assert max(row[1] for row in shards.agg(F.sum(F.length("data"))).collect()) < 10_000
