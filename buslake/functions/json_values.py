@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from buslake.functions import text
 
 _ISO_INSTANT = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
     r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)\z"
 )
 
@@ -66,7 +66,8 @@ def as_clock_time(value: Column) -> Column:
 
 def as_instant(value: Column) -> Column:
     """An ISO-8601 time that names its offset, so that no session setting can shift it."""
-    return F.regexp_extract(as_text(value), _ISO_INSTANT, 0).try_cast("timestamp")
+    written = F.regexp_extract(as_text(value), _ISO_INSTANT, 0)
+    return F.regexp_replace(written, r"\A.{16}(?!:)", "$0:00").try_cast("timestamp")
 
 
 def as_cell(value: Column) -> Column:

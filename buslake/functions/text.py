@@ -55,6 +55,12 @@ def clock_time(text: Column) -> Column:
     return F.when(_is_clock_time(text), F.concat(text, F.lit(":00")))
 
 
+def time_of_day(text: Column) -> Column:
+    """Like `clock_time`, but a valid `HH:mm:ss` is taken too, unchanged."""
+    has_seconds = _is_clock_time(text.substr(1, 5)) & matches(text, ".{5}:[0-5][0-9]")
+    return F.when(has_seconds, text).otherwise(clock_time(text))
+
+
 def clock_minutes(text: Column) -> Column:
     """`HH:mm` from 00:00 to 23:59, as minutes after midnight."""
     minutes = text.substr(1, 2).try_cast("int") * 60 + text.substr(4, 2).try_cast("int")

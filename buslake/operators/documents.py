@@ -1,36 +1,73 @@
 """Parsing JSON bodies once, and unnesting the arrays that the service answers with."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buslake.functions import json_values, names
 from buslake.operators.columns import with_columns_once
 from buslake.operators.screening import as_record, reject
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "misfit",
+}
+# No body can know these keys, so none can imitate a part of its envelope.
+_OPENING, _CLOSING = (f"key_{uuid.uuid4().hex}" for _ in range(2))
 
-def named_files(files: DataFrame) -> DataFrame:
+
+def named_files(files: DataFrame, *carried: str) -> DataFrame:
     """Raw files under `nome_arquivo`, the name by which later layers and loads know them."""
     name = names.parquet_name(F.col("file_name"), "json")
-    return files.select(name.alias("nome_arquivo"), "captured_at", "body")
+    return files.select(name.alias("nome_arquivo"), "captured_at", "body", *carried)
+
+
+def _enveloped(shape: str) -> Column:
+    """The `body` read as `shape` from inside an envelope.
+
+    Spark's parser stops after the first value and ignores the rest. The envelope comes out intact
+    only if the body is exactly one value.
+    """
+    opening, closing = f'{{"{_OPENING}":{{"{_OPENING}":[', f'],"{_CLOSING}":[]}}}}'
+    schema = f"{_OPENING} map<string, array<{shape}>>, misfit string"
+    return F.from_json(F.concat(F.lit(opening), "body", F.lit(closing)), schema, _STRICT_JSON)
+
+
+def _is_intact(envelope: Column) -> Column:
+    parts = envelope[_OPENING]
+    whole = (F.map_keys(parts) == F.lit([_OPENING, _CLOSING])) & (F.size(parts[_OPENING]) == 1)
+    return F.coalesce(envelope["misfit"].isNull() & whole, F.lit(False))
 
 
 def parse_bodies(rows: DataFrame, shape: str) -> DataFrame:
-    """Add `is_json`, and `document`: the `body` cast to `shape`, null wherever it differs.
+    """Add `is_json`, and `document`: the `body` as `shape`, or null if any part of it differs.
 
-    Spark's parser stops after the first value and ignores the rest. Each body is therefore put
-    in an envelope, whose end is reached only if the body is exactly one JSON value.
+    The body is streamed straight into the shape, whose leaves are small variants, so its size does
+    not matter. Only a body that does not fit is read again, to tell whether it is JSON at all.
+
+    An object that repeats a key keeps its last value. Spark offers that only as a setting of the
+    session, which is therefore switched on here.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"values":['), "body", F.lit('],"whole":true}')))
-    parsed = with_columns_once(
-        rows, _envelope=envelope.try_cast(f"struct<values: array<{shape}>, whole: boolean>")
-    )
-    is_json = F.coalesce(F.col("_envelope.whole") & (F.size("_envelope.values") == 1), F.lit(False))
-    document = F.when(is_json, F.get("_envelope.values", 0))
-    return parsed.withColumns({"is_json": is_json, "document": document}).drop("_envelope")
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    typed, fits = with_columns_once(rows, _typed=_enveloped(shape)), _is_intact(F.col("_typed"))
+    parsed = with_columns_once(typed, _untyped=F.when(~fits, _enveloped("string")))
+    found = {
+        "is_json": fits | _is_intact(F.col("_untyped")),
+        "document": F.when(fits, F.get(F.col("_typed")[_OPENING][_OPENING], 0)),
+    }
+    return parsed.withColumns(found).drop("_typed", "_untyped")
+
+
+def by_poll(answers: DataFrame) -> GroupedData:
+    """Group answers by `file_name`. An hour's polls share a task, and so a file in the raw layer."""
+    hour = F.regexp_replace("file_name", r"..\.json\z", "")
+    return answers.withColumn("hour", hour).repartition("hour").groupBy("hour", "file_name")
 
 
 def reject_malformed(parsed: DataFrame, well_formed: Column) -> DataFrame:

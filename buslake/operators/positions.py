@@ -37,7 +37,7 @@ _DOCUMENT = object_type(["hr"], l=f"array<{object_type(LINE_KEYS, vs='array<vari
 
 def screen_polls(answers: DataFrame) -> DataFrame:
     """Reject the polls, attempts with a `file_name`, that failed or did not answer in JSON."""
-    parsed = documents.parse_bodies(documents.reject_failed_requests(answers), "variant")
+    parsed = documents.parse_bodies(documents.reject_failed_requests(answers), "string")
     return documents.reject_malformed(parsed, F.lit(True)).select(
         "file_name",
         F.col("run_at").alias("captured_at"),
@@ -51,7 +51,8 @@ def screen_polls(answers: DataFrame) -> DataFrame:
 def poll_documents(polls: DataFrame) -> DataFrame:
     """One raw document per file name: of two polls in one minute, the later request stands."""
     latest = F.max_by(F.struct("captured_at", "body"), "request_id").alias("poll")
-    return polls.groupBy("file_name").agg(latest).select("file_name", "poll.*")
+    per_poll = documents.by_poll(polls).agg(latest)
+    return per_poll.select("file_name", "poll.*", F.lit(1).alias("answers"))
 
 
 def screen_documents(files: DataFrame) -> DataFrame:
@@ -80,15 +81,15 @@ def each_vehicle(lines: DataFrame) -> DataFrame:
     return screening.reject(vehicles, reason, F.to_json("element")).drop("element")
 
 
-def flatten_positions(files: DataFrame) -> DataFrame:
+def flatten_positions(files: DataFrame, *carried: str) -> DataFrame:
     """Screened, typed rows, one per vehicle, from raw `(file_name, captured_at, body)` files.
 
     Nothing is shuffled, and each level is typed before it is repeated for the level below.
     """
-    polls = screen_documents(documents.named_files(files))
+    polls = screen_documents(documents.named_files(files, *carried))
     lines = screening.conform(each_line(screening.conform(polls, [POLL_FIELD])), LINE_FIELDS)
     vehicles = each_vehicle(lines).where(F.isnotnull("vehicle_index") | F.isnotnull("reason"))
     record = screening.as_record("codigo_linha", "vehicle")
     return screening.conform(vehicles.select("*", "vehicle.*"), VEHICLE_FIELDS, record).select(
-        *names_of(FIELDS), "nome_arquivo", "captured_at", "reason", "record"
+        *names_of(FIELDS), "nome_arquivo", "captured_at", *carried, "reason", "record"
     )

@@ -4,14 +4,15 @@ Its rules are lenient. A missing key gives a null column, and a stop without veh
 rows. Only a document whose nesting is broken is set aside.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslake.functions import clock
 from buslake.functions.json_values import all_objects, is_given, object_type
 from buslake.operators import documents, screening
+from buslake.operators.columns import with_columns_once
 from buslake.operators.screening import Field, names_of, sources_of
-from buslake.operators.skew import join_summary
+from buslake.operators.skew import broadcast_if_few
 
 # The service's JSON keys and the warehouse columns they fill.
 LINE_FIELD = Field("codigo_linha", "codigo_linha", screening.JSON_CODE)
@@ -33,13 +34,9 @@ FIELDS = (LINE_FIELD, *STOP_FIELDS, *VEHICLE_FIELDS)
 STOP_KEYS = sources_of(STOP_FIELDS)
 VEHICLE_KEYS = sources_of(VEHICLE_FIELDS)
 
-# A poll's document continues in a further part beyond this size; Spark parses up to 128 MiB.
-PART_BYTES = 32 << 20
-_BLOCK_ROWS = 64
-
-_ENTRIES = f"array<{object_type(['codigo_linha', 'previsoes'])}>"
-_STOPS = f"array<{object_type([*STOP_KEYS, 'vs'])}>"
 _VEHICLES = f"array<{object_type(VEHICLE_KEYS)}>"
+_STOPS = f"array<{object_type(STOP_KEYS, vs=_VEHICLES)}>"
+_ENTRIES = f"array<{object_type(['codigo_linha'], previsoes=_STOPS)}>"
 
 
 def _vehicles_well_formed(stops: Column) -> Column:
@@ -70,8 +67,8 @@ def screen_answers(answers: DataFrame, check_vehicles: bool) -> DataFrame:
     well_formed = all_objects(stops)
     if check_vehicles:
         well_formed &= _vehicles_well_formed(stops)
-    no_stops = F.isnotnull("document") & ~is_given(F.col("document.ps"))
-    parsed = documents.parse_bodies(chosen, object_type(["ps"]))
+    no_stops = F.isnotnull("document") & F.isnull("document.ps")
+    parsed = documents.parse_bodies(chosen, object_type([], ps="array<variant>"))
     screened = documents.reject_malformed(parsed, no_stops | well_formed).select(
         "file_name", "codigo_linha", "run_at", _entry(stops).alias("entry"), "reason", "record"
     )
@@ -90,72 +87,57 @@ def _entry(stops: Column) -> Column:
     return F.when(F.size(stops) > 0, F.to_json(entry))
 
 
-def consolidate(answers: DataFrame, lines: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def consolidate(answers: DataFrame, lines: DataFrame) -> DataFrame:
     """One JSON array per poll, with an entry per row of the lines file, in the file's order.
 
-    No task gathers more than about `part_bytes`: a larger poll continues in further parts under
-    the same file name, each a JSON array of whole entries.
+    `answers` counts the answers that went into it.
     """
-    file_rows = lines.select(
-        F.col("cl").alias("codigo_linha"),
-        "row_no",
-        F.floor(F.col("row_no") / _BLOCK_ROWS).alias("block"),
-    )
-    entries = answers.where(F.isnotnull("entry")).join(file_rows, "codigo_linha")
-    poll = Window.partitionBy("file_name")
-    bytes_before = F.sum("bytes").over(poll.orderBy("block")) - F.col("bytes")
-    parts = (
-        entries.groupBy("file_name", "block")
-        .agg(F.sum(F.octet_length("entry")).alias("bytes"), F.min("run_at").alias("run_at"))
-        .select(
-            "file_name",
-            "block",
-            F.min("run_at").over(poll).alias("captured_at"),
-            F.floor(bytes_before / part_bytes).cast("int").alias("part_no"),
-        )
-    )
+    file_rows = lines.select(F.col("cl").alias("codigo_linha"), "row_no")
+    file_rows = broadcast_if_few(file_rows, file_rows.count())
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "entry")))["entry"]
-    return (
-        join_summary(entries, parts, ["file_name", "block"])
-        .groupBy("file_name", "captured_at", "part_no")
-        .agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"))
+    entries = answers.where(F.isnotnull("entry")).join(file_rows, "codigo_linha")
+    per_poll = documents.by_poll(entries).agg(
+        F.min("run_at").alias("captured_at"),
+        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"),
+        F.size(F.collect_set("codigo_linha")).alias("answers"),
     )
+    return per_poll.drop("hour")
 
 
-def entry_sizes(parts: DataFrame) -> DataFrame:
+def entry_sizes(files: DataFrame) -> DataFrame:
     """The entries of consolidated documents, numbered from 1, with their stops and vehicles."""
-    shape = "array<struct<codigo_linha: bigint, previsoes: array<struct<vs: array<variant>>>>>"
-
-    def sizes(entry: Column) -> Column:
-        vehicles = F.flatten(F.array_compact(entry["previsoes"]["vs"]))
-        return F.struct(
-            entry["codigo_linha"].alias("codigo_linha"),
-            F.size(entry["previsoes"]).cast("bigint").alias("stops"),
-            F.size(vehicles).cast("bigint").alias("vehicles"),
-        )
-
-    sized = documents.parse_bodies(parts, shape).select(
-        "file_name", "part_no", F.transform("document", sizes).alias("entries")
+    shape = "array<struct<codigo_linha: bigint, previsoes: array<struct<vs: variant>>>>"
+    parsed = documents.parse_bodies(files, shape).select("file_name", "document")
+    vehicles = F.array_compact(F.col("entry.previsoes.vs").try_cast("array<array<variant>>"))
+    return documents.unnest(parsed, "document", "entry").select(
+        "file_name",
+        (F.col("entry_index") + 1).alias("entry_no"),
+        "entry.codigo_linha",
+        F.size("entry.previsoes").cast("bigint").alias("stops"),
+        F.size(F.flatten(vehicles)).cast("bigint").alias("vehicles"),
     )
-    so_far = F.sum(F.size("entries")).over(Window.partitionBy("file_name").orderBy("part_no"))
-    numbered = sized.withColumn("before", so_far - F.size("entries"))
-    entry_no = (F.col("before") + F.col("entry_index") + 1).cast("int").alias("entry_no")
-    return documents.unnest(numbered, "entries", "entry").select("file_name", entry_no, "entry.*")
 
 
 def screen_documents(files: DataFrame) -> DataFrame:
     """Parse raw files into `document`, rejecting those whose nesting is broken."""
 
-    def well_formed(entry: Column) -> Column:
-        stops = entry["previsoes"].try_cast(f"array<{object_type(['vs'])}>")
-        return entry["previsoes"].isNull() | (all_objects(stops) & _vehicles_well_formed(stops))
+    def sound_stop(stop: Column) -> Column:
+        return stop.isNotNull() & (stop["vs"].isNull() | all_objects(stop["vs"]))
+
+    def sound_entry(entry: Column) -> Column:
+        stops = entry["previsoes"]
+        return entry.isNotNull() & (stops.isNull() | F.forall(stops, sound_stop))
 
+    def has_null_stops(entry: Column) -> Column:
+        return F.map_contains_key(entry, "previsoes") & entry["previsoes"].isNull()
+
+    # Stops may be absent but not `null`. Both parse to null, so only then are the keys looked up.
     entries = F.col("document")
+    keyed = F.from_json("body", "array<map<string, string>>")
+    no_null_stops = all_objects(entries["previsoes"]) | ~F.exists(keyed, has_null_stops)
     parsed = documents.parse_bodies(files, _ENTRIES)
-    screened = documents.reject_malformed(
-        parsed, all_objects(entries) & F.forall(entries, well_formed)
-    )
-    return screened.drop("body")
+    checked = with_columns_once(parsed, _sound=F.forall(entries, sound_entry) & no_null_stops)
+    return documents.reject_malformed(checked, F.col("_sound")).drop("body", "_sound")
 
 
 def each_entry(screened: DataFrame) -> DataFrame:
@@ -165,21 +147,21 @@ def each_entry(screened: DataFrame) -> DataFrame:
 
 def each_stop(entries: DataFrame) -> DataFrame:
     """One row per stop, with its keys and `stop_index`. An entry without any keeps one row."""
-    stops = documents.unnest(entries, "previsoes", "stop", _STOPS)
+    stops = documents.unnest(entries, "previsoes", "stop")
     return stops.select("*", "stop.*").drop("stop")
 
 
 def each_vehicle(stops: DataFrame) -> DataFrame:
     """One row per `vehicle`, with `vehicle_index`. A stop without any keeps one row."""
-    return documents.unnest(stops, "vs", "vehicle", _VEHICLES)
+    return documents.unnest(stops, "vs", "vehicle")
 
 
-def flatten_predictions(files: DataFrame) -> DataFrame:
+def flatten_predictions(files: DataFrame, *carried: str) -> DataFrame:
     """Screened, typed rows, one per line, stop and vehicle, from raw files. Nothing is shuffled.
 
     The line code is the entry's, never the copy inside a stop.
     """
-    polls = screen_documents(documents.named_files(files))
+    polls = screen_documents(documents.named_files(files, *carried))
     entries = screening.conform(each_entry(polls), [LINE_FIELD])
     stops = screening.conform(each_stop(entries), STOP_FIELDS)
     vehicles = each_vehicle(stops).where(F.isnotnull("vehicle_index") | F.isnotnull("reason"))
@@ -189,6 +171,7 @@ def flatten_predictions(files: DataFrame) -> DataFrame:
         "nome_arquivo",
         clock.wall_time("horario_localizacao").alias("horario_localizacao_local"),
         "captured_at",
+        *carried,
         "reason",
         "record",
     )

@@ -40,6 +40,7 @@ CODE = Rule(text.code, "not_integer")
 NUMBER = Rule(text.number, "not_number")
 BOOLEAN = Rule(text.flag, "not_boolean")
 CLOCK_TIME = Rule(text.clock_time, "not_clock_time")
+TIME_OF_DAY = Rule(text.time_of_day, "not_clock_time")
 
 JSON_TEXT = Rule(json_values.as_text)
 JSON_INTEGER = Rule(json_values.as_integer, "not_integer", json_values.is_given)

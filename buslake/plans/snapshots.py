@@ -4,33 +4,32 @@ Each stage takes the files that its output lacks, whatever their age, and adds t
 Rerunning a stage therefore adds nothing, and a run after a crash finishes exactly what is left.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buslake.functions import clock, names
 from buslake.operators import positions, predictions, screening
-from buslake.operators.screening import Field
-from buslake.operators.skew import join_summary
+from buslake.operators.screening import Field, Rule
+from buslake.operators.skew import broadcast_if_few, join_summary
 from buslake.plans.catalogues import lines_file
-from buslake.plans.stages import StageReport, report, set_aside
-from buslake.session import cached, checkpoint
+from buslake.plans.stages import StageReport, repeats, report, set_aside, stage
+from buslake.session import cached, materialize, scratch_folder, side_by_side
 from buslake.sources import client
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
 from buslake.storage.batches import Backlog, FileTable
-from buslake.storage.lake import Lake
+from buslake.storage.lake import Lake, Quarantine
 from buslake.storage.warehouse import Table, Warehouse
 
 DAY = ("ano", "mes", "dia")
 HOUR = (*DAY, "hora")
 
-_RAW_COLUMNS = """
-    nome_arquivo string, file_name string, captured_at timestamp, part_no int, body string"""
+_RAW_COLUMNS = "nome_arquivo string, file_name string, captured_at timestamp, body string"
 _RAW_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "maxStringLen": str(2**31 - 1),
@@ -45,7 +44,7 @@ class Feed:
     dataset: str
     file_prefix: str
     raw_partitions: Sequence[str]
-    flatten: Callable[[DataFrame], DataFrame]
+    flatten: Callable[..., DataFrame]
     table: Table
     clock_column: str
     lake_columns: str = "captured_at timestamp"
@@ -94,31 +93,56 @@ PREDICTIONS = Feed(
 )
 
 
-def _filed(rows: DataFrame, time: str = "captured_at") -> DataFrame:
-    return rows.withColumns(clock.partition_values(time))
+def filed(rows: DataFrame, time: str = "captured_at") -> DataFrame:
+    """Give rows the partition values of their time, unless they have such values already."""
+    values = clock.partition_values(time)
+    return rows.withColumns({name: values[name] for name in values if name not in rows.columns})
 
 
 def _named(documents: DataFrame) -> DataFrame:
     return documents.withColumn("nome_arquivo", names.parquet_name(F.col("file_name"), "json"))
 
 
-def _new_documents(documents: DataFrame, table: FileTable) -> DataFrame:
-    """The documents that a table lacks. Bodies are shuffled only if a file was delivered twice."""
-    new = table.without_known_files(_named(documents))
-    repeated = new.groupBy("nome_arquivo").count().where("count > 1")
-    return new if repeated.isEmpty() else checkpoint(new.dropDuplicates(["nome_arquivo"]))
+def _described(documents: DataFrame) -> DataFrame:
+    return filed(_named(documents)).withColumn("digest", F.xxhash64("body"))
 
 
-def _append_to_raw(feed: Feed, documents: DataFrame, lake: Lake) -> int:
-    if "part_no" not in documents.columns:
-        documents = documents.withColumn("part_no", F.lit(0))
-    with cached(_filed(_named(documents)).hint("rebalance", *feed.raw_partitions)) as landing:
-        return feed.raw(lake).append(landing)
+def _new_documents(
+    documents: DataFrame, table: FileTable, quarantine: Quarantine
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that a table lacks, once each and grouped by hour, and their ledger entries.
+
+    A name belongs to the body that the table has, or else to the earliest one offered. Any other
+    body under that name is set aside. All this is decided on digests, without moving a body.
+    """
+    offered = _described(documents)
+    version, name = ["captured_at", "digest", *HOUR], ["nome_arquivo"]
+    versions = offered.select(*name, *version).distinct()
+    known = table.files().select(*name, "batch_no", F.col("digest").alias("known"))
+    in_order = Window.partitionBy(name).orderBy(version)
+    standing = F.when(F.isnull("batch_no"), F.first("digest").over(in_order)).otherwise(F.col("known"))
+    verdict = {
+        "is_new": F.isnull("batch_no") & (F.row_number().over(in_order) == 1),
+        "conflicts": F.col("digest") != standing,
+    }
+    judged = materialize(versions.join(known, name, "left").withColumns(verdict))
+    counts = judged.agg(*(F.count_if(kind).alias(kind) for kind in verdict)).first()
+
+    def those(kind: str) -> DataFrame:
+        chosen = judged.where(kind).select(*name, F.struct(version).alias("version"))
+        versioned = offered.withColumn("version", F.struct(version))
+        return versioned.join(broadcast_if_few(chosen, counts[kind]), chosen.columns, "left_semi")
+
+    if counts["conflicts"]:
+        quarantine.keep(screening.reject(those("conflicts"), F.lit("name_taken"), F.col("body")))
+    once = those("is_new").repartition(*HOUR).dropDuplicates([*HOUR, *name])
+    return once, judged.where("is_new")
 
 
 def land_documents(feed: Feed, documents: DataFrame, lake: Lake) -> int:
     """Import the `(file_name, captured_at, body)` documents that the raw layer lacks."""
-    return _append_to_raw(feed, _new_documents(documents, feed.raw(lake)), lake)
+    raw = feed.raw(lake)
+    return raw.append(*_new_documents(documents, raw, lake.quarantine(feed.dataset, "raw")))
 
 
 def _new_polls(feed: Feed, answers: DataFrame, lake: Lake) -> DataFrame:
@@ -128,63 +152,91 @@ def _new_polls(feed: Feed, answers: DataFrame, lake: Lake) -> DataFrame:
 
 
 def _land_answers(
-    feed: Feed, screened: DataFrame, to_documents: Callable[[DataFrame], DataFrame], lake: Lake
+    feed: Feed,
+    screened: DataFrame,
+    to_documents: Callable[[DataFrame], DataFrame],
+    count_skipped: Callable[[DataFrame], int],
+    lake: Lake,
 ) -> StageReport:
-    kept = 0
+    kept = skipped = written = 0
     with cached(screened):
         read, rejected = set_aside(screened, lake.quarantine(feed.dataset, "raw"), "file_name")
         if read > rejected:
-            kept = _append_to_raw(feed, to_documents(screening.accepted(screened)), lake)
-    return report(feed.dataset, "raw", read, kept, rejected)
+            answers = screening.accepted(screened)
+            with cached(_described(to_documents(answers))) as documents:
+                kept, skipped = documents.agg(F.sum("answers")).first()[0], count_skipped(answers)
+                written = feed.raw(lake).append(documents)
+    return report(feed.dataset, "raw", read, kept or 0, rejected, skipped, written)
 
 
+@stage
 def land_positions(service: Service, lake: Lake) -> StageReport:
     """Poll the position of every vehicle, and store each answer that is JSON."""
+
+    def superseded(polls: DataFrame) -> int:
+        return repeats(polls.select("file_name"))
+
     polls = positions.screen_polls(_new_polls(POSITIONS, service.ask(client.POSITIONS), lake))
-    return _land_answers(POSITIONS, polls, positions.poll_documents, lake)
+    return _land_answers(POSITIONS, polls, positions.poll_documents, superseded, lake)
 
 
+@stage
 def land_predictions(
     service: Service, lines: DataFrame, lake: Lake, check_vehicles: bool = True
 ) -> StageReport:
     """Ask for every line's predictions, and store each poll's answers as one document."""
-    attempts = _new_polls(PREDICTIONS, service.ask(client.PREDICTIONS, lines), lake)
-    answers = predictions.screen_answers(attempts, check_vehicles)
-    return _land_answers(PREDICTIONS, answers, partial(predictions.consolidate, lines=lines), lake)
 
+    def without_stops(answers: DataFrame) -> int:
+        return answers.where(F.isnull("entry")).count()
 
-def _flatten_into_trusted(feed: Feed, new: Backlog, lake: Lake, regroup: bool) -> tuple[int, int]:
-    """Add documents to trusted as one batch, and return the rows kept and rejected."""
-    with cached(feed.flatten(new.rows)) as screened:
-        _, rejected = set_aside(screened, lake.quarantine(feed.dataset, "trusted"))
-        rows = _filed(screening.accepted(screened))
-        by_day = rows.hint("rebalance", *DAY) if regroup else rows
-        return feed.trusted(lake).append(by_day, new.files), rejected
+    attempts = _new_polls(PREDICTIONS, service.ask(client.PREDICTIONS, lines), lake)
+    answers = predictions.screen_answers(attempts, check_vehicles)
+    consolidate = partial(predictions.consolidate, lines=lines)
+    return _land_answers(PREDICTIONS, answers, consolidate, without_stops, lake)
 
 
+@stage
 def trust(feed: Feed, lake: Lake) -> StageReport:
-    """Flatten the raw documents that trusted lacks. Empty and invalid ones count as done."""
-    kept = rejected = 0
-    for portion in feed.raw(lake).unprocessed(feed.trusted(lake).files()):
-        # The raw files are already grouped by day, so nothing has to be shuffled.
-        good, bad = _flatten_into_trusted(feed, portion, lake, regroup=False)
-        kept, rejected = kept + good, rejected + bad
-    return report(feed.dataset, "trusted", kept + rejected, kept, rejected)
+    """Flatten the raw documents that trusted lacks. Empty and invalid ones count as done.
+
+    The raw files are already grouped by day, so no row is shuffled.
+    """
+    trusted, read, kept, rejected = feed.trusted(lake), 0, 0, 0
+    for portion in feed.raw(lake).unprocessed(trusted.files()):
+        with cached(feed.flatten(portion.rows, *DAY)) as screened:
+            found, bad = set_aside(screened, lake.quarantine(feed.dataset, "trusted"))
+            kept += trusted.append(screening.accepted(screened), portion.files)
+        read, rejected = read + found, rejected + bad
+    return report(feed.dataset, "trusted", read, kept, rejected)
 
 
 def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport:
-    """Like `trust`, for `(file_name, captured_at, body)` documents kept outside the lake."""
-    new = _filed(_new_documents(documents, feed.trusted(lake)))
-    kept, rejected = _flatten_into_trusted(feed, Backlog(new, new), lake, regroup=True)
-    return report(feed.dataset, "trusted", kept + rejected, kept, rejected)
+    """Like `trust`, for `(file_name, captured_at, body)` documents kept outside the lake.
+
+    The new ones pass through a raw layer in the shared folder, and commit in the same portions.
+    """
+    with_inbox = replace(lake, raw=scratch_folder(lake.spark, "inbox"))
+    new = _new_documents(documents, feed.trusted(lake), lake.quarantine(feed.dataset, "trusted"))
+    feed.raw(with_inbox).append(*new)
+    return trust(feed, with_inbox)
+
 
+def _copy(backlog: Iterable[Backlog], write: Callable[[Backlog], int]) -> tuple[int, int]:
+    """Write each portion, and return the rows that all of them held and the rows written."""
+    read = kept = 0
+    for portion in backlog:
+        jobs = [portion.rows.count, partial(write, portion)]
+        held, written = side_by_side(portion.rows.sparkSession, jobs)
+        read, kept = read + held, kept + written
+    return read, kept
 
+
+@stage
 def promote(feed: Feed, lake: Lake) -> StageReport:
     """Copy the trusted files that refined lacks, unchanged."""
     refined = feed.refined(lake)
     backlog = feed.trusted(lake).unprocessed(refined.files())
-    kept = sum(refined.append(portion.rows, portion.files) for portion in backlog)
-    return report(feed.dataset, "refined", kept, kept)
+    return report(feed.dataset, "refined", *_copy(backlog, lambda new: refined.append(*new)))
 
 
 def promote_rows(feed: Feed, trusted: DataFrame, lake: Lake) -> StageReport:
@@ -193,24 +245,36 @@ def promote_rows(feed: Feed, trusted: DataFrame, lake: Lake) -> StageReport:
     A file is all rows with one name, and is filed under the day of its earliest capture time.
     """
     refined = feed.refined(lake)
-    times = trusted.groupBy("nome_arquivo").agg(F.min("captured_at").alias("first_poll"))
-    files = _filed(refined.without_known_files(times), "first_poll").select("nome_arquivo", *DAY)
-    rows = join_summary(trusted.to(feed.schema), files, "nome_arquivo")
+    times = trusted.groupBy("nome_arquivo").agg(
+        F.min("captured_at").alias("first_poll"), F.count("*").alias("rows")
+    )
+    files = materialize(filed(refined.without_known_files(times), "first_poll"))
+    rows = join_summary(trusted.to(feed.schema), files.select("nome_arquivo", *DAY), "nome_arquivo")
     kept = refined.append(rows.hint("rebalance", *DAY), files)
-    return report(feed.dataset, "refined", kept, kept)
+    return report(feed.dataset, "refined", files.agg(F.sum("rows")).first()[0] or 0, kept)
 
 
+@stage
 def load(feed: Feed, lake: Lake, warehouse: Warehouse) -> StageReport:
     """Append the refined files that the warehouse lacks."""
     backlog = feed.refined(lake).unprocessed(warehouse.loaded_files(feed.table))
-    kept = sum(warehouse.load(feed.table, portion.rows) for portion in backlog)
-    return report(feed.dataset, "warehouse", kept, kept)
+    counts = _copy(backlog, lambda new: warehouse.load(feed.table, new.rows))
+    return report(feed.dataset, "warehouse", *counts)
+
 
+def load_rows(
+    feed: Feed,
+    refined: DataFrame,
+    lake: Lake,
+    warehouse: Warehouse,
+    clock_rule: Rule = screening.CLOCK_TIME,
+) -> StageReport:
+    """Like `load`, for whole files of rows whose clock column is still unchecked text.
 
-def load_rows(feed: Feed, refined: DataFrame, lake: Lake, warehouse: Warehouse) -> StageReport:
-    """Like `load`, for whole files of rows whose clock column is still unchecked `HH:mm` text."""
+    By default it must be `HH:mm`; `screening.TIME_OF_DAY` also takes the lake's own `HH:mm:ss`.
+    """
     new = refined.join(warehouse.loaded_files(feed.table), "nome_arquivo", "left_anti")
-    clock_field = Field(feed.clock_column, feed.clock_column, screening.CLOCK_TIME)
+    clock_field = Field(feed.clock_column, feed.clock_column, clock_rule)
     screened = screening.conform(new, [clock_field], screening.as_record(*feed.table.types))
     read, rejected = set_aside(screened, lake.quarantine(feed.dataset, "warehouse"))
     kept = warehouse.load(feed.table, screening.accepted(screened)) if read > rejected else 0

@@ -1,30 +1,89 @@
-"""What a stage of a job reports about itself."""
+"""What a stage of a job reports about itself, and how a failed stage stops the others."""
 
 import logging
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
+from functools import partial, wraps
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buslake.session import side_by_side
 from buslake.storage.lake import Quarantine
 
 _LOG = logging.getLogger("buslake")
+_FAILURES: ContextVar[list[Exception]] = ContextVar("failures")
 
 
 class StageReport(NamedTuple):
-    """The rows that a stage read, wrote and rejected. Rows it merged or skipped are the rest."""
+    """What became of the records that a stage read, and the rows or files that it wrote of them.
+
+    `skipped` records were repeats or had nothing to give. The figures are measured apart from one
+    another, so a fault shows as `unexplained` records.
+    """
 
     dataset: str
     stage: str
     read: int
     kept: int
     rejected: int
+    skipped: int
+    written: int
+
+    @property
+    def unexplained(self) -> int:
+        """The records that were read but neither kept, rejected nor skipped."""
+        return self.read - self.kept - self.rejected - self.skipped
+
+
+def report(
+    dataset: str,
+    stage: str,
+    read: int,
+    kept: int,
+    rejected: int = 0,
+    skipped: int = 0,
+    written: int | None = None,
+) -> StageReport:
+    """Log a finished stage and return its report. By default each kept record is one written."""
+    counts = read, kept, rejected, skipped, kept if written is None else written
+    result = StageReport(dataset, stage, *counts)
+    level = logging.ERROR if result.unexplained else logging.INFO
+    _LOG.log(level, "%s to %s: read %d, kept %d, rejected %d, skipped %d, wrote %d", *result)
+    return result
+
+
+def stage(step: Callable) -> Callable:
+    """Mark a step that does not start once a chain running beside its own has failed."""
 
+    @wraps(step)
+    def guarded(*arguments, **options):
+        if _FAILURES.get([]):
+            raise RuntimeError(f"{step.__name__} did not start, since another stage has failed")
+        return step(*arguments, **options)
 
-def report(dataset: str, stage: str, read: int, kept: int, rejected: int = 0) -> StageReport:
-    """Log a finished stage and return its report."""
-    _LOG.info("%s to %s: read %d, kept %d, rejected %d", dataset, stage, read, kept, rejected)
-    return StageReport(dataset, stage, read, kept, rejected)
+    return guarded
+
+
+def run_together(
+    spark: SparkSession, chains: Iterable[Callable[[], list[StageReport]]]
+) -> list[StageReport]:
+    """Run chains at once. After a failure, stages under way finish, none starts, and it is raised."""
+    failures = []
+
+    def run(chain: Callable[[], list[StageReport]]) -> list[StageReport]:
+        _FAILURES.set(failures)
+        try:
+            return chain()
+        except Exception as failure:
+            failures.append(failure)
+            return []
+
+    reports = side_by_side(spark, [partial(run, chain) for chain in chains])
+    if failures:
+        raise failures[0]
+    return [one for of_chain in reports for one in of_chain]
 
 
 def tally(screened: DataFrame) -> tuple[int, int]:
@@ -32,6 +91,11 @@ def tally(screened: DataFrame) -> tuple[int, int]:
     return tuple(screened.agg(F.count("*"), F.count("reason")).first())
 
 
+def repeats(rows: DataFrame) -> int:
+    """The number of rows that equal an earlier one."""
+    return rows.agg(F.count("*") - F.count_distinct(F.struct("*"))).first()[0]
+
+
 def set_aside(
     screened: DataFrame, quarantine: Quarantine, source: Column | str = "nome_arquivo"
 ) -> tuple[int, int]:

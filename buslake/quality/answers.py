@@ -27,11 +27,12 @@ def outcomes(attempts: DataFrame) -> DataFrame:
 def term_counts(sweeps: DataFrame) -> DataFrame:
     """Per endpoint and search term: its requests, its hits, and the codes that only it finds."""
     answered = sweeps.withColumn("body", F.when(F.col("http_status") == 200, F.col("body")))
-    parsed = documents.parse_bodies(answered, f"array<{json_values.object_type(['cl', 'cp'])}>")
+    parsed = documents.parse_bodies(answered, "array<variant>")
+    hits = f"array<{json_values.object_type(['cl', 'cp'])}>"
     is_line = F.col("endpoint") == client.LINE_SEARCH.path
     code = json_values.as_code(F.when(is_line, F.col("hit.cl")).otherwise(F.col("hit.cp")))
     found = (
-        documents.unnest(parsed.withColumn("failed", F.isnull("document")), "document", "hit")
+        documents.unnest(parsed.withColumn("failed", F.isnull("document")), "document", "hit", hits)
         .groupBy("endpoint", "search_term", code.alias("code"))
         .agg(
             F.count_if(F.coalesce("hit_index", F.lit(0)) == 0).alias("requests"),

@@ -23,8 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cached stages get their partitions sized by the data too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A JSON object that repeats a key keeps its last value instead of being set aside.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The two-minute jobs repeat the same few hundred stages; the default keeps only 100 compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.

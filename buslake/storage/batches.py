@@ -1,13 +1,14 @@
 """Tables that change a whole batch at a time, on any Hadoop file system.
 
-Every row carries the number of the batch that wrote it, and a small marker file says whether that
-batch finished. Readers skip unfinished batches, so a job that dies at any point loses nothing and
-doubles nothing when it runs again. Nothing is ever deleted. A table has one writer at a time.
+A batch is written out of sight, committed by moving a small marker file, and only then published,
+with one folder rename per partition. So any Parquet reader sees each source file whole and once or
+not at all, and a job that dies at any point loses and doubles nothing when it runs again. Nothing
+is ever deleted. A table has one writer at a time.
 """
 
 import posixpath
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from buslake.session import side_by_side
-from buslake.storage.files import ANY_AGE, exists, locate, no_rows, write_counted
+from buslake.storage.files import (
+    ANY_AGE,
+    exists,
+    locate,
+    merge_partitions,
+    move,
+    no_rows,
+    write_counted,
+)
 
 _BATCH_NO = StructField("batch_no", LongType())
 
@@ -47,17 +56,22 @@ def _numbered(rows: DataFrame, batch_no: int, schema: StructType) -> DataFrame:
 
 
 class CommitLog:
-    """One marker per batch, which moves from `open/` to `done/` when the batch has finished."""
+    """One marker per batch, in `open/` while it is written, then `ready/`, and `done/` at the end.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self.folder = spark, folder
+    `publish` makes a ready batch's files visible. It must bear being repeated after a crash.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, publish: Callable[[int], None] = lambda _: None
+    ):
+        self._spark, self.folder, self._publish = spark, folder, publish
         self._file_system, self._root = locate(spark, folder)
 
     def _listed(self, folder: JavaObject) -> Sequence[JavaObject]:
         return self._file_system.globStatus(folder.suffix("/[0-9]*")) or []
 
-    def _unfinished(self) -> list[int]:
-        markers = self._listed(self._root.suffix("/open"))
+    def _numbers(self, state: str) -> list[int]:
+        markers = self._listed(self._root.suffix(f"/{state}"))
         return [int(marker.getPath().getName()) for marker in markers]
 
     def latest(self) -> int:
@@ -69,24 +83,30 @@ class CommitLog:
 
     def was_interrupted(self) -> bool:
         """Whether the last batch that began did not finish."""
-        return max(self._unfinished(), default=0) > self.latest()
+        return max(self._numbers("open"), default=0) > self.latest()
 
     def finished(self, batch_no: Column, latest: int) -> Column:
         """Whether a number is that of a finished batch, up to `latest`."""
-        return (batch_no <= latest) & ~batch_no.isin(self._unfinished())
+        return (batch_no <= latest) & ~batch_no.isin(self._numbers("open"))
+
+    def publish_ready(self) -> None:
+        """Finish the batch, if any, that is committed but not yet fully published."""
+        for number in self._numbers("ready"):
+            self._publish(number)
+            done = f"{self.folder}/done/{_volume(number)}/{number:012d}"
+            move(self._spark, f"{self.folder}/ready/{number:012d}", done)
 
     @contextmanager
     def batch(self) -> Iterator[int]:
-        """Claim the next batch number, and mark it finished if the block raises nothing."""
-        number = max([*self._unfinished(), self.latest()]) + 1
-        marker = self._root.suffix(f"/open/{number:012d}")
-        with closing(self._file_system.create(marker, False)) as content:
+        """Claim the next batch number, and commit and publish it if the block raises nothing."""
+        self.publish_ready()
+        number = max([*self._numbers("open"), self.latest()]) + 1
+        marker = f"open/{number:012d}"
+        with closing(self._file_system.create(self._root.suffix(f"/{marker}"), False)) as content:
             content.writeBytes(f"{number}\n")
         yield number
-        volume = self._root.suffix(f"/done/{_volume(number)}")
-        self._file_system.mkdirs(volume)
-        if not self._file_system.rename(marker, volume.suffix(f"/{number:012d}")):
-            raise OSError(f"could not commit batch {number} in {self.folder}")
+        move(self._spark, f"{self.folder}/{marker}", f"{self.folder}/ready/{number:012d}")
+        self.publish_ready()
 
     def watch(self) -> DataFrame:
         """A stream with the `batch_no` of each batch as it finishes."""
@@ -135,7 +155,13 @@ class AppendTable:
         self.file_format, self.options = file_format, options
         partition_fields = [StructField(name, StringType()) for name in partitions]
         self.schema = StructType([*schema, _BATCH_NO, *partition_fields])
-        self.log = CommitLog(spark, f"{folder}/_log")
+        self.log = CommitLog(spark, f"{folder}/_log", self._publish)
+
+    def _staging(self, batch_no: int) -> str:
+        return f"{self.folder}/_staging/{_volume(batch_no)}/{batch_no}"
+
+    def _publish(self, batch_no: int) -> None:
+        merge_partitions(self.spark, self._staging(batch_no), self.folder)
 
     def read(self, folders: Sequence[str] = ("",)) -> DataFrame:
         """The rows of finished batches, from the whole table or the given partition folders."""
@@ -146,7 +172,7 @@ class AppendTable:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.options(basePath=self.folder, **self.options)
         rows = reader.load(paths, self.file_format, self.schema)
-        return rows.where(self.log.finished(F.col("batch_no"), latest))
+        return rows.where(F.col("batch_no") <= latest).select(self.schema.fieldNames())
 
     def append(self, rows: DataFrame) -> int:
         """Add the rows as one batch and return their number."""
@@ -155,8 +181,8 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, batch_no: int) -> int:
         def save(out: DataFrameWriter) -> None:
-            configured = out.options(**self.options).partitionBy(self.partitions)
-            configured.save(self.folder, self.file_format, "append")
+            configured = out.options(**self.options).partitionBy(*self.partitions, "batch_no")
+            configured.save(self._staging(batch_no), self.file_format)
 
         return write_counted(_numbered(rows, batch_no, self.schema), save)
 
@@ -181,10 +207,17 @@ class FileTable(AppendTable):
     @property
     def _entry(self) -> StructType:
         names = ["nome_arquivo", *self.partitions, "batch_no"]
-        return StructType([self.schema[name] for name in names])
+        return StructType([self.schema[name] for name in names]).add("digest", LongType())
 
     def files(self) -> DataFrame:
-        """Every file taken in, with its partition values and batch."""
+        """Every file taken in, with its partition values, batch and, if known, content `digest`.
+
+        This is the writer's question, so it first finishes a batch that it left half published.
+        """
+        self.log.publish_ready()
+        return self._published_files()
+
+    def _published_files(self) -> DataFrame:
         latest = self.log.latest()
         if not latest:
             return no_rows(self.spark, self._entry)
@@ -198,7 +231,7 @@ class FileTable(AppendTable):
 
     def append(self, rows: DataFrame, files: DataFrame | None = None) -> int:
         """Add the rows, and record `files` as taken in; by default, those that the rows name."""
-        taken = (rows if files is None else files).select("nome_arquivo", *self.partitions)
+        taken = (rows if files is None else files).to(self._entry).drop("batch_no")
         with self.log.batch() as batch_no:
             ledger = self._ledger(batch_no)
             entries = _numbered(taken.distinct(), batch_no, self._entry)
@@ -215,7 +248,8 @@ class FileTable(AppendTable):
         proportion to its backlog rather than to the table's history. A backfill of years commits
         portion by portion, and keeps its progress if it dies.
         """
-        waiting = self.files().join(done.select("nome_arquivo"), "nome_arquivo", "left_anti")
+        names = done.select("nome_arquivo")
+        waiting = self._published_files().join(names, "nome_arquivo", "left_anti")
         portions, files_before = defaultdict(list), 0
         for part in self._partitions_of(waiting):
             portions[files_before // FILES_PER_PORTION].append(part)
@@ -224,7 +258,7 @@ class FileTable(AppendTable):
 
     def added_by(self, batches: DataFrame) -> DataFrame:
         """The rows that the batches with the given `batch_no` added."""
-        files = self.files().join(batches, "batch_no", "left_semi")
+        files = self._published_files().join(batches, "batch_no", "left_semi")
         return self._backlog(files, self._partitions_of(files)).rows
 
     def _partition_path(self) -> Column:

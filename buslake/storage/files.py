@@ -33,6 +33,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to that folder."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    file_system, location = locate(spark, target)
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def merge_partitions(spark: SparkSession, source: str, target: str) -> None:
+    """Move the partition folders below `source` to the same places below `target`."""
+    for name in matching(spark, source, "*=*"):
+        step = merge_partitions if exists(spark, f"{target}/{name}") else move
+        step(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty, so joins with it cost nothing."""
     columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
@@ -66,9 +90,13 @@ def read_csv(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFr
     return scan.select(row_no.alias("row_no"), *columns)
 
 
-def replace_parquet(rows: DataFrame, folder: str) -> int:
-    """Replace an unpartitioned Parquet dataset, leaving none of its old files."""
-    return write_counted(rows, lambda out: out.parquet(folder, mode="overwrite"))
+def replace_parquet(rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> int:
+    """Replace a whole Parquet dataset, leaving none of its old files."""
+
+    def save(out: DataFrameWriter) -> None:
+        out.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partitions))
+
+    return write_counted(rows, save)
 
 
 def replace_partitions(

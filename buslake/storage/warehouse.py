@@ -15,11 +15,15 @@ _SPARK_TYPES = {"text": "string", "varchar": "string", "time": "string", "identi
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table: its columns as `name type`, and whether loads replace or append."""
+    """A warehouse table: its columns as `name type`, and whether loads replace or append.
+
+    A `polled` table is loaded every few minutes, too often to search its rows for loaded files.
+    """
 
     name: str
     definition: str
     full_refresh: bool = False
+    polled: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -64,6 +68,7 @@ POSITIONS = Table(
     letreiro_destino text, letreiro_origem text, quantidade_veiculos int, prefixo_veiculo bigint,
     acessivel boolean, horario_localizacao timestamp, latitude_veiculo double,
     longitude_veiculo double, nome_arquivo text""",
+    polled=True,
 )
 PREDICTIONS = Table(
     "tb_buscar_previsao_linha",
@@ -71,6 +76,7 @@ PREDICTIONS = Table(
     longitude_parada double, prefixo_veiculo bigint, horario_chegada time, acessivel boolean,
     horario_localizacao timestamp, latitude_veiculo double, longitude_veiculo double,
     nome_arquivo text""",
+    polled=True,
 )
 RIDERSHIP = Table(
     "tb_pass_transportados",
@@ -114,7 +120,7 @@ class ParquetWarehouse:
         if table.full_refresh:
             kind = VersionedTable
         else:
-            kind = FileTable if "nome_arquivo" in table.types else AppendTable
+            kind = FileTable if table.polled else AppendTable
         return kind(self._spark, f"{self._root}/{table.name}", table.schema)
 
     def read(self, table: Table) -> DataFrame:
@@ -122,12 +128,15 @@ class ParquetWarehouse:
         return self._stored(table).read().select(*table.types)
 
     def loaded_files(self, table: Table) -> DataFrame:
-        """The distinct `nome_arquivo` of the table's rows, from the ledger kept with them."""
-        return self._stored(table).files().select("nome_arquivo")
+        """The distinct `nome_arquivo` of the table's rows; a polled table keeps a ledger of them."""
+        stored = self._stored(table)
+        stored.log.publish_ready()
+        return (stored.files() if table.polled else stored.read()).select("nome_arquivo").distinct()
 
     def load(self, table: Table, rows: DataFrame) -> int:
         """Replace or extend the table, as its definition says, and return the rows loaded."""
         stored = self._stored(table)
+        stored.log.publish_ready()
         for key in table.types.keys() - table.loaded_columns:
             highest = stored.read().agg(F.max(key)).first()[0] or 0
             rows = rows.withColumn(key, F.monotonically_increasing_id() + highest + 1)

@@ -1,8 +1,10 @@
 """The two feeds' different rules for missing, null and unfit values."""
 
 import json
+import re
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from buslake.operators.positions import flatten_positions
 from buslake.operators.predictions import consolidate, flatten_predictions, screen_answers
 from buslake.operators.screening import accepted
+from buslake.session import materialize
 from buslake.sources import client
 from tests.samples import ABSENT, answer, document, entry, line, poll, stop, vehicle
 from tests.support import assert_rows, frame, plan_of, rows_of
@@ -112,11 +115,11 @@ def test_flattening_parses_once_without_shuffle_or_python(spark):
     files = frame(spark, "position_files", [document("a", poll())])
     for flatten in (flatten_positions, flatten_predictions):
         plan = plan_of(accepted(flatten(files)))
-        assert plan.count("parseJson") == 1
+        assert len(re.findall(r"from_json\(\S*VariantType", plan)) == 1
         assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_consolidation_keeps_file_order_and_continues_large_polls_in_parts(spark):
+def test_consolidation_gives_one_document_in_file_order(spark):
     stops = [{"cp": 1, "np": None, "extra": {"x": [None]}, "codigo_linha": 0}]
     answers = [answer(n, client.PREDICTIONS, {"ps": stops}, codigo_linha=n) for n in (7, 8)]
     attempts = frame(spark, "api_responses", answers).withColumn("file_name", F.lit("poll.json"))
@@ -128,5 +131,35 @@ def test_consolidation_keeps_file_order_and_continues_large_polls_in_parts(spark
 
     ((whole,),) = rows_of(consolidate(kept, lines), "body")
     assert json.loads(whole) == expected
-    parts = rows_of(consolidate(kept, lines, part_bytes=64), "part_no", "body")
-    assert [json.loads(body) for _, body in parts] == [[item] for item in expected]
+
+
+def test_validity_does_not_depend_on_the_sessions_settings(spark):
+    plain, whole = spark.newSession(), json.dumps(poll())
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # Bodies corrupted on purpose, to try to get out of the parser's envelope.
+    endings = ['],"whole":true} junk', '],"x":[1', "]}} junk", ']},"x":{"y":[1', ",1", "]"]
+    cases = {
+        "repeated key": (whole.replace('"p": 1', '"x": 1, "x": 2, "p": 1'), [KEPT]),
+        "no seconds": (with_vehicles(vehicle(ta="2024-10-28T12:00Z")), [KEPT]),
+        "single quotes": (whole.replace('"', "'"), ["bad_json"]),
+        "not a number": (whole.replace("-23.5", "NaN"), ["bad_json"]),
+        **{ending: (whole + ending, ["bad_json"]) for ending in endings},
+    }
+    found = reasons_by_case(plain, flatten_positions, cases)
+    assert found == {name: reasons for name, (_, reasons) in cases.items()}
+
+
+@pytest.mark.parametrize(
+    ("flatten", "whole", "part"),
+    [
+        (flatten_positions, poll(l=["*"]), line(lt0="x" * 2**20)),
+        (flatten_predictions, [entry(previsoes=["*"])], stop(np="x" * 2**20)),
+    ],
+    ids=["positions", "predictions"],
+)
+def test_a_document_of_over_128_mib_flattens_completely(spark, flatten, whole, part):
+    opening, closing = map(F.lit, json.dumps(whole).split('"*"'))
+    parts = F.array_join(F.array_repeat("body", 135), ",")
+    files = materialize(frame(spark, "position_files", [document("a", part)]))
+    rows = flatten(files.withColumn("body", F.concat(opening, parts, closing)))
+    assert rows_of(rows, "prefixo_veiculo", "reason") == [(1, KEPT)] * 135
