@@ -7,7 +7,7 @@ from buslake.functions import geo, names, text
 from buslake.functions.geo import Point
 from buslake.operators.arrivals import AT_STOP_M, passages
 from buslake.operators.fixes import FIX_KEY, VEHICLE, distinct_fixes
-from buslake.operators.proximity import join_within
+from buslake.operators.proximity import join_within, pairs_within
 from buslake.operators.sequences import with_previous
 
 CATALOGUE_STOP = Point("py", "px")
@@ -97,7 +97,7 @@ def walking_transfers(bus_stops: DataFrame, line_stops: DataFrame) -> DataFrame:
         columns = stops.select(*on, "codigo_parada", *CATALOGUE_STOP)
         origins = columns.toDF(*on, "from_stop", *CATALOGUE_STOP)
         targets = columns.toDF(*on, "to_stop", *end)
-        near = join_within(origins, CATALOGUE_STOP, targets, end, WALK_M, on)
+        near = pairs_within(origins, CATALOGUE_STOP, targets, end, WALK_M, on)
         return near.where("from_stop != to_stop")
 
     pair = ["from_stop", "to_stop"]

@@ -52,6 +52,22 @@ def within(start: Point, end: Point, radius_m: float) -> Column:
     return in_band & (_haversine(start, end) <= math.sin(angle / 2) ** 2)
 
 
+def between(start: Point, end: Point, share: Column) -> list[Column]:
+    """The latitude and longitude at a share of the straight way from `start` to `end`."""
+    return [F.col(a) + (F.col(b) - F.col(a)) * share for a, b in zip(start, end)]
+
+
+def segment_distance_m(point: Point, start: Point, end: Point) -> Column:
+    """The distance to the nearest place on a segment, in the plane that touches the point."""
+    north_m = math.radians(EARTH_RADIUS_M)
+    scales = north_m, north_m * F.cos(F.radians(point.latitude))
+    y, x = ((F.col(p) - F.col(a)) * scale for p, a, scale in zip(point, start, scales))
+    dy, dx = ((F.col(b) - F.col(a)) * scale for a, b, scale in zip(start, end, scales))
+    along = F.try_divide(x * dx + y * dy, dx * dx + dy * dy)
+    share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x - share * dx, y - share * dy)
+
+
 def cell(point: Point, side_m: float, shift: float = 0.0) -> Column:
     """The number of the cube that holds the point, moved by `shift` sides along every axis.
 

@@ -22,10 +22,6 @@ HOLIDAYS = (
     "10-12", "11-02", "11-15", "11-20", "12-25",
 )
 
-# Growth is learned from this many recent days, and is never compounded further than that.
-_TREND_DAYS = 180
-_LARGEST_DAILY_GROWTH = 0.002
-
 
 def _day_type(holidays: Sequence[str]) -> Column:
     is_holiday = F.right(F.col("service_date").cast("string"), F.lit(5)).isin(*holidays)
@@ -33,21 +29,18 @@ def _day_type(holidays: Sequence[str]) -> Column:
 
 
 def _trend(growth: Column, origin: date) -> Column:
-    days = F.datediff("service_date", F.lit(origin))
-    return F.exp(growth * F.greatest(F.least(days, F.lit(_TREND_DAYS)), F.lit(-_TREND_DAYS)))
+    return F.exp(growth * F.datediff("service_date", F.lit(origin)))
 
 
 def _daily_growth(typed: DataFrame, origin: date) -> float:
-    """The slope of the network's log demand, from the ordinary days of all routes."""
+    """The slope of the network's log demand, from all ordinary days of all routes."""
     usual = F.median("passengers").over(Window.partitionBy("letreiro", "day_type"))
     ordinary = (
         typed.withColumn("day", F.datediff("service_date", F.lit(origin)))
-        .where(F.col("day") >= -_TREND_DAYS)
         .withColumn("ratio", F.try_divide("passengers", usual))
         .where(F.col("ratio").between(0.75, 1 / 0.75))
     )
-    slope = ordinary.agg(F.regr_slope(F.log("ratio"), "day")).first()[0] or 0.0
-    return max(-_LARGEST_DAILY_GROWTH, min(slope, _LARGEST_DAILY_GROWTH))
+    return ordinary.agg(F.regr_slope(F.log("ratio"), "day")).first()[0] or 0.0
 
 
 def fit(daily: DataFrame, before: date, holidays: Sequence[str] = HOLIDAYS) -> DataFrame:
@@ -58,7 +51,7 @@ def fit(daily: DataFrame, before: date, holidays: Sequence[str] = HOLIDAYS) -> D
     """
     typed = daily.where(F.col("service_date") < before).withColumn("day_type", _day_type(holidays))
     growth = F.lit(_daily_growth(typed, before))
-    level = F.col("passengers") / _trend(growth, before)
+    level = F.try_divide("passengers", _trend(growth, before))
     passengers, weekday = F.col("passengers"), F.weekday("service_date")
     levels = F.array([F.median(F.when(F.col("day_type") == day, level)) for day in range(7)])
     means = F.array([F.avg(F.when(weekday == day, passengers)) for day in range(7)])

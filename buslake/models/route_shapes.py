@@ -29,9 +29,7 @@ _SPOT_M = 500
 _REMOTE_M = 1000
 _LEAST_VISITS = 2
 
-# Where vehicles were seen, landmarks lie closer than this. Nothing is known along a longer leg.
-_LONGEST_KNOWN_LEG_M = 2500
-
+_START = Point("start_latitude", "start_longitude")
 _NEXT = Point("next_latitude", "next_longitude")
 
 
@@ -59,7 +57,7 @@ def _landmarks(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
 
 
 def _along_legs(vertices: DataFrame, order: str, close_loops: bool = False) -> DataFrame:
-    """Points at even spacing from each vertex (`piece` 0) towards the next one."""
+    """Points at even spacing from each vertex (`piece` 0) towards the next, with the leg's ends."""
     line = Window.partitionBy("codigo_linha")
     along = line.orderBy(order)
     following = {
@@ -71,18 +69,14 @@ def _along_legs(vertices: DataFrame, order: str, close_loops: bool = False) -> D
     # A line is circular if the way back to its first vertex is no longer than its other legs.
     longest = F.max(F.when(~F.col("is_last"), F.col("leg_m"))).over(line)
     circular = (F.col("leg_m") <= 1.1 * longest) & (F.count("*").over(line) > 3) & close_loops
-    known = F.col("leg_m").between(_WAYPOINT_SPACING_M, _LONGEST_KNOWN_LEG_M)
-    pieces = F.when(known, F.ceil(F.col("leg_m") / _WAYPOINT_SPACING_M)).otherwise(1)
+    pieces = F.greatest(F.ceil(F.col("leg_m") / _WAYPOINT_SPACING_M), F.lit(1))
     last_piece = F.when(~F.col("is_last"), pieces - 1).when(circular, pieces).otherwise(0)
-    between = {
-        axis: F.col(axis) + (F.col(end) - F.col(axis)) * F.col("piece") / pieces
-        for axis, end in zip(VERTEX, _NEXT)
-    }
+    between = dict(zip(VERTEX, geo.between(VERTEX, _NEXT, F.col("piece") / pieces)))
     return (
-        legs.withColumn("last_piece", last_piece)
+        legs.withColumns({"last_piece": last_piece, **dict(zip(_START, map(F.col, VERTEX)))})
         .withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
         .withColumns({**between, "is_end": F.col("piece").isin(0, pieces)})
-        .select(*vertices.columns, "piece", "is_end")
+        .select(*vertices.columns, "piece", "is_end", *_START, *_NEXT)
     )
 
 
@@ -127,14 +121,18 @@ def learn_paths(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
 
 
 def mark_fixes(fixes: DataFrame, paths: DataFrame) -> DataFrame:
-    """The fixes of lines that have a path, each marked as `off_route` or not."""
+    """The fixes of lines that have a path, each marked as `off_route` or not.
+
+    Points along the legs only find the legs near a fix; its distance is then measured to the legs.
+    """
     points = _along_legs(paths.select("codigo_linha", "vertex_no", *VERTEX), "vertex_no")
     lines_with_path = paths.where(F.col("vertex_no") == 2).select("codigo_linha")
     covered = fixes.join(lines_with_path, "codigo_linha", "left_semi")
     return (
-        _beside_path(covered, points, OFF_ROUTE_M, "left")
+        _beside_path(covered, points, OFF_ROUTE_M + _WAYPOINT_SPACING_M, "left")
+        .withColumn("on_leg", geo.segment_distance_m(VEHICLE, _START, _NEXT) <= OFF_ROUTE_M)
         .groupBy(fixes.columns)
-        .agg((F.count("distance_m") == 0).alias("off_route"))
+        .agg((F.count_if("on_leg") == 0).alias("off_route"))
     )
 
 

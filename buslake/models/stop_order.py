@@ -26,8 +26,9 @@ STOP = ["codigo_linha", "codigo_parada"]
 _DETOUR_M = 30
 _DETOUR_SHARE = 0.4
 
-# Stops are looked for this far around the middle of a step, unless the vehicle hardly moved.
-_SEARCH_M = 900
+# Stops are sought around probes along the whole of a step, unless the vehicle hardly moved.
+_PROBE_SPACING_M = 1200
+_PROBE_REACH_M = 900
 _STANDING_KM = 0.05
 
 _PREDICTION_WEIGHT = 3
@@ -48,21 +49,30 @@ def stop_places(line_stops: DataFrame) -> DataFrame:
 
 
 def driven_calls(fixes: DataFrame, places: DataFrame) -> DataFrame:
-    """The stops that vehicles passed between two fixes, even if neither fix was at the stop."""
-    middle = Point("middle_latitude", "middle_longitude")
-    steps = with_columns_once(
-        line_steps(fixes).where(F.col("step_km") > _STANDING_KM),
-        **{name: (F.col(a) + F.col(b)) / 2 for name, a, b in zip(middle, PREVIOUS, VEHICLE)},
+    """The stops that vehicles passed between two fixes, even if neither fix was at the stop.
+
+    Driving between stops gives calls without a stop, which keep a run unbroken on a long leg. A
+    long step can give the same call twice, which changes no ranking.
+    """
+    probe, count = Point("probe_latitude", "probe_longitude"), F.col("probes")
+    steps = (
+        line_steps(fixes)
+        .where(F.col("step_km") > _STANDING_KM)
+        .withColumn("probes", F.ceil(F.col("step_km") * 1000 / _PROBE_SPACING_M))
+        .withColumn("probe", F.explode(F.sequence(F.lit(1), count)))
     )
+    share = (F.col("probe") - 0.5) / count
+    probes = with_columns_once(steps, **dict(zip(probe, geo.between(PREVIOUS, VEHICLE, share))))
     near = with_columns_once(
-        join_within(steps, middle, places, LISTED_STOP, _SEARCH_M, ["codigo_linha"]),
+        join_within(probes, probe, places, LISTED_STOP, _PROBE_REACH_M, ["codigo_linha"], "left"),
         ahead=geo.chord_m(PREVIOUS, LISTED_STOP),
         behind=geo.chord_m(LISTED_STOP, VEHICLE),
     )
     step_m = F.col("step_km") * 1000
     detour = F.col("ahead") + F.col("behind") - step_m
+    passed = F.when(detour <= _DETOUR_M + step_m * _DETOUR_SHARE, F.col("codigo_parada"))
     return (
-        near.where(detour <= _DETOUR_M + step_m * _DETOUR_SHARE)
+        near.withColumn("codigo_parada", passed)
         .withColumn("doubtful", detour > _DETOUR_M)
         .withColumns({"called_at": F.col("horario_localizacao"), "feed": F.lit("positions")})
         .select(_CALL)
@@ -96,6 +106,7 @@ def _ranked_runs(calls: DataFrame) -> DataFrame:
         calls.withColumn("day", clock.local_date("called_at"))
         .withColumn("breaks", breaks)
         .withColumn("run", F.count_if("breaks").over(in_time))
+        .where(F.isnotnull("codigo_parada"))
         .groupBy(*shift, "run", "codigo_parada")
         .agg(first_sure_call.dropFields("doubtful").alias("first_call"))
         .select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from buslake.functions import geo
 from buslake.functions.geo import Point
+from buslake.operators.skew import join_in_blocks
 
 # The offsets from a cell's number to those of the 2 x 2 x 2 block that it starts.
 _BLOCK = [sum(steps) for steps in product(*((0, stride) for stride in geo.AXIS_STRIDES))]
@@ -60,6 +61,26 @@ def join_within(
     )
 
 
+def pairs_within(
+    rows: DataFrame,
+    point: Point,
+    places: DataFrame,
+    place: Point,
+    radius_m: float,
+    on: Sequence[str] = (),
+) -> DataFrame:
+    """An inner `join_within` for sides that crowd in the same cells, whose rows it splits up."""
+    side_m = max(geo.SMALLEST_CELL_M, 2 * radius_m * _MARGIN**2)
+    placed = rows.where(geo.located(point)).withColumn("_cell", geo.cell(point, side_m))
+    copies = _in_cells_around(places.where(geo.located(place)), place, radius_m, side_m)
+    return (
+        join_in_blocks(placed, copies, [*on, "_cell"])
+        .where(geo.within(point, place, radius_m))
+        .withColumn("distance_m", geo.distance_m(point, place))
+        .drop("_cell")
+    )
+
+
 def count_with_neighbour(
     rows: DataFrame, point: Point, radius_m: float, keys: Sequence[str]
 ) -> DataFrame:

@@ -42,4 +42,7 @@ def join_in_blocks(
     copied = join_summary(right, sizes, keys).withColumn(
         "_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     )
-    return salted.drop("_blocks").join(copied.drop("_blocks"), [*keys, "_block"]).drop("_block")
+    # A fixed number of tasks, or adaptive execution would merge the small blocks again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [side.drop("_blocks").repartition(tasks, *keys, "_block") for side in (salted, copied)]
+    return sides[0].join(sides[1], [*keys, "_block"]).drop("_block")

@@ -18,7 +18,7 @@ from buslake.operators.fixes import line_fixes
 from buslake.operators.gtfs import WEEKDAYS
 from buslake.session import materialize
 from buslake.sources.tables import read_tables
-from tests.support import at, data_folder, frame, rows_of, run_sql
+from tests.support import assert_rows, at, data_folder, frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -197,3 +197,36 @@ def test_paths_follow_the_road_and_only_the_detour_is_flagged(circle_stops, circ
         assert np.hypot(north.diff(), east.diff()).sum() == pytest.approx(math.tau * RADIUS_M, 0.05)
     strays = route_shapes.stray_vehicles(fixes, paths)
     assert rows_of(strays, "prefixo_veiculo") == [(DETOURING_VEHICLE,)]
+
+
+def test_long_legs_and_long_steps_count_in_full(spark, tmp_path):
+    """Line 1 has a leg of 4 km. On line 2 the only vehicle passes all stops in one step of 5 km."""
+
+    def along(metres: float, aside: float = 0) -> tuple[float, float]:
+        return 1 + metres / 111_195, 30 + aside / 111_195
+
+    places = {9: 100, 4: 500, 7: 4_500, 2: 4_900}
+    stops = [(n, 1, code, None, None, *along(m)) for n in (1, 2) for code, m in places.items()]
+    fixes = [(1, 1, at(120 * n), *along(100 + 400 * n)) for n in range(13)]
+    fixes += [(1, 3, at(120 * n), *along(2_000 + 400 * n, 700)) for n in range(3)]
+    fixes += [(2, 2, at(0), *along(0)), (2, 2, at(480), *along(5_000))]
+    schema = """
+        codigo_linha bigint, prefixo_veiculo bigint, horario_localizacao timestamp,
+        latitude_veiculo double, longitude_veiculo double"""
+    frame(spark, "line_stops", stops).write.parquet(f"{tmp_path}/line_stops.parquet")
+    frame(spark, schema, fixes).write.parquet(f"{tmp_path}/vehicle_positions.parquet")
+    frame(spark, "arrival_predictions", []).write.parquet(f"{tmp_path}/arrival_predictions.parquet")
+
+    order = queries.line_stop_order(spark, str(tmp_path)).drop("runs")
+    assert_rows(order, [(n, code, place) for n in (1, 2) for place, code in enumerate(places, 1)])
+    drawn = queries.route_shape_inference(spark, str(tmp_path)).where("kind = 'off_route'")
+    assert rows_of(drawn, "prefixo_veiculo") == [(3,)] * 3
+    strays = queries.off_route_vehicles(spark, str(tmp_path))
+    assert rows_of(strays, "prefixo_veiculo", "off_route_fixes") == [(3, 3)]
+
+
+def test_growth_is_learned_from_all_training_dates(spark):
+    first = date(2024, 12, 1)
+    rows = [("a", first - timedelta(ago), 900 if ago > 200 else 1_000) for ago in range(1, 400)]
+    model = forecast.fit(frame(spark, "letreiro string, service_date date, passengers bigint", rows), first)
+    assert rows_of(model, "growth")[0][0] > 1e-4

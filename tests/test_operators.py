@@ -5,11 +5,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from buslake.analytics import fleet
 from buslake.functions.geo import Point
 from buslake.operators.graph import connected_components, shortest_paths
-from buslake.operators.proximity import count_with_neighbour
+from buslake.operators.proximity import count_with_neighbour, pairs_within
 from buslake.operators.ranking import wide_percentiles
 from buslake.operators.sequences import with_next_event, with_previous
 from buslake.operators.similarity import similar_sets
@@ -117,3 +118,11 @@ def test_reports_read_only_their_columns_and_push_their_filters_down(spark):
     plan = plan_of(fleet.trips(read_table(spark, data_folder("sf0.001"), "vehicle_positions")))
     assert "PushedFilters: [IsNotNull(" in plan
     assert "latitude_veiculo" not in plan
+
+
+def test_the_pairs_of_one_dense_cell_are_spread_over_tasks(spark):
+    crowd = spark.range(2_000).select(*(F.lit(-23.5) + F.col("id") * 1e-9 for _ in range(2)))
+    here, there = Point("y", "x"), Point("to_y", "to_x")
+    pairs = pairs_within(crowd.toDF(*here), here, crowd.toDF(*there), there, 300)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000**2 and max(per_task) < 0.6 * sum(per_task)
