@@ -86,17 +86,21 @@ def last_versions(versions: DataFrame) -> DataFrame:
     return _first_per_file(versions, F.desc("fetched_at"), F.desc("file_id"))
 
 
-def changed_since(sheets: DataFrame, issues: DataFrame) -> DataFrame:
-    """The readable sheets newer than their file's last known issue, for files that differ from it.
+def newer_than(sheets: DataFrame, issues: DataFrame) -> DataFrame:
+    """The readable sheets newer than their file's last known issue, without their contents.
 
-    `issues` holds the known versions with the MD5 `digest` of their content.
+    Both sides have the MD5 `digest` of the content. `changed` says whether any newer version of
+    the sheet's file differs from the known one.
     """
     version = F.struct("fetched_at", "file_id")
     known = last_versions(issues).select("nome_arquivo", version.alias("known"), "digest")
-    newer = (
-        sheets.where(F.isnull("reason"))
-        .join(known, "nome_arquivo", "left")
+    offered = screening.accepted(sheets).select(
+        "nome_arquivo", "fetched_at", "file_id", F.md5("content").alias("digest")
+    )
+    differs = ~F.col("digest").eqNullSafe(F.col("known_digest"))
+    return (
+        offered.join(known.withColumnRenamed("digest", "known_digest"), "nome_arquivo", "left")
         .where(F.isnull("known") | (version > F.col("known")))
+        .withColumn("changed", F.bool_or(differs).over(Window.partitionBy("nome_arquivo")))
+        .drop("known", "known_digest")
     )
-    changed = newer.where(~F.md5("content").eqNullSafe(F.col("digest"))).select("nome_arquivo")
-    return newer.join(changed, "nome_arquivo", "left_semi").select(sheets.columns)

@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 
 from buslake.functions import names
 from buslake.operators import ridership, screening
-from buslake.plans.stages import StageReport, report, set_aside, tally
+from buslake.operators.skew import broadcast_if_few
+from buslake.plans.stages import StageReport, report, set_aside, stage, tally
 from buslake.session import cached, checkpoint, materialize
 from buslake.sources import sheets as sheet_source
 from buslake.sources.client import HttpTransport, Transport
-from buslake.storage.batches import AppendTable
+from buslake.storage.batches import AppendTable, CommitLog, VersionedTable
 from buslake.storage.lake import Lake
 from buslake.storage.monthly import MonthlyCsv, MonthlyParquet
-from buslake.storage.warehouse import RIDERSHIP, Warehouse, load_new_files
+from buslake.storage.warehouse import RIDERSHIP, Warehouse
 
 DATASET = "transporte-passageiros"
 
@@ -44,11 +45,17 @@ def refined(lake: Lake) -> MonthlyParquet:
 
 
 def _issues(lake: Lake) -> AppendTable:
-    """The versions that finished runs have taken in."""
+    """The versions that finished runs have seen, unchanged re-issues included."""
     columns = "nome_arquivo string, fetched_at timestamp, file_id bigint, digest string"
     return AppendTable(lake.spark, f"{lake.audit}/issues/{DATASET}", StructType.fromDDL(columns))
 
 
+def _pending(lake: Lake) -> VersionedTable:
+    """The files that the last run set out to rewrite."""
+    schema = StructType.fromDDL("ano string, mes string, nome_arquivo string")
+    return VersionedTable(lake.spark, f"{lake.audit}/pending/{DATASET}", schema)
+
+
 def fetch_workbooks(
     folders: DataFrame,
     years: Sequence[int],
@@ -64,6 +71,7 @@ def fetch_workbooks(
     return published.select("file_id", "folder", "file_name", "fetched_at", "file_bytes")
 
 
+@stage
 def open_sheets(files: DataFrame, lake: Lake, require_headers: bool = True) -> DataFrame:
     """Decode every version of every file once, as screened sheets. Unreadable ones are kept."""
     decoded = ridership.identify_files(sheet_source.decode_sheets(files))
@@ -105,36 +113,55 @@ def files_of(rows: DataFrame) -> DataFrame:
     return materialize(rows.select(_FILE).distinct())
 
 
+@stage
 def trust(rows: DataFrame, files: DataFrame, lake: Lake) -> StageReport:
     """Replace the given files in trusted with their text rows typed, setting unfit rows aside."""
     with cached(ridership.screen_rows(rows)) as screened:
         read, rejected = set_aside(screened, lake.quarantine(DATASET, "trusted"))
-        trusted(lake).replace(screening.accepted(screened), files)
-    return report(DATASET, "trusted", read, read - rejected, rejected)
+        kept = trusted(lake).replace(screening.accepted(screened), files)
+    return report(DATASET, "trusted", read, kept, rejected)
 
 
-def refine(files: DataFrame, lake: Lake) -> StageReport:
-    """Replace the given files in refined from trusted."""
-    rows = ridership.refine(trusted(lake).read(files))
-    refined(lake).replace(rows, files)
-    count = rows.count()
-    return report(DATASET, "refined", count, count)
+@stage
+def _refine(files: DataFrame, typed: StageReport, lake: Lake) -> StageReport:
+    """Replace the files in refined from trusted, whose write has counted this stage's input."""
+    kept = refined(lake).replace(ridership.refine(trusted(lake).read(files)), files)
+    return report(DATASET, "refined", typed.written, kept)
 
 
-def load(files: DataFrame, superseded: DataFrame, lake: Lake, warehouse: Warehouse) -> StageReport:
-    """Append those of the given files that the warehouse lacks, each in its first usable version.
+def _trust_and_refine(rows: DataFrame, files: DataFrame, lake: Lake) -> list[StageReport]:
+    typed = trust(rows, files, lake)
+    return [typed, _refine(files, typed, lake)]
 
-    That is the refined one, unless a `superseded` sheet from the same run has a usable row.
-    """
+
+def _first_usable_rows(superseded: DataFrame, lake: Lake) -> DataFrame:
+    """The rows of each file's earliest superseded version that has a usable one."""
     older = materialize(ridership.screen_rows(text_rows(superseded, "file_id", "fetched_at")))
-    _, rejected = set_aside(older, lake.quarantine(DATASET, "trusted"))
+    set_aside(older, lake.quarantine(DATASET, "trusted"))
     usable = ridership.refine(screening.accepted(older))
-    firsts = ridership.first_versions(usable.select("nome_arquivo", "file_id", "fetched_at"))
-    first_rows = usable.join(firsts, "file_id", "left_semi").select(*RIDERSHIP.types)
-    others = refined(lake).read(files).join(firsts, "nome_arquivo", "left_anti")
-    rows = first_rows.union(others.select(*RIDERSHIP.types))
-    kept = load_new_files(warehouse, RIDERSHIP, rows)
-    return report(DATASET, "warehouse", kept + rejected, kept, rejected)
+    versions = usable.select("nome_arquivo", "file_id", "fetched_at").distinct()
+    firsts = ridership.first_versions(versions)
+    return usable.join(firsts, "file_id", "left_semi").select(*RIDERSHIP.types)
+
+
+@stage
+def load(lake: Lake, warehouse: Warehouse, superseded: DataFrame | None = None) -> StageReport:
+    """Append the refined files that the warehouse lacks, whether or not the lake has changed.
+
+    The warehouse itself is asked, so a new, emptied or partly deleted table is refilled. A file is
+    loaded in its first usable version: the refined one, unless a `superseded` sheet from the same
+    run has a usable row.
+    """
+    rows = refined(lake).read().select(*RIDERSHIP.types)
+    if superseded is not None:
+        firsts = _first_usable_rows(superseded, lake)
+        replaced = firsts.select("nome_arquivo").distinct()
+        rows = firsts.unionByName(rows.join(replaced, "nome_arquivo", "left_anti"))
+    sizes = rows.groupBy("nome_arquivo").count()
+    lacking = materialize(sizes.join(warehouse.loaded_files(RIDERSHIP), "nome_arquivo", "left_anti"))
+    files, read = lacking.agg(F.count("*"), F.sum("count")).first()
+    new = rows.join(broadcast_if_few(lacking, files), "nome_arquivo", "left_semi")
+    return report(DATASET, "warehouse", read or 0, warehouse.load(RIDERSHIP, new) if files else 0)
 
 
 def ingest_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
@@ -142,32 +169,35 @@ def ingest_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> list[Sta
     return ingest_sheets(open_sheets(files, lake), lake, warehouse)
 
 
+@stage
+def _land(sheets: DataFrame, current: DataFrame, lake: Lake) -> StageReport:
+    read, unreadable = tally(sheets)
+    passed_over = screening.accepted(sheets).join(current.select("file_id"), "file_id", "left_anti")
+    return report(DATASET, "raw", read, raw(lake).replace(current), unreadable, passed_over.count())
+
+
 def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
     """Do the same for files that `open_sheets` has already decoded.
 
-    Only files that changed since the last finished run are rewritten. A run that died while
-    swapping a month may have lost other files of that month; after such a run, trusted and
-    refined are rebuilt from all the raw files.
+    Only files that changed since the last finished run are rewritten. If that run died, the files
+    that it was rewriting are typed again from the raw layer, even if they are not offered again.
     """
-    read, unreadable = tally(sheets)
-    issues = _issues(lake)
-    if issues.log.latest():
-        sheets = checkpoint(ridership.changed_since(sheets, issues.read()))
-    current, superseded = split_versions(sheets)
-    landed = report(DATASET, "raw", read, raw(lake).replace(current), unreadable)
-    interrupted = trusted(lake).was_interrupted() or refined(lake).was_interrupted()
-    if not landed.kept and not interrupted:
-        return [landed]
-
-    to_type = raw(lake).read() if interrupted else current
-    files = files_of(to_type)
-    reports = [
-        landed,
-        trust(text_rows(to_type), files, lake),
-        refine(files, lake),
-        load(files, superseded, lake, warehouse),
-    ]
-    issues.append(current.withColumn("digest", F.md5("content")))
+    issues, pending = _issues(lake), _pending(lake)
+    runs = CommitLog(lake.spark, f"{lake.audit}/runs/{DATASET}")
+    issues.log.publish_ready()
+    newer = materialize(ridership.newer_than(sheets, issues.read()))
+    current, superseded = split_versions(sheets.join(newer.where("changed"), "file_id", "left_semi"))
+    to_type, resuming = current, runs.was_interrupted()
+    with runs.batch():
+        due = current.select(_FILE)
+        changes = pending.replace(due.union(pending.read()).distinct() if resuming else due)
+        reports, files = [_land(sheets, current, lake)], pending.read()
+        if resuming:
+            to_type = raw(lake).read(files)
+        if changes:
+            reports += _trust_and_refine(text_rows(to_type), files, lake)
+        reports.append(load(lake, warehouse, superseded if changes else None))
+        issues.append(newer)
     return reports
 
 
@@ -180,7 +210,7 @@ def ingest_rows(rows: DataFrame, lake: Lake) -> list[StageReport]:
         .distinct()
         .withColumns({**periods, "nome_arquivo": names.parquet_name(file_name, "csv")})
     )
-    return [trust(rows.join(files, "file_name"), files, lake), refine(files, lake)]
+    return _trust_and_refine(rows.join(files, "file_name"), files, lake)
 
 
 def compare_with_warehouse(versions: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:

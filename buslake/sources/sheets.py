@@ -7,8 +7,11 @@ built-in reader opens workbooks or binds columns by each file's own header.
 import csv
 import io
 import sys
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice, zip_longest
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,14 +105,27 @@ def decode_sheets(files: DataFrame) -> DataFrame:
     """Swap each file's `file_bytes` for its `header` and its `content` as CSV.
 
     Workbooks are recognised by content and also give their `row_count`. A file that is neither
-    CSV nor a whole workbook keeps its bytes as content, and `damage` says what is wrong.
+    CSV nor a whole workbook keeps its bytes as content, and `damage` says what is wrong. Files are
+    dealt out first, since unpacking one takes far longer than moving it.
     """
 
     def decode(rows: Iterator[dict]) -> Iterator[dict]:
         return ({**file, **_decode(file["file_name"], file["file_bytes"])} for file in rows)
 
     added = "header array<string>, row_count bigint, content binary, damage string"
-    return map_rows(files, decode, f"{_carried(files, 'file_bytes')}, {added}", _FILES_PER_BATCH)
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    return map_rows(dealt, decode, f"{_carried(files, 'file_bytes')}, {added}", _FILES_PER_BATCH)
+
+
+def _column_batches(content: bytes, titles: Iterable[str]) -> Iterator[list[pa.Array]]:
+    """The columns with these titles, some thousand rows at a time. No Python code runs per row."""
+    records = _csv_records(content)
+    header = next(records, [])
+    places = [header.index(title) if title in header else None for title in titles]
+    while rows := list(islice(filter(None, records), _ROWS_PER_BATCH)):
+        by_place = dict(enumerate(zip_longest(*rows)))
+        texts = (pa.array(by_place.get(place, [None] * len(rows)), pa.string()) for place in places)
+        yield [pc.if_else(pc.equal(text, ""), None, text) for text in texts]
 
 
 def sheet_rows(sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -119,13 +135,13 @@ def sheet_rows(sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     missing fields are null.
     """
 
-    def split(files: Iterator[dict]) -> Iterator[dict]:
-        for file in files:
-            records = _csv_records(file.pop("content"))
-            header = next(records, [])
-            places = [(columns[title], header.index(title)) for title in columns if title in header]
-            for fields in filter(None, records):
-                yield file | {name: fields[at] or None for name, at in places if at < len(fields)}
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried = batch.drop_columns("content")
+            for index, content in enumerate(batch["content"]):
+                for texts in _column_batches(content.as_py(), columns):
+                    repeated = carried.take(pa.repeat(index, len(texts[0])))
+                    yield pa.record_batch(repeated.columns + texts, [*carried.column_names, *columns])
 
     added = ", ".join(f"{name} string" for name in columns.values())
-    return map_rows(sheets, split, f"{_carried(sheets, 'content')}, {added}", _ROWS_PER_BATCH)
+    return sheets.mapInArrow(split, f"{_carried(sheets, 'content')}, {added}")

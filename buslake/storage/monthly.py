@@ -1,21 +1,37 @@
-"""Datasets under `ano=…/mes=…`, in which a re-issued monthly file replaces its earlier version."""
+"""Datasets under `ano=…/mes=…/file=…`, in which a re-issued monthly file replaces only itself."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buslake.storage.batches import CommitLog
+from buslake.session import materialize
 from buslake.storage.files import exists, no_rows, read_parquet, replace_partitions
 
 MONTH = ["ano", "mes"]
 
+_FOLDER = [*MONTH, "file"]
 _RAW_FILES = """
     path string, modificationTime timestamp, length bigint, content binary,
     ano string, mes string, file string"""
 
 
+def _with_folder(rows: DataFrame) -> DataFrame:
+    """Percent-encoding keeps the path in ASCII, whatever the locale of the executors."""
+    return rows.withColumn("file", F.url_encode("nome_arquivo"))
+
+
+def _only(stored: DataFrame, files: DataFrame | None) -> DataFrame:
+    """The stored rows of the given files, without opening any other month."""
+    if files is None:
+        return stored
+    month = F.concat_ws("-", *MONTH)
+    # One row per calendar month.
+    months = [row[0] for row in files.select(month).distinct().collect()]
+    return stored.where(month.isin(months)).join(files, "nome_arquivo", "left_semi")
+
+
 class MonthlyCsv:
-    """Raw files. Each has its own columns, and so its own folder within the month."""
+    """Raw files, each with its own columns."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
@@ -24,55 +40,41 @@ class MonthlyCsv:
         """Store each sheet's `content` under its `ano`, `mes` and `nome_arquivo`."""
         # The text writer ends the file with a line break of its own.
         text = F.regexp_replace(F.col("content").cast("string"), r"\n\z", "")
-        # Percent-encoding keeps the path in ASCII, whatever the locale of the executors.
-        files = sheets.select(text, *MONTH, F.url_encode("nome_arquivo").alias("file"))
-        return replace_partitions(files, self._folder, [*MONTH, "file"], "text")
+        files = _with_folder(sheets).select(text, *_FOLDER)
+        return replace_partitions(files, self._folder, _FOLDER, "text")
 
-    def read(self) -> DataFrame:
-        """Every file's `content`."""
+    def read(self, files: DataFrame | None = None) -> DataFrame:
+        """The `content` of every file, or of the given ones."""
         schema = StructType.fromDDL(_RAW_FILES)
         if exists(self._spark, self._folder):
             stored = self._spark.read.load(self._folder, "binaryFile", schema)
         else:
             stored = no_rows(self._spark, schema)
-        return stored.select("content", *MONTH, F.url_decode("file").alias("nome_arquivo"))
+        name = F.url_decode("file").alias("nome_arquivo")
+        return _only(stored.select("content", *MONTH, name), files)
 
 
 class MonthlyParquet:
-    """Typed rows. A month's many small source files share a few large Parquet files."""
+    """Typed rows."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark, self._folder = spark, folder
         self._schema = StructType([*schema, *StructType.fromDDL("ano string, mes string")])
-        self._log = CommitLog(spark, f"{folder}/_log")
-
-    def was_interrupted(self) -> bool:
-        """Whether the last `replace` died, in which case a month may be missing."""
-        return self._log.was_interrupted()
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the given files."""
-        if files is None:
-            stored = read_parquet(self._spark, self._folder, self._schema)
-            return stored.where(F.isnotnull("nome_arquivo"))
-        return self._months_of(files).join(files, "nome_arquivo", "left_semi")
-
-    def _months_of(self, files: DataFrame) -> DataFrame:
-        month = F.concat_ws("-", *MONTH)
-        # One row per calendar month, which lets the scan skip all other months.
-        months = [row[0] for row in files.select(month).distinct().collect()]
-        return self.read().where(month.isin(months))
+        stored = read_parquet(self._spark, self._folder, self._schema)
+        return _only(stored.where(F.isnotnull("nome_arquivo")), files)
 
-    def replace(self, rows: DataFrame, files: DataFrame) -> None:
-        """Make `rows` the whole content of `files`, keeping the other files of their months.
+    def replace(self, rows: DataFrame, files: DataFrame) -> int:
+        """Make `rows` the whole content of `files`, and return their number.
 
-        Spark replaces only the months that receive a row. A month that ends up empty therefore
+        Spark replaces only the folders that receive a row. A file that loses all its rows therefore
         gets one row of nulls, which `read` leaves out.
         """
-        rows = rows.select(self._schema.fieldNames())
+        rows, blanks = _with_folder(rows.select(self._schema.fieldNames())), 0
         if exists(self._spark, self._folder):
-            rows = rows.unionByName(self._months_of(files).join(files, "nome_arquivo", "left_anti"))
-        blanks = files.select(MONTH).subtract(rows.select(MONTH).distinct())
-        stored = rows.unionByName(blanks, allowMissingColumns=True).hint("rebalance", *MONTH)
-        with self._log.batch():
-            replace_partitions(stored, self._folder, MONTH)
+            before = _with_folder(self.read(files)).select(_FOLDER).distinct()
+            emptied = materialize(before.subtract(rows.select(_FOLDER).distinct()))
+            rows, blanks = rows.unionByName(emptied, allowMissingColumns=True), emptied.count()
+        return replace_partitions(rows.hint("rebalance", *_FOLDER), self._folder, _FOLDER) - blanks

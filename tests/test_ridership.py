@@ -5,6 +5,7 @@ import io
 from codecs import BOM_UTF8
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from buslake.operators.expected_sql import TYPED_RIDERSHIP
 from buslake.operators.ridership import HEADERS
 from buslake.plans import queries, ridership
 from buslake.sources import sheets
-from buslake.storage.warehouse import RIDERSHIP
+from buslake.storage.warehouse import RIDERSHIP, ParquetWarehouse
 from tests.samples import TITLES, csv_bytes, monthly_file, ridership_row, workbook_bytes
 from tests.support import (
     Crash,
@@ -104,7 +105,7 @@ def test_lake_follows_corrections_and_warehouse_keeps_first_loads(spark, lake, w
     assert totals(ridership.refined(lake).read()) == [("São = 1%", 40), ("north", 30), ("west", 90)]
 
     corrections = [workbook(10, "north", 31), {**workbook(11, "west"), "file_name": "odd name.xls"}]
-    with crash_before_commit(lake.trusted), pytest.raises(Crash):
+    with crash_before_commit(f"{lake.audit}/issues"), pytest.raises(Crash):
         ingest(*corrections)
     ingest(*corrections)
     assert totals(warehouse.read(RIDERSHIP)) == loaded
@@ -122,13 +123,43 @@ def test_only_a_newer_and_different_version_rewrites_its_month(spark, lake, ware
         return {**workbook(file_id, "north", total), "file_name": "Consolidado 04-Abril-2024.xls"}
 
     assert ingest(workbook(5, "north", 30), april(6, 40)) == 2
-    march_files = set(Path(lake.refined).glob("*/*/mes=03/*.parquet"))
+    march_files = set(Path(lake.refined).glob("*/*/mes=03/*/*.parquet"))
     assert ingest(workbook(7, "north", 30), april(1, 39)) == 0
     assert ingest(workbook(8, "north", 30), april(9, 41)) == 1
-    assert set(Path(lake.refined).glob("*/*/mes=03/*.parquet")) == march_files != set()
+    assert set(Path(lake.refined).glob("*/*/mes=03/*/*.parquet")) == march_files != set()
     assert totals(ridership.refined(lake).read()) == [("north", 30), ("north", 41)]
 
 
+def run(lake, warehouse, *files: dict) -> list:
+    return ridership.ingest_files(frame(lake.spark, "ridership_files", files), lake, warehouse)
+
+
+def test_an_unchanged_lake_fills_a_new_warehouse(spark, lake, warehouse, tmp_path):
+    new = ParquetWarehouse(spark, str(tmp_path / "new"))
+    for target in (warehouse, new):
+        run(lake, target, workbook(1, "north", 1, 2))
+    assert totals(new.read(RIDERSHIP)) == [("north", 1), ("north", 2)]
+
+
+def test_a_late_version_never_beats_a_newer_unchanged_one(lake, warehouse):
+    for file_id, total in ((1, 10), (9, 10), (5, 99)):
+        run(lake, warehouse, workbook(file_id, "north", total))
+    assert totals(ridership.refined(lake).read()) == [("north", 10)]
+
+
+def test_a_correction_touches_only_its_own_folder_even_after_a_crash(lake, warehouse, tmp_path):
+    def southern_files() -> set[Path]:
+        return set(tmp_path.glob("lake/*/*/*/mes=03/file=south*/part-*"))
+
+    run(lake, warehouse, workbook(1, "north", 1), workbook(2, "south", 2))
+    before = southern_files()
+    with patch.object(ridership, "_refine", side_effect=Crash), pytest.raises(Crash):
+        run(lake, warehouse, workbook(3, "north", 3))
+    run(lake, warehouse)
+    assert totals(ridership.refined(lake).read()) == [("north", 3), ("south", 2)]
+    assert southern_files() == before and len(before) == 3
+
+
 def test_corrections_report_where_the_warehouse_is_stale(spark, tmp_path):
     history = [("same", 5), ("fixed", 1), ("fixed", 2), ("fixed", 3, 4), ("late", "x"), ("late", 7)]
     history += [("emptied", 9), ("emptied",)]
