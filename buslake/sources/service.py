@@ -6,9 +6,10 @@ failures included. Jobs read only that log, so a recording can stand in for the
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
-from itertools import groupby
+from http import HTTPStatus
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import Protocol
 
@@ -16,11 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslake.session import materialize
-from buslake.sources.client import ENDPOINTS, Client, Endpoint, Reply, Transport
+from buslake.sources.client import ENDPOINTS, LOGIN, Client, Endpoint, LoginError, Reply, Transport
 from buslake.sources.row_tasks import map_rows
 from buslake.sources.tables import SCHEMAS
 
 _ANSWERS_PER_BATCH = 64
+_KEYS_PER_BATCH = 10_000
 
 
 class Service(Protocol):
@@ -54,16 +56,32 @@ class LiveService:
     connections: int = 8
     pause_s: float = 5
     clock: Callable[[], datetime] = _now
+    records_refusals: bool = False
+
+    def for_one_poll(self) -> "LiveService":
+        """The service with its clock stopped, for which a refused login is no error.
+
+        Requests that the refusal prevents are logged as unauthorised, so only that poll is lost.
+        """
+        now = self.clock()
+        return replace(self, clock=lambda: now, records_refusals=True)
 
     def ask(self, endpoint: Endpoint, lines: DataFrame | None = None) -> DataFrame:
         """Make the requests now and store the answers, so that no later action asks again."""
         connect, token, pause_s, run_at = self.connect, self.token, self.pause_s, self.clock()
+        records_refusals = self.records_refusals
 
         def ask_all(requests: Iterator[dict]) -> Iterator[dict]:
             client = Client(connect(), token, pause_s)
-            for request in requests:
-                numbers = range(1, endpoint.attempts + 1)
-                yield from client.ask({**request, "attempt": number} for number in numbers)
+            try:
+                for request in requests:
+                    numbers = range(1, endpoint.attempts + 1)
+                    yield from client.ask({**request, "attempt": number} for number in numbers)
+            except LoginError:
+                if not records_refusals:
+                    raise
+                refusal = {"attempt": 1, "http_status": HTTPStatus.UNAUTHORIZED.value}
+                yield from (unasked | refusal for unasked in chain([request], requests))
 
         requests = self._requests(endpoint, lines, run_at).repartition(self.connections)
         answers = map_rows(requests, ask_all, SCHEMAS["api_responses"], _ANSWERS_PER_BATCH)
@@ -110,17 +128,6 @@ class RecordedService:
         return answers.join(_line_codes(lines), "codigo_linha", "left_semi")
 
 
-@dataclass(frozen=True)
-class RehearsedService(RecordedService):
-    """A recording played through the live client, to try out a job without a network."""
-
-    token: str | None = field(default=None, repr=False)
-
-    def ask(self, endpoint: Endpoint, lines: DataFrame | None = None) -> DataFrame:
-        """The attempts that the client makes when the recording answers it."""
-        return rehearse(super().ask(endpoint, lines), self.token)
-
-
 class _Playback:
     """A transport that accepts any login and otherwise gives the replies it was handed."""
 
@@ -132,7 +139,11 @@ class _Playback:
 
 
 def rehearse(responses: DataFrame, token: str | None = None) -> DataFrame:
-    """Issue every recorded request through the live client, and store the attempts it makes."""
+    """Issue every recorded request through the live client, and store the attempts it makes.
+
+    The client sees statuses and the logins' answers. All other bodies stay in the JVM, and those of
+    first attempts, which are always made, are not even shuffled.
+    """
 
     def ask_all(recorded: Iterator[dict]) -> Iterator[dict]:
         playback = _Playback()
@@ -142,10 +153,10 @@ def rehearse(responses: DataFrame, token: str | None = None) -> DataFrame:
             playback.replies = [Reply(row["http_status"], row["body"]) for row in attempts]
             yield from client.ask(attempts)
 
-    requests = (
-        responses.where(_is_allowed_attempt())
-        .withColumn("body", F.col("body").cast("binary"))
-        .repartition("request_id")
-        .sortWithinPartitions("request_id", "attempt")
-    )
-    return materialize(map_rows(requests, ask_all, SCHEMAS["api_responses"], _ANSWERS_PER_BATCH))
+    allowed = responses.where(_is_allowed_attempt())
+    login_answer = F.when(F.col("endpoint") == LOGIN.path, F.col("body").cast("binary"))
+    requests = allowed.withColumn("body", login_answer).repartition("request_id")
+    in_order = requests.sortWithinPartitions("request_id", "attempt")
+    made = map_rows(in_order, ask_all, "request_id bigint, attempt int", _KEYS_PER_BATCH)
+    retries = allowed.where("attempt > 1").join(materialize(made), made.columns, "left_semi")
+    return materialize(allowed.where("attempt = 1").unionByName(retries))

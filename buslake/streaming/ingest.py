@@ -15,7 +15,7 @@ from buslake.plans import snapshots
 from buslake.plans.catalogues import lines_file
 from buslake.plans.snapshots import Feed
 from buslake.session import side_by_side
-from buslake.sources.service import Service
+from buslake.sources.service import LiveService
 from buslake.storage.batches import FileTable
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import Warehouse
@@ -38,7 +38,7 @@ def for_each_batch(
 
 
 def capture_feeds(
-    service: Service,
+    service: LiveService,
     lake: Lake,
     checkpoint: str,
     lines: DataFrame | None = None,
@@ -46,14 +46,15 @@ def capture_feeds(
 ) -> StreamingQuery:
     """Poll positions and per-line predictions every two minutes, and land the answers.
 
-    A trigger asks for the present state, so polls missed during an outage are not replayed.
+    A trigger makes one poll at one clock time, so polls missed during an outage are not replayed.
+    A poll that the service fails or refuses goes to the quarantine, and the next one is made.
     `lines` defaults to the lake's raw lines file, read anew each time.
     """
 
     def poll(_tick: DataFrame, _batch_id: int) -> None:
-        asked = lines_file(lake) if lines is None else lines
-        positions = partial(snapshots.land_positions, service, lake)
-        predictions = partial(snapshots.land_predictions, service, asked, lake)
+        present, asked = service.for_one_poll(), lines_file(lake) if lines is None else lines
+        positions = partial(snapshots.land_positions, present, lake)
+        predictions = partial(snapshots.land_predictions, present, asked, lake)
         side_by_side(lake.spark, [positions, predictions])
 
     ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

@@ -1,9 +1,9 @@
 """Result tables that follow the feeds and stay exact however late a file arrives.
 
 Without a watermark, Spark's state store would keep every window and session for ever. Here each
-micro-batch is reduced to small pieces of *evidence*, which are stored by day, and only the days
-that the batch touched are summarised again. A batch costs as much as those days, not as much as
-the history. Both writes replace partitions, so a replayed batch changes nothing.
+micro-batch is reduced to small pieces of *evidence*, which are stored by hour, and only the hours
+that the batch touched are summarised again. A batch costs as much as those hours, however long the
+history. Both writes replace partitions, so a replayed batch changes nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from buslake.functions.clock import DAY_SECONDS, MICROS, seconds_between
+from buslake.functions.clock import MICROS, seconds_between
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS, Feed
 from buslake.storage import files
 from buslake.storage.lake import Lake
@@ -28,12 +28,12 @@ def _slot(instant: Column | str, seconds: int, shift_s: Column | int = 0) -> Col
     return F.floor((F.unix_seconds(instant) + shift_s) / seconds)
 
 
-def _day(instant: Column | str, shift_s: Column | int = 0) -> Column:
-    """The UTC date of an instant that has been moved by `shift_s`."""
-    return F.date_from_unix_date(_slot(instant, DAY_SECONDS, shift_s).cast("int"))
+def _hour(instant: Column | str, shift_s: Column | int = 0) -> Column:
+    """The hour since the Unix epoch of an instant that has been moved by `shift_s`."""
+    return _slot(instant, 3600, shift_s)
 
 
-class DailyView(ABC):
+class HourlyView(ABC):
     """A result table in `folder`, beside its evidence and the stream's checkpoint."""
 
     summary_columns: str
@@ -48,11 +48,11 @@ class DailyView(ABC):
 
     @abstractmethod
     def evidence(self, batch: DataFrame) -> DataFrame:
-        """Reduce a batch to what the result needs, with the `day` that each piece bears on."""
+        """Reduce a batch to what the result needs, with the `hour` that each piece bears on."""
 
     @abstractmethod
     def summarise(self, evidence: DataFrame) -> DataFrame:
-        """Turn all the evidence of some days into their `summary_columns` and `day`."""
+        """Turn all the evidence of some hours into their `summary_columns` and `hour`."""
 
     def follow(self, stream: DataFrame, drain: bool = False) -> StreamingQuery:
         """Keep the result current after each batch, resuming where the last run stopped."""
@@ -75,24 +75,21 @@ class DailyView(ABC):
         folder = f"{self.folder}/evidence"
         evidence = self.evidence(batch).withColumn("batch_id", F.lit(batch_id))
         touched = Observation()
-        by_day = evidence.hint("rebalance", "day")
-        noted = by_day.observe(touched, F.collect_set("day").alias("days"))
-        files.replace_partitions(noted, folder, ["day", "batch_id"])
-        if days := [f"{folder}/day={day}" for day in touched.get["days"]]:
+        by_hour = evidence.hint("rebalance", "hour")
+        noted = by_hour.observe(touched, F.collect_set("hour").alias("hours"))
+        files.replace_partitions(noted, folder, ["hour", "batch_id"])
+        if hours := [f"{folder}/hour={hour}" for hour in touched.get["hours"]]:
             reader = self.spark.read.schema(evidence.schema).option("basePath", folder)
-            summary = self.summarise(reader.parquet(*days)).hint("rebalance", "day")
-            files.replace_partitions(summary, f"{self.folder}/days", ["day"])
+            summary = self.summarise(reader.parquet(*hours)).hint("rebalance", "hour")
+            files.replace_partitions(summary, f"{self.folder}/hours", ["hour"])
 
     def read(self) -> DataFrame:
         """The result as of the last batch."""
-        return self._days()
+        schema = StructType.fromDDL(f"{self.summary_columns}, hour bigint")
+        return files.read_parquet(self.spark, f"{self.folder}/hours", schema).drop("hour")
 
-    def _days(self) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.summary_columns}, day date")
-        return files.read_parquet(self.spark, f"{self.folder}/days", schema).drop("day")
 
-
-class LineFleetWindows(DailyView):
+class LineFleetWindows(HourlyView):
     """Readings and vehicles per line in ten-minute windows of fix time, one every five minutes."""
 
     summary_columns = """
@@ -107,12 +104,12 @@ class LineFleetWindows(DailyView):
             .withColumn("window_start", window["start"])
             .groupBy("codigo_linha", "window_start", "prefixo_veiculo")
             .agg(F.count("*").alias("readings"), F.count_if("acessivel").alias("accessible"))
-            .withColumn("day", _day("window_start"))
+            .withColumn("hour", _hour("window_start"))
         )
 
     def summarise(self, evidence: DataFrame) -> DataFrame:
         """The counts of each line and window."""
-        return evidence.groupBy("day", "codigo_linha", "window_start").agg(
+        return evidence.groupBy("hour", "codigo_linha", "window_start").agg(
             F.sum("readings").alias("readings"),
             F.sum("accessible").alias("accessible_readings"),
             F.count_distinct("prefixo_veiculo").alias("vehicles"),
@@ -137,11 +134,11 @@ def _join_spells(spells: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-class VehicleSessions(DailyView):
+class VehicleSessions(HourlyView):
     """The spells in which each vehicle was in service. A late file can extend or join them.
 
-    Sessions are worked out per day. The few that come near midnight may go on beyond it; they are
-    joined across days into a second, small table, which every batch rewrites whole.
+    What is stored is each vehicle's few spells per hour. Reading joins them across hours, so a
+    batch never has to open an hour that it did not touch.
     """
 
     summary_columns = """
@@ -153,7 +150,7 @@ class VehicleSessions(DailyView):
         slot = _slot("captured_at", SESSION_GAP_S).alias("slot")
         return (
             batch.where(F.isnotnull("prefixo_veiculo"))
-            .groupBy(_day("captured_at").alias("day"), "prefixo_veiculo", slot, "codigo_linha")
+            .groupBy(_hour("captured_at").alias("hour"), "prefixo_veiculo", slot, "codigo_linha")
             .agg(
                 F.min("captured_at").alias("started_at"),
                 F.max("captured_at").alias("ended_at"),
@@ -162,25 +159,13 @@ class VehicleSessions(DailyView):
         )
 
     def summarise(self, evidence: DataFrame) -> DataFrame:
-        """Each vehicle's sessions within each day."""
+        """Each vehicle's sessions within each hour."""
         spells = evidence.withColumn("line_codes", F.array_compact(F.array("codigo_linha")))
-        return _join_spells(spells, "day", "prefixo_veiculo")
-
-    @staticmethod
-    def _near_midnight() -> Column:
-        return _day("started_at", -SESSION_GAP_S) != _day("ended_at", SESSION_GAP_S)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch."""
-        super().update(batch, batch_id)
-        overnight = _join_spells(self._days().where(self._near_midnight()), "prefixo_veiculo")
-        files.replace_parquet(overnight, f"{self.folder}/overnight")
+        return _join_spells(spells, "hour", "prefixo_veiculo")
 
     def read(self) -> DataFrame:
         """The sessions as of the last batch."""
-        within_a_day = self._days().where(~self._near_midnight())
-        overnight = files.read_parquet(self.spark, f"{self.folder}/overnight", within_a_day.schema)
-        sessions = within_a_day.union(overnight)
+        sessions = _join_spells(super().read(), "prefixo_veiculo")
         return sessions.withColumn("lines", F.size("line_codes").cast("bigint")).drop("line_codes")
 
 
@@ -208,7 +193,7 @@ def _partner_polls(predicted: DataFrame, seen: DataFrame, keys: list[str], name:
     )
 
 
-class FeedAgreement(DailyView):
+class FeedAgreement(HourlyView):
     """Whether each predicted vehicle also shows in the position feed, and on the same line."""
 
     summary_columns = """
@@ -225,14 +210,14 @@ class FeedAgreement(DailyView):
         return predicted.union(seen)
 
     def evidence(self, batch: DataFrame) -> DataFrame:
-        """The distinct mentions of a vehicle. A position close to midnight bears on both days."""
+        """The distinct mentions of a vehicle. A position near a full hour bears on both hours."""
         reach = F.when(F.col("predicted"), 0).otherwise(PARTNER_WITHIN_S)
-        days = F.array(_day("captured_at", -reach), _day("captured_at", reach))
-        return batch.distinct().withColumn("day", F.explode(F.array_distinct(days)))
+        hours = F.array(_hour("captured_at", -reach), _hour("captured_at", reach))
+        return batch.distinct().withColumn("hour", F.explode(F.array_distinct(hours)))
 
     def summarise(self, evidence: DataFrame) -> DataFrame:
         """The verdict on each predicted vehicle at each poll."""
-        vehicle = ["day", "prefixo_veiculo"]
+        vehicle = ["hour", "prefixo_veiculo"]
         on_line = [*vehicle, "codigo_linha"]
         predicted, seen = evidence.where("predicted"), evidence.where("NOT predicted")
         anywhere = _partner_polls(predicted, seen, vehicle, "partner_polls")

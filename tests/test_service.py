@@ -5,6 +5,7 @@ import json
 from dataclasses import replace
 from email.message import Message
 from functools import partial
+from itertools import count
 from urllib.error import URLError
 from urllib.parse import parse_qs, urlsplit
 from urllib.request import BaseHandler
@@ -118,6 +119,18 @@ def test_capture_polls_the_present_and_does_not_replay_an_outage(spark, lake, tm
     assert rows_of(entries, "entry_no", "codigo_linha") == [(1, 7), (1, 7)]
 
 
+def test_a_refused_login_costs_one_poll_and_each_trigger_has_one_time(spark, lake, tmp_path):
+    service, minutes = FakeService(body=json.dumps({"ps": [stop()]})), count(0, 60)
+    lines = frame(spark, "row_no bigint, cl bigint", [(1, 7)])
+    for token in ("also-made-up", TOKEN):
+        asked = replace(live(spark, service, token), clock=lambda: at(next(minutes)))
+        capture_feeds(asked, lake, f"{tmp_path}/checkpoint", lines, drain=True).awaitTermination()
+    for feed in (POSITIONS, PREDICTIONS):
+        assert rows_of(feed.raw(lake).read(), "captured_at") == [(at(60),)]
+        refused = rows_of(lake.quarantine(feed.dataset, "raw").read(), "source", "reason")
+        assert refused == [(f"{feed.file_prefix}_20241028_1200.json", "http_error")]
+
+
 def test_rehearsal_makes_only_the_attempts_that_the_policy_allows(spark):
     recorded = [
         answer(request, endpoint, body, status, attempt=attempt)
@@ -132,6 +145,7 @@ def test_rehearsal_makes_only_the_attempts_that_the_policy_allows(spark):
     made = rehearse(frame(spark, "api_responses", reversed(recorded)))
     expected = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1), (4, 1)]
     assert rows_of(made, "request_id", "attempt") == expected
+    assert rows_of(made.select("body").distinct()) == [("false",), ("{}",)]
 
 
 def test_workbook_download_skips_months_that_are_not_published(spark):

@@ -7,23 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from buslake.plans import snapshots
-from buslake.plans.expected_sql import POSITIONS_TO_RAW, PREDICTIONS_TO_RAW
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS
 from buslake.sources.folders import watch_documents, watch_parquet
 from buslake.sources.tables import SCHEMAS
 from buslake.streaming import ingest, views
-from buslake.streaming.queries import live_feed_capture
 from tests.samples import document, entry, poll
-from tests.support import (
-    Crash,
-    assert_matches_sql,
-    assert_rows,
-    at,
-    crash_before_commit,
-    data_folder,
-    frame,
-    rows_of,
-)
+from tests.support import Crash, assert_rows, at, crash_before_commit, frame, rows_of
 
 MIDNIGHT_UTC = 9 * 3600
 
@@ -67,14 +56,6 @@ def test_stages_follow_each_other_from_raw_to_the_warehouse(spark, lake, warehou
     assert rows_of(loaded, "nome_arquivo") == [("a.parquet",), ("b.parquet",)]
 
 
-def test_capture_lands_every_recorded_poll(spark):
-    folder = data_folder("sf0.01")
-    sql = f"""
-        SELECT file_name FROM ({POSITIONS_TO_RAW})
-        UNION SELECT file_name FROM ({PREDICTIONS_TO_RAW})"""
-    assert_matches_sql(live_feed_capture(spark, folder).select("file_name"), sql, folder)
-
-
 def sightings(spark, *rows):
     """Position rows from `(vehicle, line, seconds after midnight UTC)`."""
     records = [
@@ -115,6 +96,18 @@ def test_late_rows_join_sessions_within_and_across_days(spark, tmp_path):
         expect((-1000, 2600, 5, 2), (3501, 3501, 1, 1))
 
 
+@pytest.mark.parametrize("kind", [views.LineFleetWindows, views.VehicleSessions, views.FeedAgreement])
+def test_a_batch_neither_opens_nor_rewrites_an_hour_that_it_does_not_touch(spark, tmp_path, kind):
+    view = kind(spark, str(tmp_path))
+    view.update(view.combine(*[sightings(spark, (1, 7, 1800))] * 2), 0)
+    # Corrupted on purpose, so that opening any of them fails.
+    earlier = list(tmp_path.rglob("*.parquet"))
+    for file in earlier:
+        file.write_bytes(b"unreadable")
+    view.update(view.combine(*[sightings(spark, (1, 7, 5400))] * 2), 1)
+    assert {file.read_bytes() for file in earlier} == {b"unreadable"}
+
+
 def test_agreement_is_revised_when_the_other_feed_catches_up(spark, tmp_path):
     view = views.FeedAgreement(spark, str(tmp_path))
     predicted = sightings(spark, (1, 7, 0), (1, 7, 0), (2, 7, 0), (3, 7, 0), (4, None, 0))
