@@ -70,24 +70,7 @@ LINE_SPEED_BY_HOUR = f"""
     FROM steps WHERE codigo_linha = line0 AND s <= 600 AND m / s * 3.6 <= 120
     GROUP BY 1, 2 WINDOW line AS (PARTITION BY codigo_linha)"""
 
-VEHICLE_TRIPS = f"""
-    WITH fixes AS (
-        SELECT prefixo_veiculo, horario_localizacao AS t, min(codigo_linha) AS codigo_linha
-        FROM vehicle_positions WHERE {_IN_SERVICE} AND t IS NOT NULL GROUP BY 1, 2),
-    marked AS (
-        SELECT *, coalesce(codigo_linha <> lag(codigo_linha) OVER w
-            OR {seconds("lag(t) OVER w", "t")} > 600, true) AS starts
-        FROM fixes WINDOW w AS (PARTITION BY prefixo_veiculo ORDER BY t)),
-    trips AS (
-        SELECT prefixo_veiculo, trip_no, codigo_linha, min(t) AS started_at, max(t) AS ended_at,
-            count(*) AS fixes
-        FROM (
-            SELECT *, sum(starts::INTEGER) OVER (PARTITION BY prefixo_veiculo ORDER BY t)::INTEGER
-                AS trip_no
-            FROM marked)
-        GROUP BY ALL)
-    SELECT *, {seconds("lag(ended_at) OVER w", "started_at")} AS pause_seconds
-    FROM trips WINDOW w AS (PARTITION BY prefixo_veiculo ORDER BY trip_no)"""
+VEHICLE_TRIPS = rules.TRIPS
 
 BUS_BUNCHING = f"""
     WITH sightings AS (

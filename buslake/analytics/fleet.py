@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from buslake.functions import clock, geo
 from buslake.operators.fixes import (
-    FIX_KEY,
     MAX_SPEED_KMH,
     PREVIOUS,
     VEHICLE,
@@ -17,7 +16,7 @@ from buslake.operators.fixes import (
 from buslake.operators.graph import connected_components
 from buslake.operators.proximity import count_with_neighbour
 from buslake.operators.skew import join_summary
-from buslake.operators.trips import with_trip_numbers
+from buslake.operators.trips import trip_fixes
 from buslake.session import materialize
 
 BUNCHING_M = 200
@@ -134,15 +133,9 @@ def speed_by_hour(positions: DataFrame) -> DataFrame:
 
 def trips(positions: DataFrame) -> DataFrame:
     """Each vehicle's unbroken runs on a line, with the pause before each."""
-    fixes = (
-        _in_service(positions)
-        .where(F.isnotnull("horario_localizacao"))
-        .groupBy(FIX_KEY)
-        .agg(F.min("codigo_linha").alias("codigo_linha"))
-    )
     pause = clock.seconds_between(F.min("previous_fix_at"), F.min("horario_localizacao"))
     return (
-        with_trip_numbers(fixes)
+        trip_fixes(positions)
         .groupBy("prefixo_veiculo", "trip_no", "codigo_linha")
         .agg(
             F.min("horario_localizacao").alias("started_at"),

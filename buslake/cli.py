@@ -17,23 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buslake.analytics import queries as analytics_queries
 from buslake.models import queries as model_queries
-from buslake.plans import chains, snapshots
+from buslake.plans import chains, loose_files, snapshots
 from buslake.plans import queries as plan_queries
 from buslake.plans.compaction import compact_refined
 from buslake.plans.gtfs import ingest_feed
 from buslake.plans.ridership import fetch_workbooks
 from buslake.plans.todos import load_completed_titles
+from buslake.quality import listings
 from buslake.quality import queries as quality_queries
 from buslake.session import build_session
 from buslake.sources.client import HttpTransport
 from buslake.sources.folders import read_monthly_files, read_text_lines, watch_documents
 from buslake.sources.service import LiveService, RecordedService, Service
-from buslake.sources.tables import read_table, read_to_decode
+from buslake.sources.tables import read_table
 from buslake.storage.jdbc import JdbcWarehouse
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import ParquetWarehouse, Warehouse
 from buslake.streaming import ingest, views
-from buslake.streaming import queries as stream_queries
 
 FEEDS = {"positions": snapshots.POSITIONS, "predictions": snapshots.PREDICTIONS}
 VIEWS = {
@@ -45,7 +45,7 @@ VIEWS = {
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of `(spark, sf_dir)` in the packages' `queries` modules."""
-    modules = (plan_queries, stream_queries, quality_queries, analytics_queries, model_queries)
+    modules = (plan_queries, quality_queries, analytics_queries, model_queries)
     return {
         name: function
         for module in modules
@@ -67,7 +67,7 @@ def _ridership_files(spark: SparkSession, args: Namespace) -> DataFrame | None:
     if args.workbooks:
         folders = spark.createDataFrame([(name,) for name in args.folders], "folder string")
         return fetch_workbooks(folders, args.years, args.workbooks)
-    return read_to_decode(spark, args.tables, "ridership_files") if args.tables else None
+    return read_table(spark, args.tables, "ridership_files") if args.tables else None
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -125,6 +125,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_refined(FEEDS[args.feed], Lake.under(spark, args.lake), args.days).show(len(args.days))
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    loose_files.import_raw_folder(args.folder, Lake.under(spark, args.lake))
+
+
+def _list(spark: SparkSession, args: Namespace) -> None:
+    listings.inventory(loose_files.store_listing(args.root, Lake.under(spark, args.lake))).show()
+
+
 def _gtfs(spark: SparkSession, args: Namespace) -> None:
     ingest_feed(read_text_lines(spark, args.folder), Lake.under(spark, args.lake))
 
@@ -181,6 +189,14 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("days", nargs="+", type=date.fromisoformat, help="local dates")
     compact.set_defaults(command=_compact)
 
+    take_over = commands.add_parser("import", parents=[lake], help="take in loose JSON polls")
+    take_over.add_argument("folder", help="raw layer with a folder per feed and a file per poll")
+    take_over.set_defaults(command=_import)
+
+    listing = commands.add_parser("list", parents=[lake], help="store a listing for the audits")
+    listing.add_argument("root", help="folder above the layers to list")
+    listing.set_defaults(command=_list)
+
     gtfs = commands.add_parser("gtfs", parents=[lake], help="land and type the static feed")
     gtfs.add_argument("folder", help="folder of the feed's text files")
     gtfs.set_defaults(command=_gtfs)

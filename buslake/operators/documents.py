@@ -65,7 +65,7 @@ def parse_bodies(rows: DataFrame, shape: str) -> DataFrame:
 
 
 def by_poll(answers: DataFrame) -> GroupedData:
-    """Group answers by `file_name`. An hour's polls share a task, and so a file in the raw layer."""
+    """Group answers by `file_name`. An hour's polls share a task, and so a raw file."""
     hour = F.regexp_replace("file_name", r"..\.json\z", "")
     return answers.withColumn("hour", hour).repartition("hour").groupBy("hour", "file_name")
 

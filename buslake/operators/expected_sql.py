@@ -55,12 +55,14 @@ def typed(value: str, key: str, kind: str) -> str:
         return text
     if kind == "TIME":
         return f"(CASE WHEN {is_clock(text)} THEN {text} || ':00' END)"
-    instant = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
+    instant = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
     fits = {
         "BOOLEAN": f"{json_type} = 'BOOLEAN'",
         "DOUBLE": f"{json_type} IN ('DOUBLE', 'BIGINT', 'UBIGINT')",
         "TIMESTAMPTZ": f"regexp_full_match({text}, '{instant}')",
     }.get(kind, f"regexp_full_match({text}, '-?[0-9]+')")
+    if kind == "TIMESTAMPTZ":
+        text = rf"regexp_replace({text}, '(T..:..)([Z+-])', '\1:00\2')"
     return f"(CASE WHEN {fits} THEN try_cast({text} AS {kind}) END)"
 
 
@@ -241,3 +243,24 @@ def compact_date(text: str) -> str:
     """A real yyyyMMdd date, or null."""
     return rf"""(CASE WHEN regexp_full_match({text}, '\d{{8}}')
         THEN try_strptime({text}, '%Y%m%d')::DATE END)"""
+
+TRIPS = f"""
+    WITH fixes AS (
+        SELECT prefixo_veiculo, horario_localizacao AS t, min(codigo_linha) AS codigo_linha
+        FROM vehicle_positions
+        WHERE codigo_linha IS NOT NULL AND prefixo_veiculo IS NOT NULL AND t IS NOT NULL
+        GROUP BY 1, 2),
+    marked AS (
+        SELECT *, coalesce(codigo_linha <> lag(codigo_linha) OVER w
+            OR {seconds("lag(t) OVER w", "t")} > 600, true) AS starts
+        FROM fixes WINDOW w AS (PARTITION BY prefixo_veiculo ORDER BY t)),
+    trips AS (
+        SELECT prefixo_veiculo, trip_no, codigo_linha, min(t) AS started_at, max(t) AS ended_at,
+            count(*) AS fixes
+        FROM (
+            SELECT *, sum(starts::INTEGER) OVER (PARTITION BY prefixo_veiculo ORDER BY t)::INTEGER
+                AS trip_no
+            FROM marked)
+        GROUP BY ALL)
+    SELECT *, {seconds("lag(ended_at) OVER w", "started_at")} AS pause_seconds
+    FROM trips WINDOW w AS (PARTITION BY prefixo_veiculo ORDER BY trip_no)"""

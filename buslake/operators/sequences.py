@@ -6,13 +6,14 @@ neighbouring slice as context, so a window over one slice sees all that lies wit
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buslake.functions.clock import MICROS, seconds_between
 
 # A slice is this many times as long as the reach, so one row in so many is copied.
 _SLICE_REACHES = 6
+_HOUR_S = 3600
 
 
 def _sliced(rows: DataFrame, micros: Column, within_s: int) -> DataFrame:
@@ -68,3 +69,49 @@ def with_next_event(
         .where(F.isnull("_event") & ~F.col("_is_context"))
         .select(*probes.columns, F.when(ahead <= within_s, ahead).alias("seconds_ahead"))
     )
+
+
+def _in_hours(
+    rows: DataFrame, keys: Sequence[str], time: str
+) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """The rows with their `_hour`, a window within a key's hour, and one over the key's hours."""
+    return (
+        rows.withColumn("_hour", F.floor(F.unix_seconds(time) / _HOUR_S)),
+        Window.partitionBy(*keys, "_hour").orderBy(time),
+        Window.partitionBy(*keys).orderBy("_hour"),
+    )
+
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], time: str, carry: Sequence[str]
+) -> DataFrame:
+    """Add `previous` and `next`: `time` and `carry` of the key's adjacent rows, however far away.
+
+    Times must be distinct within a key. Only each hour's first and last row meet in one task.
+    """
+    hourly, within, across = _in_hours(rows, keys, time)
+    row = F.struct(time, *carry)
+    edges = hourly.groupBy(*keys, "_hour").agg(
+        F.lag(F.max(row)).over(across).alias("_before"),
+        F.lead(F.min(row)).over(across).alias("_after"),
+    )
+    adjacent = {"previous": F.lag(row).over(within), "next": F.lead(row).over(within)}
+    inner = hourly.withColumns(adjacent)
+    return inner.join(edges, [*keys, "_hour"]).select(
+        *rows.columns,
+        F.coalesce("previous", "_before").alias("previous"),
+        F.coalesce("next", "_after").alias("next"),
+    )
+
+
+def with_running_count(
+    rows: DataFrame, keys: Sequence[str], time: str, condition: Column, name: str
+) -> DataFrame:
+    """Add how many of the key's rows up to this one meet the condition, counted hour by hour."""
+    hourly, within, across = _in_hours(rows, keys, time)
+    counted = hourly.withColumn(name, F.count_if(condition).over(within))
+    earlier = counted.groupBy(*keys, "_hour").agg(
+        (F.sum(F.max(name)).over(across) - F.max(name)).alias("_earlier")
+    )
+    total = (F.col("_earlier") + F.col(name)).alias(name)
+    return counted.join(earlier, [*keys, "_hour"]).select(*rows.columns, total)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buslake.operators.fixes import MAX_GAP_S
+from buslake.operators.fixes import FIX_KEY, MAX_GAP_S
 from buslake.operators.sequences import with_previous
 
 _SLICE = ["prefixo_veiculo", "slice"]
@@ -37,3 +37,9 @@ def with_trip_numbers(fixes: DataFrame) -> DataFrame:
         (F.col("earlier_starts") + F.col("starts")).cast("int").alias("trip_no"),
         F.coalesce("fix_before", "earlier_fix").alias("previous_fix_at"),
     )
+
+
+def trip_fixes(positions: DataFrame) -> DataFrame:
+    """Each vehicle's distinct fix times in service, with the lowest line and the trip's number."""
+    in_service = positions.dropna(subset=[*FIX_KEY, "codigo_linha"]).groupBy(FIX_KEY)
+    return with_trip_numbers(in_service.agg(F.min("codigo_linha").alias("codigo_linha")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buslake.operators import catalogues, screening
 from buslake.operators.screening import Field
-from buslake.plans.stages import StageReport, report, set_aside
+from buslake.plans.stages import StageReport, repeats, report, set_aside, stage
 from buslake.session import cached
 from buslake.sources import client
 from buslake.sources.service import Service
@@ -84,19 +84,17 @@ def land_records(catalogue: Catalogue, records: DataFrame, lake: Lake) -> int:
 
 
 def _land_answers(
-    catalogue: Catalogue,
-    screened: DataFrame,
-    to_records: Callable[[DataFrame], DataFrame],
-    lake: Lake,
-) -> StageReport:
+    catalogue: Catalogue, screened: DataFrame, records: DataFrame, lake: Lake
+) -> tuple[int, int, int]:
+    """Land the records made of screened answers; return the rows read, rejected and written."""
     quarantine = lake.quarantine(catalogue.dataset, "raw")
     read, rejected = set_aside(screened, quarantine, F.lit("service"))
     if read == rejected and catalogue.has_records(lake):
         raise EmptyAnswerError(f"no usable record for {catalogue.dataset}")
-    kept = land_records(catalogue, to_records(screened), lake)
-    return report(catalogue.dataset, "raw", read, kept, rejected)
+    return read, rejected, land_records(catalogue, records, lake)
 
 
+@stage
 def land_sweep(
     catalogue: Catalogue, endpoint: client.Endpoint, service: Service, lake: Lake
 ) -> StageReport:
@@ -105,43 +103,51 @@ def land_sweep(
     with cached(catalogues.search_hits(service.ask(endpoint), keys)) as hits:
         per_term = hits.groupBy("search_term").agg(F.count_if(F.isnull("reason")).alias("hits"))
         lake.publish(f"{catalogue.dataset}-hits", per_term)
-        return _land_answers(
-            catalogue, hits, lambda found: catalogues.distinct_records(found, keys), lake
-        )
+        records = catalogues.distinct_records(hits, keys)
+        read, rejected, kept = _land_answers(catalogue, hits, records, lake)
+        skipped = repeats(screening.accepted(hits).select(*keys))
+    return report(catalogue.dataset, "raw", read, kept, rejected, skipped)
 
 
+@stage
 def land_line_stops(service: Service, lines: DataFrame, lake: Lake) -> StageReport:
     """Ask for the stops of every line, and land them once per row of the lines file."""
     with cached(catalogues.stops_by_line(service.ask(client.STOPS_OF_LINE, lines))) as stops:
-        return _land_answers(
-            LINE_STOPS, stops, lambda found: catalogues.line_stop_records(lines, found), lake
-        )
+        records = catalogues.line_stop_records(lines, stops)
+        read, rejected, written = _land_answers(LINE_STOPS, stops, records, lake)
+        landed = LINE_STOPS.raw(lake).select(F.col("codigo_linha").cast("bigint"))
+        kept = screening.accepted(stops).join(landed, "codigo_linha", "left_semi").count()
+    return report(LINE_STOPS.dataset, "raw", read, kept, rejected, written=written)
 
 
+@stage
 def trust(catalogue: Catalogue, lake: Lake) -> StageReport:
     """Replace the trusted rows with the typed raw file, setting unfit records aside."""
     raw = catalogue.raw(lake).select(screening.sources_of(catalogue.fields))
     with cached(screening.conform(raw, catalogue.fields)) as screened:
         quarantine = lake.quarantine(catalogue.dataset, "trusted")
         read, rejected = set_aside(screened, quarantine, F.lit("raw file"))
-        rows = screening.accepted(screened)
-        kept = files.replace_parquet(
-            rows.distinct() if catalogue.distinct else rows, f"{lake.trusted}/{catalogue.dataset}"
-        )
-    return report(catalogue.dataset, "trusted", read, kept, rejected)
+        rows, skipped = screening.accepted(screened), 0
+        if catalogue.distinct:
+            rows, skipped = rows.distinct(), repeats(rows)
+        kept = files.replace_parquet(rows, f"{lake.trusted}/{catalogue.dataset}")
+    return report(catalogue.dataset, "trusted", read, kept, rejected, skipped)
 
 
+@stage
 def refine(catalogue: Catalogue, lake: Lake) -> StageReport:
     """Replace the refined rows from the trusted ones."""
-    rows = catalogue.refine(catalogue.trusted(lake))
-    kept = files.replace_parquet(rows, f"{lake.refined}/{catalogue.dataset}")
-    return report(catalogue.dataset, "refined", kept, kept)
+    rows = catalogue.trusted(lake)
+    kept = files.replace_parquet(catalogue.refine(rows), f"{lake.refined}/{catalogue.dataset}")
+    return report(catalogue.dataset, "refined", rows.count(), kept)
 
 
+@stage
 def load(catalogue: Catalogue, lake: Lake, warehouse: Warehouse) -> StageReport:
     """Replace the warehouse table's rows with the refined ones, all or nothing."""
-    kept = warehouse.load(catalogue.table, catalogue.refined(lake))
-    return report(catalogue.dataset, "warehouse", kept, kept)
+    rows = catalogue.refined(lake)
+    kept = warehouse.load(catalogue.table, rows)
+    return report(catalogue.dataset, "warehouse", rows.count(), kept)
 
 
 def _carry_on(catalogue: Catalogue, lake: Lake, warehouse: Warehouse) -> list[StageReport]:

@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from buslake.plans import catalogues, ridership, snapshots
-from buslake.plans.stages import StageReport
-from buslake.session import side_by_side
+from buslake.plans.stages import StageReport, run_together
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
 from buslake.storage.lake import Lake
@@ -33,8 +32,8 @@ def run_chains(
     """Run all chains, or `only` the named ones, and return the report of every stage.
 
     Lines go first, because line stops and predictions read the raw lines file. The other five do
-    not depend on one another and run side by side. A stage that fails raises, and nothing that
-    depends on it runs.
+    not depend on one another and run side by side. A stage that fails raises, and after it no
+    stage of any chain starts.
     """
     jobs = {
         "lines": (catalogues.refresh_lines, service),
@@ -51,7 +50,7 @@ def run_chains(
 
     def run(names: Collection[str]) -> list[StageReport]:
         chains = [partial(*jobs[name], lake, warehouse) for name in names if name in only]
-        return [stage for reports in side_by_side(lake.spark, chains) for stage in reports]
+        return run_together(lake.spark, chains)
 
     first, *others = CHAINS
     return run([first]) + run(others)

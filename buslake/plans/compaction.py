@@ -1,17 +1,23 @@
-"""Rewriting a feed's many small files, one per poll, into a few large ones per day."""
+"""Rewriting a feed's many small files, one per poll, into a few large ones per day.
+
+The days are rewritten out of sight and counted before any is swapped in. Their old files move to
+the table's `_compaction` folder, where a retention rule can take them.
+"""
 
 import math
+import posixpath
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from buslake.functions import clock
 from buslake.plans.snapshots import DAY, Feed
 from buslake.session import materialize
 from buslake.storage import files
+from buslake.storage.batches import AppendTable, CommitLog
 from buslake.storage.lake import Lake
 
 ROWS_PER_FILE = 4_000_000
@@ -34,15 +40,18 @@ def _arranged(rows: DataFrame, days: list[Row], rows_per_file: int) -> DataFrame
     per_core = sum(day.rows for day in days) / spark.sparkContext.defaultParallelism
     size = min(rows_per_file, max(per_core, _LEAST_ROWS_PER_FILE))
     counts = [min(day.polls, math.ceil(day.rows / size)) for day in days]
-    plan = pd.DataFrame({"day": [day.day for day in days], "files": counts})
+    plan = pd.DataFrame([(day.day, day.last_batch) for day in days], columns=["day", "batch_no"])
+    plan["files"] = counts
     plan["first_file"] = plan["files"].cumsum() - plan["files"]
-    calendar = F.broadcast(spark.createDataFrame(plan, "day string, files int, first_file int"))
+    schema = "day string, batch_no bigint, files int, first_file int"
+    calendar = F.broadcast(spark.createDataFrame(plan, schema))
     file_no = F.col("first_file") + F.pmod(F.hash(*rows.columns), "files")
     return (
-        rows.join(calendar, _iso_day() == calendar["day"])
+        rows.drop("batch_no")
+        .join(calendar, _iso_day() == calendar["day"])
         .repartitionById(max(sum(counts), 1), file_no)
         .select(rows.columns)
-        .sortWithinPartitions(*DAY, "captured_at")
+        .sortWithinPartitions(*DAY, "batch_no", "captured_at")
     )
 
 
@@ -61,37 +70,53 @@ def _describe(written: DataFrame) -> DataFrame:
     )
 
 
-def compact_days(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Replace the local days that the rows cover in `folder`, and describe them as read back.
+def _batch_no(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
-    Rows keep every column, including the `nome_arquivo` that loads depend on. One task writes
-    each file. Rows are dealt to a day's files by hash, so neither a busy day nor one huge poll
-    falls to a single task.
-    """
-    values = clock.partition_values("captured_at")
-    dated = rows.withColumns({name: values[name] for name in DAY if name not in rows.columns})
-    polls = dated.groupBy(_iso_day().alias("day"), "nome_arquivo").count()
-    # One row per calendar day.
-    per_day = polls.groupBy("day").agg(F.count("*").alias("polls"), F.sum("count").alias("rows"))
-    days = per_day.collect()
-    files.replace_partitions(_arranged(dated, days, rows_per_file), folder, DAY)
-
-    expected = {day.day: day.rows for day in days}
-    stored = rows.sparkSession.read.schema(dated.schema).parquet(folder)
-    summary = materialize(_describe(stored.where(_iso_day().isin(list(expected)))))
-    found = dict(summary.select(_iso_day(), "row_count").collect())
-    if wrong := sorted(day for day in expected if found.get(day) != expected[day]):
-        raise CompactionError(f"row counts differ after compacting {', '.join(wrong)}")
-    return summary
+
+def _run_folder(table: AppendTable, run: int, part: str) -> str:
+    return f"{table.folder}/_compaction/runs/{run}/{part}"
 
 
-def compact_refined(feed: Feed, lake: Lake, days: Sequence[date]) -> DataFrame:
-    """Compact past days of a feed's refined layer, while nothing else writes to those days.
+def _swap_days(table: AppendTable, run: int) -> None:
+    """Put each rewritten day in place of the batches that it holds. Later batches stay."""
+    spark, staged = table.spark, _run_folder(table, run, "new")
+    for rewritten in files.matching(spark, staged, "*=*/*=*/*=*/batch_no=*"):
+        day = posixpath.dirname(rewritten)
+        live, old = f"{table.folder}/{day}", _run_folder(table, run, f"old/{day}")
+        if not files.exists(spark, old):
+            files.move(spark, live, old)
+        for batch in files.matching(spark, old, "batch_no=*"):
+            if _batch_no(batch) > _batch_no(rewritten):
+                files.move(spark, f"{old}/{batch}", f"{live}/{batch}")
+        files.move(spark, f"{staged}/{rewritten}", f"{table.folder}/{rewritten}")
 
-    The rows come from trusted, which holds the same ones. A run that dies while swapping a day
-    therefore loses nothing, and is repaired by running it again.
+
+def compact_refined(
+    feed: Feed, lake: Lake, days: Sequence[date] | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Compact the given local days of a feed's refined layer, or all, and describe them as written.
+
+    Rows keep every column, including the `nome_arquivo` that loads depend on, and are filed under
+    their day's last batch. They are dealt to a day's files by hash, so neither a busy day nor one
+    huge poll falls to a single task. If a count differs, nothing is swapped. A run that dies while
+    swapping is finished by the next one.
     """
-    refined = feed.refined(lake)
-    trusted = feed.trusted(lake).read([f"{day:ano=%Y/mes=%m/dia=%d}" for day in set(days)])
-    promoted = refined.files().select("nome_arquivo", "batch_no")
-    return compact_days(trusted.drop("batch_no").join(promoted, "nome_arquivo"), refined.folder)
+    table = feed.refined(lake)
+    wanted = [""] if days is None else [f"{day:ano=%Y/mes=%m/dia=%d}" for day in set(days)]
+    log = CommitLog(lake.spark, f"{table.folder}/_compaction", partial(_swap_days, table))
+    with log.batch() as run:
+        rows, staged = table.read(wanted), _run_folder(table, run, "new")
+        per_day = rows.groupBy(_iso_day().alias("day")).agg(
+            F.count_distinct("nome_arquivo").alias("polls"),
+            F.count("*").alias("rows"),
+            F.max("batch_no").alias("last_batch"),
+        )
+        calendar = per_day.collect()
+        arranged = _arranged(rows, calendar, rows_per_file)
+        arranged.write.parquet(staged, partitionBy=[*DAY, "batch_no"])
+        summary = materialize(_describe(lake.spark.read.schema(table.schema).parquet(staged)))
+        found = dict(summary.select(_iso_day(), "row_count").collect())
+        if wrong := sorted(day.day for day in calendar if found.get(day.day) != day.rows):
+            raise CompactionError(f"row counts differ after compacting {', '.join(wrong)}")
+    return summary

@@ -223,3 +223,57 @@ GTFS_FEED_INGEST = f"""
     {_feed_file("agency.txt", _AGENCIES)}
     UNION ALL BY NAME {CALENDAR}
     UNION ALL BY NAME {_feed_file("fare_attributes.txt", _FARES)}"""
+
+
+def _too_fast(side: str) -> str:
+    metres = rules.metres(f"{side}(y) OVER w", f"{side}(x) OVER w", "y", "x")
+    return f"{metres} * 3.6 / abs({rules.seconds(f'{side}(t) OVER w', 't')}) > 120"
+
+
+CLEAN_VEHICLE_TRACKS = f"""
+    WITH reports AS (
+        SELECT prefixo_veiculo, horario_localizacao AS t, codigo_linha, latitude_veiculo AS y,
+            longitude_veiculo AS x, captured_at, feed
+        FROM (
+            SELECT *, 'positions' AS feed FROM vehicle_positions
+            UNION ALL BY NAME SELECT *, 'predictions' AS feed FROM arrival_predictions)
+        WHERE {rules.located()} AND prefixo_veiculo IS NOT NULL AND t <= captured_at),
+    fixes AS (
+        SELECT *, if(count(DISTINCT feed) OVER fix = 2, 'both', feed) AS feeds FROM reports
+        WINDOW fix AS (PARTITION BY prefixo_veiculo, t)
+        QUALIFY row_number() OVER (fix ORDER BY captured_at, y, x, codigo_linha NULLS LAST) = 1)
+    SELECT prefixo_veiculo, t AS horario_localizacao, codigo_linha, y AS latitude_veiculo,
+        x AS longitude_veiculo, captured_at AS first_seen, feeds
+    FROM fixes WINDOW w AS (PARTITION BY prefixo_veiculo ORDER BY t)
+    QUALIFY NOT coalesce({_too_fast("lag")} AND {_too_fast("lead")}, false)"""
+
+
+def _service_time(instant: str) -> str:
+    noon = "timezone('America/Sao_Paulo', service_date + INTERVAL 12 HOUR)"
+    since = f"(floor({rules.seconds(noon, instant)})::BIGINT + 43200)"
+    return f"printf('%02d:%02d:%02d', {since} // 3600, {since} // 60 % 60, {since} % 60)"
+
+
+_TO_STOP = rules.metres("latitude_veiculo", "longitude_veiculo", "latitude", "longitude")
+
+OBSERVED_TIMETABLE_EXPORT = f"""
+    WITH sightings AS (
+        SELECT prefixo_veiculo || '-' || trip_no AS trip_id, codigo_linha AS route_id,
+            horario_localizacao AS t,
+            first(codigo_parada ORDER BY {_TO_STOP}, codigo_parada) AS stop_id
+        FROM ({rules.TRIPS})
+        JOIN (FROM vehicle_positions WHERE {rules.located()}) USING (prefixo_veiculo, codigo_linha)
+        JOIN (FROM line_stops WHERE {rules.located("latitude", "longitude")}) USING (codigo_linha)
+        WHERE t BETWEEN started_at AND ended_at AND codigo_parada IS NOT NULL AND {_TO_STOP} <= 100
+        GROUP BY ALL),
+    marked AS (
+        SELECT *, stop_id IS DISTINCT FROM lag(stop_id) OVER w AS arrives,
+            {local("min(t) OVER w")}::DATE AS service_date
+        FROM sightings WINDOW w AS (PARTITION BY trip_id ORDER BY t)),
+    numbered AS (
+        SELECT *, sum(arrives::INTEGER) OVER (PARTITION BY trip_id ORDER BY t)::INTEGER
+            AS stop_sequence
+        FROM marked QUALIFY sum(arrives::INTEGER) OVER (PARTITION BY trip_id) >= 2)
+    SELECT trip_id, stop_sequence, route_id, stop_id, service_date,
+        {_service_time("min(t)")} AS arrival_time, {_service_time("max(t)")} AS departure_time
+    FROM numbered GROUP BY 1, 2, 3, 4, 5"""

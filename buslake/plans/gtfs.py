@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buslake.operators import gtfs, screening
-from buslake.plans.stages import StageReport, report, set_aside
+from buslake.plans.stages import StageReport, repeats, report, set_aside
 from buslake.session import cached, side_by_side
 from buslake.storage import files
 from buslake.storage.lake import Lake
@@ -21,9 +21,9 @@ def _typed_folder(lake: Lake, file_name: str) -> str:
 def _trust(lines: DataFrame, file_name: str, lake: Lake) -> StageReport:
     with cached(gtfs.screen_file(lines, file_name)) as screened:
         read, rejected = set_aside(screened, lake.quarantine(DATASET, file_name), "file_name")
-        typed = screening.accepted(screened).distinct()
-        kept = files.replace_parquet(typed, _typed_folder(lake, file_name))
-    return report(f"{DATASET}/{file_name}", "trusted", read, kept, rejected)
+        typed = screening.accepted(screened)
+        kept = files.replace_parquet(typed.distinct(), _typed_folder(lake, file_name))
+        return report(f"{DATASET}/{file_name}", "trusted", read, kept, rejected, repeats(typed))
 
 
 def ingest_feed(lines: DataFrame, lake: Lake) -> list[StageReport]:
@@ -32,7 +32,7 @@ def ingest_feed(lines: DataFrame, lake: Lake) -> list[StageReport]:
     in_order = known.orderBy("file_name", "line_no").select("line_text", "file_name")
     landed = files.replace_partitions(in_order, f"{lake.raw}/{DATASET}", ["file_name"], "text")
     typing = [partial(_trust, lines, file_name, lake) for file_name in gtfs.LAYOUTS]
-    return [report(DATASET, "raw", landed, landed), *side_by_side(lake.spark, typing)]
+    return [report(DATASET, "raw", known.count(), landed), *side_by_side(lake.spark, typing)]
 
 
 def read_feed(lake: Lake) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from buslake.functions import clock
 from buslake.operators.fixes import timed_fixes
-from buslake.session import materialize
+from buslake.session import scratch_folder
+from buslake.storage import files
 from buslake.storage.batches import VersionedTable
 from buslake.storage.lake import Lake
 
@@ -48,9 +49,11 @@ def merge_batch(positions: DataFrame, lake: Lake) -> int:
 def merge_by_day(positions: DataFrame, lake: Lake) -> None:
     """Upsert a backlog one local day at a time, which leaves a version of the map for each day.
 
-    The backlog is scanned once; the merges read only each day's newest fix per vehicle.
+    The backlog is scanned once; each merge opens only its own day's newest fix per vehicle.
     """
     dated = timed_fixes(positions).withColumn("day", clock.local_date("captured_at"))
-    daily = materialize(_newest(dated, "day", "prefixo_veiculo"))
-    for (day,) in sorted(daily.select("day").distinct().collect()):
-        merge_batch(daily.where(F.col("day") == day), lake)
+    daily, folder = _newest(dated, "day", "prefixo_veiculo"), scratch_folder(lake.spark, "daily")
+    daily.hint("rebalance", "day").write.parquet(folder, partitionBy="day")
+    reader = lake.spark.read.schema(daily.drop("day").schema)
+    for day in sorted(files.matching(lake.spark, folder, "day=*")):
+        merge_batch(reader.parquet(f"{folder}/{day}"), lake)

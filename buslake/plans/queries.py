@@ -20,13 +20,15 @@ from buslake.plans import (
     live_map,
     ridership,
     snapshots,
+    timetable,
     todos,
+    tracks,
 )
 from buslake.plans.catalogues import Catalogue
-from buslake.session import materialize
+from buslake.session import materialize, scratch_folder
 from buslake.sources import client, sheets
 from buslake.sources.service import RecordedService
-from buslake.sources.tables import read_table, read_to_decode
+from buslake.sources.tables import read_table, read_tables
 from buslake.storage import warehouse as tables
 from buslake.storage.lake import Lake
 from buslake.storage.warehouse import ParquetWarehouse, Table, Warehouse
@@ -37,7 +39,7 @@ def _recording(spark: SparkSession, sf_dir: str) -> RecordedService:
 
 
 def _ridership_files(spark: SparkSession, sf_dir: str, extension: str) -> DataFrame:
-    files = read_to_decode(spark, sf_dir, "ridership_files")
+    files = read_table(spark, sf_dir, "ridership_files")
     return files.where(F.col("file_name").endswith(extension))
 
 
@@ -113,7 +115,7 @@ def all_chains_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chain_stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rows that each stage of the six chains read, kept and rejected."""
+    """The records that each stage of the six chains read, kept, rejected, skipped and wrote."""
     sources = _recording(spark, sf_dir), _ridership_files(spark, sf_dir, ".xls")
     reports = chains.run_chains(Lake.scratch(spark), ParquetWarehouse.scratch(spark), *sources)
     return spark.createDataFrame(reports)
@@ -138,21 +140,38 @@ def predictions_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def positions_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trusted rows flattened from the raw position documents."""
     lake, feed = Lake.scratch(spark), snapshots.POSITIONS
-    snapshots.trust_documents(feed, read_to_decode(spark, sf_dir, "position_files"), lake)
+    snapshots.trust_documents(feed, read_table(spark, sf_dir, "position_files"), lake)
     return feed.trusted(lake).read().select(*feed.table.types)
 
 
 def predictions_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trusted rows flattened from the raw prediction documents, with local fix times."""
     lake, feed = Lake.scratch(spark), snapshots.PREDICTIONS
-    snapshots.trust_documents(feed, read_to_decode(spark, sf_dir, "prediction_files"), lake)
+    snapshots.trust_documents(feed, read_table(spark, sf_dir, "prediction_files"), lake)
     return feed.trusted(lake).read().select(*feed.table.types, "horario_localizacao_local")
 
 
 def snapshot_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The days of the position history after rewriting each into a few large files."""
-    folder = f"{Lake.scratch(spark).refined}/{snapshots.POSITIONS.dataset}"
-    return compaction.compact_days(read_table(spark, sf_dir, "vehicle_positions"), folder)
+    lake, feed = Lake.scratch(spark), snapshots.POSITIONS
+    feed.refined(lake).append(snapshots.filed(read_table(spark, sf_dir, "vehicle_positions")))
+    return compaction.compact_refined(feed, lake)
+
+
+def clean_vehicle_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vehicle's fixes from both feeds, once each and without unusable ones and jumps."""
+    lake = Lake.scratch(spark)
+    feeds = read_tables(spark, sf_dir, "vehicle_positions", "arrival_predictions")
+    tracks.rebuild_tracks(*feeds, lake)
+    return tracks.read_tracks(lake)
+
+
+def observed_timetable_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every trip's calls at its stops, as read back from an exported static timetable feed."""
+    folder = scratch_folder(spark, "timetable")
+    positions, line_stops = read_tables(spark, sf_dir, "vehicle_positions", "line_stops")
+    timetable.export_timetable(positions, line_stops, folder)
+    return timetable.read_calls(spark, folder)
 
 
 def vehicle_last_position_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -246,7 +265,7 @@ def ridership_to_trusted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ridership_to_refined(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The network-wide ridership rows typed, with route signs, under their files' months."""
     lake = Lake.scratch(spark)
-    ridership.ingest_rows(read_to_decode(spark, sf_dir, "ridership_rows"), lake)
+    ridership.ingest_rows(read_table(spark, sf_dir, "ridership_rows"), lake)
     typed = screening.names_of(ridership_ops.FIELDS)
     return ridership.refined(lake).read().select(*typed, "letreiro", "ano", "mes", "nome_arquivo")
 

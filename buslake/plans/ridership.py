@@ -157,8 +157,8 @@ def load(lake: Lake, warehouse: Warehouse, superseded: DataFrame | None = None)
         firsts = _first_usable_rows(superseded, lake)
         replaced = firsts.select("nome_arquivo").distinct()
         rows = firsts.unionByName(rows.join(replaced, "nome_arquivo", "left_anti"))
-    sizes = rows.groupBy("nome_arquivo").count()
-    lacking = materialize(sizes.join(warehouse.loaded_files(RIDERSHIP), "nome_arquivo", "left_anti"))
+    sizes, loaded = rows.groupBy("nome_arquivo").count(), warehouse.loaded_files(RIDERSHIP)
+    lacking = materialize(sizes.join(loaded, "nome_arquivo", "left_anti"))
     files, read = lacking.agg(F.count("*"), F.sum("count")).first()
     new = rows.join(broadcast_if_few(lacking, files), "nome_arquivo", "left_semi")
     return report(DATASET, "warehouse", read or 0, warehouse.load(RIDERSHIP, new) if files else 0)
@@ -186,7 +186,8 @@ def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[S
     runs = CommitLog(lake.spark, f"{lake.audit}/runs/{DATASET}")
     issues.log.publish_ready()
     newer = materialize(ridership.newer_than(sheets, issues.read()))
-    current, superseded = split_versions(sheets.join(newer.where("changed"), "file_id", "left_semi"))
+    changed = sheets.join(newer.where("changed"), "file_id", "left_semi")
+    current, superseded = split_versions(changed)
     to_type, resuming = current, runs.was_interrupted()
     with runs.batch():
         due = current.select(_FILE)

@@ -120,9 +120,10 @@ def _new_documents(
     versions = offered.select(*name, *version).distinct()
     known = table.files().select(*name, "batch_no", F.col("digest").alias("known"))
     in_order = Window.partitionBy(name).orderBy(version)
-    standing = F.when(F.isnull("batch_no"), F.first("digest").over(in_order)).otherwise(F.col("known"))
+    unknown = F.isnull("batch_no")
+    standing = F.when(unknown, F.first("digest").over(in_order)).otherwise(F.col("known"))
     verdict = {
-        "is_new": F.isnull("batch_no") & (F.row_number().over(in_order) == 1),
+        "is_new": unknown & (F.row_number().over(in_order) == 1),
         "conflicts": F.col("digest") != standing,
     }
     judged = materialize(versions.join(known, name, "left").withColumns(verdict))

@@ -69,7 +69,7 @@ def stage(step: Callable) -> Callable:
 def run_together(
     spark: SparkSession, chains: Iterable[Callable[[], list[StageReport]]]
 ) -> list[StageReport]:
-    """Run chains at once. After a failure, stages under way finish, none starts, and it is raised."""
+    """Run chains at once. A failure is raised once running stages end; no other starts."""
     failures = []
 
     def run(chain: Callable[[], list[StageReport]]) -> list[StageReport]:

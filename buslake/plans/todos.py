@@ -35,7 +35,8 @@ def load_completed_titles(service: Service, lake: Lake, warehouse: Warehouse) ->
         titles = screening.conform(records.where("completed"), [_TITLE])
         completed, too_long = set_aside(titles, lake.quarantine(DATASET, "warehouse"), "request_id")
         inserted = warehouse.load(TODOS, screening.accepted(titles))
+        unfinished = screening.accepted(records).where("completed IS NOT TRUE").count()
     return [
-        report(DATASET, "fetch", fetched, completed, failed),
+        report(DATASET, "fetch", fetched, completed, failed, unfinished),
         report(DATASET, "warehouse", completed, inserted, too_long),
     ]

@@ -19,6 +19,19 @@ def data_files(objects: DataFrame) -> DataFrame:
     )
 
 
+def raw_documents(objects: DataFrame) -> DataFrame:
+    """The raw layer's JSON files, with their partition values and their name in later layers."""
+    key, name = F.col("object_key"), F.col("name")
+    documents = data_files(objects).where((F.col("layer") == "raw") & name.endswith(".json"))
+    return documents.select(
+        key,
+        "dataset",
+        *[names.partition_from_path(key, part).alias(part) for part in _PARTITIONS],
+        names.parquet_name(name, "json").alias("nome_arquivo"),
+        "size_bytes",
+    )
+
+
 def inventory(objects: DataFrame) -> DataFrame:
     """Files and bytes by layer, dataset and the partition values in their paths."""
     key = F.col("object_key")

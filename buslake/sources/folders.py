@@ -1,35 +1,65 @@
 """Loose files written by other tools, such as an existing lake with one JSON file per poll."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslake.functions import names
-from buslake.storage.files import ANY_AGE
+from buslake.storage.files import ANY_AGE, locate
 
 # A larger backlog is worked off in several micro-batches.
 BATCH_BYTES = 16 << 30
 
 _DOCUMENT_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_FILE = pa.struct([("path", pa.string()), ("millis", pa.int64())])
+
+
+def _within_store(uri: Column) -> Column:
+    """A path without its scheme and host."""
+    return F.regexp_replace(uri, r"\A[^/]*:(?://[^/]*)?", "")
+
+
+def _every_file(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """A scan of a folder's files that also has the zero-byte ones.
+
+    Spark lists those but never scans them, so they are what its own listing has beyond the scan.
+    Only they, which are rare, are then looked up one by one.
+    """
+    scan = spark.read.options(**options).load(folder, "binaryFile")
+    java = spark._jvm
+    uris = spark._jsparkSession.createDataset(
+        java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
+        java.org.apache.spark.sql.Encoders.STRING(),
+    )
+    listed = DataFrame(uris.toDF(), spark).select(_within_store(names.decoded_path(F.col("value"))))
+    file_system, _ = locate(spark, folder)
+    unscanned = listed.subtract(scan.select(_within_store(F.col("path")))).toLocalIterator()
+    hadoop_path = java.org.apache.hadoop.fs.Path
+    statuses = (file_system.getFileStatus(hadoop_path(path)) for (path,) in unscanned)
+    found = [(status.getPath().toString(), status.getModificationTime()) for status in statuses]
+    empty = spark.createDataFrame(pa.Table.from_struct_array(pa.array(found, _EMPTY_FILE)))
+    return scan.union(empty.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b"")))
 
 
 def _as_documents(files: DataFrame) -> DataFrame:
-    file_name = names.decoded_path(F.col("_metadata.file_name"))
+    file_name = names.base_name(F.col("path"))
     return files.select(
         file_name.alias("file_name"),
         F.coalesce(names.poll_instant(file_name), "modificationTime").alias("captured_at"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
+        "path",
     )
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty `.json` file below a folder as one raw document, timed by its name."""
-    return _as_documents(spark.read.options(**_DOCUMENT_FILES).load(folder, "binaryFile"))
+    """Each `.json` file below a folder, empty or not, as one raw document timed by its name."""
+    return _as_documents(_every_file(spark, folder, **_DOCUMENT_FILES))
 
 
 def watch_documents(spark: SparkSession, folder: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
-    """`read_documents` as a stream that takes each file once, however late it lands."""
+    """`read_documents` as a stream that takes each non-empty file once, however late."""
     reader = spark.readStream.options(**_DOCUMENT_FILES, **ANY_AGE, maxBytesPerTrigger=max_bytes)
     return _as_documents(reader.load(folder, "binaryFile", _BINARY_FILE))
 
@@ -55,10 +85,11 @@ def read_monthly_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The data files below a root, in the shape of `lake_objects`, without opening them."""
-    listing = spark.read.option("recursiveFileLookup", True).load(root, "binaryFile")
-    prefix = root.rpartition("://")[2].removeprefix("file:").rstrip("/") + "/"
-    key = F.substr("path", F.instr("path", prefix) + len(prefix))
+    """The visible files below a root, in the shape of `lake_objects`, without opening them."""
+    listing = _every_file(spark, root, recursiveFileLookup="true")
+    file_system, location = locate(spark, root)
+    prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    key = F.substr(_within_store(F.col("path")), F.lit(len(prefix) + 1))
     return listing.select(
         key.alias("object_key"),
         F.col("length").alias("size_bytes"),

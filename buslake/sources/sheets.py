@@ -138,10 +138,11 @@ def sheet_rows(sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns("content")
+            titles = [*carried.column_names, *columns.values()]
             for index, content in enumerate(batch["content"]):
                 for texts in _column_batches(content.as_py(), columns):
                     repeated = carried.take(pa.repeat(index, len(texts[0])))
-                    yield pa.record_batch(repeated.columns + texts, [*carried.column_names, *columns])
+                    yield pa.record_batch(repeated.columns + texts, titles)
 
     added = ", ".join(f"{name} string" for name in columns.values())
     return sheets.mapInArrow(split, f"{_carried(sheets, 'content')}, {added}")

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buslake.storage.files import locate
-
 _DOCUMENTS = "file_name string, captured_at timestamp, landed_at timestamp, body string"
 
 SCHEMAS = {
@@ -39,15 +37,6 @@ SCHEMAS = {
     "gtfs_text": "file_name string, line_no bigint, line_text string",
 }
 
-# The tables that take far longer to decode than to read, and columns that spread their rows.
-_UNDECODED = {
-    "position_files": ["file_name"],
-    "prediction_files": ["file_name"],
-    "ridership_files": ["file_id"],
-    "ridership_rows": ["data_servico", "linha"],
-}
-_SMALL_BYTES_PER_CORE = 32 << 20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files."""
@@ -57,20 +46,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Scan several tables of one folder."""
     return [read_table(spark, folder, name) for name in names]
-
-
-def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
-    """Whether a table is small and has fewer files than there are cores."""
-    file_system, location = locate(spark, path)
-    listing, sizes = file_system.listFiles(location, True), []
-    while len(sizes) < cores and listing.hasNext():
-        sizes.append(listing.next().getLen())
-    return len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE
-
-
-def read_to_decode(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like `read_table`, but a small table is dealt out to all cores. A large one stays put."""
-    scan, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    if _leaves_cores_idle(spark, f"{folder}/{name}.parquet", cores):
-        return scan.repartition(cores, *_UNDECODED[name])
-    return scan

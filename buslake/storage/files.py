@@ -94,7 +94,8 @@ def replace_parquet(rows: DataFrame, folder: str, partitions: Sequence[str] = ()
     """Replace a whole Parquet dataset, leaving none of its old files."""
 
     def save(out: DataFrameWriter) -> None:
-        out.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partitions))
+        static = out.option("partitionOverwriteMode", "static")
+        static.parquet(folder, "overwrite", list(partitions))
 
     return write_counted(rows, save)
 

@@ -128,7 +128,7 @@ class ParquetWarehouse:
         return self._stored(table).read().select(*table.types)
 
     def loaded_files(self, table: Table) -> DataFrame:
-        """The distinct `nome_arquivo` of the table's rows; a polled table keeps a ledger of them."""
+        """The distinct `nome_arquivo` of the table's rows; a polled table has a ledger."""
         stored = self._stored(table)
         stored.log.publish_ready()
         return (stored.files() if table.polled else stored.read()).select("nome_arquivo").distinct()

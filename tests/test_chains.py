@@ -3,17 +3,32 @@
 All answers here are made up, and the broken ones are corrupted on purpose.
 """
 
+import json
+import threading
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from buslake.plans import catalogues, chains, gtfs, live_map, ridership, snapshots, todos
+from buslake.operators.screening import TIME_OF_DAY
+from buslake.plans import (
+    catalogues,
+    chains,
+    gtfs,
+    live_map,
+    loose_files,
+    ridership,
+    snapshots,
+    todos,
+)
 from buslake.plans.compaction import compact_refined
 from buslake.plans.queries import chain_stage_counts
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS
+from buslake.quality import listings
 from buslake.sources import client
 from buslake.sources.service import RecordedService
+from buslake.storage import batches
 from buslake.storage import warehouse as tables
 from tests.samples import ABSENT, answer, document, line, poll, stop, vehicle
 from tests.support import Crash, assert_rows, at, crash_before_commit, data_folder, frame, rows_of
@@ -49,7 +64,7 @@ def test_lines_feed_the_per_line_chains_and_survive_an_outage(spark, lake, wareh
     lines = [(7, False, 1, "0300,10"), (8, False, 1, "")]
     assert_rows(warehouse.read(tables.LINES), lines)
     assert_rows(warehouse.read(tables.LINE_STOPS), [(7, 501, ' "Um",\\\n', -23.51, -46.61)] * 2)
-    assert [report[1:] for report in reports[:2]] == [("raw", 7, 4, 2), ("trusted", 4, 2, 1)]
+    assert [one[1:] for one in reports[:2]] == [("raw", 7, 4, 2, 1, 4), ("trusted", 4, 2, 1, 1, 2)]
     assert reasons(lake, "linhas", "raw") == ["connection_error", "not_object"]
     assert reasons(lake, "linhas", "trusted") == ["circular: not_boolean"]
     assert reasons(lake, "paradas-por-linha", "raw") == ["bad_json", "empty_number", "missing_key"]
@@ -63,8 +78,9 @@ def test_lines_feed_the_per_line_chains_and_survive_an_outage(spark, lake, wareh
     assert POSITIONS.raw(lake).read().isEmpty()
 
 
-def test_stage_counts_account_for_every_row_from_trusted_on(spark):
+def test_stage_counts_account_for_every_record(spark):
     counts = chain_stage_counts(spark, data_folder("sf0.001"))
+    assert rows_of(counts.where("read != kept + rejected + skipped")) == []
     kept = counts.groupBy("dataset").pivot("stage", ["trusted", "refined", "warehouse"]).sum("kept")
     assert kept.count() == len(chains.CHAINS)
     for dataset, trusted, refined, loaded in rows_of(kept):
@@ -72,6 +88,31 @@ def test_stage_counts_account_for_every_row_from_trusted_on(spark):
         assert loaded == refined or dataset == ridership.DATASET
 
 
+def test_a_lost_row_shows_in_the_stage_report(spark, lake, warehouse, monkeypatch):
+    snapshots.promote_rows(POSITIONS, frame(spark, "vehicle_positions", [("a", at(0))] * 3), lake)
+    load = warehouse.load
+    monkeypatch.setattr(warehouse, "load", lambda table, rows: load(table, rows.limit(2)))
+    assert snapshots.load(POSITIONS, lake, warehouse).unexplained == 1
+
+
+def test_no_stage_of_any_chain_starts_after_a_failure(spark, lake, warehouse):
+    recorded, polling = recording(spark, answer(1, client.POSITIONS, poll())), threading.Event()
+
+    class StopsFailDuringThePoll:
+        def ask(self, endpoint, lines=None):
+            if endpoint == client.STOP_SEARCH:
+                polling.wait(60)
+                raise Crash
+            polling.set()
+            time.sleep(1)
+            return recorded.ask(endpoint)
+
+    with pytest.raises(Crash):
+        chains.run_chains(lake, warehouse, StopsFailDuringThePoll(), only=["stops", "positions"])
+    assert POSITIONS.raw(lake).read().count() == 1
+    assert POSITIONS.trusted(lake).files().isEmpty()
+
+
 def test_chains_refuse_unknown_names_and_missing_sources(lake, warehouse):
     with pytest.raises(ValueError, match="unknown chains: trams"):
         chains.run_chains(lake, warehouse, only=["trams"])
@@ -100,6 +141,8 @@ def test_positions_arrive_once_although_every_stage_dies_once(spark, lake, wareh
     assert loaded == [(2, "veiculos_posicao_20241028_1200.parquet")] * 2
     assert reasons(lake, POSITIONS.dataset, "raw") == ["bad_json"]
     assert reasons(lake, POSITIONS.dataset, "trusted") == ["bad_structure", "missing_key"]
+    for folder in (*Path(lake.trusted).iterdir(), tmp_path / "warehouse" / tables.POSITIONS.name):
+        assert spark.read.parquet(str(folder)).count() == 2
     assert Path(lake.raw, "veiculos-posicao/ano=2024/mes=10/dia=28/hora=12").is_dir()
     assert rows_of(POSITIONS.history(lake), "horario_referencia", "dia") == [("12:00", "28")] * 2
 
@@ -134,6 +177,47 @@ def test_each_document_is_taken_once_even_if_empty_or_invalid(spark, lake):
     assert (again.read, again.kept) == (1, 1)
 
 
+def test_another_body_under_a_taken_name_is_quarantined(spark, lake):
+    deliveries = [("a", "[2]", 60), ("a", poll(), 0)], [("a", poll(), 120), ("a", "[3]", -60)]
+    for delivery in deliveries:
+        documents = frame(spark, "position_files", [document(*one) for one in delivery])
+        snapshots.trust_documents(POSITIONS, documents, lake)
+    assert POSITIONS.trusted(lake).read().count() == 1
+    rejects = lake.quarantine(POSITIONS.dataset, "trusted").read()
+    assert_rows(rejects, [("a.parquet", "name_taken", body) for body in ("[2]", "[3]")])
+
+
+def test_documents_from_outside_commit_in_portions(spark, lake, monkeypatch):
+    monkeypatch.setattr(batches, "FILES_PER_PORTION", 2)
+    documents = [document(f"day{n}", poll(), n * 86_400) for n in range(3)]
+    snapshots.trust_documents(POSITIONS, frame(spark, "position_files", documents), lake)
+    stored = rows_of(POSITIONS.trusted(lake).read(), "dia", "batch_no")
+    assert stored == [("28", 1), ("29", 1), ("30", 2)]
+
+
+def test_a_raw_folder_is_imported_once_with_its_zero_byte_files(lake, tmp_path):
+    folder = tmp_path / "old/raw/veiculos-posicao/ano=2023/mes=01/dia=02/hora=03"
+    folder.mkdir(parents=True)
+    bodies = {"a": json.dumps(poll(), indent=1), "b": "", "c": json.dumps(poll(l=[]))}
+    for name, body in bodies.items():
+        (folder / f"{name}.json").write_text(body)
+    runs = [loose_files.import_raw_folder(f"{tmp_path}/old/raw", lake) for _ in range(2)]
+    assert [(report.kept, report.rejected) for (report,) in runs] == [(1, 1), (0, 0)]
+    assert rows_of(POSITIONS.trusted(lake).read(), *snapshots.DAY) == [("2023", "01", "02")]
+    outcomes = rows_of(loose_files.file_outcomes(lake), "file_name", "outcome")
+    assert outcomes == [("a.json", "imported"), ("b.json", "quarantined"), ("c.json", "empty")]
+    listing = listings.inventory(loose_files.store_listing(f"{tmp_path}/old", lake))
+    assert rows_of(listing, "files", "empty_files") == [(3, 1)]
+
+
+def test_a_load_can_take_times_with_seconds_too(spark, lake, warehouse):
+    times = ["23:59", "23:59:59", "23:59:60", "24:00:00"]
+    rows = frame(spark, "vehicle_positions", [("a", at(0), text) for text in times])
+    snapshots.load_rows(POSITIONS, rows, lake, warehouse, TIME_OF_DAY)
+    loaded = warehouse.read(tables.POSITIONS)
+    assert rows_of(loaded, "horario_referencia") == [("23:59:00",), ("23:59:59",)]
+
+
 def test_rows_from_outside_are_filed_whole_and_checked_on_loading(spark, lake, warehouse):
     times = [(12 * 3600 - 1, "23:59"), (12 * 3600, "24:00"), (12 * 3600, None)]
     rows = frame(spark, "vehicle_positions", [("a", at(seconds), text) for seconds, text in times])
@@ -173,6 +257,16 @@ def test_a_late_older_fix_never_replaces_a_newer_one(spark, lake):
     assert newest == [(1, at(60)), (2, at(120)), (3, at(60)), (4, at(0))]
 
 
+def test_each_merge_of_a_backlog_opens_only_its_own_day(spark, lake, monkeypatch):
+    opened = []
+    monkeypatch.setattr(live_map, "merge_batch", lambda rows, _: opened.append(rows.inputFiles()))
+    place = {"latitude_veiculo": -23.5, "longitude_veiculo": -46.6, "prefixo_veiculo": 1}
+    rows = [{**place, "captured_at": at(s), "horario_localizacao": at(s)} for s in (0, 86_400)]
+    live_map.merge_by_day(frame(spark, "vehicle_positions", rows), lake)
+    days = [{Path(file).parent.name for file in files} for files in opened]
+    assert days == [{"day=2024-10-28"}, {"day=2024-10-29"}]
+
+
 def test_completed_titles_are_appended_and_the_rest_accounted_for(spark, lake, warehouse):
     titles = ["a", "a", "", None, "ç" * 255]
     records = [{"title": title, "completed": True} for title in [*titles, "x" * 256]]
@@ -180,7 +274,7 @@ def test_completed_titles_are_appended_and_the_rest_accounted_for(spark, lake, w
     service = recording(spark, answer(1, client.TODOS, records), answer(2, client.TODOS, [], 500))
     reports = todos.load_completed_titles(service, lake, warehouse)
     assert_rows(warehouse.read(tables.TODOS).drop("id"), [(title,) for title in titles])
-    assert [report[1:] for report in reports] == [("fetch", 10, 6, 1), ("warehouse", 6, 5, 1)]
+    assert [one[1:] for one in reports] == [("fetch", 10, 6, 1, 3, 6), ("warehouse", 6, 5, 1, 0, 5)]
     assert reasons(lake, "todos", "fetch") == ["http_error"]
     assert reasons(lake, "todos", "warehouse") == ["title: too_long"]
 

@@ -228,5 +228,5 @@ def test_long_legs_and_long_steps_count_in_full(spark, tmp_path):
 def test_growth_is_learned_from_all_training_dates(spark):
     first = date(2024, 12, 1)
     rows = [("a", first - timedelta(ago), 900 if ago > 200 else 1_000) for ago in range(1, 400)]
-    model = forecast.fit(frame(spark, "letreiro string, service_date date, passengers bigint", rows), first)
-    assert rows_of(model, "growth")[0][0] > 1e-4
+    daily = frame(spark, "letreiro string, service_date date, passengers bigint", rows)
+    assert rows_of(forecast.fit(daily, first), "growth")[0][0] > 1e-4

@@ -1,7 +1,11 @@
 """Writing and reading back, and what readers see after a writer has died."""
 
 import os
+from contextlib import contextmanager
+from datetime import date
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import example, given, settings
@@ -9,11 +13,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buslake.plans.compaction import compact_days
+from buslake.plans import compaction, snapshots
+from buslake.plans.compaction import CompactionError, compact_refined
+from buslake.plans.snapshots import POSITIONS
 from buslake.session import scratch_folder
 from buslake.sources import folders
 from buslake.storage import batches, files
 from buslake.storage.batches import FileTable
+from tests.samples import document, poll
 from tests.support import Crash, assert_rows, at, crash_before_commit, frame, rows_of
 
 AWKWARD_CHARACTER = st.sampled_from('a ,"\\\n\r\t#ç\0') | st.characters(codec="utf-8")
@@ -57,6 +64,36 @@ def test_a_batch_that_died_before_its_commit_stays_invisible(spark, table):
     assert rows_of(table.read(), "nome_arquivo", "dia") == [("a", "01"), ("b", "01")]
 
 
+@contextmanager
+def crash_at_move(number: int):
+    """Let the run die instead of moving the data folder with this number, counted from 1."""
+    moves, move = count(1), files.move
+
+    def failing(*arguments) -> None:
+        if next(moves) == number:
+            raise Crash
+        move(*arguments)
+
+    with patch.object(files, "move", failing), pytest.raises(Crash):
+        yield
+
+
+def test_outside_readers_see_whole_files_once_wherever_a_batch_dies(spark, table):
+    def seen() -> list[tuple]:
+        return rows_of(spark.read.parquet(table.folder), "nome_arquivo")
+
+    table.append(polls(spark, ("a", "01")))
+    new = polls(spark, *[("b", "01"), ("c", "02")] * 2).repartition(4)
+    with crash_before_commit(), pytest.raises(Crash):
+        table.append(new)
+    assert seen() == [("a",)]
+    with crash_at_move(2):
+        table.append(table.without_known_files(new))
+    assert seen() == [(name,) for name in "abb"]
+    assert table.append(table.without_known_files(new)) == 0
+    assert seen() == [(name,) for name in "abbcc"]
+
+
 def test_the_ledger_carries_over_into_a_new_volume(spark, table, monkeypatch):
     monkeypatch.setattr(batches, "BATCHES_PER_VOLUME", 2)
     table.append(polls(spark, ("a", "01")))
@@ -94,24 +131,62 @@ def test_quarantine_keeps_repeats_within_a_run_but_not_across_runs(spark, lake):
     assert_rows(quarantine.read(), [("a", "bad", "x"), ("a", "bad", "x"), ("a", "bad", None)])
 
 
-def test_compaction_keeps_rows_and_other_days_and_can_be_repeated(spark, tmp_path):
-    schema = "nome_arquivo string, captured_at timestamp, prefixo_veiculo bigint"
+POLL_ROWS = "nome_arquivo string, captured_at timestamp, prefixo_veiculo bigint"
+
+
+def promote(lake, rows: list[tuple]) -> None:
+    snapshots.promote_rows(POSITIONS, frame(lake.spark, POLL_ROWS, rows), lake)
+
+
+def refined_from_outside(lake):
+    stored = lake.spark.read.parquet(POSITIONS.refined(lake).folder)
+    return stored.select("nome_arquivo", "captured_at", "prefixo_veiculo")
+
+
+def test_compaction_keeps_rows_and_other_days_and_can_be_repeated(lake):
+    def files_of(day: str) -> set[Path]:
+        return set(Path(lake.refined).glob(f"*/ano=*/*/dia={day}/*/*.parquet"))
+
     monday = [(f"poll{n % 3}", at(n % 3 * 120), n // 2 or None) for n in range(60)]
     tuesday = [("late", at(12 * 3600), 1)] * 30
-    folder = str(tmp_path)
-    summary = compact_days(frame(spark, schema, monday + tuesday), folder, rows_per_file=10)
+    promote(lake, monday + tuesday)
+    summary = compact_refined(POSITIONS, lake, rows_per_file=10)
     assert rows_of(summary, "dia", "row_count", "source_files", "first_poll", "last_poll") == [
         ("28", 60, 3, at(0), at(240)),
         ("29", 30, 1, at(12 * 3600), at(12 * 3600)),
     ]
     for day, written, sources in rows_of(summary, "dia", "output_files", "source_files"):
-        assert 1 <= written == len(list(tmp_path.glob(f"*/*/dia={day}/*.parquet"))) <= sources
-
-    untouched = set(tmp_path.glob("*/*/dia=29/*.parquet"))
-    stored = spark.read.schema(schema).parquet(f"{folder}/ano=2024/mes=10/dia=28")
-    assert rows_of(compact_days(stored, folder), "dia", "output_files") == [("28", 1)]
-    assert set(tmp_path.glob("*/*/dia=29/*.parquet")) == untouched
-    assert_rows(spark.read.parquet(folder).drop("ano", "mes", "dia"), monday + tuesday)
+        assert 1 <= written == len(files_of(day)) <= sources
+
+    untouched = files_of("29")
+    again = compact_refined(POSITIONS, lake, [date(2024, 10, 28)])
+    assert rows_of(again, "dia", "output_files") == [("28", 1)]
+    assert files_of("29") == untouched
+    assert_rows(refined_from_outside(lake), monday + tuesday)
+
+
+def test_compaction_keeps_rows_of_any_origin_and_swaps_nothing_on_a_wrong_count(spark, lake):
+    documents = frame(spark, "position_files", [document("a", poll())])
+    snapshots.trust_documents(POSITIONS, documents, lake)
+    snapshots.promote(POSITIONS, lake)
+    promote(lake, [("b", at(0), 2)] * 5)
+    expected = [("a.parquet", at(0), 1), *[("b", at(0), 2)] * 5]
+    losing_rows = patch.object(compaction, "_arranged", lambda rows, *_: rows.limit(1))
+    with losing_rows, pytest.raises(CompactionError):
+        compact_refined(POSITIONS, lake)
+    assert_rows(refined_from_outside(lake), expected)
+    compact_refined(POSITIONS, lake)
+    assert_rows(refined_from_outside(lake), expected)
+
+
+@pytest.mark.parametrize("move", [1, 2])
+def test_a_compaction_that_died_while_swapping_is_finished_without_losing_late_files(lake, move):
+    promote(lake, [("a", at(0), 1)])
+    with crash_at_move(move):
+        compact_refined(POSITIONS, lake)
+    promote(lake, [("late", at(0), 2)])
+    compact_refined(POSITIONS, lake, [])
+    assert_rows(refined_from_outside(lake), [("a", at(0), 1), ("late", at(0), 2)])
 
 
 def put(path: Path, text: str) -> None:
@@ -125,13 +200,16 @@ def test_loose_documents_are_read_whole_and_listed(spark, tmp_path):
     for key in keys:
         put(tmp_path / key, '{\n"np": "Praça"}')
     put(tmp_path / "raw/feed/notes.tmp", "x")
+    put(tmp_path / "raw/feed/0% + empty.json", "")
 
-    assert rows_of(folders.read_documents(spark, str(tmp_path))) == [
+    assert rows_of(folders.read_documents(spark, str(tmp_path)).drop("path")) == [
+        ("0% + empty.json", at(60), at(60), ""),
         ("a b+c.json", at(60), at(60), '{\n"np": "Praça"}'),
         ("poll_20241028_1200.json", at(0), at(60), '{\n"np": "Praça"}'),
     ]
-    listing = folders.list_objects(spark, str(tmp_path)).where(F.col("size_bytes") > 1)
-    assert_rows(listing, [(key, 17, at(60)) for key in keys])
+    listing = folders.list_objects(spark, str(tmp_path)).where(F.col("size_bytes") != 1)
+    empty = ("raw/feed/0% + empty.json", 0, at(60))
+    assert_rows(listing, [empty, *((key, 17, at(60)) for key in keys)])
 
 
 def test_monthly_files_take_their_area_from_their_folder(spark, tmp_path):

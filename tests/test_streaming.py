@@ -96,7 +96,7 @@ def test_late_rows_join_sessions_within_and_across_days(spark, tmp_path):
         expect((-1000, 2600, 5, 2), (3501, 3501, 1, 1))
 
 
-@pytest.mark.parametrize("kind", [views.LineFleetWindows, views.VehicleSessions, views.FeedAgreement])
+@pytest.mark.parametrize("kind", views.HourlyView.__subclasses__())
 def test_a_batch_neither_opens_nor_rewrites_an_hour_that_it_does_not_touch(spark, tmp_path, kind):
     view = kind(spark, str(tmp_path))
     view.update(view.combine(*[sightings(spark, (1, 7, 1800))] * 2), 0)
