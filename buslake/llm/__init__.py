@@ -1 +1 @@
-"""Operators that turn a text corpus into training data: filter, deduplicate, redact, encode, pack."""
+"""Turning a text corpus into training data: filter, deduplicate, redact, encode, pack."""

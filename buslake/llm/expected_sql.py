@@ -55,7 +55,8 @@ WITH phrases(label, phrase) AS (VALUES
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM docs
 ), onward AS (
     SELECT row_no, place,
-        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, '') AS four
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, '')
+            AS four
     FROM placed WINDOW w AS (PARTITION BY row_no ORDER BY place)
 ), found AS (
     SELECT row_no, count(*) AS n, min(place) AS first_word, max(place) AS last_word,

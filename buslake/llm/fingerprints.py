@@ -62,7 +62,11 @@ def fingerprint(text: Column) -> Column:
 
 
 def add_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add or replace `fingerprint`. Rows are digested on their own, so equal texts get equal ones."""
+    """Add each text's `fingerprint`, in place of any column of that name, without a shuffle.
+
+    Every row is digested whole and on its own, so equal texts and repeated rows get equal ones. A
+    null text gets that of the empty text, and an empty table gives no rows.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 

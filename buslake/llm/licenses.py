@@ -153,8 +153,8 @@ def _candidates(words: Column, postings: Mapping[str, list], templates: int) ->
         return F.array_intersect(rarest["to"], second["to"])
 
     def unpacked(vote: Column) -> Column:
-        origin = F.floor(vote / templates).cast("int")
-        return F.struct(F.pmod(vote, templates).cast("int").alias("template"), origin.alias("origin"))
+        parts = F.struct(F.pmod(vote, templates), F.floor(vote / templates))
+        return parts.cast("struct<template: int, origin: int>")
 
     rare = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(*postings), at)))
     return F.transform(let(F.flatten(F.transform(rare, votes_at)), agreed), unpacked)

@@ -30,7 +30,9 @@ _SHINGLES_PER_DOCUMENT = 400
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """`(bucket, doc_id, first)` for the members of each band bucket that has several."""
     members = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    ends = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    )
     return join_summary(members, ends.where("first < last").drop("last"), "bucket")
 
 
@@ -47,8 +49,8 @@ def _links_to_firsts(members: DataFrame, details: DataFrame, similarity: Similar
         return pa.array(list(map(similarity.links, *sets)), pa.bool_())
 
     pairs = members.where("first < doc_id").select("first", "doc_id").distinct().toDF("a", "b")
-    scored = with_both(pairs, "odd").withColumn("bits", differing_bits(F.col("left"), F.col("right")))
-    closest = scored.groupBy("b").agg(F.min(F.struct("bits", "a")).alias("best"))
+    bits = differing_bits(F.col("left"), F.col("right")).alias("bits")
+    closest = with_both(pairs, "odd").groupBy("b").agg(F.min(F.struct(bits, "a")).alias("best"))
     verified = closest.where(F.col("best.bits") <= similarity.most_differing_bits)
     texts = with_both(verified.select("best.a", "b"), "text")
     return texts.where(confirmed("left", "right")).select("a", "b")
@@ -80,11 +82,9 @@ def _tiles(members: DataFrame, payload: DataFrame, block: int) -> GroupedData:
     """
     outer, inner, own, other = map(F.col, ("outer", "inner", "block", "other"))
     in_main, salt = (F.col("label") == F.col("main")) & (inner > 0), F.xxhash64("doc_id")
-    blocked = (
-        join_summary(members, _mixed_buckets(members, block), "bucket")
-        .join(payload, "doc_id")
-        .withColumn("block", F.when(in_main, outer + F.pmod(salt, inner)).otherwise(F.pmod(salt, outer)))
-    )
+    dealt = F.when(in_main, outer + F.pmod(salt, inner)).otherwise(F.pmod(salt, outer))
+    mixed = join_summary(members, _mixed_buckets(members, block), "bucket")
+    blocked = mixed.join(payload, "doc_id").withColumn("block", dealt)
     last_partner = F.when(in_main, outer).otherwise(outer + inner) - 1
     tiled = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), last_partner))).select(
         *("bucket", "label", *payload.columns),
@@ -100,8 +100,8 @@ def _verified(tile: pa.Table, most_bits: int) -> Iterator[tuple[int, np.ndarray]
     """Each row of a tile's low block, with the rows of other labels whose sketches are close."""
     sketches = tile["odd"].combine_chunks().flatten().to_numpy().view(np.uint64)
     sketches = sketches.reshape(len(tile), -1)
-    label, in_low, waiting = (tile[name].to_numpy().copy() for name in ("label", "in_low", "in_high"))
-    for row in np.flatnonzero(in_low):
+    label, waiting = tile["label"].to_numpy(), tile["in_high"].to_numpy().copy()
+    for row in np.flatnonzero(tile["in_low"].to_numpy()).tolist():
         waiting[row] = False
         others = np.flatnonzero(waiting & (label != label[row]))
         close = others[np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1) <= most_bits]
@@ -126,7 +126,7 @@ def _confirmed_links(tile: pa.Table, similarity: Similarity, most_bits: int) ->
     group, links = tile["label"].to_numpy().copy(), []
     for row, close in _verified(tile, most_bits):
         for other in close[group[close] != group[row]].tolist():
-            if group[other] != group[row] and similarity.links(shingles(int(row)), shingles(other)):
+            if group[other] != group[row] and similarity.links(shingles(row), shingles(other)):
                 links.append((row, other))
                 group[group == group[other]] = group[row]
     ends = tile["doc_id"].to_numpy()[np.array(links, int).reshape(-1, 2)]
@@ -193,7 +193,7 @@ def near_duplicate_groups(
     edges = links.union(labels).union(copies.where("a != b").select("a", "b"))
     groups = finish_step(connected_components(edges))
     smallest = groups.groupBy("label").agg(F.min("node").alias("smallest"))
-    found = join_summary(groups, smallest, "label").select(F.col("node").alias("doc_id"), "smallest")
+    found = join_summary(groups, smallest, "label").withColumnRenamed("node", "doc_id")
     component = F.coalesce("smallest", "doc_id")
     return sketched.join(found, "doc_id", "left").select(
         *("doc_id", "n_shingles", component.alias("component_id")),

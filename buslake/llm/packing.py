@@ -46,11 +46,11 @@ def cut_into_pieces(
         encode = load_encoder(vocabulary.value)
 
         def pieces(text: str) -> Iterator[tuple]:
-            ids = np.array([*encode(text), end_id], "<u4")
+            ids = np.array([*encode(text), end_id], "<i4")
             ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
             for number, (start, end) in enumerate(zip([0, *ends], ends)):
                 own = ids[start:end]
-                yield number, start, len(own), zlib.crc32(own), own.view("<i4") if with_ids else None
+                yield number, start, len(own), zlib.crc32(own), own if with_ids else None
 
         return lambda text: (list(pieces(text)),)
 

@@ -51,7 +51,10 @@ def train_tagger(sentences: DataFrame, max_rows: int = 20_000) -> SemiCrf:
     no candidate segment, are passed over.
     """
     rows = sentences.select("text", "spans").dropna().orderBy(F.xxhash64("text")).limit(max_rows)
-    annotated = [(text, [Span(s.kind, s.start, s.end) for s in spans]) for text, spans in rows.collect()]
+    annotated = [
+        (text, [Span(span.kind, span.start, span.end) for span in spans])
+        for text, spans in rows.collect()
+    ]
     return _fit([*made_up_examples(MADE_UP_EXAMPLES), *annotated])
 
 

@@ -1,7 +1,7 @@
 """Labelled sentences for training the tagger where nobody has annotated real text.
 
-All values are drawn at random, so neither the examples nor the model hold anybody's data. Look-alikes
-such as versions, prices and checksums teach the tagger what to leave alone.
+All values are drawn at random, so neither the examples nor the model hold anybody's data.
+Look-alikes such as versions, prices and checksums teach the tagger what to leave alone.
 """
 
 import random
@@ -17,11 +17,15 @@ from buslake.llm.pii_segments import CUES, PARTS
 _ALONE = ("_", "_", "_.", "_,", "(_)")
 _ASSIGNED = ("<secret>=_", "<secret>: _", '<secret> = "_"', "'<secret>': '_',", "DB_<secret>=_")
 _DATES = ("19##-0#-1#", "1#/0#/19##", "1#.0#.19##", "1# <Month> 19##", "<Month> 1#, 19##")
+_INTERNATIONAL = ("+# (###) ###-####", "+## ## #### ####", "+###########", "+## # ## ## ## ##")
+_INTRODUCED = ("name is _", "Name: _", "Regards, _")
+_STREETS = ("## <Word> <Street>", "### <Word> <Word> <Street>", "#### <Word> <Street>")
+_WORDS = ("<Word> <Word>", "<Word>", "<WORD>", "<word><word><word>", "<Word><word>")
 _FORMS = (
     ("email", ("<word>@<word>.com", "<word>.##@<word>#.<word>.org"), (*_ALONE, "<_>")),
     ("ip", ("<byte>.<byte>.<byte>.<byte>",), _ALONE),
     ("card", ("<card>",), _ALONE),
-    ("phone", ("+# (###) ###-####", "+## ## #### ####", "+###########", "+## # ## ## ## ##"), _ALONE),
+    ("phone", _INTERNATIONAL, _ALONE),
     ("phone", ("(###) ###-####", "###-###-####", "###.###.####"), (*_ALONE, "<phone>: _")),
     ("phone", ("0## #### ####", "0# ## ## ## ##", "##########"), ("<phone>: _", "<phone> _")),
     ("secret", ("<hex>", "<hex>", "<random>", "<word>##", "<Word>####"), _ASSIGNED),
@@ -30,8 +34,8 @@ _FORMS = (
     ("secret", ("AKIA<capitals>", "AKIA<capitals>", "ghp_<random>", "sk_live_<random>"), _ALONE),
     ("name", ("<Given> <Word>", "<Given> <Word> <Word>", "<Given> <particle> <Word>"), _ALONE),
     ("name", ("<Word>", "<Word> <Word>", "<Given> <Word>"), ("<Title>. _", "<Title> _", "Dear _,")),
-    ("name", ("<Word> <Word>", "<Given> <Word>", "<Given>"), ("name is _", "Name: _", "Regards, _")),
-    ("address", ("## <Word> <Street>", "### <Word> <Word> <Street>", "#### <Word> <Street>"), _ALONE),
+    ("name", ("<Word> <Word>", "<Given> <Word>", "<Given>"), _INTRODUCED),
+    ("address", _STREETS, _ALONE),
     ("address", ("## rue <particle> <Word>", "<Street> <Word> ##", "# <Word> <Street>"), _ALONE),
     ("birth_date", _DATES, ("born on _", "<birth>: _", "born _", "<birth> is _.")),
     ("iban", ("<iban>",), (*_ALONE, "IBAN: _")),
@@ -41,7 +45,7 @@ _FORMS = (
     (None, ("#", "#.#", "#.##.#"), ("<Word> <Word>, <Harmless> _.", "<WORD> <WORD>-<WORD> _.")),
     (None, ("########", "############", "###-#-###-#####-#", "<hex>"), ("<harmless> _", "_")),
     (None, ("## ## ###", "####-####", "9##.<byte>.3##.<byte>", "<word>#", "@<word>"), _ALONE),
-    (None, ("<Word> <Word>", "<Word>", "<WORD>", "<word><word><word>", "<Word><word>"), ("_ ####",)),
+    (None, _WORDS, ("_ ####",)),
     (None, ("<secret>", "<Secret>", "<name>", "<Name>", "<phone>", "<title>", "<given>"), _ALONE),
     (None, ("<Given>", "<secret> is <word>", "<name> of <Word>", "<secret>. <Word>"), _ALONE),
 )
@@ -73,7 +77,8 @@ class _Writer(random.Random):
                 number = next(filter(is_card, (body + check for check in string.digits)))
                 return self.in_fours(number, ("", " ", "-"))
             case "iban":
-                country, body = self.run(string.ascii_uppercase, 2, 2), self.run(string.digits, 14, 23)
+                country = self.run(string.ascii_uppercase, 2, 2)
+                body = self.run(string.digits, 14, 23)
                 check = 98 - iban_remainder(f"{country}00{body}")
                 return self.in_fours(f"{country}{check:02}{body}", ("", " "))
         return self.choice(_WORD_LISTS[name])
@@ -83,7 +88,9 @@ class _Writer(random.Random):
             if not slot[1]:
                 return self.choice(string.digits)
             value = self.draw(slot[1].lower())
-            return value if slot[1].islower() else value.title() if slot[1].istitle() else value.upper()
+            if slot[1].islower():
+                return value
+            return value.title() if slot[1].istitle() else value.upper()
 
         return re.sub(r"<([A-Za-z]+)>|#", drawn, form)
 

@@ -58,7 +58,8 @@ class Passages:
         passages, reached = [], -1
         for last, size in self.anchors.iter(text):
             first = last - size + 1
-            if size > 1 and (text[first - 1 : first].isalpha() or text[last + 1 : last + 2].isalpha()):
+            in_a_word = text[first - 1 : first].isalpha() or text[last + 1 : last + 2].isalpha()
+            if size > 1 and in_a_word:
                 continue
             adjoins, reached = first == reached, last + 1
             if adjoins and reached <= passages[-1][1]:
@@ -75,8 +76,10 @@ class Passages:
 
 def _shape(token: str) -> str:
     """`a` and `Aa` for words, digit groups with their sizes, `mix` for letters among digits."""
+    if token.isalpha() and token.islower():
+        return "a"
     if token.isalpha():
-        return "a" if token.islower() else "Aa" if token.istitle() else "A" if token.isupper() else "aA"
+        return "Aa" if token.istitle() else "A" if token.isupper() else "aA"
     if "@" in token[1:]:
         return "a@a.a" if "." in token.rpartition("@")[2] else "a@a"
     if any(map(str.isalpha, token)):
@@ -131,4 +134,5 @@ def segments(tokens: Sequence[re.Match]) -> Iterator[Segment]:
                 break
             text = last.string[tokens[start].start() : last.end()]
             around = cues[start], neighbours[start - 1], neighbours[end]
-            yield Segment(start, end, _describe(text, shapes[start:end], classes[start:end], around))
+            features = _describe(text, shapes[start:end], classes[start:end], around)
+            yield Segment(start, end, features)

@@ -38,7 +38,7 @@ class Similarity:
     """When two documents are near copies, and the sketches that find them.
 
     Two sets of Jaccard similarity `s` share no band with probability `(1 - s**rows)**bands`: with
-    the defaults 8 in a million at 0.8, and 1 in a billion at 0.85. Lower thresholds need fewer rows.
+    the defaults 8 in a million at 0.8 and 1 in a billion at 0.85. Lower thresholds need fewer rows.
     """
 
     shingle_words: int = 5

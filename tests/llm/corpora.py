@@ -14,8 +14,8 @@ from tests.support import data_folder
 
 def words(count: int, seed: int) -> list[str]:
     """Nonsense words; those of different seeds have no long passage in common."""
-    chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklmnopé", k=chance.randint(3, 8))) for _ in range(count)]
+    chance, letters = random.Random(seed), "abcdefghijklmnopé"
+    return ["".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(count)]
 
 
 def prose(count: int, seed: int) -> str:

@@ -17,7 +17,8 @@ def codes(digest):
 def plain_difference(left, right):
     checksum, *gaps = [abs(a - b) for a, b in zip(bytes.fromhex(left[:8]), bytes.fromhex(right))]
     header = bool(checksum) + sum(gap if gap < 2 else 12 * (gap - 1) for gap in gaps)
-    return min(300, header + sum((0, 1, 2, 6)[abs(a - b)] for a, b in zip(codes(left), codes(right))))
+    body = sum((0, 1, 2, 6)[abs(a - b)] for a, b in zip(codes(left), codes(right)))
+    return min(300, header + body)
 
 
 def compared(spark, pairs, measure):

@@ -62,7 +62,8 @@ def test_no_link_is_lost_around_the_threshold_or_between_small_tiles(spark):
 
 def test_exactly_eighty_percent_links_and_one_row_of_each_group_stays(spark):
     base = words(104, 4)
-    rows = [(1, " ".join(base)), (2, " ".join(base[:84]).replace("a", "A")), (3, " ".join(base[21:]))]
+    whole, enough, too_little = map(" ".join, (base, base[:84], base[21:]))
+    rows = [(1, whole), (2, enough.replace("a", "A")), (3, too_little)]
     kept = drop_near_duplicates(cluttered(documents(spark, rows), "kept"))
     same_rows(kept.select("doc_id", "kept").collect(), [(1, "extra"), (3, "extra")])
 

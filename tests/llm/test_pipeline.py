@@ -17,7 +17,8 @@ def through_all_stages(spark, docs, folder):
     results = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == corpus_pipeline.COLUMNS
-        docs = materialize(stage(spark, cluttered(docs, "kept", "score", "spans", "length"), folder))
+        offered = cluttered(docs, "kept", "score", "spans", "length")
+        docs = materialize(stage(spark, offered, folder))
         results[name] = docs.collect()
     return results
 

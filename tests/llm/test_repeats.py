@@ -1,4 +1,4 @@
-"""The suffix sort against plain sorting, and passage removal against a dictionary of all windows."""
+"""The suffix sort against plain sorting, and passage removal against a table of all windows."""
 
 import hashlib
 import random
@@ -44,7 +44,8 @@ def test_suffixes_come_out_sorted(symbols):
 
 
 def test_sample_documents_match_brute_force(spark):
-    expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in brute_force(sample_texts())]
+    rows = brute_force(sample_texts())
+    expected = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in rows]
     same_rows(queries.suffix_array_dedup(spark, data_folder("sf0.001")).collect(), expected)
     assert any(row[2] for row in expected)
 
@@ -71,7 +72,7 @@ def test_only_fifty_whole_bytes_within_one_document_count(spark):
 
 
 def test_a_phrase_in_every_document_is_spread_over_shards(spark):
-    texts = [(n, f"{prose(3, n)} all share this very same phrase {prose(3, -n)}") for n in range(600)]
+    texts = [(n, f"{prose(3, n)} all share this same phrase {prose(3, -n)}") for n in range(600)]
     stretches = documents(spark, texts).select(
         *repeats._text_columns(), *(F.lit(0).alias(name) for name in ("start", "anchor", "apart"))
     )
