@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works
-on all that the stage before it kept. All but the last return the columns of `documents` and drop
-any others. An empty table passes through as an empty table.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and
+works on all that the stage before it kept. All but the last return the columns of `documents` and
+drop any others. An empty table passes through as an empty table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
