@@ -12,13 +12,13 @@ from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buslake.llm.lexicon import FuzzyLexicon
 from buslake.llm.steps import finish_step
 from buslake.llm.texts import Memo, per_text, with_fields
-from buslake.operators.skew import broadcast_if_few
+from buslake.operators.skew import broadcast_if_few, join_summary
 
 # Signs that stand in for letters are part of a word when letters surround them.
 _WORD = re.compile(r"\w+(?:[@$*!]+\w+)*")
@@ -45,7 +45,8 @@ PRIOR_WEIGHTS = {
     "length": 0.0,
 }
 _PRIOR_PRECISION = 0.5
-_SMOOTHING_DOCUMENTS = 4
+_STEM_CHARACTERS = 5
+_LEAST_RELIABILITY = 0.45
 _CALIBRATION_PARTS = 4
 _REMEMBERED = 500_000
 
@@ -112,8 +113,8 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[str], tuple]:
         """A function from a text to its score, its hits and the inputs of the score."""
-        lexicon = FuzzyLexicon(self.terms)
-        closest = Memo(lambda word: word not in self.ordinary and lexicon.closest(word), _REMEMBERED)
+        lexicon, ordinary = FuzzyLexicon(self.terms), self.ordinary
+        closest = Memo(lambda word: word not in ordinary and lexicon.closest(word), _REMEMBERED)
 
         def hits(text: str) -> Iterator[Hit]:
             suspects = set(filter(closest.__getitem__, set(_WORD.findall(text))))
@@ -151,14 +152,35 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _learn_lexicon(counts: DataFrame, base_rate: float, max_terms: int) -> ToxicityModel:
-    """Terms are the words whose documents are mostly toxic even after shrinking to the base rate."""
-    totals = counts.dropna().groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "clean")))
+def _reliabilities(totals: DataFrame, labelled: Row) -> DataFrame:
+    """How far each word's share of toxic documents lies from the base rate towards 1.
+
+    The share is shrunk towards that of the other words with its stem, so that a rare inflection of
+    an insult is believed and a rare word that met abuse by chance is not. More toxic documents
+    give chance more tries, so the shrinkage grows with their logarithm.
+    """
+    strength = math.log(labelled.toxic + 10)
+
+    def shrunk(toxic: Column, clean: Column, prior: Column) -> Column:
+        return (toxic + strength * prior) / (toxic + clean + strength)
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    base = F.lit(labelled.toxic / max(labelled.rows, 1))
+    words = totals.withColumn("stem", F.substring("word", 1, _STEM_CHARACTERS))
+    stems = words.groupBy("stem").agg(F.sum(toxic).alias("toxics"), F.sum(clean).alias("cleans"))
+    relatives = shrunk(F.col("toxics") - toxic, F.col("cleans") - clean, base)
+    share = shrunk(toxic, clean, F.greatest(relatives, base))
+    reliability = F.try_divide(share - base, 1 - base).alias("reliability")
+    return join_summary(words.where(toxic > 0), stems, "stem").select("word", reliability)
+
+
+def _learn_lexicon(counts: DataFrame, labelled: Row, max_terms: int) -> ToxicityModel:
+    """The most reliable words as terms, and the commonest innocent words that resemble them."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    share = (toxic + _SMOOTHING_DOCUMENTS * base_rate) / (toxic + clean + _SMOOTHING_DOCUMENTS)
-    lift = F.try_divide(share - base_rate, F.lit(1 - base_rate))
-    best = totals.select("word", lift.alias("lift")).where("lift > 0.5001")
-    terms = dict(best.orderBy(F.desc("lift"), "word").limit(max_terms).collect())
+    summed = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
+    totals = finish_step(counts.dropna().groupBy("word").agg(*summed))
+    best = _reliabilities(totals, labelled).where(F.col("reliability") > _LEAST_RELIABILITY)
+    terms = dict(best.orderBy(F.desc("reliability"), "word").limit(max_terms).collect())
 
     def resemblance() -> Callable[[str], tuple]:
         lexicon = FuzzyLexicon(terms)
@@ -197,24 +219,25 @@ def train(
 
     The lexicon, of at most `max_terms` terms, comes from word counts over all of them. The six
     weights are fitted on a quarter of them, `max_fit_rows` at most, as seen through a lexicon that
-    was learned without that quarter. Null labels and ids are left out, and an id with both labels
-    is toxic. Without examples the lexicon is empty and nothing is toxic.
+    was learned without that quarter. Equal texts count once, null labels and ids are left out, and
+    an id with both labels is toxic. Without examples the lexicon is empty and nothing is toxic.
     """
     marked = labels.select("doc_id", "toxic").dropna()
     known = finish_step(marked.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")))
-    count, toxic = known.agg(F.count("*"), F.count_if("toxic")).first()
-    examples = docs.select("doc_id", "text").join(broadcast_if_few(known, count), "doc_id")
+    labelled = known.agg(F.count("*").alias("rows"), F.count_if("toxic").alias("toxic")).first()
+    texts = docs.select("doc_id", "text").join(broadcast_if_few(known, labelled.rows), "doc_id")
     lot = F.xxhash64("text")
-    examples = examples.withColumn("calibrates", F.pmod(lot, _CALIBRATION_PARTS) == 0)
-    counts, base_rate = finish_step(_word_counts(examples)), toxic / max(count, 1)
+    calibrates = (F.pmod(lot, _CALIBRATION_PARTS) == 0).alias("calibrates")
+    examples = finish_step(texts.select("text", "toxic", calibrates).distinct())
+    counts = finish_step(_word_counts(examples))
 
     unseen = examples.where("calibrates")
-    blind = _learn_lexicon(counts.where("NOT calibrates"), base_rate, max_terms)
+    blind = _learn_lexicon(counts.where("NOT calibrates"), labelled, max_terms)
     rows = unseen.select(lot.alias("lot"), "toxic", _scored(blind)["inputs"].alias("inputs"))
     sample = finish_step(rows).orderBy("lot", "toxic").limit(max_fit_rows).collect()
     inputs = np.array([row.inputs for row in sample]).reshape(-1, len(PRIOR_WEIGHTS))
     weights = _fit_weights(inputs, np.array([row.toxic for row in sample], float))
-    return replace(_learn_lexicon(counts, base_rate, max_terms), weights=weights)
+    return replace(_learn_lexicon(counts, labelled, max_terms), weights=weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
