@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buslake.llm.lexicon import FuzzyLexicon
-from buslake.llm.steps import finish_step
+from buslake.llm.steps import finish_step, interim_steps
 from buslake.llm.texts import Memo, per_text, with_fields
 from buslake.operators.skew import broadcast_if_few, join_summary
 
@@ -228,16 +228,16 @@ def train(
     texts = docs.select("doc_id", "text").join(broadcast_if_few(known, labelled.rows), "doc_id")
     lot = F.xxhash64("text")
     calibrates = (F.pmod(lot, _CALIBRATION_PARTS) == 0).alias("calibrates")
-    examples = finish_step(texts.select("text", "toxic", calibrates).distinct())
-    counts = finish_step(_word_counts(examples))
-
-    unseen = examples.where("calibrates")
-    blind = _learn_lexicon(counts.where("NOT calibrates"), labelled, max_terms)
-    rows = unseen.select(lot.alias("lot"), "toxic", _scored(blind)["inputs"].alias("inputs"))
-    sample = finish_step(rows).orderBy("lot", "toxic").limit(max_fit_rows).collect()
-    inputs = np.array([row.inputs for row in sample]).reshape(-1, len(PRIOR_WEIGHTS))
-    weights = _fit_weights(inputs, np.array([row.toxic for row in sample], float))
-    return replace(_learn_lexicon(counts, labelled, max_terms), weights=weights)
+    with interim_steps(docs.sparkSession) as store:
+        examples = store(texts.select("text", "toxic", calibrates).distinct())
+        counts = store(_word_counts(examples))
+        blind = _learn_lexicon(counts.where("NOT calibrates"), labelled, max_terms)
+        seen = _scored(blind)["inputs"].alias("inputs")
+        rows = store(examples.where("calibrates").select(lot.alias("lot"), "toxic", seen))
+        sample = rows.orderBy("lot", "toxic").limit(max_fit_rows).collect()
+        inputs = np.array([row.inputs for row in sample]).reshape(-1, len(PRIOR_WEIGHTS))
+        weights = _fit_weights(inputs, np.array([row.toxic for row in sample], float))
+        return replace(_learn_lexicon(counts, labelled, max_terms), weights=weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
