@@ -5,7 +5,7 @@ Rerunning a stage therefore adds nothing, and a run after a crash finishes exact
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +18,7 @@ from buslake.operators.screening import Field, Rule
 from buslake.operators.skew import broadcast_if_few, join_summary
 from buslake.plans.catalogues import lines_file
 from buslake.plans.stages import StageReport, repeats, report, set_aside, stage
-from buslake.session import cached, materialize, scratch_folder, side_by_side
+from buslake.session import cached, materialize, side_by_side
 from buslake.sources import client
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
@@ -107,9 +107,7 @@ def _described(documents: DataFrame) -> DataFrame:
     return filed(_named(documents)).withColumn("digest", F.xxhash64("body"))
 
 
-def _new_documents(
-    documents: DataFrame, table: FileTable, quarantine: Quarantine
-) -> tuple[DataFrame, DataFrame]:
+def _new_documents(documents: DataFrame, table: FileTable, quarantine: Quarantine) -> Backlog:
     """The documents that a table lacks, once each and grouped by hour, and their ledger entries.
 
     A name belongs to the body that the table has, or else to the earliest one offered. Any other
@@ -136,8 +134,8 @@ def _new_documents(
 
     if counts["conflicts"]:
         quarantine.keep(screening.reject(those("conflicts"), F.lit("name_taken"), F.col("body")))
-    once = those("is_new").repartition(*HOUR).dropDuplicates([*HOUR, *name])
-    return once, judged.where("is_new")
+    new = those("is_new").select(*name, "file_name", "captured_at", "body", *HOUR)
+    return Backlog(new.repartition(*HOUR).dropDuplicates([*HOUR, *name]), judged.where("is_new"))
 
 
 def land_documents(feed: Feed, documents: DataFrame, lake: Lake) -> int:
@@ -196,30 +194,28 @@ def land_predictions(
     return _land_answers(PREDICTIONS, answers, consolidate, without_stops, lake)
 
 
-@stage
-def trust(feed: Feed, lake: Lake) -> StageReport:
-    """Flatten the raw documents that trusted lacks. Empty and invalid ones count as done.
-
-    The raw files are already grouped by day, so no row is shuffled.
-    """
-    trusted, read, kept, rejected = feed.trusted(lake), 0, 0, 0
-    for portion in feed.raw(lake).unprocessed(trusted.files()):
+def _flatten_into_trusted(feed: Feed, backlog: Iterable[Backlog], lake: Lake) -> StageReport:
+    """Commit portion by portion. The documents are grouped by time, so no row is shuffled."""
+    read = kept = rejected = 0
+    for portion in backlog:
         with cached(feed.flatten(portion.rows, *DAY)) as screened:
             found, bad = set_aside(screened, lake.quarantine(feed.dataset, "trusted"))
-            kept += trusted.append(screening.accepted(screened), portion.files)
+            kept += feed.trusted(lake).append(screening.accepted(screened), portion.files)
         read, rejected = read + found, rejected + bad
     return report(feed.dataset, "trusted", read, kept, rejected)
 
 
-def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport:
-    """Like `trust`, for `(file_name, captured_at, body)` documents kept outside the lake.
+@stage
+def trust(feed: Feed, lake: Lake) -> StageReport:
+    """Flatten the raw documents that trusted lacks. Empty and invalid ones count as done."""
+    return _flatten_into_trusted(feed, feed.raw(lake).unprocessed(feed.trusted(lake).files()), lake)
 
-    The new ones pass through a raw layer in the shared folder, and commit in the same portions.
-    """
-    with_inbox = replace(lake, raw=scratch_folder(lake.spark, "inbox"))
-    new = _new_documents(documents, feed.trusted(lake), lake.quarantine(feed.dataset, "trusted"))
-    feed.raw(with_inbox).append(*new)
-    return trust(feed, with_inbox)
+
+def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport:
+    """Like `trust`, for `(file_name, captured_at, body)` documents kept outside the lake."""
+    trusted = feed.trusted(lake)
+    new = _new_documents(documents, trusted, lake.quarantine(feed.dataset, "trusted"))
+    return _flatten_into_trusted(feed, trusted.in_portions(new), lake)
 
 
 def _copy(backlog: Iterable[Backlog], write: Callable[[Backlog], int]) -> tuple[int, int]:

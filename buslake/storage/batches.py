@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from buslake.session import side_by_side
+from buslake.session import scratch_folder, side_by_side
 from buslake.storage.files import (
     ANY_AGE,
     exists,
@@ -250,11 +250,19 @@ class FileTable(AppendTable):
         """
         names = done.select("nome_arquivo")
         waiting = self._published_files().join(names, "nome_arquivo", "left_anti")
-        portions, files_before = defaultdict(list), 0
-        for part in self._partitions_of(waiting):
-            portions[files_before // FILES_PER_PORTION].append(part)
-            files_before += part.files
-        return (self._backlog(waiting, parts) for parts in portions.values())
+        return (self._backlog(waiting, parts) for parts in self._portions_of(waiting))
+
+    def in_portions(self, arrivals: Backlog) -> Iterator[Backlog]:
+        """Cut files from outside the lake into such portions, reading their rows only once."""
+        spans = [self._span(parts) for parts in self._portions_of(arrivals.files)]
+        if not spans:
+            return
+        folder = scratch_folder(self.spark, "portions")
+        number = F.coalesce(*(F.when(span, index) for index, span in enumerate(spans)))
+        arrivals.rows.withColumn("portion", number).write.parquet(folder, partitionBy="portion")
+        reader = self.spark.read.schema(arrivals.rows.schema)
+        for index, span in enumerate(spans):
+            yield Backlog(reader.parquet(f"{folder}/portion={index}"), arrivals.files.where(span))
 
     def added_by(self, batches: DataFrame) -> DataFrame:
         """The rows that the batches with the given `batch_no` added."""
@@ -271,10 +279,20 @@ class FileTable(AppendTable):
         )
         return sorted(per_partition.collect())
 
-    def _backlog(self, files: DataFrame, parts: list[Row]) -> Backlog:
+    def _portions_of(self, files: DataFrame) -> list[list[Row]]:
+        portions, files_before = defaultdict(list), 0
+        for part in self._partitions_of(files):
+            portions[files_before // FILES_PER_PORTION].append(part)
+            files_before += part.files
+        return list(portions.values())
+
+    def _span(self, parts: list[Row]) -> Column:
         paths = [part.path for part in parts]
+        return self._partition_path().between(min(paths, default=""), max(paths, default=""))
+
+    def _backlog(self, files: DataFrame, parts: list[Row]) -> Backlog:
+        paths, span = [part.path for part in parts], self._span(parts)
         since = min((part.since for part in parts), default=0)
-        span = self._partition_path().between(min(paths, default=""), max(paths, default=""))
         while len(paths) > _MOST_FOLDERS:
             paths = sorted(set(map(posixpath.dirname, paths)))
         rows, files = self.read(paths).where(span & (F.col("batch_no") >= since)), files.where(span)

@@ -69,12 +69,12 @@ class MonthlyParquet:
     def replace(self, rows: DataFrame, files: DataFrame) -> int:
         """Make `rows` the whole content of `files`, and return their number.
 
-        Spark replaces only the folders that receive a row. A file that loses all its rows therefore
-        gets one row of nulls, which `read` leaves out.
+        A file's rows arrive together, so nothing is shuffled. Spark replaces only the folders that
+        receive a row; a file that loses all its rows gets one of nulls, which `read` leaves out.
         """
         rows, blanks = _with_folder(rows.select(self._schema.fieldNames())), 0
         if exists(self._spark, self._folder):
             before = _with_folder(self.read(files)).select(_FOLDER).distinct()
             emptied = materialize(before.subtract(rows.select(_FOLDER).distinct()))
             rows, blanks = rows.unionByName(emptied, allowMissingColumns=True), emptied.count()
-        return replace_partitions(rows.hint("rebalance", *_FOLDER), self._folder, _FOLDER) - blanks
+        return replace_partitions(rows, self._folder, _FOLDER) - blanks
