@@ -31,7 +31,8 @@ _FORMS = (
     ("secret", ("<hex>", "<hex>", "<random>", "<word>##", "<Word>####"), _ASSIGNED),
     ("secret", ("<word>", "########"), _ASSIGNED[:1] + _ASSIGNED[2:]),
     ("secret", ("<hex>", "<random>", "<word>##"), ("<secret> is _", "Bearer _")),
-    ("secret", ("AKIA<capitals>", "AKIA<capitals>", "ghp_<random>", "sk_live_<random>"), _ALONE),
+    ("secret", ("AKIA<capitals>",), _ALONE),
+    ("secret", ("ghp_<random>", "sk_live_<random>"), _ALONE),
     ("name", ("<Given> <Word>", "<Given> <Word> <Word>", "<Given> <particle> <Word>"), _ALONE),
     ("name", ("<Word>", "<Word> <Word>", "<Given> <Word>"), ("<Title>. _", "<Title> _", "Dear _,")),
     ("name", ("<Word> <Word>", "<Given> <Word>", "<Given>"), _INTRODUCED),
@@ -45,6 +46,7 @@ _FORMS = (
     (None, ("#", "#.#", "#.##.#"), ("<Word> <Word>, <Harmless> _.", "<WORD> <WORD>-<WORD> _.")),
     (None, ("########", "############", "###-#-###-#####-#", "<hex>"), ("<harmless> _", "_")),
     (None, ("## ## ###", "####-####", "9##.<byte>.3##.<byte>", "<word>#", "@<word>"), _ALONE),
+    (None, ("<Word> <Word> <Word>", "<WORD> <Word> <Word> <Word>"), (*_ALONE, "_, <harmless> #.")),
     (None, _WORDS, ("_ ####",)),
     (None, ("<secret>", "<Secret>", "<name>", "<Name>", "<phone>", "<title>", "<given>"), _ALONE),
     (None, ("<Given>", "<secret> is <word>", "<name> of <Word>", "<secret>. <Word>"), _ALONE),

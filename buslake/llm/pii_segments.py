@@ -32,6 +32,8 @@ PARTS = {
         december""",
     "particle": "de da del van von la",
 }
+# How some widely used kinds of access key begin.
+_KEY_PREFIXES = ("AKIA", "ghp_", "sk_live_")
 _CLASS = {word: name for name, words in (CUES | PARTS).items() for word in words.split()}
 _ANCHOR_WORDS = " ".join([CUES["secret"], CUES["title"], CUES["name"], PARTS["given"]]).split()
 _CUE_TOKENS = 4
@@ -42,24 +44,26 @@ _CHECKS = {"ip": is_ip, "card": is_card, "phone": is_phone, "iban": is_iban}
 
 
 class Passages:
-    """Finds the parts of a text that can hold an entity: around a digit, an @, a cue or a name.
+    """Finds the parts of a text that can hold an entity: around digits, @, cues, names and keys.
 
     Elsewhere every token is outside, so decoding the passages one by one decodes the whole text.
     """
 
     def __init__(self):
         self.anchors = ahocorasick.Automaton()
-        for word in (*_ANCHOR_WORDS, *string.digits, "@"):
+        for sign in (*string.digits, "@", *_KEY_PREFIXES):
+            self.anchors.add_word(sign, (len(sign), False))
+        for word in _ANCHOR_WORDS:
             for form in (word, word.title(), word.upper()):
-                self.anchors.add_word(form, len(form))
+                self.anchors.add_word(form, (len(form), True))
         self.anchors.make_automaton()
 
     def __call__(self, text: str) -> list[list[int]]:
         passages, reached = [], -1
-        for last, size in self.anchors.iter(text):
+        for last, (size, is_word) in self.anchors.iter(text):
             first = last - size + 1
             in_a_word = text[first - 1 : first].isalpha() or text[last + 1 : last + 2].isalpha()
-            if size > 1 and in_a_word:
+            if is_word and in_a_word:
                 continue
             adjoins, reached = first == reached, last + 1
             if adjoins and reached <= passages[-1][1]:
@@ -75,9 +79,11 @@ class Passages:
 
 
 def _shape(token: str) -> str:
-    """`a` and `Aa` for words, digit groups with their sizes, `mix` for letters among digits."""
+    """`a` and `Aa` for words, digit groups with their sizes, `mix` for what looks random."""
     if token.isalpha() and token.islower():
         return "a"
+    if token.isalpha() and len(token) > 12 and not token.istitle():
+        return "mix"
     if token.isalpha():
         return "Aa" if token.istitle() else "A" if token.isupper() else "aA"
     if "@" in token[1:]:
@@ -94,10 +100,14 @@ def _describe(text: str, shapes: Sequence[str], classes: Sequence[str], around:
     parts = " ".join(kind or form for kind, form in zip(classes, outline.split(" ")))
     digits = min(sum(map(str.isdigit, text)), 24)
     proof = next((name for name, check in _CHECKS.items() if digits > 3 and check(text)), None)
+    # Issued keys are known by their first characters and their length, wherever they stand.
+    head = text[:4] if len(shapes) == 1 and size > 3 else None
     return [
         "bias",
         f"shape={shape}",
         f"parts={parts}",
+        f"parts={parts} cue={cue}",
+        f"known={sorted(set(classes) - {''})} cue={cue} digits={digits > 0}",
         f"outline={outline} size={size}",
         f"outline={outline} proof={proof}",
         f"outline={outline} cue={cue}",
@@ -107,7 +117,7 @@ def _describe(text: str, shapes: Sequence[str], classes: Sequence[str], around:
         f"cue={cue} before={before} first={shapes[0]}",
         f"first={classes[0] or shapes[0]} before={before}",
         f"last={classes[-1] or shapes[-1]} after={after}",
-        f"head={text[:4]}" if len(shapes) == 1 and size > 3 else "no head",
+        *(f"head={head} {detail}" for detail in ("", len(text), outline) if head),
     ]
 
 

@@ -95,7 +95,7 @@ class SemiCrf:
 def fit(
     examples: Sequence[tuple[Sequence[Segment], Sequence[tuple[int, int]]]],
     labels: int,
-    epochs: int = 2,
+    epochs: int = 3,
     rate: float = 0.5,
 ) -> SemiCrf:
     """Maximise the conditional likelihood by AdaGrad.
