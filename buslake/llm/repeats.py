@@ -7,6 +7,7 @@ and the smallest `doc_id` of a group owns the passage. Hashes only route suffixe
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import compress
 
 import numpy as np
@@ -17,14 +18,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from buslake.llm.anchors import shared_runs
-from buslake.llm.steps import finish_step, lookup_table, shuffle_partitions
+from buslake.llm.steps import finish_step, interim_steps, lookup_table, shuffle_partitions
 from buslake.llm.suffix_array import suffix_array
 from buslake.llm.texts import or_empty, slices, with_fields
-from buslake.operators.skew import broadcast_if_few, join_summary
+from buslake.operators.skew import broadcast_if_few
 
 SHARD_BYTES = 1 << 17
 _CROWDED = 4
+_PASSES = 2
 _DOCUMENT = ["doc_id", "version"]
+_OWNED = "doc_id bigint, version int, start int, windows int"
 _RESULT = """n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>,
     kept_bytes binary, kept_text string"""
 
@@ -110,6 +113,23 @@ def _owned_windows(shard: pa.Table, length: int) -> pa.Table:
     return found.append_column("windows", pa.array(np.diff(firsts, append=len(owned)), pa.int32()))
 
 
+def _owners(texts: DataFrame, runs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Store for each document the windows of its runs that it `owned` first."""
+
+    def sort_shard(shard: pa.Table) -> pa.Table:
+        return _owned_windows(shard, length)
+
+    with interim_steps(texts.sparkSession) as store:
+        # Stretches overlap, so theirs is the largest shuffle. Only a part is on disk at a time.
+        stretches = store(_stretches(texts, runs, length))
+        parts = (stretches.where(F.pmod("anchor", _PASSES) == part) for part in range(_PASSES))
+        distinct = reduce(DataFrame.union, [store(_earliest(part)) for part in parts])
+        shards = _into_shards(distinct, length, shard_bytes).drop("anchor", "apart")
+        windows = shards.groupBy("shard").applyInArrow(sort_shard, _OWNED)
+        owned = F.collect_list(F.struct("start", "windows")).alias("owned")
+        return finish_step(windows.groupBy(_DOCUMENT).agg(owned))
+
+
 def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     steps = np.zeros(size + 1, np.int32)
     np.add.at(steps, starts, np.int32(1))
@@ -174,7 +194,9 @@ def _cut(length: int) -> Column:
     return F.arrow_udf(cut, result)("data", "runs", "owned")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Cut every byte under a string of `min_bytes` UTF-8 bytes that a smaller `doc_id` also has.
 
     Adds `n_bytes`, `n_removed`, the removed `spans` (byte offsets, end exclusive), `kept_bytes`,
@@ -186,19 +208,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHAR
     columns replace any of the same name.
     """
     texts = docs.select(*_text_columns())
-    run, own = F.struct("start", "windows", "anchor"), F.struct("start", "windows")
+    run = F.struct("start", "windows", "anchor")
     by_document = shared_runs(texts, min_bytes).groupBy(_DOCUMENT)
     runs = finish_step(by_document.agg(F.sort_array(F.collect_list(run)).alias("runs")))
-    stretches = finish_step(_earliest(finish_step(_stretches(texts, runs, min_bytes))))
-
-    def sort_shard(shard: pa.Table) -> pa.Table:
-        return _owned_windows(shard, min_bytes)
-
-    shards = _into_shards(stretches, min_bytes, shard_bytes).drop("anchor", "apart").groupBy("shard")
-    windows = shards.applyInArrow(sort_shard, "doc_id bigint, version int, start int, windows int")
-    owned = finish_step(windows.groupBy(_DOCUMENT).agg(F.collect_list(own).alias("owned")))
+    owned = _owners(texts, runs, min_bytes, shard_bytes)
 
     rows = docs.select(F.struct("*").alias("row"), *_text_columns()[:2])
-    found = join_summary(rows, runs.join(owned, _DOCUMENT, "left"), _DOCUMENT, "left")
+    found = rows.join(runs, _DOCUMENT, "left").join(owned, _DOCUMENT, "left")
     cut = found.withColumn("data", or_empty("row.text").cast("binary"))
     return with_fields(cut, _cut(min_bytes), within="row")

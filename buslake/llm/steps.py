@@ -1,9 +1,14 @@
 """Storing the result of one heavy step of an operator, and freeing the disk that it needed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 
 from buslake.operators.skew import broadcast_if_few
-from buslake.session import configured, materialize
+from buslake.session import configured, materialize, scratch_folder
+from buslake.storage.files import locate
 
 _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -11,13 +16,24 @@ _FRUGAL = {
 }
 
 
-def finish_step(rows: DataFrame) -> DataFrame:
+def finish_step(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write the rows to the shared folder, and let Spark drop the step's shuffle files at once.
 
     Later steps read only the table, so neither they nor a lost executor's retries need those files.
     """
     with configured(rows.sparkSession, _FRUGAL):
-        return materialize(rows)
+        return materialize(rows, folder)
+
+
+@contextmanager
+def interim_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `finish_step` for tables that only the block reads. Their new folder goes at its end."""
+    folder, numbers = scratch_folder(spark, "interim"), count()
+    try:
+        yield lambda rows: finish_step(rows, f"{folder}/{next(numbers)}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
