@@ -21,7 +21,9 @@ from sentencepiece import SentencePieceProcessor
 from buslake.llm.texts import Memo, per_text, with_fields
 
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+# Words end before a space, around a line break, and between a letter and a stop or comma.
+_WORD = re.compile(r"▁*[A-Za-zÀ-ÿ]+(?=[▁.,])|▁*[^▁\n]+|▁+|\n")
+_SPANS_WORDS = re.compile(r"[^▁]▁|.\n|\n.|[A-Za-zÀ-ÿ][.,]", re.DOTALL)
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 64
@@ -38,8 +40,9 @@ class PieceModel:
         self.byte_ids = [loaded.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         special = {*self.byte_ids, loaded.unk_id(), *(i for i in ids if loaded.is_control(i))}
         self.ids = {piece: i for i, piece in enumerate(self.pieces) if i not in special}
+        self.alphabet = frozenset(piece for piece in self.ids if len(piece) == 1)
         self.scores = {piece: loaded.get_score(i) for piece, i in self.ids.items()}
-        if loaded.unk_id() in self.byte_ids or not all(map(_WORD.fullmatch, self.ids)):
+        if loaded.unk_id() in self.byte_ids or any(map(_SPANS_WORDS.search, self.ids)):
             raise ValueError("the model needs byte fallback, and no piece may span two words")
 
         surfaces = [piece.replace(_SPACE, " ").encode() for piece in self.pieces]
@@ -50,7 +53,7 @@ class PieceModel:
         self.surfaces = surfaces
         self.adds_space = self.normalize("a").startswith(_SPACE)
 
-        # The automaton reads backwards, so that its matches are grouped by where they start.
+        # The automaton reads backwards, so it lists the matches at each start, longest first.
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece[::-1], piece)
@@ -80,12 +83,9 @@ class PieceModel:
     def _backtrack(self, run: str) -> list[int]:
         """Encode characters that are all in the vocabulary."""
         size, compatible, shorter = len(run), self.compatible, self.shorter
-        longest = [""] * size
-        for last, piece in self.automaton.iter(run[::-1]):
-            if len(piece) > len(longest[~last]):
-                longest[~last] = piece
+        longest = dict([*self.automaton.iter(run[::-1])][::-1])
         failed = bytearray(size // 8 + 1)
-        taken, at, piece = [""], 0, longest[0]
+        taken, at, piece = [""], 0, longest[size - 1]
         while True:
             end = at + len(piece)
             if not piece:
@@ -98,9 +98,11 @@ class PieceModel:
                 return [self.ids[one] for one in (*taken[1:], piece)]
             else:
                 taken.append(piece)
-                at, piece = end, longest[end]
+                at, piece = end, longest[size - 1 - end]
 
     def _encode_word(self, word: str) -> bytes:
+        if self.alphabet.issuperset(word):
+            return array("i", self._backtrack(word)).tobytes()
         ids = array("i")
         for known, characters in groupby(word, self.ids.__contains__):
             run = "".join(characters)
