@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from buslake.llm.components import smallest_reachable
 from buslake.llm.sketches import SKETCH_FIELDS, Similarity, differing_bits
-from buslake.llm.steps import finish_step, lookup_table
+from buslake.llm.steps import finish_step, interim_steps, lookup_table
 from buslake.llm.texts import or_empty, per_text, with_fields
-from buslake.operators.graph import connected_components
 from buslake.operators.skew import join_summary
 
 BLOCK_DOCUMENTS = 1024
@@ -140,7 +140,7 @@ def _remaining_links(
     most_bits = similarity.most_differing_bits
 
     def labelled(rows: DataFrame) -> DataFrame:
-        found = rows.join(labels.toDF("doc_id", "label"), "doc_id", "left")
+        found = rows.join(labels, "doc_id", "left")
         return found.withColumn("label", F.coalesce("label", "doc_id"))
 
     def narrow(tile: pa.Table) -> pa.Table:
@@ -158,6 +158,24 @@ def _remaining_links(
     return tiles.applyInArrow(confirm, "a bigint, b bigint")
 
 
+def _groups(sketched: DataFrame, texts: DataFrame, similarity: Similarity, block: int) -> DataFrame:
+    """Store the smallest id of its group as the `label` of every other member."""
+    first = F.min(F.struct("doc_id", "version", "n_shingles", "bands", "odd")).alias("first")
+    with interim_steps(texts.sparkSession) as store:
+        sets = store(sketched.groupBy("set_key").agg(first).select("set_key", "first.*"))
+        copies = sketched.select("set_key", F.col("doc_id").alias("a")).join(
+            sets.select("set_key", F.col("doc_id").alias("b")), "set_key"
+        )
+        members = store(_shared_buckets(sets))
+        candidates = lookup_table(members.select("doc_id").distinct())
+        described = sets.join(candidates, "doc_id").drop("set_key", "bands")
+        spelled_out = texts.join(candidates, "doc_id").distinct()
+        details = store(described.join(spelled_out, ["doc_id", "version"]))
+        labels = smallest_reachable(_links_to_firsts(members, details, similarity))
+        links = store(_remaining_links(members, labels, details, similarity, block))
+        return smallest_reachable(links.union(labels).union(copies.select("a", "b")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -176,26 +194,9 @@ def near_duplicate_groups(
     sketched = finish_step(with_fields(texts, sketch).drop("text"))
 
     usable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
-    first = F.min(F.struct("doc_id", "version", "n_shingles", "bands", "odd")).alias("first")
-    sets = finish_step(usable.groupBy("set_key").agg(first).select("set_key", "first.*"))
-    copies = usable.select("set_key", F.col("doc_id").alias("a")).join(
-        sets.select("set_key", F.col("doc_id").alias("b")), "set_key"
-    )
-
-    members = finish_step(_shared_buckets(sets))
-    candidates = lookup_table(members.select("doc_id").distinct())
-    described = sets.join(candidates, "doc_id").drop("set_key", "bands")
-    spelled_out = texts.join(candidates, "doc_id").distinct()
-    details = finish_step(described.join(spelled_out, ["doc_id", "version"]))
-    labels = finish_step(connected_components(_links_to_firsts(members, details, similarity)))
-    links = _remaining_links(members, labels, details, similarity, block)
-
-    edges = links.union(labels).union(copies.where("a != b").select("a", "b"))
-    groups = finish_step(connected_components(edges))
-    smallest = groups.groupBy("label").agg(F.min("node").alias("smallest"))
-    found = join_summary(groups, smallest, "label").withColumnRenamed("node", "doc_id")
-    component = F.coalesce("smallest", "doc_id")
-    return sketched.join(found, "doc_id", "left").select(
+    groups = _groups(usable, texts, similarity, block)
+    component = F.coalesce("label", "doc_id")
+    return sketched.join(groups, "doc_id", "left").select(
         *("doc_id", "n_shingles", component.alias("component_id")),
         F.col("doc_id").eqNullSafe(component).alias("kept"),
     )

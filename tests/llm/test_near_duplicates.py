@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buslake.llm import near_duplicates, queries
+from buslake.llm.components import smallest_reachable
 from buslake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from buslake.llm.sketches import Similarity
 from tests.llm.corpora import AWKWARD, cluttered, documents, same_rows, sample_texts, words
@@ -88,5 +89,13 @@ def test_a_huge_group_with_few_outsiders_takes_linear_work(spark):
     assert sum(row["count"] for row in sizes) < 5_500
 
 
+def test_a_long_shuffled_chain_and_a_star_end_at_their_smallest_ids(spark):
+    chain = random.Random(5).sample(range(300), 300)
+    links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 600)), (700, 700)]
+    labels = smallest_reachable(spark.createDataFrame(links, "a bigint, b bigint"))
+    expected = [(n, 0) for n in range(1, 300)] + [(n, 500) for n in (*range(501, 600), 999)]
+    same_rows(labels.collect(), expected)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
