@@ -23,7 +23,8 @@ from buslake.session import materialize
 
 _PIECE = "piece: int, start: bigint, length: bigint, ids_crc32: bigint, ids: array<int>"
 _SLOTS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
-_LANE_ROWS = 1_000_000
+# A lane of full pieces that carry their ids is then under a gigabyte.
+_LANE_ROWS = 100_000
 _LEAST_LANES = 64
 
 
@@ -157,3 +158,20 @@ def pack_documents(
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS `offset`",
     )
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that `pack_documents` placed `with_ids` into one row per `sequence_id`.
+
+    `ids` are the sequence's tokens, unpadded. `doc_ids` and `offsets` say whose pieces start where,
+    so that a trainer can mask attention between documents. A group holds at most one sequence's
+    tokens. A null id stays null in `doc_ids`, and an empty table gives no rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(in_order)
+    return sequences.select(
+        "sequence_id",
+        F.flatten("pieces.ids").alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from buslake.llm import queries
 from buslake.llm.byte_pairs import load_encoder
-from buslake.llm.packing import best_two_fit, pack_documents
+from buslake.llm.packing import assemble_sequences, best_two_fit, pack_documents
 from buslake.llm.tables import tokenizer_file
 from tests.llm.corpora import AWKWARD, cluttered, documents, same_rows, sample_texts
 from tests.support import data_folder
@@ -105,5 +105,18 @@ def test_awkward_rows_and_clashing_columns(spark):
     assert count_valid_sequences(rows, 64)
 
 
+def test_sequences_hold_every_piece_at_its_offset(spark):
+    pieces = pack_documents(documents(spark, AWKWARD), VOCABULARY, with_ids=True)
+    assembled = assemble_sequences(cluttered(pieces, "pieces", "doc_ids")).collect()
+    found = [
+        (row.sequence_id, start, doc_id, zlib.crc32(np.array(row.ids[start:end], "<u4")))
+        for row in assembled
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], len(row.ids)])
+    ]
+    same_rows(found, pieces.select("sequence_id", "offset", "doc_id", "ids_crc32").collect())
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), VOCABULARY).collect() == []
+    pieces = pack_documents(documents(spark, []), VOCABULARY, with_ids=True)
+    assert assemble_sequences(pieces).collect() == []
