@@ -3,19 +3,25 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns of `documents` and
 drop any others. An empty table passes through as an empty table.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslake.llm import toxicity
 from buslake.llm.near_duplicates import drop_near_duplicates
-from buslake.llm.packing import pack_documents
+from buslake.llm.packing import assemble_sequences, pack_documents
 from buslake.llm.pii import find_personal_data
 from buslake.llm.queries import PACKING_VOCABULARY
 from buslake.llm.repeats import remove_repeats
 from buslake.llm.steps import finish_step
 from buslake.llm.tables import read_table, tokenizer_file
+from buslake.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -53,8 +59,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens, at least its end id, in sequences of at most 2,048."""
-    return pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
+    """Place every row's tokens, at least its end id, in sequences of at most 2,048.
+
+    The pieces carry their `ids`, since the cleaned texts are in no table that a trainer has.
+    """
+    return pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), with_ids=True)
 
 
 STAGES = [
@@ -72,3 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = finish_step(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages and write one Parquet row per training sequence."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = run(spark or build_session(), options.tables)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

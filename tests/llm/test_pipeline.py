@@ -5,9 +5,11 @@ The insult and the address are made up for the tests.
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from buslake.llm.tables import SCHEMAS
+from buslake.llm.queries import PACKING_VOCABULARY
+from buslake.llm.tables import SCHEMAS, tokenizer_file
 from buslake.session import materialize
 from tests.llm.corpora import cluttered, prose, same_rows
 
@@ -47,7 +49,22 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert redacted == trimmed | {4: f"{prose(20, 4)} write to [EMAIL]"}
     assert all(row.n_chars == len(row.text) for row in filtered[-1])
     assert {row.doc_id for row in packed} == set(redacted)
-    same_rows(corpus_pipeline.run(spark, str(tmp_path)).collect(), packed)
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(packed)
+
+
+def test_the_written_sequences_decode_to_the_cleaned_texts(spark, tmp_path):
+    texts = {1: prose(80, 1), 2: prose(80, 1), 3: f"{prose(20, 2)} write to a@b.example"}
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts.items()]
+    for name, table in (("documents", rows), ("labels", [(1, 1, 0)])):
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"], spark)
+
+    [sequence] = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    decode = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY)).decode
+    ends = [*sequence.offsets[1:], len(sequence.ids)]
+    decoded = [decode(sequence.ids[start : end - 1]) for start, end in zip(sequence.offsets, ends)]
+    cleaned = {1: texts[1], 3: f"{prose(20, 2)} write to [EMAIL]"}
+    assert dict(zip(sequence.doc_ids, decoded)) == cleaned
 
 
 @pytest.mark.parametrize("empty", [False, True])
