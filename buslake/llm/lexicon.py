@@ -1,8 +1,15 @@
 """Looking words up in a lexicon despite misspellings."""
 
+import re
 from collections.abc import Iterable
 
 _ROOT, _DEAD = 0, 0
+# Digits and signs that are commonly written for the letters below them.
+_LOOK_ALIKES = str.maketrans(
+    "013457@$!",
+    "oieastasi",
+)
+_STRETCHED = re.compile(r"(.)\1{2,}")
 
 
 def allowed_edits(term: str) -> int:
@@ -80,3 +87,15 @@ class FuzzyLexicon:
             if state == _DEAD:
                 return None
         return self.accepted[state]
+
+    def recognise(self, word: str) -> str | None:
+        """The term that a word spells, if need be with look-alikes and stretched letters undone.
+
+        Those two disguises cost no edits, so they hide neither a short term nor a misspelled one.
+        """
+        found = self.closest(word)
+        if not found and not word.isdigit() and (not word.isalpha() or _STRETCHED.search(word)):
+            letters = word.translate(_LOOK_ALIKES)
+            readings = {_STRETCHED.sub(run, letters) for run in (r"\1", r"\1\1")}
+            found = min(filter(None, map(self.closest, readings)), default=None)
+        return found and found[1]

@@ -114,15 +114,15 @@ class ToxicityModel:
     def scorer(self) -> Callable[[str], tuple]:
         """A function from a text to its score, its hits and the inputs of the score."""
         lexicon, ordinary = FuzzyLexicon(self.terms), self.ordinary
-        closest = Memo(lambda word: word not in ordinary and lexicon.closest(word), _REMEMBERED)
+        spelled = Memo(lambda word: word not in ordinary and lexicon.recognise(word), _REMEMBERED)
 
         def hits(text: str) -> Iterator[Hit]:
-            suspects = set(filter(closest.__getitem__, set(_WORD.findall(text))))
+            suspects = set(filter(spelled.__getitem__, set(_WORD.findall(text))))
             for word in _WORD.finditer(text) if suspects else ():
                 if word[0] in suspects:
-                    edits, term = closest[word[0]]
+                    term = spelled[word[0]]
                     quoted, addressed = _context(text, *word.span())
-                    kind = "quoted" if quoted else "misspelled" if edits else "plain"
+                    kind = "quoted" if quoted else "plain" if word[0] == term else "misspelled"
                     yield Hit(word.start(), term, kind, self.terms[term] * (1.0 + addressed))
 
         def score(text: str) -> tuple:
@@ -184,7 +184,7 @@ def _learn_lexicon(counts: DataFrame, labelled: Row, max_terms: int) -> Toxicity
 
     def resemblance() -> Callable[[str], tuple]:
         lexicon = FuzzyLexicon(terms)
-        return lambda word: (word not in terms and lexicon.closest(word) is not None,)
+        return lambda word: (word not in terms and lexicon.recognise(word) is not None,)
 
     innocent = totals.where(clean >= toxic)
     similar = with_fields(innocent, per_text(F.col("word"), resemblance, "similar boolean"))

@@ -58,6 +58,27 @@ def test_misspelled_abuse_counts_and_quotation_does_not(text, toxic):
     assert (MODEL.scorer()(text)[0] >= 0.5) == toxic
 
 
+@pytest.mark.parametrize(
+    ("word", "term"),
+    [
+        ("d0lt", "dolt"),
+        ("doooolt", "dolt"),
+        ("f0000l", "fool"),
+        ("n!7w17s", "nitwit"),
+        ("doll", None),
+        ("54p", "sap"),
+        ("507", None),
+    ],
+)
+def test_look_alikes_and_stretched_letters_cost_no_edits(word, term):
+    assert FuzzyLexicon(["dolt", "fool", "nitwit", "sap", "sot"]).recognise(word) == term
+
+
+def test_a_disguised_term_counts_as_misspelled():
+    score, [hit], _ = MODEL.scorer()("you n17w1ttttt")
+    assert score >= 0.5 and (hit.term, hit.kind) == ("nitwit", "misspelled")
+
+
 def test_held_out_accuracy(spark):
     folder = data_folder("sf0.1")
     scores = queries.toxicity_scores(spark, folder)
