@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buslake.llm import semi_crf
 from buslake.llm.pii_examples import made_up_examples
 from buslake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from buslake.llm.pii_segments import TOKEN, Passages, segments
+from buslake.llm.pii_segments import TOKEN, Passages, every_line, segments
 from buslake.llm.semi_crf import OUTSIDE, SemiCrf
 from buslake.llm.texts import per_text, with_fields
 
@@ -17,6 +17,8 @@ KINDS = (*PATTERN_KINDS, "secret", "name", "address", "birth_date", "iban", "nat
 MADE_UP_EXAMPLES = 3_000
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 
+PassageFinder = Callable[[str], Iterable[Sequence[int]]]
+
 
 def _with_true_path(text: str, spans: Sequence[Span]) -> tuple[list, list] | None:
     """A text's segments and the path that its spans take through them, if they are candidates."""
@@ -58,7 +60,7 @@ def train_tagger(sentences: DataFrame, max_rows: int = 20_000) -> SemiCrf:
     return _fit([*made_up_examples(MADE_UP_EXAMPLES), *annotated])
 
 
-def tagged_spans(text: str, tagger: SemiCrf, passages: Passages) -> Iterator[Span]:
+def tagged_spans(text: str, tagger: SemiCrf, passages: PassageFinder) -> Iterator[Span]:
     """The entities of the tagger's best segmentation of a text."""
     for passage in passages(text):
         tokens = list(TOKEN.finditer(text, *passage))
@@ -66,9 +68,7 @@ def tagged_spans(text: str, tagger: SemiCrf, passages: Passages) -> Iterator[Spa
             yield Span(KINDS[label - 1], tokens[start].start(), tokens[end - 1].end())
 
 
-def _finder(tagger: SemiCrf) -> Callable[[str], list[tuple]]:
-    passages = Passages()
-
+def _finder(tagger: SemiCrf, passages: PassageFinder) -> Callable[[str], list[tuple]]:
     def find(text: str) -> list[tuple]:
         proven, covered = pattern_spans(text), bytearray(len(text))
         for _, start, end in proven:
@@ -95,15 +95,17 @@ def find_personal_data(docs: DataFrame, tagger: SemiCrf | None = None) -> DataFr
 
     Pattern matches always stay, and the tagger adds the spans that they do not already cover.
     `redacted` has a mark such as `[EMAIL]` for each span, and one mark for spans that overlap.
+    The default tagger skips plain prose, where it knows no entity. A given `tagger` may know some
+    there, so it decodes every token, which is much slower.
 
     A null or empty text has no spans and stays as it is. Every row is searched whole and on its
     own, repeated ones too, without a shuffle. An empty table gives no rows, and the added columns
     replace any of the same name.
     """
-    tagger = tagger or default_tagger()
+    model, everywhere = tagger or default_tagger(), tagger is not None
 
     def prepare() -> Callable[[str], tuple]:
-        find = _finder(tagger)
+        find = _finder(model, every_line if everywhere else Passages())
         return lambda text: (spans := find(text), _redacted(text, spans) if spans else None)
 
     found = with_fields(docs, per_text(F.col("text"), prepare, f"{_SPANS}, redacted string"))

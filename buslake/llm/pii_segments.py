@@ -46,7 +46,8 @@ _CHECKS = {"ip": is_ip, "card": is_card, "phone": is_phone, "iban": is_iban}
 class Passages:
     """Finds the parts of a text that can hold an entity: around digits, @, cues, names and keys.
 
-    Elsewhere every token is outside, so decoding the passages one by one decodes the whole text.
+    The made-up training sentences have no entity anywhere else. For a tagger that has learned from
+    other sentences too, use `every_line`.
     """
 
     def __init__(self):
@@ -78,6 +79,11 @@ class Passages:
         return passages
 
 
+def every_line(text: str) -> list[tuple[int, int]]:
+    """All of a text's tokens, as one passage per line."""
+    return [line.span() for line in re.finditer(r"\S.*", text)]
+
+
 def _shape(token: str) -> str:
     """`a` and `Aa` for words, digit groups with their sizes, `mix` for what looks random."""
     if token.isalpha() and token.islower():
