@@ -64,10 +64,15 @@ def parse_bodies(rows: DataFrame, shape: str) -> DataFrame:
     return parsed.withColumns(found).drop("_typed", "_untyped")
 
 
-def by_poll(answers: DataFrame) -> GroupedData:
-    """Group answers by `file_name`. An hour's polls share a task, and so a raw file."""
+def dealt_by_hour(answers: DataFrame) -> DataFrame:
+    """Add the `hour` of each `file_name`. An hour's polls then share a task, and so a raw file."""
     hour = F.regexp_replace("file_name", r"..\.json\z", "")
-    return answers.withColumn("hour", hour).repartition("hour").groupBy("hour", "file_name")
+    return answers.withColumn("hour", hour).repartition("hour")
+
+
+def by_poll(dealt: DataFrame) -> GroupedData:
+    """Group the rows of `dealt_by_hour` by `file_name`, which takes no further shuffle."""
+    return dealt.groupBy("hour", "file_name")
 
 
 def reject_malformed(parsed: DataFrame, well_formed: Column) -> DataFrame:

@@ -51,7 +51,7 @@ def screen_polls(answers: DataFrame) -> DataFrame:
 def poll_documents(polls: DataFrame) -> DataFrame:
     """One raw document per file name: of two polls in one minute, the later request stands."""
     latest = F.max_by(F.struct("captured_at", "body"), "request_id").alias("poll")
-    per_poll = documents.by_poll(polls).agg(latest)
+    per_poll = documents.by_poll(documents.dealt_by_hour(polls)).agg(latest)
     return per_poll.select("file_name", "poll.*", F.lit(1).alias("answers"))
 
 

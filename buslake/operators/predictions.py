@@ -4,7 +4,7 @@ Its rules are lenient. A missing key gives a null column, and a stop without veh
 rows. Only a document whose nesting is broken is set aside.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslake.functions import clock
@@ -54,14 +54,17 @@ def screen_answers(answers: DataFrame, check_vehicles: bool) -> DataFrame:
     Of several successes the latest request stands, at its first successful attempt. With
     `check_vehicles`, an answer with a broken vehicle list is rejected here, where it costs one
     line; stored, it would void the whole poll.
+
+    The bodies are shuffled once, by `hour`. That serves both this choice and `consolidate`.
     """
     attempts = documents.reject_failed_requests(answers)
-    precedence = F.struct("request_id", -F.col("attempt"))
+    failed = F.isnotnull("reason")
+    per_line = Window.partitionBy("hour", "file_name", "codigo_linha")
+    place = F.row_number().over(per_line.orderBy(failed, F.desc("request_id"), "attempt"))
     chosen = (
-        attempts.where(F.col("http_status") == 200)
-        .groupBy("file_name", "codigo_linha")
-        .agg(F.max_by(F.struct("run_at", "body"), precedence).alias("answer"))
-        .select("file_name", "codigo_linha", "answer.*")
+        documents.dealt_by_hour(attempts.withColumn("body", F.when(~failed, F.col("body"))))
+        .withColumn("place", place)
+        .where(failed | (F.col("place") == 1))
     )
     stops = F.col("document.ps").try_cast("array<map<string, variant>>")
     well_formed = all_objects(stops)
@@ -69,11 +72,10 @@ def screen_answers(answers: DataFrame, check_vehicles: bool) -> DataFrame:
         well_formed &= _vehicles_well_formed(stops)
     no_stops = F.isnotnull("document") & F.isnull("document.ps")
     parsed = documents.parse_bodies(chosen, object_type([], ps="array<variant>"))
-    screened = documents.reject_malformed(parsed, no_stops | well_formed).select(
-        "file_name", "codigo_linha", "run_at", _entry(stops).alias("entry"), "reason", "record"
+    return documents.reject_malformed(parsed, no_stops | well_formed).select(
+        *("hour", "file_name", "codigo_linha", "run_at"),
+        *(_entry(stops).alias("entry"), "reason", "record"),
     )
-    failed = screening.rejected(attempts).select("file_name", "reason", "record")
-    return screened.unionByName(failed, allowMissingColumns=True)
 
 
 def _entry(stops: Column) -> Column:

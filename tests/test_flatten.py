@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buslake.operators.positions import flatten_positions
 from buslake.operators.predictions import consolidate, flatten_predictions, screen_answers
 from buslake.operators.screening import accepted
-from buslake.session import materialize
+from buslake.session import cached, materialize
 from buslake.sources import client
 from tests.samples import ABSENT, answer, document, entry, line, poll, stop, vehicle
 from tests.support import assert_rows, frame, plan_of, rows_of
@@ -133,6 +133,24 @@ def test_consolidation_gives_one_document_in_file_order(spark):
     assert json.loads(whole) == expected
 
 
+def test_the_latest_success_stands_and_bodies_are_shuffled_once(spark):
+    asked = [answer(n, client.PREDICTIONS, {"ps": [{"cp": n}]}, codigo_linha=7) for n in (1, 2, 3)]
+    status = F.when(F.col("request_id") == 3, 500).otherwise(200)
+    attempts = frame(spark, "api_responses", asked * 2).withColumns(
+        {"file_name": F.lit("poll.json"), "http_status": status}
+    )
+    screened = screen_answers(attempts, check_vehicles=True)
+    lines = frame(spark, "row_no bigint, cl bigint", [(1, 7)])
+    assert plan_of(consolidate(accepted(screened), lines)).count("hashpartitioning") == 1
+
+    with cached(screened):
+        assert rows_of(screened.dropna(subset="reason"), "reason") == [("http_error",)] * 2
+        polls = consolidate(accepted(screened), lines)
+        assert "hashpartitioning" not in plan_of(polls).partition("InMemory")[0]
+        ((whole,),) = rows_of(polls, "body")
+    assert json.loads(whole) == [{"codigo_linha": 7, "previsoes": [{"cp": 2, "codigo_linha": 7}]}]
+
+
 def test_validity_does_not_depend_on_the_sessions_settings(spark):
     plain, whole = spark.newSession(), json.dumps(poll())
     plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
