@@ -6,6 +6,8 @@ histogram of lengths, and each piece finds its place by its rank among the piece
 The result is that of packing the whole corpus in one go, however it is partitioned.
 """
 
+import json
+import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslake.llm.byte_pairs import load_encoder
+from buslake.llm.steps import shuffle_partitions
 from buslake.llm.texts import per_text
 from buslake.operators.skew import broadcast_if_few
 from buslake.session import materialize
@@ -25,7 +28,7 @@ _PIECE = "piece: int, start: bigint, length: bigint, ids_crc32: bigint, ids: arr
 _SLOTS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 # A lane of full pieces that carry their ids is then under a gigabyte.
 _LANE_ROWS = 100_000
-_LEAST_LANES = 64
+_LANES_PER_TASK = 32
 
 
 def cut_into_pieces(
@@ -118,19 +121,30 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOTS)).T), names=_SLOTS)
 
 
+def lanes_by_length(histogram: Mapping[int, int], tasks: int) -> list[int]:
+    """Into how many lanes each length, from 0, is split so that tasks get equally many tokens."""
+    tokens = sum(length * count for length, count in histogram.items())
+    lanes = [0] * (max(histogram, default=0) + 1)
+    for length, count in histogram.items():
+        by_tokens = length * count / tokens * tasks * _LANES_PER_TASK
+        lanes[length] = math.ceil(max(by_tokens, count / _LANE_ROWS))
+    return lanes
+
+
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in lanes, so that no task sorts a common length."""
-    lanes = max(_LEAST_LANES, max(histogram.values(), default=0) // _LANE_ROWS)
+    lanes = lanes_by_length(histogram, shuffle_partitions(pieces))
+    own_lanes = F.from_json(F.lit(json.dumps(lanes)), "array<bigint>")[F.col("length")]
     identity = ["row.doc_id", "row.piece", "row.ids_crc32"]
     laned = pieces.select("length", F.struct("*").alias("row")).withColumn(
-        "lane", F.pmod(F.xxhash64(*identity), lanes)
+        "lane", F.pmod(F.xxhash64(*identity), own_lanes)
     )
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("base"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*identity)) - 1
     return (
         laned.withColumn("in_lane", in_lane)
-        .join(broadcast_if_few(starts, len(histogram) * lanes), ["length", "lane"])
+        .join(broadcast_if_few(starts, sum(lanes)), ["length", "lane"])
         .select("row", "length", (F.col("base") + F.col("in_lane")).alias("rank"))
     )
 

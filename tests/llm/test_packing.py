@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from buslake.llm import queries
 from buslake.llm.byte_pairs import load_encoder
-from buslake.llm.packing import assemble_sequences, best_two_fit, pack_documents
+from buslake.llm.packing import assemble_sequences, best_two_fit, lanes_by_length, pack_documents
 from buslake.llm.tables import tokenizer_file
 from tests.llm.corpora import AWKWARD, cluttered, documents, same_rows, sample_texts
 from tests.support import data_folder
@@ -73,6 +73,14 @@ def test_the_plan_for_a_trillion_pieces_stays_small():
     assert sum(1 for _ in best_two_fit({n: 10**12 // n for n in range(1, 2049)}, 2048)) < 10_000
 
 
+@pytest.mark.parametrize("tasks", [8, 3_000])
+def test_no_lane_of_a_common_length_outweighs_a_task(tasks):
+    histogram = {**dict.fromkeys(range(1, 2048), 2_000), 2048: 2_000_000}
+    tokens = {length: length * count for length, count in histogram.items()}
+    lanes = lanes_by_length(histogram, tasks)
+    assert max(tokens[n] / lanes[n] for n in tokens) < sum(tokens.values()) / tasks / 10
+
+
 @pytest.fixture(scope="module")
 def encode():
     return load_encoder(LIBRARY.to_str())
