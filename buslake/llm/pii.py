@@ -1,38 +1,40 @@
 """Finding and redacting personal data with a semi-Markov CRF on top of provable patterns."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import compress, count
+from operator import not_
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buslake.llm import semi_crf
 from buslake.llm.pii_examples import made_up_examples
 from buslake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from buslake.llm.pii_segments import TOKEN, Passages, every_line, segments
+from buslake.llm.pii_segments import PROSE, REMEMBERED, Tokens, describe
 from buslake.llm.semi_crf import OUTSIDE, SemiCrf
-from buslake.llm.texts import per_text, with_fields
+from buslake.llm.texts import Memo, per_text, with_fields
 
 KINDS = (*PATTERN_KINDS, "secret", "name", "address", "birth_date", "iban", "national_id")
 MADE_UP_EXAMPLES = 3_000
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 
-PassageFinder = Callable[[str], Iterable[Sequence[int]]]
-
 
 def _with_true_path(text: str, spans: Sequence[Span]) -> tuple[list, list] | None:
     """A text's segments and the path that its spans take through them, if they are candidates."""
-    tokens = list(TOKEN.finditer(text))
-    candidates, path = list(segments(tokens)), []
+    tokens = Tokens(text)
+    candidates, path = list(tokens.segments()), []
     labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans}
     for index, segment in enumerate(candidates):
-        start, end = tokens[segment.start].start(), tokens[segment.end - 1].end()
+        start, end = tokens.starts[segment.start], tokens.ends[segment.end - 1]
         if (start, end) in labels:
             path.append((index, labels[start, end]))
         elif segment.end - segment.start == 1 and all(b <= start or end <= a for a, b in labels):
             path.append((index, OUTSIDE))
     covered = [at for index, _ in path for at in range(*candidates[index][:2])]
-    return (candidates, path) if tokens and covered == list(range(len(tokens))) else None
+    return (candidates, path) if path and covered == list(range(tokens.size)) else None
 
 
 def _fit(examples: Iterable[tuple[str, Sequence[Span]]]) -> SemiCrf:
@@ -60,21 +62,73 @@ def train_tagger(sentences: DataFrame, max_rows: int = 20_000) -> SemiCrf:
     return _fit([*made_up_examples(MADE_UP_EXAMPLES), *annotated])
 
 
-def tagged_spans(text: str, tagger: SemiCrf, passages: PassageFinder) -> Iterator[Span]:
-    """The entities of the tagger's best segmentation of a text."""
-    for passage in passages(text):
-        tokens = list(TOKEN.finditer(text, *passage))
-        for start, end, label in tagger.decode(list(segments(tokens))):
-            yield Span(KINDS[label - 1], tokens[start].start(), tokens[end - 1].end())
+class Decoder:
+    """Gives the entities of a tagger's best segmentation of a whole text.
+
+    Every candidate segment is scored. One that loses to leaving its tokens outside, whatever labels
+    stand beside it, is on no best path. The dynamic program needs only the others, and its result
+    is the same as over all of them.
+    """
 
+    def __init__(self, tagger: SemiCrf):
+        steps = tagger.transitions
+        # The most that each label can gain over outside from the steps into it and out of it.
+        entering = (steps - steps[:, [OUTSIDE]]).max(axis=0)
+        leaving = (steps - steps[OUTSIDE]).max(axis=1, initial=0)
+
+        def worth(features: Sequence[str]) -> tuple[float, float]:
+            """A segment's score if left outside, and the most that it can be as an entity."""
+            rows = [tagger.numbers.get(name, -1) for name in features]
+            scores = tagger.weights[rows].sum(axis=0) + steps[OUTSIDE, OUTSIDE]
+            at_best = np.delete(scores + entering + leaving, OUTSIDE).max()
+            return float(scores[OUTSIDE]), float(at_best)
+
+        self.tagger, self.prose_worth = tagger, worth(PROSE)
+        self.worth = Memo(lambda signature: worth(describe(signature)), REMEMBERED)
+
+    def _contenders(self, tokens: Tokens) -> Iterator[tuple[int, int]]:
+        """The bounds of the segments that can be an entity on a best path."""
+        prose_outside, prose_at_best = self.prose_worth
+        if prose_at_best >= prose_outside:
+            yield from ((start, start + 1) for start in compress(count(), tokens.prose))
+        outside, worth, signature = [prose_outside] * tokens.size, self.worth, tokens.signature
+        for end in compress(count(1), map(not_, tokens.prose)):
+            rival = 0.0
+            for start in tokens.openings(end):
+                alone, at_best = worth[signature(start, end)]
+                if start == end - 1:
+                    outside[start] = alone
+                rival += outside[start]
+                if at_best >= rival:
+                    yield start, end
+
+    def __call__(self, text: str) -> Iterator[Span]:
+        tokens = Tokens(text)
+        openings, undecided = {}, bytearray(tokens.size + 1)
+        for start, end in self._contenders(tokens):
+            openings.setdefault(end, {end - 1}).add(start)
+            # The next token comes along, so that the step out of an entity counts.
+            undecided[start : end + 1] = b"\1" * (end + 1 - start)
+        for stretch in re.finditer(b"\1+", undecided[:-1]):
+            first, last = stretch.span()
+            candidates = [
+                tokens.segment(start, end)._replace(start=start - first, end=end - first)
+                for end in range(first + 1, last + 1)
+                for start in sorted(openings.get(end, [end - 1]), reverse=True)
+            ]
+            for start, end, label in self.tagger.decode(candidates):
+                bounds = tokens.starts[first + start], tokens.ends[first + end - 1]
+                yield Span(KINDS[label - 1], *bounds)
+
+
+def _finder(tagger: SemiCrf) -> Callable[[str], list[tuple]]:
+    tagged = Decoder(tagger)
 
-def _finder(tagger: SemiCrf, passages: PassageFinder) -> Callable[[str], list[tuple]]:
     def find(text: str) -> list[tuple]:
         proven, covered = pattern_spans(text), bytearray(len(text))
         for _, start, end in proven:
             covered[start:end] = b"\1" * (end - start)
-        tagged = tagged_spans(text, tagger, passages)
-        added = [span for span in tagged if not all(covered[span.start : span.end])]
+        added = [span for span in tagged(text) if not all(covered[span.start : span.end])]
         spans = [(*span, True) for span in proven] + [(*span, False) for span in added]
         return sorted(spans, key=lambda span: (KINDS.index(span[0]), *span[1:]))
 
@@ -95,17 +149,16 @@ def find_personal_data(docs: DataFrame, tagger: SemiCrf | None = None) -> DataFr
 
     Pattern matches always stay, and the tagger adds the spans that they do not already cover.
     `redacted` has a mark such as `[EMAIL]` for each span, and one mark for spans that overlap.
-    The default tagger skips plain prose, where it knows no entity. A given `tagger` may know some
-    there, so it decodes every token, which is much slower.
+    The tagger, given or default, decodes all of a text's tokens as one sequence.
 
     A null or empty text has no spans and stays as it is. Every row is searched whole and on its
     own, repeated ones too, without a shuffle. An empty table gives no rows, and the added columns
     replace any of the same name.
     """
-    model, everywhere = tagger or default_tagger(), tagger is not None
+    model = tagger or default_tagger()
 
     def prepare() -> Callable[[str], tuple]:
-        find = _finder(model, every_line if everywhere else Passages())
+        find = _finder(model)
         return lambda text: (spans := find(text), _redacted(text, spans) if spans else None)
 
     found = with_fields(docs, per_text(F.col("text"), prepare, f"{_SPANS}, redacted string"))

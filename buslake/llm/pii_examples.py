@@ -10,7 +10,7 @@ import string
 from collections.abc import Iterator
 
 from buslake.llm.pii_patterns import Span, iban_remainder, is_card
-from buslake.llm.pii_segments import CUES, PARTS
+from buslake.llm.pii_segments import WORD_LISTS
 
 # For each kind, the forms of a value and the phrases around it. In a form # is a digit, and a name
 # in angle brackets is drawn by `_Writer.draw`. The kind None is no personal data.
@@ -19,8 +19,11 @@ _ASSIGNED = ("<secret>=_", "<secret>: _", '<secret> = "_"', "'<secret>': '_',",
 _DATES = ("19##-0#-1#", "1#/0#/19##", "1#.0#.19##", "1# <Month> 19##", "<Month> 1#, 19##")
 _INTERNATIONAL = ("+# (###) ###-####", "+## ## #### ####", "+###########", "+## # ## ## ## ##")
 _INTRODUCED = ("name is _", "Name: _", "Regards, _")
+_IN_A_SENTENCE = (". _ <word>", ". _. <Word>", "_ <particle>. <Word>", "_ <signs>", "_, <word>")
 _STREETS = ("## <Word> <Street>", "### <Word> <Word> <Street>", "#### <Word> <Street>")
-_WORDS = ("<Word> <Word>", "<Word>", "<WORD>", "<word><word><word>", "<Word><word>")
+_UNCUED = ("<Word> <Word>", "<Word> <Word>", "<Word> <Word> <Word>", "<Word> <Letter>. <Word>")
+_THINGS = ("<Word> <Thing>", "<Word> <Word> <Thing>", "<WORD> <Word> <Word> <Thing>")
+_WORDS = ("<Word> <Thing>", "<Word>", "<WORD>", "<word><word><word>", "<Word><word>")
 _FORMS = (
     ("email", ("<word>@<word>.com", "<word>.##@<word>#.<word>.org"), (*_ALONE, "<_>")),
     ("ip", ("<byte>.<byte>.<byte>.<byte>",), _ALONE),
@@ -36,6 +39,10 @@ _FORMS = (
     ("name", ("<Given> <Word>", "<Given> <Word> <Word>", "<Given> <particle> <Word>"), _ALONE),
     ("name", ("<Word>", "<Word> <Word>", "<Given> <Word>"), ("<Title>. _", "<Title> _", "Dear _,")),
     ("name", ("<Word> <Word>", "<Given> <Word>", "<Given>"), _INTRODUCED),
+    ("name", ("<Letter>. <Word>", "<Word> <Letter>"), (*_INTRODUCED, "<Title>. _", "Dear _,")),
+    ("name", _UNCUED, _ALONE),
+    ("name", _UNCUED, ("<word> _ <word>", "<small> _", "_ <small>")),
+    ("name", _UNCUED, ("<word>. _ <word>", "<word>. _ <small>", "<word>. _, <word>")),
     ("address", _STREETS, _ALONE),
     ("address", ("## rue <particle> <Word>", "<Street> <Word> ##", "# <Word> <Street>"), _ALONE),
     ("birth_date", _DATES, ("born on _", "<birth>: _", "born _", "<birth> is _.")),
@@ -43,16 +50,24 @@ _FORMS = (
     ("national_id", ("###-##-####", "###.###.###-##"), (*_ALONE, "<id>: _", "<id> _")),
     (None, _DATES, (*_ALONE, "on _", "<harmless> _")),
     (None, ("#", "##", "###", "####", "#.#", "#.##.#", "##.##", "#,###", "##%", "$###"), _ALONE),
-    (None, ("#", "#.#", "#.##.#"), ("<Word> <Word>, <Harmless> _.", "<WORD> <WORD>-<WORD> _.")),
+    (None, ("#", "#.#", "#.##.#"), ("<Word> <Thing>, <Harmless> _.", "<WORD> <WORD>-<WORD> _.")),
     (None, ("########", "############", "###-#-###-#####-#", "<hex>"), ("<harmless> _", "_")),
     (None, ("## ## ###", "####-####", "9##.<byte>.3##.<byte>", "<word>#", "@<word>"), _ALONE),
-    (None, ("<Word> <Word> <Word>", "<WORD> <Word> <Word> <Word>"), (*_ALONE, "_, <harmless> #.")),
+    (None, ("#" * 24, "#" * 40, "<hex>"), _ALONE),
+    (None, _THINGS, (*_ALONE, "_, <harmless> #.")),
+    (None, ("<Small> <Word>", "<Small> <Small>", "<echo>", "<echo>"), _ALONE),
+    (None, ("<Word> <Word>",), ("<word>. _.", "<Word>. _. <Word>")),
+    (None, ("<Word>\n<Word>",), ("_ <word>", "<word>. _ <word>")),
+    (None, ("<WORD><WORD><WORD>", "<capitals>"), (*_ALONE, "<WORD> _!", "<WORD>! _ <WORD>")),
+    (None, ("<Garbled> <Garbled>", "<Word> <Letter>"), (*_ALONE, "<word>. _ <word>")),
+    (None, ("<WORD> <WORD> <WORD>", "<WORD> <PARTICLE> <WORD>", "<signs> <signs>"), _ALONE),
+    (None, ("<Word> <particle>", "<Word> <street>", "<Particle>", "<Street>"), _IN_A_SENTENCE),
+    (None, ("<Letter>",), _IN_A_SENTENCE),
     (None, _WORDS, ("_ ####",)),
     (None, ("<secret>", "<Secret>", "<name>", "<Name>", "<phone>", "<title>", "<given>"), _ALONE),
     (None, ("<Given>", "<secret> is <word>", "<name> of <Word>", "<secret>. <Word>"), _ALONE),
 )
 _SMALL_WORDS = "the of and to in is at on for with by de la del von und que".split()
-_WORD_LISTS = {name: words.split() for name, words in (CUES | PARTS).items()}
 
 
 class _Writer(random.Random):
@@ -66,6 +81,14 @@ class _Writer(random.Random):
         match name:
             case "word":
                 return self.run(string.ascii_lowercase, 2, 11)
+            case "echo":
+                return " ".join([self.draw("word").title()] * self.randint(2, 6))
+            case "letter":
+                return self.choice(string.ascii_lowercase)
+            case "garbled":
+                return self.run("bcdfghjkpqstvx", 3, 4) + self.draw("word")
+            case "signs":
+                return self.run(string.punctuation, 1, 3)
             case "byte":
                 return str(self.randrange(256))
             case "hex":
@@ -83,7 +106,7 @@ class _Writer(random.Random):
                 body = self.run(string.digits, 14, 23)
                 check = 98 - iban_remainder(f"{country}00{body}")
                 return self.in_fours(f"{country}{check:02}{body}", ("", " "))
-        return self.choice(_WORD_LISTS[name])
+        return self.choice(WORD_LISTS[name])
 
     def fill(self, form: str) -> str:
         def drawn(slot: re.Match) -> str:
@@ -96,6 +119,9 @@ class _Writer(random.Random):
 
         return re.sub(r"<([A-Za-z]+)>|#", drawn, form)
 
+    def wrapped(self, text: str, chance: float) -> str:
+        return re.sub(" ", lambda _: "\n" if self.random() < chance else " ", text)
+
     def prose(self) -> list[str]:
         forms = ("<word>", "<word>", "<word>,", "<word>.", "<Word>.", "<Word> <word>", "|")
         choices = (self.choice(forms if self.random() < 0.7 else _SMALL_WORDS) for _ in range(2))
@@ -108,7 +134,11 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
     for _ in range(count):
         kind, forms, phrases = writer.choice(_FORMS)
         opening, _, closing = writer.choice(phrases).rpartition("_")
-        before = " ".join([*writer.prose(), writer.fill(opening)])
-        value = writer.fill(writer.choice(forms))
-        text = before + value + " ".join([writer.fill(closing), *writer.prose()])
+        before = writer.wrapped(" ".join([*writer.prose(), writer.fill(opening)]), 0.2)
+        value = writer.wrapped(writer.fill(writer.choice(forms)), 0.05)
+        after = writer.wrapped(" ".join([writer.fill(closing), *writer.prose()]), 0.2)
+        if kind == "name":
+            # On the same line, a capitalised word after a name would be a part of it.
+            after = re.sub(r"\A (?=[A-Z])", "\n", after)
+        text = before + value + after
         yield text, [Span(kind, len(before), len(before) + len(value))] if kind else []

@@ -1,16 +1,22 @@
 """The candidate segments of a text, and the whole-span features by which they are scored."""
 
 import re
-import string
-from collections.abc import Iterator, Sequence
-
-import ahocorasick
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import accumulate, compress
+from operator import eq
 
 from buslake.llm.pii_patterns import is_card, is_iban, is_ip, is_phone
 from buslake.llm.semi_crf import Segment
+from buslake.llm.texts import Memo
 
 MAX_TOKENS = 9
-TOKEN = re.compile(r"\+?\w(?:[\w.@%+/-]*\w)?|\S")
+# The first choice is only a faster way to match the commonest tokens.
+TOKEN = re.compile(r"([a-z]+(?= )|\+?\w(?:[\w.@%+/-]*\w)?|\S)")
+# The features of every lower-case word that no cue announces.
+PROSE = ("bias", "prose")
+REMEMBERED = 200_000
 
 # Words that announce personal data, or a harmless number, by what they announce.
 CUES = {
@@ -32,64 +38,31 @@ PARTS = {
         december""",
     "particle": "de da del van von la",
 }
-# How some widely used kinds of access key begin.
-_KEY_PREFIXES = ("AKIA", "ghp_", "sk_live_")
-_CLASS = {word: name for name, words in (CUES | PARTS).items() for word in words.split()}
-_ANCHOR_WORDS = " ".join([CUES["secret"], CUES["title"], CUES["name"], PARTS["given"]]).split()
+# Words that are often capitalised without being anybody's name.
+IMPERSONAL = {
+    "small": "the of and to in is at on for with by as it this that from are was und que",
+    "thing": """license licence commons foundation university institute company corporation inc
+        ltd bank city station states kingdom""",
+}
+WORD_LISTS = {name: words.split() for name, words in (CUES | PARTS | IMPERSONAL).items()}
+_CLASS = {word: name for name, words in WORD_LISTS.items() for word in words}
+_TELLING = frozenset(word for word, name in _CLASS.items() if name not in IMPERSONAL)
 _CUE_TOKENS = 4
-_REACH_BACK = 64
-_REACH_ON = re.compile(rf"\S{{0,4096}}(?:[^\S\n]+\S{{1,4096}}){{0,{_CUE_TOKENS + 2}}}")
+_JOINT = re.compile(r"_|(?<=[a-z])(?=[A-Z])")
+# Three hard consonants open a code or a typing error far more often than a name.
+_UNSPEAKABLE = re.compile("(?!t?s?ch|tsh)[bcdfghjkpqstvx]{3}", re.IGNORECASE)
 _SEPARATOR = re.compile(r"""[=:;"'<>\[\]{}|!?]""")
 _CHECKS = {"ip": is_ip, "card": is_card, "phone": is_phone, "iban": is_iban}
 
 
-class Passages:
-    """Finds the parts of a text that can hold an entity: around digits, @, cues, names and keys.
-
-    The made-up training sentences have no entity anywhere else. For a tagger that has learned from
-    other sentences too, use `every_line`.
-    """
-
-    def __init__(self):
-        self.anchors = ahocorasick.Automaton()
-        for sign in (*string.digits, "@", *_KEY_PREFIXES):
-            self.anchors.add_word(sign, (len(sign), False))
-        for word in _ANCHOR_WORDS:
-            for form in (word, word.title(), word.upper()):
-                self.anchors.add_word(form, (len(form), True))
-        self.anchors.make_automaton()
-
-    def __call__(self, text: str) -> list[list[int]]:
-        passages, reached = [], -1
-        for last, (size, is_word) in self.anchors.iter(text):
-            first = last - size + 1
-            in_a_word = text[first - 1 : first].isalpha() or text[last + 1 : last + 2].isalpha()
-            if is_word and in_a_word:
-                continue
-            adjoins, reached = first == reached, last + 1
-            if adjoins and reached <= passages[-1][1]:
-                continue
-            earliest = max(first - _REACH_BACK, 0)
-            start = max(text.rfind("\n", earliest, first) + 1, earliest)
-            end = _REACH_ON.match(text, last).end()
-            if passages and start <= passages[-1][1]:
-                passages[-1][1] = max(passages[-1][1], end)
-            else:
-                passages.append([start, end])
-        return passages
-
-
-def every_line(text: str) -> list[tuple[int, int]]:
-    """All of a text's tokens, as one passage per line."""
-    return [line.span() for line in re.finditer(r"\S.*", text)]
-
-
 def _shape(token: str) -> str:
-    """`a` and `Aa` for words, digit groups with their sizes, `mix` for what looks random."""
+    """`a` and `Aa` for words, `I` for initials, sized digit groups, `mix` if it looks random."""
     if token.isalpha() and token.islower():
         return "a"
+    if len(token) == 1 and token.isupper():
+        return "I"
     if token.isalpha() and len(token) > 12 and not token.istitle():
-        return "mix"
+        return "AAA" if token.isupper() else "mix"
     if token.isalpha():
         return "Aa" if token.istitle() else "A" if token.isupper() else "aA"
     if "@" in token[1:]:
@@ -99,56 +72,126 @@ def _shape(token: str) -> str:
     return re.sub(r"\d+", lambda digits: f"d{min(len(digits[0]), 20)}", token[:64])
 
 
-def _describe(text: str, shapes: Sequence[str], classes: Sequence[str], around: tuple) -> list[str]:
-    cue, before, after = around
-    shape, size = " ".join(shapes), min(len(text) // 4, 8)
-    outline = re.sub(r"d\d+", "d", shape)
-    parts = " ".join(kind or form for kind, form in zip(classes, outline.split(" ")))
-    digits = min(sum(map(str.isdigit, text)), 24)
-    proof = next((name for name, check in _CHECKS.items() if digits > 3 and check(text)), None)
+@dataclass(frozen=True, eq=False, slots=True)
+class _Look:
+    """What the features know of a token. Tokens that look alike share one."""
+
+    shape: str
+    kind: str
+    part: str
+    joinable: bool
+
+
+@lru_cache(REMEMBERED)
+def _shared_look(shape: str, kind: str) -> _Look:
+    joinable = kind in PARTS or not (kind in CUES or shape == "a" or _SEPARATOR.match(shape))
+    named = kind and not (kind in IMPERSONAL and shape == "a")
+    return _Look(shape, kind, kind if named else re.sub(r"d\d+", "d", shape), joinable)
+
+
+def _look(token: str) -> _Look:
+    kind = _CLASS.get(token.lower(), "")
+    if not kind and ("_" in token or not token[1:].islower()):
+        kind = _CLASS.get(_JOINT.split(token)[-1].lower(), "")
+    return _shared_look(_shape(token), kind)
+
+
+def _traits(text: str) -> tuple:
+    """What the features know of a segment's text beyond the looks of its tokens."""
+    size, digits = min(len(text) // 4, 8), min(sum(map(str.isdigit, text)), 24)
+    proof = next((name for name in _CHECKS if _CHECKS[name](text)), None) if digits > 3 else None
     # Issued keys are known by their first characters and their length, wherever they stand.
-    head = text[:4] if len(shapes) == 1 and size > 3 else None
+    head, length = (text[:4], len(text)) if size > 3 and TOKEN.fullmatch(text) else (None, None)
+    words = text.split()
+    letters, marks = any(map(str.isalpha, text)), ()
+    if len(words) > 1:
+        if any(map(str.isalpha, compress(words, map(eq, words, words[1:])))):
+            marks += ("echo",)
+        if all(map(_UNSPEAKABLE.match, words)):
+            marks += ("unspeakable",)
+        if "\n" in text:
+            marks += ("wrapped",)
+    return size, digits, letters, proof, head, length, marks
+
+
+_LOOKS, _TRAITS = Memo(_look, REMEMBERED), Memo(_traits, REMEMBERED)
+# A short word's traits, also with the full stop before it, follow from the length alone.
+_WORD_TRAITS = {length: _traits("a" * length) for length in range(1, 16)}
+_EDGE, _PLAIN = _Look("", "", "", False), _shared_look("a", "")
+
+
+def describe(signature: tuple) -> list[str]:
+    """The features of all segments with this `Tokens.signature`."""
+    cue, before, looks, after, traits = signature
+    size, digits, letters, proof, head, length, marks = traits
+    shapes, classes = [look.shape for look in looks], [look.kind for look in looks]
+    shape, parts = " ".join(shapes), " ".join(look.part for look in looks)
+    outline = re.sub(r"d\d+", "d", shape)
     return [
         "bias",
         f"shape={shape}",
         f"parts={parts}",
         f"parts={parts} cue={cue}",
+        f"parts={parts} cue={cue} before={before} after={after}",
         f"known={sorted(set(classes) - {''})} cue={cue} digits={digits > 0}",
         f"outline={outline} size={size}",
         f"outline={outline} proof={proof}",
         f"outline={outline} cue={cue}",
         f"proof={proof}",
-        f"digits={digits} letters={any(map(str.isalpha, text))}",
+        f"digits={digits} letters={letters}",
         f"cue={cue}",
         f"cue={cue} before={before} first={shapes[0]}",
         f"first={classes[0] or shapes[0]} before={before}",
         f"last={classes[-1] or shapes[-1]} after={after}",
-        *(f"head={head} {detail}" for detail in ("", len(text), outline) if head),
+        *(f"head={head} {detail}" for detail in ("", length, outline) if head),
+        *(f"{mark} {detail}" for mark in marks for detail in ("", parts, f"cue={cue}")),
+        *(f"holds={kind}" for kind in classes if kind in IMPERSONAL),
     ]
 
 
-def segments(tokens: Sequence[re.Match]) -> Iterator[Segment]:
-    """Every token, and every run of up to `MAX_TOKENS` without a separator or a word of prose."""
-    shapes = [_shape(token[0]) for token in tokens]
-    words = [token[0].lower() for token in tokens]
-    classes = [_CLASS.get(word) or _CLASS.get(word.rpartition("_")[2], "") for word in words]
-    joinable = [
-        kind in PARTS or not (kind or shape == "a" or _SEPARATOR.match(shape))
-        for shape, kind in zip(shapes, classes)
-    ]
-    neighbours = [*(kind or re.sub(r"d\d+", "d", form) for kind, form in zip(classes, shapes)), ""]
-    cues = [
-        next((kind for kind in classes[max(at - _CUE_TOKENS, 0) : at][::-1] if kind in CUES), None)
-        for at in range(len(tokens))
-    ]
-    for end, last in enumerate(tokens, 1):
-        if shapes[end - 1] == "a" and not cues[end - 1]:
-            yield Segment(end - 1, end, ("bias", "prose"))
-            continue
-        for start in range(end - 1, max(end - MAX_TOKENS, 0) - 1, -1):
-            if start < end - 1 and not (joinable[start] and joinable[end - 1]):
-                break
-            text = last.string[tokens[start].start() : last.end()]
-            around = cues[start], neighbours[start - 1], neighbours[end]
-            features = _describe(text, shapes[start:end], classes[start:end], around)
-            yield Segment(start, end, features)
+class Tokens:
+    """A whole text as one sequence of tokens. Cues and segments reach across line breaks."""
+
+    def __init__(self, text: str):
+        pieces = TOKEN.split(text)
+        bounds = list(accumulate(map(len, pieces)))
+        self.text, self.starts, self.ends = text, bounds[:-1:2], bounds[1::2]
+        words = pieces[1::2]
+        self.size = len(words)
+        looks, self.prose, self.cues = [_PLAIN] * self.size, [True] * self.size, [None] * self.size
+        for at, word in enumerate(words):
+            if word.islower() and word.isalpha() and word not in _TELLING:
+                continue
+            look = looks[at] = _LOOKS[word]
+            if look.shape != "a":
+                self.prose[at] = False
+            if look.kind in CUES:
+                for cued in range(at + 1, min(at + 1 + _CUE_TOKENS, self.size)):
+                    looks[cued] = _LOOKS[words[cued]]
+                    self.cues[cued], self.prose[cued] = look.kind, False
+        self.looks = (*looks, _EDGE)
+
+    def openings(self, end: int) -> range:
+        """Where the candidate segments with this end start, the shortest first."""
+        start, looks = end - 1, self.looks
+        if looks[start].joinable and not self.prose[start]:
+            while looks[start - 1].joinable and end - start < MAX_TOKENS:
+                start -= 1
+        return range(end - 1, start - 1, -1)
+
+    def signature(self, start: int, end: int) -> tuple:
+        """All that a segment's features depend on, so that equal ones need scoring only once."""
+        looks, text = self.looks, self.text[self.starts[start] : self.ends[end - 1]]
+        is_word = text.removeprefix(". ").isalpha()
+        traits = (is_word and _WORD_TRAITS.get(len(text))) or _TRAITS[text]
+        return self.cues[start], looks[start - 1].part, looks[start:end], looks[end].part, traits
+
+    def segment(self, start: int, end: int) -> Segment:
+        """A candidate segment with its features."""
+        features = PROSE if self.prose[end - 1] else describe(self.signature(start, end))
+        return Segment(start, end, features)
+
+    def segments(self) -> Iterator[Segment]:
+        """Every token, and every run of up to `MAX_TOKENS` without a separator or word of prose."""
+        for end in range(1, self.size + 1):
+            yield from (self.segment(start, end) for start in self.openings(end))
