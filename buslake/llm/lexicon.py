@@ -88,14 +88,21 @@ class FuzzyLexicon:
                 return None
         return self.accepted[state]
 
-    def recognise(self, word: str) -> str | None:
-        """The term that a word spells, if need be with look-alikes and stretched letters undone.
+    def reading(self, word: str) -> tuple[bool, int, str] | None:
+        """`(disguised, edits, term)` for the term that a word spells; the least is the best.
 
-        Those two disguises cost no edits, so they hide neither a short term nor a misspelled one.
+        Look-alikes and stretched letters are undone if need be. Those two disguises cost no edits,
+        so they hide neither a short term nor a misspelled one.
         """
-        found = self.closest(word)
-        if not found and not word.isdigit() and (not word.isalpha() or _STRETCHED.search(word)):
+        if found := self.closest(word):
+            return False, *found
+        if not word.isdigit() and (not word.isalpha() or _STRETCHED.search(word)):
             letters = word.translate(_LOOK_ALIKES)
             readings = {_STRETCHED.sub(run, letters) for run in (r"\1", r"\1\1")}
             found = min(filter(None, map(self.closest, readings)), default=None)
-        return found and found[1]
+        return found and (True, *found)
+
+    def recognise(self, word: str) -> str | None:
+        """The term of a word's `reading`."""
+        found = self.reading(word)
+        return found and found[2]

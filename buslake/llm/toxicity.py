@@ -5,10 +5,12 @@ somebody counts more, while a term that is quoted or talked about is kept apart.
 model turns those sums into a score.
 """
 
+import json
 import math
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from buslake.llm.lexicon import FuzzyLexicon
 from buslake.llm.steps import finish_step, interim_steps
-from buslake.llm.texts import Memo, per_text, with_fields
+from buslake.llm.texts import Memo, or_empty, per_text, with_fields
 from buslake.operators.skew import broadcast_if_few, join_summary
 
 # Signs that stand in for letters are part of a word when letters surround them.
@@ -49,6 +51,9 @@ _STEM_CHARACTERS = 5
 _LEAST_RELIABILITY = 0.45
 _CALIBRATION_PARTS = 4
 _REMEMBERED = 500_000
+_ORDINARY_PER_TERM = 20
+_HIT = "start: int, term: string, kind: string, weight: double"
+_SCORE_FIELDS = f"score double, hits array<struct<{_HIT}>>, inputs array<double>"
 
 
 class Hit(NamedTuple):
@@ -103,6 +108,38 @@ def _logistic(margin):
     return (1 + np.tanh(margin / 2)) / 2
 
 
+def _score(text: str, spelled: Callable[[str], tuple | None], weights: tuple[float, ...]) -> tuple:
+    """A text's score, hits and inputs. `spelled` gives a word's term and its reliability."""
+    lower, hits = _lower(text), []
+    suspects = set(filter(spelled, set(_WORD.findall(lower))))
+    for word in _WORD.finditer(lower) if suspects else ():
+        if word[0] in suspects:
+            term, reliability = spelled(word[0])
+            quoted, addressed = _context(lower, *word.span())
+            kind = "quoted" if quoted else "plain" if word[0] == term else "misspelled"
+            hits.append(Hit(word.start(), term, kind, reliability * (1.0 + addressed)))
+    inputs = _inputs(hits, text)
+    return float(_logistic(np.dot(weights, inputs))), hits, inputs
+
+
+def _distinct_words() -> Column:
+    def words(text: str) -> tuple:
+        return (list(set(_WORD.findall(_lower(text)))),)
+
+    return per_text(F.col("text"), lambda: words, "words array<string>")["words"]
+
+
+def _readings(words: DataFrame, terms: Mapping[str, float]) -> DataFrame:
+    """The rows whose `word` spells one of the terms, with its reading and that term's weight."""
+
+    def prepare() -> Callable[[str], tuple]:
+        read = FuzzyLexicon(terms).reading
+        return lambda word: (*found, terms[found[2]]) if (found := read(word)) else (None,) * 4
+
+    fields = "disguised boolean, edits int, term string, reliability double"
+    return with_fields(words, per_text(F.col("word"), prepare, fields)).dropna(subset="term")
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Lower-case `terms` with their reliability, and the `ordinary` words that resemble them."""
@@ -113,40 +150,70 @@ class ToxicityModel:
 
     def scorer(self) -> Callable[[str], tuple]:
         """A function from a text to its score, its hits and the inputs of the score."""
-        lexicon, ordinary = FuzzyLexicon(self.terms), self.ordinary
-        spelled = Memo(lambda word: word not in ordinary and lexicon.recognise(word), _REMEMBERED)
+        lexicon = FuzzyLexicon(self.terms)
+
+        def spelled(word: str) -> tuple | None:
+            term = word not in self.ordinary and lexicon.recognise(word)
+            return (term, self.terms[term]) if term else None
+
+        return partial(_score, spelled=Memo(spelled, _REMEMBERED).__getitem__, weights=self.weights)
+
+    def scored(self, docs: DataFrame, *unwanted: str) -> DataFrame:
+        """Add `score`, `hits` and `inputs`, except for the `unwanted` ones, without a shuffle."""
+        fields = per_text(F.col("text"), self.scorer, _SCORE_FIELDS)
+        return with_fields(docs, fields.dropFields(*unwanted))
+
 
-        def hits(text: str) -> Iterator[Hit]:
-            suspects = set(filter(spelled.__getitem__, set(_WORD.findall(text))))
-            for word in _WORD.finditer(text) if suspects else ():
-                if word[0] in suspects:
-                    term = spelled[word[0]]
-                    quoted, addressed = _context(text, *word.span())
-                    kind = "quoted" if quoted else "plain" if word[0] == term else "misspelled"
-                    yield Hit(word.start(), term, kind, self.terms[term] * (1.0 + addressed))
+@dataclass(frozen=True)
+class LargeToxicityModel:
+    """A model whose `terms` and `ordinary` words are too many for one task, and stay in tables.
+
+    It scores exactly as a `ToxicityModel` with the same words does.
+    """
+
+    terms: DataFrame
+    ordinary: DataFrame
+    shards: int
+    weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
+
+    def _spellings(self, words: DataFrame) -> DataFrame:
+        """Each word's best term and its reliability, sought in one shard of the terms at a time."""
+        unusual = finish_step(words.join(self.ordinary, "word", "left_anti"))
+
+        def within(shard: int) -> DataFrame:
+            terms = self.terms.where(F.pmod(F.xxhash64("word"), self.shards) == shard)
+            return finish_step(_readings(unusual, dict(terms.collect())))
 
-        def score(text: str) -> tuple:
-            found = list(hits(_lower(text)))
-            inputs = _inputs(found, text)
-            return float(_logistic(np.dot(self.weights, inputs))), found, inputs
+        readings = reduce(DataFrame.union, map(within, range(self.shards)))
+        best = F.min_by(F.struct("term", "reliability"), F.struct("disguised", "edits", "term"))
+        return finish_step(readings.groupBy("word").agg(best.alias("spelling")))
 
-        return score
+    def scored(self, docs: DataFrame, *unwanted: str) -> DataFrame:
+        """Add `score`, `hits` and `inputs`, except for the `unwanted` ones, by joining on words."""
+        weights, digest = self.weights, F.sha2(or_empty("text"), 256).alias("digest")
 
+        def score(headed: str) -> tuple:
+            head, _, text = headed.partition("\n")
+            known = {word: tuple(one.values()) for word, one in json.loads(head).items()}
+            return _score(text, known.get, weights)
 
-def _scored(model: ToxicityModel) -> Column:
-    hit = "start: int, term: string, kind: string, weight: double"
-    fields = f"score double, hits array<struct<{hit}>>, inputs array<double>"
-    return per_text(F.col("text"), model.scorer, fields)
+        each = docs.select(digest, "text").select("digest", F.explode(_distinct_words()))
+        each = each.toDF("digest", "word")
+        suspects = each.join(self._spellings(each.select("word").distinct()), "word")
+        spellings = F.to_json(F.map_from_entries(F.collect_set(F.struct("word", "spelling"))))
+        heads = finish_step(suspects.groupBy("digest").agg(spellings.alias("head")))
+        rows = docs.select(F.struct("*").alias("row"), digest).join(heads, "digest", "left")
+        headed = F.concat_ws("\n", F.coalesce("head", F.lit("{}")), "row.text")
+        fields = per_text(headed, lambda: score, _SCORE_FIELDS)
+        return with_fields(rows, fields.dropFields(*unwanted), within="row")
+
+
+Model = ToxicityModel | LargeToxicityModel
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
     """In how many toxic and clean documents each word stands, apart for the calibration rows."""
-    words = per_text(
-        F.col("text"),
-        lambda: lambda text: (list(set(_WORD.findall(_lower(text)))),),
-        "words array<string>",
-    )
-    each = examples.select("calibrates", "toxic", F.explode_outer(words["words"]).alias("word"))
+    each = examples.select("calibrates", "toxic", F.explode_outer(_distinct_words()).alias("word"))
     return each.groupBy("word", "calibrates").agg(
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     )
@@ -174,22 +241,22 @@ def _reliabilities(totals: DataFrame, labelled: Row) -> DataFrame:
     return join_summary(words.where(toxic > 0), stems, "stem").select("word", reliability)
 
 
-def _learn_lexicon(counts: DataFrame, labelled: Row, max_terms: int) -> ToxicityModel:
-    """The most reliable words as terms, and the commonest innocent words that resemble them."""
+def _learn_lexicon(counts: DataFrame, labelled: Row, max_terms: int) -> Model:
+    """All reliable words as terms, and all innocent words that resemble them."""
     toxic, clean = F.col("toxic"), F.col("clean")
     summed = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
     totals = finish_step(counts.dropna().groupBy("word").agg(*summed))
-    best = _reliabilities(totals, labelled).where(F.col("reliability") > _LEAST_RELIABILITY)
-    terms = dict(best.orderBy(F.desc("reliability"), "word").limit(max_terms).collect())
-
-    def resemblance() -> Callable[[str], tuple]:
-        lexicon = FuzzyLexicon(terms)
-        return lambda word: (word not in terms and lexicon.recognise(word) is not None,)
-
-    innocent = totals.where(clean >= toxic)
-    similar = with_fields(innocent, per_text(F.col("word"), resemblance, "similar boolean"))
-    commonest = similar.where("similar").orderBy(F.desc("clean"), "word").limit(20 * max_terms)
-    return ToxicityModel(terms, frozenset(row.word for row in commonest.collect()))
+    reliable = F.col("reliability") > _LEAST_RELIABILITY
+    best = finish_step(_reliabilities(totals, labelled).where(reliable))
+    innocent = totals.where(clean >= toxic).select("word").join(best, "word", "left_anti")
+    shards = math.ceil(best.count() / max_terms)
+    if shards > 1:
+        return LargeToxicityModel(best, innocent, shards)
+    terms = dict(sorted(best.collect(), key=lambda row: (-row.reliability, row.word)))
+    similar = finish_step(_readings(innocent, terms).select("word"))
+    if similar.count() > _ORDINARY_PER_TERM * max_terms:
+        return LargeToxicityModel(best, similar, shards)
+    return ToxicityModel(terms, frozenset(row.word for row in similar.collect()))
 
 
 def _fit_weights(inputs: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
@@ -214,13 +281,16 @@ def held_out() -> Column:
 
 def train(
     docs: DataFrame, labels: DataFrame, max_terms: int = 5_000, max_fit_rows: int = 100_000
-) -> ToxicityModel:
+) -> Model:
     """Learn a model from the texts of the documents that `labels` marks as `toxic` 0 or 1.
 
-    The lexicon, of at most `max_terms` terms, comes from word counts over all of them. The six
-    weights are fitted on a quarter of them, `max_fit_rows` at most, as seen through a lexicon that
-    was learned without that quarter. Equal texts count once, null labels and ids are left out, and
-    an id with both labels is toxic. Without examples the lexicon is empty and nothing is toxic.
+    The lexicon comes from word counts over all of them, and loses no word: beyond `max_terms`
+    terms, or twenty times as many innocent look-alikes, it stays in tables instead of in memory.
+
+    The six weights are fitted on a quarter of the texts, `max_fit_rows` at most, as seen through a
+    lexicon that was learned without that quarter. Equal texts count once, null labels and ids are
+    left out, and an id with both labels is toxic. Without examples the lexicon is empty and nothing
+    is toxic.
     """
     marked = labels.select("doc_id", "toxic").dropna()
     known = finish_step(marked.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")))
@@ -232,20 +302,20 @@ def train(
         examples = store(texts.select("text", "toxic", calibrates).distinct())
         counts = store(_word_counts(examples))
         blind = _learn_lexicon(counts.where("NOT calibrates"), labelled, max_terms)
-        seen = _scored(blind)["inputs"].alias("inputs")
-        rows = store(examples.where("calibrates").select(lot.alias("lot"), "toxic", seen))
+        seen = blind.scored(examples.where("calibrates"), "score", "hits")
+        rows = store(seen.select(lot.alias("lot"), "toxic", "inputs"))
         sample = rows.orderBy("lot", "toxic").limit(max_fit_rows).collect()
         inputs = np.array([row.inputs for row in sample]).reshape(-1, len(PRIOR_WEIGHTS))
         weights = _fit_weights(inputs, np.array([row.toxic for row in sample], float))
         return replace(_learn_lexicon(counts, labelled, max_terms), weights=weights)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Add `score` (0 to 1), `predicted` (1 from a score of 0.5) and the `hits` behind them.
 
     The score depends on the whole text and nothing else, so repeated rows get equal scores. Null
-    and empty texts score like any text without hits. There is no shuffle, an empty table gives no
-    rows, and the added columns replace any of the same name.
+    and empty texts score like any text without hits. Only a large model shuffles. An empty table
+    gives no rows, and the added columns replace any of the same name.
     """
-    scored = with_fields(docs, _scored(model).dropFields("inputs"))
+    scored = model.scored(docs, "inputs")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -109,6 +109,24 @@ def test_a_learned_lexicon_on_awkward_rows_and_clashing_columns(spark):
     assert {row.doc_id for row in rows if row.predicted} == {90, 91, *range(100, 260, 4)}
 
 
+@pytest.mark.parametrize("insults", [["nitwit", "nitwits", "blockhead"], ["nitwit"]])
+def test_a_lexicon_too_large_for_one_task_loses_no_word(spark, insults):
+    # The insults and their innocent look-alikes are made up for the test.
+    innocent = " ".join(f"nitwi{letter}" for letter in "abcdefghijklmnopqrsuvwxyz")
+    labels = [(n, int(n % 4 == 0)) for n in range(100, 340)]
+    examples = [
+        (n, f"{prose(30, n)} {insults[n % len(insults)] if toxic else innocent}")
+        for n, toxic in labels
+    ]
+    rows = [*examples, *AWKWARD[:5], (90, innocent), *[(91, "you n17w1t,\nyou nitwt")] * 2]
+    docs = cluttered(documents(spark, rows), "head", "score")
+    known = spark.createDataFrame(labels, LABELS)
+    joined = toxicity.score_toxicity(docs, toxicity.train(docs, known, max_terms=1)).collect()
+    assert {row.doc_id for row in joined if row.hits} == {91, *range(100, 340, 4)}
+    in_memory = toxicity.score_toxicity(docs, toxicity.train(docs, known)).collect()
+    assert sorted(map(repr, joined)) == sorted(map(repr, in_memory))
+
+
 @pytest.mark.parametrize("rows", [[], AWKWARD[:5]])
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
