@@ -55,27 +55,30 @@ def screen_answers(answers: DataFrame, check_vehicles: bool) -> DataFrame:
     `check_vehicles`, an answer with a broken vehicle list is rejected here, where it costs one
     line; stored, it would void the whole poll.
 
-    The bodies are shuffled once, by `hour`. That serves both this choice and `consolidate`.
+    Bodies are parsed by the tasks that read them, so that one poll's work is shared. The finished
+    entries are shuffled once, by `hour`, which serves both this choice and `consolidate`.
     """
-    attempts = documents.reject_failed_requests(answers)
-    failed = F.isnotnull("reason")
-    per_line = Window.partitionBy("hour", "file_name", "codigo_linha")
-    place = F.row_number().over(per_line.orderBy(failed, F.desc("request_id"), "attempt"))
-    chosen = (
-        documents.dealt_by_hour(attempts.withColumn("body", F.when(~failed, F.col("body"))))
-        .withColumn("place", place)
-        .where(failed | (F.col("place") == 1))
-    )
+    failed = F.col("failed")
+    requests = documents.reject_failed_requests(answers).withColumn("failed", F.isnotnull("reason"))
+    attempts = requests.withColumn("body", F.when(~failed, F.col("body")))
     stops = F.col("document.ps").try_cast("array<map<string, variant>>")
     well_formed = all_objects(stops)
     if check_vehicles:
         well_formed &= _vehicles_well_formed(stops)
     no_stops = F.isnotnull("document") & F.isnull("document.ps")
-    parsed = documents.parse_bodies(chosen, object_type([], ps="array<variant>"))
-    return documents.reject_malformed(parsed, no_stops | well_formed).select(
-        *("hour", "file_name", "codigo_linha", "run_at"),
+    parsed = documents.parse_bodies(attempts, object_type([], ps="array<variant>"))
+    entries = documents.reject_malformed(parsed, no_stops | well_formed).select(
+        *("file_name", "codigo_linha", "run_at", "failed", "request_id", "attempt"),
         *(_entry(stops).alias("entry"), "reason", "record"),
     )
+    per_line = Window.partitionBy("hour", "file_name", "codigo_linha")
+    place = F.row_number().over(per_line.orderBy(failed, F.desc("request_id"), "attempt"))
+    return (
+        documents.dealt_by_hour(entries)
+        .withColumn("place", place)
+        .where(failed | (F.col("place") == 1))
+        .select("hour", "file_name", "codigo_linha", "run_at", "entry", "reason", "record")
+    )
 
 
 def _entry(stops: Column) -> Column:

@@ -151,6 +151,17 @@ def test_the_latest_success_stands_and_bodies_are_shuffled_once(spark):
     assert json.loads(whole) == [{"codigo_linha": 7, "previsoes": [{"cp": 2, "codigo_linha": 7}]}]
 
 
+def test_answers_are_parsed_before_an_hour_meets_in_one_task(spark):
+    # The later answer is made up to be broken; it still supersedes the sound one.
+    bodies = {1: {"ps": [{"cp": 1}]}, 2: {"ps": [1]}}
+    asked = [answer(n, client.PREDICTIONS, body, codigo_linha=7) for n, body in bodies.items()]
+    attempts = frame(spark, "api_responses", asked).withColumn("file_name", F.lit("poll.json"))
+    screened = screen_answers(materialize(attempts), check_vehicles=True)
+    after_the_shuffle, _, before_it = plan_of(screened).partition("hashpartitioning")
+    assert "from_json" in before_it and "from_json" not in after_the_shuffle
+    assert rows_of(screened, "entry", "reason") == [(None, "bad_structure")]
+
+
 def test_validity_does_not_depend_on_the_sessions_settings(spark):
     plain, whole = spark.newSession(), json.dumps(poll())
     plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
