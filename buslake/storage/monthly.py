@@ -1,11 +1,13 @@
 """Datasets under `ano=…/mes=…/file=…`, in which a re-issued monthly file replaces only itself."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from buslake.session import materialize
-from buslake.storage.files import exists, no_rows, read_parquet, replace_partitions
+from buslake.storage import small_files
+from buslake.storage.files import exists, matching, no_rows, read_parquet, replace_partitions
 
 MONTH = ["ano", "mes"]
 
@@ -20,6 +22,11 @@ def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file", F.url_encode("nome_arquivo"))
 
 
+def _months(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a dataset's months, of which the calendar has few."""
+    return matching(spark, folder, "ano=*/mes=*")
+
+
 def _only(stored: DataFrame, files: DataFrame | None) -> DataFrame:
     """The stored rows of the given files, without opening any other month."""
     if files is None:
@@ -63,8 +70,18 @@ class MonthlyParquet:
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the given files."""
-        stored = read_parquet(self._spark, self._folder, self._schema)
-        return _only(stored.where(F.isnotnull("nome_arquivo")), files)
+        months = [small_files.values_of(path) for path in _months(self._spark, self._folder)]
+        root = small_files.mounted(self._spark, self._folder)
+        if not (root and months):
+            stored = _only(read_parquet(self._spark, self._folder, self._schema), files)
+        elif files is None:
+            calendar = pa.Table.from_pylist(months, pa.schema(dict.fromkeys(MONTH, pa.string())))
+            wanted = self._spark.createDataFrame(calendar)
+            stored = small_files.read_partitions(wanted, root, self._schema)
+        else:
+            wanted = _with_folder(files).select(_FOLDER).distinct()
+            stored = small_files.read_partitions(wanted, root, self._schema)
+        return stored.where(F.isnotnull("nome_arquivo"))
 
     def replace(self, rows: DataFrame, files: DataFrame) -> int:
         """Make `rows` the whole content of `files`, and return their number.

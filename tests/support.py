@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -109,3 +110,18 @@ def crash_before_commit(folder: str = "") -> Iterator[None]:
 
     with patch.object(CommitLog, "batch", batch):
         yield
+
+
+@contextmanager
+def tasks_run(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that holds, after the block, the finished tasks of each of its stages."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    counts += [stage.numCompletedTasks for stage in stages if stage]

@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     rows_of,
     run_sql,
+    tasks_run,
 )
 
 
@@ -160,6 +161,17 @@ def test_a_correction_touches_only_its_own_folder_even_after_a_crash(lake, wareh
     assert southern_files() == before and len(before) == 3
 
 
+def test_reading_monthly_files_takes_no_task_per_stored_folder(spark, lake):
+    names = [f"área {n}%=*.csv" for n in range(40 + 4 * spark.sparkContext.defaultParallelism)]
+    ridership.ingest_rows(frame(spark, "ridership_rows", [(name,) for name in names]), lake)
+    one = frame(spark, "nome_arquivo string, ano string, mes string", [("área 7%=*.parquet",)] * 2)
+    with tasks_run(spark) as tasks:
+        chosen = rows_of(ridership.refined(lake).read(one), *one.columns)
+        stored = ridership.refined(lake).read().count()
+    assert (chosen, stored) == ([("área 7%=*.parquet", None, None)], len(names))
+    assert sum(tasks) < len(names)
+
+
 def test_corrections_report_where_the_warehouse_is_stale(spark, tmp_path):
     history = [("same", 5), ("fixed", 1), ("fixed", 2), ("fixed", 3, 4), ("late", "x"), ("late", 7)]
     history += [("emptied", 9), ("emptied",)]
