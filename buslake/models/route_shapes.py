@@ -4,7 +4,7 @@ The path's skeleton is the line's landmarks, mostly its stops, in the order that
 Between them it bends to the median of the fixes along the way, which stray fixes cannot pull aside.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from buslake.functions import clock, geo
@@ -12,8 +12,9 @@ from buslake.functions.geo import Point
 from buslake.models.stop_order import STOP, driven_calls, stop_places, travel_order
 from buslake.operators.arrivals import LISTED_STOP as VERTEX
 from buslake.operators.fixes import FIX_KEY, VEHICLE
-from buslake.operators.proximity import join_within
+from buslake.operators.proximity import group_within, join_within
 from buslake.operators.ranking import median_at
+from buslake.operators.skew import tasks_for
 from buslake.session import materialize
 
 OFF_ROUTE_M = 150
@@ -29,6 +30,9 @@ _SPOT_M = 500
 _REMOTE_M = 1000
 _LEAST_VISITS = 2
 
+# More pieces than a leg halfway round the globe has.
+_PIECES_PER_LEG = 1 << 18
+
 _START = Point("start_latitude", "start_longitude")
 _NEXT = Point("next_latitude", "next_longitude")
 
@@ -80,23 +84,34 @@ def _along_legs(vertices: DataFrame, order: str, close_loops: bool = False) -> D
     )
 
 
-def _beside_path(fixes: DataFrame, points: DataFrame, radius_m: float, how: str) -> DataFrame:
-    """Join fixes with nearby points of their line. A path is thin, so wide cells cost little."""
-    return join_within(fixes, VEHICLE, points, VERTEX, radius_m, ["codigo_linha"], how, _CELL_M)
+def _beside_path(fixes: DataFrame, points: DataFrame, radius_m: float, how: str) -> GroupedData:
+    """Per fix, the nearby points of its line. A path is thin, so wide cells cost little."""
+    return group_within(fixes, VEHICLE, points, VERTEX, radius_m, ["codigo_linha"], how, _CELL_M)
+
+
+def _nearest(number: str) -> Column:
+    """The `number` of the point with the least `distance_m`, under 512; on a tie, the lowest.
+
+    Both are packed into one decimal, since Spark would sort all pairs to find the least struct.
+    """
+    span = F.lit(10**16).cast("decimal(17)")
+    distance = F.floor(F.col("distance_m") * 2**54).cast("decimal(19)")
+    return (F.min(distance * span + F.col(number)) % span).cast("bigint")
 
 
 def learn_paths(fixes: DataFrame, line_stops: DataFrame) -> DataFrame:
     """The vertices of each line's path in travel order, from its distinct fixes."""
     landmarks = materialize(_landmarks(fixes, line_stops))
-    skeleton = travel_order(driven_calls(fixes, landmarks)).join(landmarks, STOP)
+    skeleton = travel_order(driven_calls(fixes, landmarks), tasks_for(fixes)).join(landmarks, STOP)
+    first_of_leg = F.col("stop_no").cast("bigint") * _PIECES_PER_LEG
     guides = materialize(_along_legs(skeleton, "stop_no", close_loops=True))
-    guide = ["codigo_linha", "stop_no", "piece"]
+    guides = guides.withColumn("guide_no", F.col("piece") + first_of_leg)
+    guide = ["codigo_linha", "guide_no"]
     driven = Point("driven_latitude", "driven_longitude")
     waypoints = (
         _beside_path(fixes, guides, _CORRIDOR_M, "inner")
-        .groupBy(*FIX_KEY, *VEHICLE)
-        .agg(F.min(F.struct("distance_m", *guide)).alias("nearest"))
-        .groupBy([F.col("nearest")[name].alias(name) for name in guide])
+        .agg(_nearest("guide_no").alias("guide_no"))
+        .groupBy(guide)
         .agg(*_middle(driven), F.count("*").alias("fixes"))
     )
     is_end = F.col("is_end")
@@ -128,11 +143,11 @@ def mark_fixes(fixes: DataFrame, paths: DataFrame) -> DataFrame:
     points = _along_legs(paths.select("codigo_linha", "vertex_no", *VERTEX), "vertex_no")
     lines_with_path = paths.where(F.col("vertex_no") == 2).select("codigo_linha")
     covered = fixes.join(lines_with_path, "codigo_linha", "left_semi")
+    on_leg = geo.segment_distance_m(VEHICLE, _START, _NEXT) <= OFF_ROUTE_M
     return (
         _beside_path(covered, points, OFF_ROUTE_M + _WAYPOINT_SPACING_M, "left")
-        .withColumn("on_leg", geo.segment_distance_m(VEHICLE, _START, _NEXT) <= OFF_ROUTE_M)
-        .groupBy(fixes.columns)
-        .agg((F.count_if("on_leg") == 0).alias("off_route"))
+        .agg((F.count_if(on_leg) == 0).alias("off_route"))
+        .select(*fixes.columns, "off_route")
     )
 
 

@@ -90,7 +90,7 @@ def predicted_calls(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_runs(calls: DataFrame) -> DataFrame:
+def _ranked_runs(calls: DataFrame, tasks: int | None) -> DataFrame:
     """Each stop's `rank` within each `run`. Stops that tie share the mean of their ranks.
 
     A run's `weight` grows with its stops, and is higher if the service itself named them.
@@ -102,8 +102,9 @@ def _ranked_runs(calls: DataFrame) -> DataFrame:
     trust = F.when(F.col("feed") == "predictions", _PREDICTION_WEIGHT).otherwise(1)
     run = Window.partitionBy(*shift, "run")
     in_run = run.orderBy("first_call")
+    dated = calls.withColumn("day", clock.local_date("called_at"))
     return (
-        calls.withColumn("day", clock.local_date("called_at"))
+        (dated.repartition(tasks, *shift) if tasks else dated)
         .withColumn("breaks", breaks)
         .withColumn("run", F.count_if("breaks").over(in_time))
         .where(F.isnotnull("codigo_parada"))
@@ -118,9 +119,12 @@ def _ranked_runs(calls: DataFrame) -> DataFrame:
     )
 
 
-def travel_order(calls: DataFrame) -> DataFrame:
-    """Each called stop's `stop_no` on its line, from 1, and the number of `runs` behind it."""
-    runs = materialize(_ranked_runs(calls))
+def travel_order(calls: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each called stop's `stop_no` on its line, from 1, and the number of `runs` behind it.
+
+    Calls are small in a shuffle but sorted several times, so many of them need a number of `tasks`.
+    """
+    runs = materialize(_ranked_runs(calls, tasks))
 
     def consensus(ranks: DataFrame) -> DataFrame:
         # A median ignores the runs that joined a circular line halfway.

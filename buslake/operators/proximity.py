@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buslake.functions import geo
 from buslake.functions.geo import Point
-from buslake.operators.skew import join_in_blocks
+from buslake.operators.skew import join_in_blocks, split_hot_keys, tasks_for
 
 # The offsets from a cell's number to those of the 2 x 2 x 2 block that it starts.
 _BLOCK = [sum(steps) for steps in product(*((0, stride) for stride in geo.AXIS_STRIDES))]
@@ -16,6 +16,9 @@ _BLOCK = [sum(steps) for steps in product(*((0, stride) for stride in geo.AXIS_S
 # Room for floating-point error at the edge of a cell.
 _MARGIN = 1.0001
 
+# A key with more rows than this is shared among tasks when its rows' surroundings are summarised.
+ROWS_PER_BLOCK = 100_000
+
 
 def _in_cells_around(places: DataFrame, place: Point, radius_m: float, side_m: float) -> DataFrame:
     """Copy each place into the cells, eight at most, that lie within the radius of it."""
@@ -47,17 +50,53 @@ def join_within(
     place stays. `places` should be the smaller side, as it is copied into up to eight cells; a
     `cell_m` of several radii makes fewer copies but compares more candidates.
     """
+    return _joined_in_cells(rows, point, places, place, radius_m, on, how, cell_m).drop("_cell")
+
+
+def group_within(
+    rows: DataFrame,
+    point: Point,
+    places: DataFrame,
+    place: Point,
+    radius_m: float,
+    on: Sequence[str],
+    how: str = "inner",
+    cell_m: float = geo.SMALLEST_CELL_M,
+) -> GroupedData:
+    """The pairs of `join_within`, grouped by distinct row in the very task that finds them.
+
+    Aggregates of plain numbers then take each pair as it comes, so that none is stored, sorted or
+    shuffled, however many places crowd around a row. The groups also have `_block` and `_cell`.
+    """
+    dealt, copied = split_hot_keys(rows, places, on, ROWS_PER_BLOCK)
+    keys, tasks = [*on, "_block"], tasks_for(rows)
+    pairs = _joined_in_cells(dealt, point, copied, place, radius_m, keys, how, cell_m, tasks=tasks)
+    return pairs.groupBy(*dealt.columns, "_cell")
+
+
+def _joined_in_cells(
+    rows: DataFrame,
+    point: Point,
+    places: DataFrame,
+    place: Point,
+    radius_m: float,
+    on: Sequence[str],
+    how: str,
+    cell_m: float,
+    tasks: int | None = None,
+) -> DataFrame:
     side_m = max(cell_m, 2 * radius_m * _MARGIN**2)
     keys = {name: f"_place_{name}" for name in [*on, "_cell"]}
     same_keys = [F.col(name) == F.col(other) for name, other in keys.items()]
     near = geo.within(point, place, radius_m)
     copies = _in_cells_around(places.where(geo.located(place)), place, radius_m, side_m)
+    placed = rows.where(geo.located(point)).withColumn("_cell", geo.cell(point, side_m))
+    if tasks:
+        placed, copies = (side.repartition(tasks, *keys) for side in (placed, copies))
     return (
-        rows.where(geo.located(point))
-        .withColumn("_cell", geo.cell(point, side_m))
-        .join(copies.withColumnsRenamed(keys), [*same_keys, near], how)
+        placed.join(copies.withColumnsRenamed(keys), [*same_keys, near], how)
         .withColumn("distance_m", geo.distance_m(point, place))
-        .drop("_cell", *keys.values())
+        .drop(*keys.values())
     )
 
 

@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buslake.session import materialize
+
 BROADCAST_ROWS = 500_000
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks for a step that holds its rows in memory several times over."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -26,6 +34,24 @@ def join_summary(
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in names}), keys, how)
 
 
+def split_hot_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a `_block` to join on: a hot key's rows are dealt out, its others copied.
+
+    Unlike an adaptive split, this lets the join's task also group what it has joined.
+    """
+    keys = list(keys)
+    sizes = rows.groupBy(keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    hot = materialize(sizes.where(F.col("_blocks") > 1))
+    hot, blocks = broadcast_if_few(hot, hot.count()), F.coalesce("_blocks", F.lit(1))
+    own, every = F.pmod(F.xxhash64(*rows.columns), blocks), F.sequence(F.lit(0), blocks - 1)
+    return (
+        rows.join(hot, keys, "left").withColumn("_block", own).drop("_blocks"),
+        others.join(hot, keys, "left").withColumn("_block", F.explode(every)).drop("_blocks"),
+    )
+
+
 def join_in_blocks(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 512
 ) -> DataFrame:

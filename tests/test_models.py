@@ -14,11 +14,12 @@ from buslake.models import forecast, queries, route_shapes, stop_order
 from buslake.models.arrival_times import predict_later_polls
 from buslake.models.demand_clusters import cluster_routes
 from buslake.models.expected_sql import ARRIVAL_EXAMPLES, DAILY_PASSENGERS
+from buslake.operators import proximity
 from buslake.operators.fixes import line_fixes
 from buslake.operators.gtfs import WEEKDAYS
 from buslake.session import materialize
 from buslake.sources.tables import read_tables
-from tests.support import assert_rows, at, data_folder, frame, rows_of, run_sql
+from tests.support import assert_rows, at, data_folder, frame, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -199,6 +200,19 @@ def test_paths_follow_the_road_and_only_the_detour_is_flagged(circle_stops, circ
     assert rows_of(strays, "prefixo_veiculo") == [(DETOURING_VEHICLE,)]
 
 
+def test_a_busy_line_is_shared_out_and_its_pairs_are_never_sorted(
+    circle_stops, circle_positions, monkeypatch
+):
+    fixes = materialize(line_fixes(circle_positions))
+    paths = materialize(route_shapes.learn_paths(fixes, circle_stops))
+    marks = rows_of(route_shapes.mark_fixes(fixes, paths))
+    monkeypatch.setattr(proximity, "ROWS_PER_BLOCK", 50)
+    in_blocks = route_shapes.learn_paths(fixes, circle_stops)
+    assert "SortAggregate" not in plan_of(in_blocks)
+    assert_rows(in_blocks, rows_of(paths))
+    assert_rows(route_shapes.mark_fixes(fixes, paths), marks)
+
+
 def test_long_legs_and_long_steps_count_in_full(spark, tmp_path):
     """Line 1 has a leg of 4 km. On line 2 the only vehicle passes all stops in one step of 5 km."""
 
