@@ -29,6 +29,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For jobs that hand whole documents to Python, where a batch of the usual 10,000 rows is huge.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,11 +43,14 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Give the session's settings these values for the jobs run inside the block."""
-    before = {key: spark.conf.get(key) for key in values}
+    """Give the session's settings these values for the jobs run inside the block.
+
+    A block restores only what it changed, so threads that want the same values leave none behind.
+    """
+    before = {key: old for key in values if (old := spark.conf.get(key)) != values[key]}
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, values[key])
         yield
     finally:
         for key, value in before.items():

@@ -28,6 +28,7 @@ from buslake.storage.files import (
     no_rows,
     write_counted,
 )
+from buslake.storage.small_files import write_partitions
 
 _BATCH_NO = StructField("batch_no", LongType())
 
@@ -180,11 +181,15 @@ class AppendTable:
             return self._write(rows, batch_no)
 
     def _write(self, rows: DataFrame, batch_no: int) -> int:
+        rows, staging = _numbered(rows, batch_no, self.schema), self._staging(batch_no)
+        folders = [*self.partitions, "batch_no"]
+        if self.partitions:
+            return write_partitions(rows, staging, folders, self.file_format, **self.options)
+
         def save(out: DataFrameWriter) -> None:
-            configured = out.options(**self.options).partitionBy(*self.partitions, "batch_no")
-            configured.save(self._staging(batch_no), self.file_format)
+            out.options(**self.options).partitionBy(folders).save(staging, self.file_format)
 
-        return write_counted(_numbered(rows, batch_no, self.schema), save)
+        return write_counted(rows, save)
 
 
 class Backlog(NamedTuple):

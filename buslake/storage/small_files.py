@@ -4,23 +4,32 @@ Spark's own reader and writer send every file's status to the coordinating proce
 disk they spend far longer on a small file than on its rows. The layout here is exactly theirs.
 """
 
+import json
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buslake.session import SMALL_BATCHES, configured
 from buslake.sources.row_tasks import map_rows
-from buslake.storage.files import locate
+from buslake.storage.files import locate, write_counted
 
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _ROWS_PER_BATCH = 10_000
+_ROW_GROUP_BYTES = 32 << 20
+_EXTENSIONS = {"parquet": "snappy.parquet", "json": "json", "text": "txt"}
 
 
 def mounted(spark: SparkSession, folder: str) -> str | None:
@@ -79,3 +88,76 @@ def read_partitions(wanted: DataFrame, root: str, schema: StructType) -> DataFra
     found = map_rows(wanted, find, "path string", _ROWS_PER_BATCH)
     tasks = wanted.sparkSession.sparkContext.defaultParallelism
     return found.repartition(tasks, "path").mapInArrow(read, schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Each stretch of rows that have one `_partition`."""
+    for batch in batches:
+        runs, rows = pc.run_end_encode(batch["_partition"]), batch.drop_columns("_partition")
+        ends = runs.run_ends.to_pylist()
+        for partition, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield partition, rows.slice(start, end - start)
+
+
+def _write_parquet(path: str, pieces: Iterator[pa.RecordBatch]) -> int:
+    group = [next(pieces)]
+    count, size = len(group[0]), group[0].nbytes
+    with pq.ParquetWriter(path, group[0].schema, store_schema=False) as file:
+        for piece in pieces:
+            if size >= _ROW_GROUP_BYTES:
+                file.write_table(pa.Table.from_batches(group))
+                group, size = [], 0
+            group.append(piece)
+            count, size = count + len(piece), size + piece.nbytes
+        file.write_table(pa.Table.from_batches(group))
+    return count
+
+
+def _write_lines(path: str, pieces: Iterator[pa.RecordBatch]) -> int:
+    count = 0
+    with open(path, "wb") as file:
+        for piece in pieces:
+            file.writelines((line.as_py() or b"") + b"\n" for line in piece[0])
+            count += len(piece)
+    return count
+
+
+def write_partitions(
+    rows: DataFrame,
+    folder: str,
+    partitions: Sequence[str],
+    file_format: str = "parquet",
+    **options: str,
+) -> int:
+    """Write a partitioned dataset into a new staging folder, and return its number of rows.
+
+    A file gets its task's number as its name once it is whole, so a task that runs again doubles
+    nothing. A job that fails leaves some of its files. `options` are those of Spark's JSON writer.
+    Stores that are not mounted are left to Spark's writer.
+    """
+    root = mounted(rows.sparkSession, folder)
+    if not root or file_format not in _EXTENSIONS:
+        return write_counted(
+            rows, lambda out: out.partitionBy(*partitions).save(folder, file_format, **options)
+        )
+    columns, write_file = rows.drop(*partitions).columns, _write_parquet
+    if file_format != "parquet":
+        line = F.to_json(F.struct(columns), options) if file_format == "json" else F.col(*columns)
+        columns, write_file = [line.cast("binary").alias("line")], _write_lines
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, count = TaskContext.get(), 0
+        name = f"part-{task.partitionId():05d}.{_EXTENSIONS[file_format]}"
+        for partition, runs in groupby(_runs(batches), itemgetter(0)):
+            place = f"{root}/{_path_of(dict(zip(partitions, json.loads(partition))))}"
+            os.makedirs(place, exist_ok=True)
+            unfinished = f"{place}/.attempt-{task.taskAttemptId()}"
+            count += write_file(unfinished, map(itemgetter(1), runs))
+            os.replace(unfinished, f"{place}/{name}")
+        yield pa.record_batch({"rows": [count]})
+
+    values = F.to_json(F.array([F.col(name).cast("string") for name in partitions]))
+    in_order = rows.select(*columns, values.alias("_partition")).sortWithinPartitions("_partition")
+    with configured(rows.sparkSession, SMALL_BATCHES):
+        # One row per task.
+        return sum(task.rows for task in in_order.mapInArrow(write, "rows bigint").collect())

@@ -54,6 +54,12 @@ def polls(spark, *rows):
     return frame(spark, "nome_arquivo string, dia string", rows)
 
 
+def test_a_batch_costs_one_file_per_partition_and_task(spark, table):
+    table.append(polls(spark, ("a", "01"), ("b", "02"), ("c", "01")).coalesce(1))
+    made = [path for path in Path(table.folder).glob("dia=*/**/*") if path.is_file()]
+    assert sorted(path.parent.parent.name for path in made) == ["dia=01", "dia=02"]
+
+
 def test_a_batch_that_died_before_its_commit_stays_invisible(spark, table):
     table.append(polls(spark, ("a", "01")))
     with crash_before_commit(), pytest.raises(Crash):
