@@ -1,5 +1,7 @@
 """Datasets under `ano=…/mes=…/file=…`, in which a re-issued monthly file replaces only itself."""
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +9,14 @@ from pyspark.sql.types import StructType
 
 from buslake.session import materialize
 from buslake.storage import small_files
-from buslake.storage.files import exists, matching, no_rows, read_parquet, replace_partitions
+from buslake.storage.files import (
+    exists,
+    matching,
+    merge_partitions,
+    no_rows,
+    read_parquet,
+    replace_partitions,
+)
 
 MONTH = ["ano", "mes"]
 
@@ -27,6 +36,20 @@ def _months(spark: SparkSession, folder: str) -> list[str]:
     return matching(spark, folder, "ano=*/mes=*")
 
 
+def _store(rows: DataFrame, folder: str, file_format: str = "parquet") -> int:
+    """Replace the files' folders. A new month is staged, and then moved in with one rename."""
+    spark, staging = rows.sparkSession, f"{folder}/_staging/{uuid.uuid4().hex}"
+    months, replaced = _months(spark, folder), 0
+    if months:
+        values = [F.coalesce(name, F.lit(small_files.NO_VALUE)) for name in MONTH]
+        is_stored = F.format_string("ano=%s/mes=%s", *values).isin(months)
+        replaced = replace_partitions(rows.where(is_stored), folder, _FOLDER, file_format)
+        rows = rows.where(~is_stored)
+    added = small_files.write_partitions(rows, staging, _FOLDER, file_format)
+    merge_partitions(spark, staging, folder)
+    return replaced + added
+
+
 def _only(stored: DataFrame, files: DataFrame | None) -> DataFrame:
     """The stored rows of the given files, without opening any other month."""
     if files is None:
@@ -47,8 +70,8 @@ class MonthlyCsv:
         """Store each sheet's `content` under its `ano`, `mes` and `nome_arquivo`."""
         # The text writer ends the file with a line break of its own.
         text = F.regexp_replace(F.col("content").cast("string"), r"\n\z", "")
-        files = _with_folder(sheets).select(text, *_FOLDER)
-        return replace_partitions(files, self._folder, _FOLDER, "text")
+        files = _with_folder(sheets).select(text.alias("text"), *_FOLDER)
+        return _store(files, self._folder, "text")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """The `content` of every file, or of the given ones."""
@@ -94,4 +117,4 @@ class MonthlyParquet:
             before = _with_folder(self.read(files)).select(_FOLDER).distinct()
             emptied = materialize(before.subtract(rows.select(_FOLDER).distinct()))
             rows, blanks = rows.unionByName(emptied, allowMissingColumns=True), emptied.count()
-        return replace_partitions(rows, self._folder, _FOLDER) - blanks
+        return _store(rows, self._folder) - blanks

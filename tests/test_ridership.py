@@ -14,6 +14,7 @@ from buslake.operators.expected_sql import TYPED_RIDERSHIP
 from buslake.operators.ridership import HEADERS
 from buslake.plans import queries, ridership
 from buslake.sources import sheets
+from buslake.storage import files as stored_files
 from buslake.storage.warehouse import RIDERSHIP, ParquetWarehouse
 from tests.samples import TITLES, csv_bytes, monthly_file, ridership_row, workbook_bytes
 from tests.support import (
@@ -172,6 +173,18 @@ def test_reading_monthly_files_takes_no_task_per_stored_folder(spark, lake):
     assert sum(tasks) < len(names)
 
 
+def test_a_new_month_arrives_with_one_rename_per_layer(lake, warehouse):
+    name = {"file_name": "Consolidado 04-Abril-2024.xls"}
+    april = [workbook(n, f"area{n}", n) | name for n in (3, 4)]
+    run(lake, warehouse, workbook(1, "north", 1))
+    with patch.object(stored_files, "move", wraps=stored_files.move) as move:
+        run(lake, warehouse, workbook(2, "north", 2), *april)
+    moved = [Path(call.args[2]).name for call in move.call_args_list]
+    assert moved == ["mes=04"] * 3 + ["batch_no=2"] * 2
+    assert totals(ridership.refined(lake).read()) == [("area3", 3), ("area4", 4), ("north", 2)]
+    assert ridership.raw(lake).read().count() == 3
+
+
 def test_corrections_report_where_the_warehouse_is_stale(spark, tmp_path):
     history = [("same", 5), ("fixed", 1), ("fixed", 2), ("fixed", 3, 4), ("late", "x"), ("late", 7)]
     history += [("emptied", 9), ("emptied",)]
