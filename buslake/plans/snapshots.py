@@ -18,7 +18,7 @@ from buslake.operators.screening import Field, Rule
 from buslake.operators.skew import broadcast_if_few, join_summary
 from buslake.plans.catalogues import lines_file
 from buslake.plans.stages import StageReport, repeats, report, set_aside, stage
-from buslake.session import cached, materialize, side_by_side
+from buslake.session import cached, materialize
 from buslake.sources import client
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
@@ -219,12 +219,14 @@ def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport
 
 
 def _copy(backlog: Iterable[Backlog], write: Callable[[Backlog], int]) -> tuple[int, int]:
-    """Write each portion, and return the rows that all of them held and the rows written."""
+    """Write each portion, and return the rows that all of them held and the rows written.
+
+    A backlog is many small files, so the count, the write and its ledger share one reading.
+    """
     read = kept = 0
     for portion in backlog:
-        jobs = [portion.rows.count, partial(write, portion)]
-        held, written = side_by_side(portion.rows.sparkSession, jobs)
-        read, kept = read + held, kept + written
+        with cached(portion.rows) as rows:
+            read, kept = read + rows.count(), kept + write(portion)
     return read, kept
 
 

@@ -95,6 +95,21 @@ def test_a_lost_row_shows_in_the_stage_report(spark, lake, warehouse, monkeypatc
     assert snapshots.load(POSITIONS, lake, warehouse).unexplained == 1
 
 
+def test_a_load_takes_the_rows_that_were_counted_without_reading_them_again(
+    spark, lake, warehouse, monkeypatch
+):
+    snapshots.promote_rows(POSITIONS, frame(spark, "vehicle_positions", [("a", at(0))] * 3), lake)
+    load = warehouse.load
+
+    def load_with_the_files_spoiled(table, rows) -> int:
+        for file in Path(lake.refined).glob("*/ano=*/**/*.parquet"):
+            file.write_bytes(b"corrupted on purpose")
+        return load(table, rows)
+
+    monkeypatch.setattr(warehouse, "load", load_with_the_files_spoiled)
+    assert snapshots.load(POSITIONS, lake, warehouse)[2:4] == (3, 3)
+
+
 def test_no_stage_of_any_chain_starts_after_a_failure(spark, lake, warehouse):
     recorded, polling = recording(spark, answer(1, client.POSITIONS, poll())), threading.Event()
 
