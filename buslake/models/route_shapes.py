@@ -14,7 +14,7 @@ from buslake.operators.arrivals import LISTED_STOP as VERTEX
 from buslake.operators.fixes import FIX_KEY, VEHICLE
 from buslake.operators.proximity import group_within, join_within
 from buslake.operators.ranking import median_at
-from buslake.operators.skew import tasks_for
+from buslake.operators.skew import broadcast_if_few, tasks_for
 from buslake.session import materialize
 
 OFF_ROUTE_M = 150
@@ -142,6 +142,7 @@ def mark_fixes(fixes: DataFrame, paths: DataFrame) -> DataFrame:
     """
     points = _along_legs(paths.select("codigo_linha", "vertex_no", *VERTEX), "vertex_no")
     lines_with_path = paths.where(F.col("vertex_no") == 2).select("codigo_linha")
+    lines_with_path = broadcast_if_few(lines_with_path, lines_with_path.count())
     covered = fixes.join(lines_with_path, "codigo_linha", "left_semi")
     on_leg = geo.segment_distance_m(VEHICLE, _START, _NEXT) <= OFF_ROUTE_M
     return (

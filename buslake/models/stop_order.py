@@ -29,6 +29,7 @@ _DETOUR_SHARE = 0.4
 # Stops are sought around probes along the whole of a step, unless the vehicle hardly moved.
 _PROBE_SPACING_M = 1200
 _PROBE_REACH_M = 900
+_PROBE_CELL_M = 3600
 _STANDING_KM = 0.05
 
 _PREDICTION_WEIGHT = 3
@@ -63,17 +64,13 @@ def driven_calls(fixes: DataFrame, places: DataFrame) -> DataFrame:
     )
     share = (F.col("probe") - 0.5) / count
     probes = with_columns_once(steps, **dict(zip(probe, geo.between(PREVIOUS, VEHICLE, share))))
-    near = with_columns_once(
-        join_within(probes, probe, places, LISTED_STOP, _PROBE_REACH_M, ["codigo_linha"], "left"),
-        ahead=geo.chord_m(PREVIOUS, LISTED_STOP),
-        behind=geo.chord_m(LISTED_STOP, VEHICLE),
-    )
-    step_m = F.col("step_km") * 1000
-    detour = F.col("ahead") + F.col("behind") - step_m
-    passed = F.when(detour <= _DETOUR_M + step_m * _DETOUR_SHARE, F.col("codigo_parada"))
+    step_m, ahead = F.col("step_km") * 1000, geo.chord_m(PREVIOUS, LISTED_STOP)
+    detour = ahead + geo.chord_m(LISTED_STOP, VEHICLE) - step_m
+    passed = detour <= _DETOUR_M + step_m * _DETOUR_SHARE
+    search = {"on": ["codigo_linha"], "how": "left", "cell_m": _PROBE_CELL_M, "only_if": [passed]}
     return (
-        near.withColumn("codigo_parada", passed)
-        .withColumn("doubtful", detour > _DETOUR_M)
+        join_within(probes, probe, places, LISTED_STOP, _PROBE_REACH_M, **search)
+        .withColumns({"ahead": ahead, "doubtful": detour > _DETOUR_M})
         .withColumns({"called_at": F.col("horario_localizacao"), "feed": F.lit("positions")})
         .select(_CALL)
     )

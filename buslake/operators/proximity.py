@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buslake.functions import geo
@@ -43,14 +43,17 @@ def join_within(
     on: Sequence[str] = (),
     how: str = "inner",
     cell_m: float = geo.SMALLEST_CELL_M,
+    only_if: Sequence[Column] = (),
 ) -> DataFrame:
     """Pair each row with the places at most `radius_m` away that agree in `on`; add `distance_m`.
 
     Rows and places without a possible location are left out. With `how="left"`, a row near no
     place stays. `places` should be the smaller side, as it is copied into up to eight cells; a
-    `cell_m` of several radii makes fewer copies but compares more candidates.
+    `cell_m` of several radii makes fewer copies but compares more candidates. A pair must also
+    meet the conditions in `only_if`.
     """
-    return _joined_in_cells(rows, point, places, place, radius_m, on, how, cell_m).drop("_cell")
+    pairs = _joined_in_cells(rows, point, places, place, radius_m, on, how, cell_m, only_if)
+    return pairs.drop("_cell")
 
 
 def group_within(
@@ -83,6 +86,7 @@ def _joined_in_cells(
     on: Sequence[str],
     how: str,
     cell_m: float,
+    only_if: Sequence[Column] = (),
     tasks: int | None = None,
 ) -> DataFrame:
     side_m = max(cell_m, 2 * radius_m * _MARGIN**2)
@@ -94,7 +98,7 @@ def _joined_in_cells(
     if tasks:
         placed, copies = (side.repartition(tasks, *keys) for side in (placed, copies))
     return (
-        placed.join(copies.withColumnsRenamed(keys), [*same_keys, near], how)
+        placed.join(copies.withColumnsRenamed(keys), [*same_keys, near, *only_if], how)
         .withColumn("distance_m", geo.distance_m(point, place))
         .drop(*keys.values())
     )

@@ -213,6 +213,16 @@ def test_a_busy_line_is_shared_out_and_its_pairs_are_never_sorted(
     assert_rows(route_shapes.mark_fixes(fixes, paths), marks)
 
 
+def test_stops_beside_a_step_add_no_calls(spark):
+    columns = """codigo_linha bigint, prefixo_veiculo bigint, horario_localizacao timestamp,
+        latitude_veiculo double, longitude_veiculo double"""
+    fixes = frame(spark, columns, [(1, 7, at(120 * n), 1 + n * 0.003, 30.0) for n in range(3)])
+    stops = [(1, 0, 1.001, 30.0), *((1, code, 1.003, 30.005) for code in range(1, 20))]
+    schema = "codigo_linha bigint, codigo_parada bigint, latitude double, longitude double"
+    calls = stop_order.driven_calls(fixes, frame(spark, schema, stops))
+    assert_rows(calls.select("codigo_parada", "called_at"), [(0, at(120)), (None, at(240))])
+
+
 def test_long_legs_and_long_steps_count_in_full(spark, tmp_path):
     """Line 1 has a leg of 4 km. On line 2 the only vehicle passes all stops in one step of 5 km."""
 
