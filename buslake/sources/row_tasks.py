@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BYTES_AT_A_TIME = 1 << 20
+
+
+def _each_row(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows may be whole documents, so only about a megabyte becomes Python objects at a time."""
+    step = max(1, len(batch) * _BYTES_AT_A_TIME // max(batch.nbytes, 1))
+    for start in range(0, len(batch), step):
+        yield from batch.slice(start, step).to_pylist()
+
 
 def map_rows(
     rows: DataFrame,
@@ -22,7 +31,7 @@ def map_rows(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(produce(row for batch in batches for row in batch.to_pylist()))
+        results = iter(produce(row for batch in batches for row in _each_row(batch)))
         while chunk := list(islice(results, batch_rows)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
