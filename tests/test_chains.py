@@ -31,7 +31,16 @@ from buslake.sources.service import RecordedService
 from buslake.storage import batches
 from buslake.storage import warehouse as tables
 from tests.samples import ABSENT, answer, document, line, poll, stop, vehicle
-from tests.support import Crash, assert_rows, at, crash_before_commit, data_folder, frame, rows_of
+from tests.support import (
+    Crash,
+    assert_rows,
+    at,
+    crash_before_commit,
+    data_folder,
+    frame,
+    rows_of,
+    tasks_run,
+)
 
 
 def recording(spark, *answers) -> RecordedService:
@@ -225,6 +234,18 @@ def test_a_raw_folder_is_imported_once_with_its_zero_byte_files(lake, tmp_path):
     assert rows_of(listing, "files", "empty_files") == [(3, 1)]
 
 
+def test_small_files_are_imported_many_to_a_task(spark, lake, tmp_path):
+    folder = tmp_path / "raw/veiculos-posicao/ano=2023/mes=01/dia=02/hora=03"
+    folder.mkdir(parents=True)
+    count = 200 * max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(count):
+        (folder / f"{number}.json").write_text(json.dumps(poll()))
+    with tasks_run(spark) as tasks:
+        (report,) = loose_files.import_raw_folder(f"{tmp_path}/raw", lake)
+    assert report.kept == count
+    assert max(tasks) <= count / 64
+
+
 def test_a_load_can_take_times_with_seconds_too(spark, lake, warehouse):
     times = ["23:59", "23:59:59", "23:59:60", "24:00:00"]
     rows = frame(spark, "vehicle_positions", [("a", at(0), text) for text in times])
