@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from buslake.functions import clock, names
 from buslake.plans.snapshots import POSITIONS, PREDICTIONS, Feed, trust_documents
 from buslake.plans.stages import StageReport, run_together
-from buslake.session import configured
+from buslake.session import SMALL_FILES, configured
 from buslake.sources import folders
 from buslake.storage.files import exists
 from buslake.storage.lake import Lake
 
 _FEEDS = (POSITIONS, PREDICTIONS)
 
-# By default Spark counts 4 MB for opening a file, and so starts a task for every 32 small polls.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
-
 
 def store_listing(root: str, lake: Lake) -> DataFrame:
     """List the files below a root, and keep that in the audit area for the listing audits."""
-    with configured(lake.spark, _SMALL_FILES):
+    with configured(lake.spark, SMALL_FILES):
         return lake.publish("lake-objects", folders.list_objects(lake.spark, root))
 
 
@@ -40,7 +37,7 @@ def import_raw_folder(raw_folder: str, lake: Lake) -> list[StageReport]:
         return [trust_documents(feed, documents.withColumns(places), lake)]
 
     present = [feed for feed in _FEEDS if exists(lake.spark, f"{raw_folder}/{feed.dataset}")]
-    with configured(lake.spark, _SMALL_FILES):
+    with configured(lake.spark, SMALL_FILES):
         return run_together(lake.spark, [partial(take_in, feed) for feed in present])
 
 

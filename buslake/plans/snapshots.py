@@ -18,7 +18,7 @@ from buslake.operators.screening import Field, Rule
 from buslake.operators.skew import broadcast_if_few, join_summary
 from buslake.plans.catalogues import lines_file
 from buslake.plans.stages import StageReport, repeats, report, set_aside, stage
-from buslake.session import cached, materialize
+from buslake.session import SMALL_FILES, cached, configured, materialize
 from buslake.sources import client
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
@@ -281,7 +281,8 @@ def load_rows(
 
 
 def _carry_on(feed: Feed, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
-    return [trust(feed, lake), promote(feed, lake), load(feed, lake, warehouse)]
+    with configured(lake.spark, SMALL_FILES):
+        return [trust(feed, lake), promote(feed, lake), load(feed, lake, warehouse)]
 
 
 def poll_positions(service: Service, lake: Lake, warehouse: Warehouse) -> list[StageReport]:

@@ -32,6 +32,9 @@ SETTINGS = {
 # For jobs that hand whole documents to Python, where a batch of the usual 10,000 rows is huge.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
+# By default Spark counts 4 MB for opening a file, and so starts a task for every 32 small polls.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -97,6 +97,17 @@ def test_stage_counts_account_for_every_record(spark):
         assert loaded == refined or dataset == ridership.DATASET
 
 
+def test_a_backlog_of_many_small_days_is_carried_by_few_tasks(spark, lake, warehouse):
+    days = 150 * max(spark.sparkContext.defaultParallelism, 8)
+    polls = [answer(n, client.POSITIONS, poll(), run_at=at(n * 86_400)) for n in range(days)]
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    with tasks_run(spark) as tasks:
+        reports = chains.run_chains(lake, warehouse, recording(spark, *polls), only=["positions"])
+    assert [report.kept for report in reports] == [days] * 4
+    assert max(tasks) <= days / 64
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
 def test_a_lost_row_shows_in_the_stage_report(spark, lake, warehouse, monkeypatch):
     snapshots.promote_rows(POSITIONS, frame(spark, "vehicle_positions", [("a", at(0))] * 3), lake)
     load = warehouse.load
