@@ -72,5 +72,6 @@ def as_instant(value: Column) -> Column:
 
 def as_cell(value: Column) -> Column:
     """The value as a raw CSV file holds it: like `as_text`, with booleans as True and False."""
-    truth = as_boolean(value)
-    return F.when(truth, "True").when(~truth, "False").otherwise(as_text(value))
+    written = as_text(value)
+    is_boolean = written.isin("true", "false") & (F.to_json(value) == written)
+    return F.when(is_boolean, F.initcap(written)).otherwise(written)

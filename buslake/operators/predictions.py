@@ -61,15 +61,17 @@ def screen_answers(answers: DataFrame, check_vehicles: bool) -> DataFrame:
     failed = F.col("failed")
     requests = documents.reject_failed_requests(answers).withColumn("failed", F.isnotnull("reason"))
     attempts = requests.withColumn("body", F.when(~failed, F.col("body")))
-    stops = F.col("document.ps").try_cast("array<map<string, variant>>")
+    stops = F.col("_stops")
     well_formed = all_objects(stops)
     if check_vehicles:
         well_formed &= _vehicles_well_formed(stops)
     no_stops = F.isnotnull("document") & F.isnull("document.ps")
     parsed = documents.parse_bodies(attempts, object_type([], ps="array<variant>"))
-    entries = documents.reject_malformed(parsed, no_stops | well_formed).select(
+    as_maps = F.col("document.ps").try_cast("array<map<string, variant>>")
+    with_stops = with_columns_once(parsed, _stops=as_maps)
+    entries = documents.reject_malformed(with_stops, no_stops | well_formed).select(
         *("file_name", "codigo_linha", "run_at", "failed", "request_id", "attempt"),
-        *(_entry(stops).alias("entry"), "reason", "record"),
+        *(F.when(F.isnull("reason"), _entry(stops)).alias("entry"), "reason", "record"),
     )
     per_line = Window.partitionBy("hour", "file_name", "codigo_linha")
     place = F.row_number().over(per_line.orderBy(failed, F.desc("request_id"), "attempt"))

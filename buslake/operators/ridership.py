@@ -61,6 +61,13 @@ def identify_files(files: DataFrame) -> DataFrame:
     )
 
 
+def source_digest() -> Column:
+    """The digest of a file as it is offered: its name, version and undecoded bytes."""
+    version = F.unix_micros("fetched_at").alias("fetched_at"), "file_id"
+    content = F.md5("file_bytes").alias("file_bytes")
+    return F.md5(screening.as_record("folder", "file_name", *version, content))
+
+
 def screen_sheets(sheets: DataFrame, require_headers: bool = True) -> DataFrame:
     """Reject decoded files that are damaged or, by default, lack one of the eight headers."""
     reason = F.when(F.isnotnull("damage"), "not_a_workbook")
@@ -95,7 +102,7 @@ def newer_than(sheets: DataFrame, issues: DataFrame) -> DataFrame:
     version = F.struct("fetched_at", "file_id")
     known = last_versions(issues).select("nome_arquivo", version.alias("known"), "digest")
     offered = screening.accepted(sheets).select(
-        "nome_arquivo", "fetched_at", "file_id", F.md5("content").alias("digest")
+        "nome_arquivo", "fetched_at", "file_id", "source_digest", F.md5("content").alias("digest")
     )
     differs = ~F.col("digest").eqNullSafe(F.col("known_digest"))
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from buslake.plans import catalogues, ridership, snapshots
 from buslake.plans.stages import StageReport, run_together
-from buslake.session import SMALL_FILES, configured
+from buslake.session import BRIEF_CACHES, SMALL_FILES, configured
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
 from buslake.storage.lake import Lake
@@ -54,6 +54,6 @@ def run_chains(
         return run_together(lake.spark, chains)
 
     first, *others = CHAINS
-    # Set here too, or the first feed to finish would take the setting away from the other.
-    with configured(lake.spark, SMALL_FILES):
+    # Set here too, or the first feed to finish would take the settings away from the other.
+    with configured(lake.spark, SMALL_FILES | BRIEF_CACHES):
         return run([first]) + run(others)

@@ -19,6 +19,7 @@ from buslake.session import cached, checkpoint, materialize
 from buslake.sources import sheets as sheet_source
 from buslake.sources.client import HttpTransport, Transport
 from buslake.storage.batches import AppendTable, CommitLog, VersionedTable
+from buslake.storage.files import no_rows
 from buslake.storage.lake import Lake
 from buslake.storage.monthly import MonthlyCsv, MonthlyParquet
 from buslake.storage.warehouse import RIDERSHIP, Warehouse
@@ -46,7 +47,9 @@ def refined(lake: Lake) -> MonthlyParquet:
 
 def _issues(lake: Lake) -> AppendTable:
     """The versions that finished runs have seen, unchanged re-issues included."""
-    columns = "nome_arquivo string, fetched_at timestamp, file_id bigint, digest string"
+    columns = """
+        nome_arquivo string, fetched_at timestamp, file_id bigint, digest string,
+        source_digest string"""
     return AppendTable(lake.spark, f"{lake.audit}/issues/{DATASET}", StructType.fromDDL(columns))
 
 
@@ -74,7 +77,8 @@ def fetch_workbooks(
 @stage
 def open_sheets(files: DataFrame, lake: Lake, require_headers: bool = True) -> DataFrame:
     """Decode every version of every file once, as screened sheets. Unreadable ones are kept."""
-    decoded = ridership.identify_files(sheet_source.decode_sheets(files))
+    offered = files.withColumn("source_digest", ridership.source_digest())
+    decoded = ridership.identify_files(sheet_source.decode_sheets(offered))
     sheets = checkpoint(ridership.screen_sheets(decoded, require_headers))
     lake.quarantine(DATASET, "raw").keep(sheets)
     return sheets
@@ -152,32 +156,42 @@ def load(lake: Lake, warehouse: Warehouse, superseded: DataFrame | None = None)
     loaded in its first usable version: the refined one, unless a `superseded` sheet from the same
     run has a usable row.
     """
-    rows = refined(lake).read().select(*RIDERSHIP.types)
+    loaded = materialize(warehouse.loaded_files(RIDERSHIP))
+    firsts = no_rows(lake.spark, RIDERSHIP.schema)
     if superseded is not None:
-        firsts = _first_usable_rows(superseded, lake)
-        replaced = firsts.select("nome_arquivo").distinct()
-        rows = firsts.unionByName(rows.join(replaced, "nome_arquivo", "left_anti"))
-    sizes, loaded = rows.groupBy("nome_arquivo").count(), warehouse.loaded_files(RIDERSHIP)
-    lacking = materialize(sizes.join(loaded, "nome_arquivo", "left_anti"))
-    files, read = lacking.agg(F.count("*"), F.sum("count")).first()
-    new = rows.join(broadcast_if_few(lacking, files), "nome_arquivo", "left_semi")
-    return report(DATASET, "warehouse", read or 0, warehouse.load(RIDERSHIP, new) if files else 0)
+        firsts = materialize(_first_usable_rows(superseded, lake))
+    settled = loaded.union(firsts.select("nome_arquivo").distinct())
+    others = refined(lake).read(without=settled).select(*RIDERSHIP.types)
+    with cached(others.unionByName(firsts.join(loaded, "nome_arquivo", "left_anti"))) as lacking:
+        read = lacking.count()
+        kept = warehouse.load(RIDERSHIP, lacking.dropna(subset="nome_arquivo")) if read else 0
+    return report(DATASET, "warehouse", read, kept)
 
 
 def ingest_files(files: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
-    """Carry files in the shape of `ridership_files` through the lake into the warehouse."""
-    return ingest_sheets(open_sheets(files, lake), lake, warehouse)
+    """Carry files in the shape of `ridership_files` through the lake into the warehouse.
+
+    A version that a finished run has taken in, byte for byte, is skipped without being decoded.
+    """
+    taken = _issues(lake).read().where(F.isnotnull("nome_arquivo")).select("source_digest")
+    same = ridership.source_digest() == F.col("source_digest")
+    taken = broadcast_if_few(taken, taken.count())
+    sheets = open_sheets(files.join(taken, same, "left_anti"), lake)
+    return ingest_sheets(sheets, lake, warehouse, files.join(taken, same, "left_semi").count())
 
 
 @stage
-def _land(sheets: DataFrame, current: DataFrame, lake: Lake) -> StageReport:
-    read, unreadable = tally(sheets)
+def _land(sheets: DataFrame, current: DataFrame, unopened: int, lake: Lake) -> StageReport:
+    opened, unreadable = tally(sheets)
     passed_over = screening.accepted(sheets).join(current.select("file_id"), "file_id", "left_anti")
-    return report(DATASET, "raw", read, raw(lake).replace(current), unreadable, passed_over.count())
+    kept, skipped = raw(lake).replace(current), passed_over.count() + unopened
+    return report(DATASET, "raw", opened + unopened, kept, unreadable, skipped)
 
 
-def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
-    """Do the same for files that `open_sheets` has already decoded.
+def ingest_sheets(
+    sheets: DataFrame, lake: Lake, warehouse: Warehouse, unopened: int = 0
+) -> list[StageReport]:
+    """Do the same for files that `open_sheets` has decoded; `unopened` more count as skipped.
 
     Only files that changed since the last finished run are rewritten. If that run died, the files
     that it was rewriting are typed again from the raw layer, even if they are not offered again.
@@ -192,7 +206,7 @@ def ingest_sheets(sheets: DataFrame, lake: Lake, warehouse: Warehouse) -> list[S
     with runs.batch():
         due = current.select(_FILE)
         changes = pending.replace(due.union(pending.read()).distinct() if resuming else due)
-        reports, files = [_land(sheets, current, lake)], pending.read()
+        reports, files = [_land(sheets, current, unopened, lake)], pending.read()
         if resuming:
             to_type = raw(lake).read(files)
         if changes:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from buslake.operators.screening import Field, Rule
 from buslake.operators.skew import broadcast_if_few, join_summary
 from buslake.plans.catalogues import lines_file
 from buslake.plans.stages import StageReport, repeats, report, set_aside, stage
-from buslake.session import SMALL_FILES, cached, configured, materialize
+from buslake.session import BRIEF_CACHES, SMALL_FILES, cached, configured, materialize
 from buslake.sources import client
 from buslake.sources.service import Service
 from buslake.storage import warehouse as tables
@@ -218,24 +218,15 @@ def trust_documents(feed: Feed, documents: DataFrame, lake: Lake) -> StageReport
     return _flatten_into_trusted(feed, trusted.in_portions(new), lake)
 
 
-def _copy(backlog: Iterable[Backlog], write: Callable[[Backlog], int]) -> tuple[int, int]:
-    """Write each portion, and return the rows that all of them held and the rows written.
-
-    A backlog is many small files, so the count, the write and its ledger share one reading.
-    """
-    read = kept = 0
-    for portion in backlog:
-        with cached(portion.rows) as rows:
-            read, kept = read + rows.count(), kept + write(portion)
-    return read, kept
-
-
 @stage
 def promote(feed: Feed, lake: Lake) -> StageReport:
-    """Copy the trusted files that refined lacks, unchanged."""
-    refined = feed.refined(lake)
-    backlog = feed.trusted(lake).unprocessed(refined.files())
-    return report(feed.dataset, "refined", *_copy(backlog, lambda new: refined.append(*new)))
+    """Copy the trusted files that refined lacks, unchanged. Rows are counted as they pass."""
+    refined, read, kept = feed.refined(lake), 0, 0
+    for rows, files in feed.trusted(lake).unprocessed(refined.files()):
+        passing = Observation()
+        kept += refined.append(rows.observe(passing, F.count("*").alias("rows")), files)
+        read += passing.get["rows"]
+    return report(feed.dataset, "refined", read, kept)
 
 
 def promote_rows(feed: Feed, trusted: DataFrame, lake: Lake) -> StageReport:
@@ -255,10 +246,12 @@ def promote_rows(feed: Feed, trusted: DataFrame, lake: Lake) -> StageReport:
 
 @stage
 def load(feed: Feed, lake: Lake, warehouse: Warehouse) -> StageReport:
-    """Append the refined files that the warehouse lacks."""
-    backlog = feed.refined(lake).unprocessed(warehouse.loaded_files(feed.table))
-    counts = _copy(backlog, lambda new: warehouse.load(feed.table, new.rows))
-    return report(feed.dataset, "warehouse", *counts)
+    """Append the refined files that the warehouse lacks. Count and load share one reading."""
+    read = kept = 0
+    for portion in feed.refined(lake).unprocessed(warehouse.loaded_files(feed.table)):
+        with cached(portion.rows) as rows:
+            read, kept = read + rows.count(), kept + warehouse.load(feed.table, rows)
+    return report(feed.dataset, "warehouse", read, kept)
 
 
 def load_rows(
@@ -281,7 +274,7 @@ def load_rows(
 
 
 def _carry_on(feed: Feed, lake: Lake, warehouse: Warehouse) -> list[StageReport]:
-    with configured(lake.spark, SMALL_FILES):
+    with configured(lake.spark, SMALL_FILES | BRIEF_CACHES):
         return [trust(feed, lake), promote(feed, lake), load(feed, lake, warehouse)]
 
 

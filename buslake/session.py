@@ -35,6 +35,9 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # By default Spark counts 4 MB for opening a file, and so starts a task for every 32 small polls.
 SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
+# A stage's cache is read two or three times and then dropped, which does not repay compressing it.
+BRIEF_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

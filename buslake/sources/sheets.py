@@ -7,7 +7,7 @@ built-in reader opens workbooks or binds columns by each file's own header.
 import csv
 import io
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from itertools import islice, zip_longest
 
 import pyarrow as pa
@@ -117,15 +117,29 @@ def decode_sheets(files: DataFrame) -> DataFrame:
     return map_rows(dealt, decode, f"{_carried(files, 'file_bytes')}, {added}", _FILES_PER_BATCH)
 
 
-def _column_batches(content: bytes, titles: Iterable[str]) -> Iterator[list[pa.Array]]:
+def _column_pieces(content: bytes, titles: Iterable[str]) -> Iterator[list[Sequence[str | None]]]:
     """The columns with these titles, some thousand rows at a time. No Python code runs per row."""
     records = _csv_records(content)
     header = next(records, [])
     places = [header.index(title) if title in header else None for title in titles]
     while rows := list(islice(filter(None, records), _ROWS_PER_BATCH)):
         by_place = dict(enumerate(zip_longest(*rows)))
-        texts = (pa.array(by_place.get(place, [None] * len(rows)), pa.string()) for place in places)
-        yield [pc.if_else(pc.equal(text, ""), None, text) for text in texts]
+        yield [by_place.get(place, [None] * len(rows)) for place in places]
+
+
+def _column_batches(contents: pa.Array, titles: Collection[str]) -> Iterator[tuple[list, list]]:
+    """Each row's index in `contents`, and the columns. Small files share a batch."""
+    owners, columns = [], [[] for _ in titles]
+    for index, content in enumerate(contents):
+        for pieces in _column_pieces(content.as_py(), titles):
+            owners += [index] * len(pieces[0])
+            for column, piece in zip(columns, pieces):
+                column.extend(piece)
+            if len(owners) >= _ROWS_PER_BATCH:
+                yield owners, columns
+                owners, columns = [], [[] for _ in titles]
+    if owners:
+        yield owners, columns
 
 
 def sheet_rows(sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -139,10 +153,10 @@ def sheet_rows(sheets: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         for batch in batches:
             carried = batch.drop_columns("content")
             titles = [*carried.column_names, *columns.values()]
-            for index, content in enumerate(batch["content"]):
-                for texts in _column_batches(content.as_py(), columns):
-                    repeated = carried.take(pa.repeat(index, len(texts[0])))
-                    yield pa.record_batch(repeated.columns + texts, titles)
+            for owners, fields in _column_batches(batch["content"], columns):
+                texts = (pa.array(column, pa.string()) for column in fields)
+                given = [pc.if_else(pc.equal(text, ""), None, text) for text in texts]
+                yield pa.record_batch(carried.take(owners).columns + given, titles)
 
     added = ", ".join(f"{name} string" for name in columns.values())
     return sheets.mapInArrow(split, f"{_carried(sheets, 'content')}, {added}")

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from buslake.session import scratch_folder, side_by_side
+from buslake.operators.skew import broadcast_if_few
+from buslake.session import materialize, scratch_folder, side_by_side
+from buslake.storage import small_files
 from buslake.storage.files import (
     ANY_AGE,
     exists,
@@ -28,11 +30,10 @@ from buslake.storage.files import (
     no_rows,
     write_counted,
 )
-from buslake.storage.small_files import write_partitions
 
 _BATCH_NO = StructField("batch_no", LongType())
 
-# A backlog is opened by its partitions' paths or, beyond this many, by their parents' paths.
+# Given more paths than this, Spark's reader starts a task for each just to list it.
 _MOST_FOLDERS = 32
 
 # Markers and ledgers are kept in volumes of so many batches, a day of polls, and only the last
@@ -175,6 +176,30 @@ class AppendTable:
         rows = reader.load(paths, self.file_format, self.schema)
         return rows.where(F.col("batch_no") <= latest).select(self.schema.fieldNames())
 
+    def _read_partitions(self, paths: Sequence[str]) -> DataFrame:
+        """At least the rows of these partitions, of which there may be very many.
+
+        On a mounted disk, tasks list just those folders and read the small files in them. Other
+        stores are opened by the folders' parents.
+        """
+        root = small_files.mounted(self.spark, self.folder)
+        in_tasks = root and self.file_format in small_files.READABLE_FORMATS
+        while not in_tasks and len(paths) > _MOST_FOLDERS:
+            paths = sorted(set(map(posixpath.dirname, paths)))
+        if len(paths) <= _MOST_FOLDERS:
+            return self.read(paths)
+        latest, wanted = self.log.latest(), small_files.partitions_at(self.spark, paths)
+        found = materialize(small_files.list_files(wanted, root).select("path", "size"))
+        is_small = F.col("size") <= small_files.SMALL_FILE_BYTES
+        size, large = found.agg(
+            F.sum(F.when(is_small, F.col("size"))), F.collect_list(F.when(~is_small, F.col("path")))
+        ).first()
+        small, folders = found.where(is_small), [*self.partitions, "batch_no"]
+        rows = small_files.read_files(
+            small, root, self.schema, folders, size or 0, self.file_format, **self.options
+        )
+        return rows.unionByName(self.read(large)).where(F.col("batch_no") <= latest)
+
     def append(self, rows: DataFrame) -> int:
         """Add the rows as one batch and return their number."""
         with self.log.batch() as batch_no:
@@ -184,7 +209,9 @@ class AppendTable:
         rows, staging = _numbered(rows, batch_no, self.schema), self._staging(batch_no)
         folders = [*self.partitions, "batch_no"]
         if self.partitions:
-            return write_partitions(rows, staging, folders, self.file_format, **self.options)
+            return small_files.write_partitions(
+                rows, staging, folders, self.file_format, **self.options
+            )
 
         def save(out: DataFrameWriter) -> None:
             out.options(**self.options).partitionBy(folders).save(staging, self.file_format)
@@ -298,7 +325,8 @@ class FileTable(AppendTable):
     def _backlog(self, files: DataFrame, parts: list[Row]) -> Backlog:
         paths, span = [part.path for part in parts], self._span(parts)
         since = min((part.since for part in parts), default=0)
-        while len(paths) > _MOST_FOLDERS:
-            paths = sorted(set(map(posixpath.dirname, paths)))
-        rows, files = self.read(paths).where(span & (F.col("batch_no") >= since)), files.where(span)
-        return Backlog(rows.join(files, "nome_arquivo", "left_semi"), files)
+        rows = self._read_partitions(paths).where(span & (F.col("batch_no") >= since))
+        files = files.where(span)
+        # A shuffle by name would scatter each day over many tasks, and so over many new files.
+        names = broadcast_if_few(files.select("nome_arquivo"), sum(part.files for part in parts))
+        return Backlog(rows.join(names, "nome_arquivo", "left_semi"), files)

@@ -2,7 +2,6 @@
 
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,19 +90,24 @@ class MonthlyParquet:
         self._spark, self._folder = spark, folder
         self._schema = StructType([*schema, *StructType.fromDDL("ano string, mes string")])
 
-    def read(self, files: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the given files."""
-        months = [small_files.values_of(path) for path in _months(self._spark, self._folder)]
+    def read(self, files: DataFrame | None = None, without: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the given files, apart from the files named in `without`."""
+        months = _months(self._spark, self._folder)
         root = small_files.mounted(self._spark, self._folder)
         if not (root and months):
             stored = _only(read_parquet(self._spark, self._folder, self._schema), files)
-        elif files is None:
-            calendar = pa.Table.from_pylist(months, pa.schema(dict.fromkeys(MONTH, pa.string())))
-            wanted = self._spark.createDataFrame(calendar)
-            stored = small_files.read_partitions(wanted, root, self._schema)
+            if without is not None:
+                stored = stored.join(without, "nome_arquivo", "left_anti")
+            return stored.where(F.isnotnull("nome_arquivo"))
+        if files is None:
+            wanted = small_files.partitions_at(self._spark, months)
         else:
             wanted = _with_folder(files).select(_FOLDER).distinct()
-            stored = small_files.read_partitions(wanted, root, self._schema)
+        found = small_files.list_files(wanted, root)
+        if without is not None:
+            named = found.withColumn("file", F.col("partition")["file"])
+            found = named.join(_with_folder(without), "file", "left_anti")
+        stored = small_files.read_files(found, root, self._schema, MONTH)
         return stored.where(F.isnotnull("nome_arquivo"))
 
     def replace(self, rows: DataFrame, files: DataFrame) -> int:

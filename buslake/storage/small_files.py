@@ -4,11 +4,10 @@ Spark's own reader and writer send every file's status to the coordinating proce
 disk they spend far longer on a small file than on its rows. The layout here is exactly theirs.
 """
 
-import json
 import os
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -18,7 +17,8 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from buslake.session import SMALL_BATCHES, configured
 from buslake.sources.row_tasks import map_rows
@@ -26,9 +26,17 @@ from buslake.storage.files import locate, write_counted
 
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Beyond this size a file is better left to Spark's reader, which can split it.
+SMALL_FILE_BYTES = 4 << 20
+READABLE_FORMATS = ("parquet", "json")
+
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NOT_IN_PATHS = "\0"
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 1 << 20
+_BYTES_PER_TASK = 32 << 20
 _ROW_GROUP_BYTES = 32 << 20
+_LEAST_DICTIONARY_ROWS = 500
 _EXTENSIONS = {"parquet": "snappy.parquet", "json": "json", "text": "txt"}
 
 
@@ -52,42 +60,118 @@ def values_of(path: str) -> dict[str, str | None]:
     return {name: None if value == NO_VALUE else unquote(value) for name, value in pairs}
 
 
-def _visible_files(root: str, path: str) -> Iterator[str]:
+def partitions_at(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The partition values of one or more equally deep folders."""
+    partitions = [values_of(path) for path in paths]
+    schema = pa.schema(dict.fromkeys(partitions[0], pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(partitions, schema))
+
+
+def _visible_files(root: str, path: str) -> Iterator[dict]:
     try:
         entries = list(os.scandir(f"{root}/{path}"))
     except FileNotFoundError:
         return
     for entry in entries:
-        if not entry.name.startswith((".", "_")):
-            below = f"{path}/{entry.name}"
-            yield from _visible_files(root, below) if entry.is_dir() else [below]
+        below = f"{path}/{entry.name}"
+        if entry.name.startswith((".", "_")):
+            continue
+        if entry.is_dir():
+            yield from _visible_files(root, below)
+        else:
+            yield {"path": below, "size": entry.stat().st_size, "partition": values_of(path)}
 
 
-def read_partitions(wanted: DataFrame, root: str, schema: StructType) -> DataFrame:
-    """The Parquet rows of the partitions whose leading values are the distinct rows of `wanted`.
+def list_files(wanted: DataFrame, root: str) -> DataFrame:
+    """The `path`, `size` and `partition` values of the files in some partitions.
 
-    `root` is the dataset's mounted path. No other folder is listed, and a missing one is empty.
+    The distinct rows of `wanted` are their leading values, and `root` is the dataset's mounted
+    path. No other folder is listed, and a missing one is empty.
     """
 
     def find(partitions: Iterator[dict]) -> Iterator[dict]:
-        for values in partitions:
-            yield from ({"path": path} for path in _visible_files(root, _path_of(values)))
+        return (file for values in partitions for file in _visible_files(root, _path_of(values)))
+
+    schema = "path string, size bigint, partition map<string, string>"
+    return map_rows(wanted, find, schema, _ROWS_PER_BATCH)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
+    group, size = [], 0
+    for batch in batches:
+        group.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield pa.Table.from_batches(group)
+            group, size = [], 0
+    if group:
+        yield pa.Table.from_batches(group)
+
+
+def _parquet_in(path: str) -> Iterator[pa.RecordBatch]:
+    with pa.OSFile(path) as source:
+        file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+        yield from file.iter_batches(_ROWS_PER_BATCH, use_threads=False)
+
+
+def _lines_in(path: str) -> Iterator[pa.RecordBatch]:
+    with open(path, "rb") as file:
+        while lines := file.readlines(_BYTES_PER_BATCH):
+            filled = [line for line in lines if not line.isspace()]
+            yield pa.record_batch([pa.array(filled, pa.binary())], ["_line"])
+
+
+def _read(
+    found: DataFrame,
+    root: str,
+    schema: StructType,
+    batches_in: Callable[[str], Iterator[pa.RecordBatch]],
+    size: int,
+) -> DataFrame:
+    declared = to_arrow_schema(schema.toNullable())
+    kinds = dict(zip(declared.names, declared.types))
 
     def rows_in(path: str) -> Iterator[pa.RecordBatch]:
-        values = {name: pa.scalar(value, pa.string()) for name, value in values_of(path).items()}
-        with pq.ParquetFile(f"{root}/{path}") as file:
-            for rows in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
-                for name, value in values.items():
-                    rows = rows.append_column(name, pa.repeat(value, len(rows)))
-                yield rows.select(schema.names)
+        values = values_of(path)
+        for rows in batches_in(f"{root}/{path}"):
+            columns = dict(zip(rows.schema.names, rows.columns))
+            for name in kinds.keys() - columns.keys():
+                columns[name] = pa.repeat(pa.scalar(values.get(name), kinds[name]), len(rows))
+            yield pa.RecordBatch.from_arrays([columns[name] for name in kinds], schema=declared)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
-        return (rows for path in paths for rows in rows_in(path))
+        # Handing Spark a batch costs as much as hundreds of rows, so small files share one.
+        for group in _gathered(chain.from_iterable(map(rows_in, paths)), _BYTES_PER_BATCH):
+            yield from group.combine_chunks().to_batches()
 
-    found = map_rows(wanted, find, "path string", _ROWS_PER_BATCH)
-    tasks = wanted.sparkSession.sparkContext.defaultParallelism
-    return found.repartition(tasks, "path").mapInArrow(read, schema)
+    tasks = max(found.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return found.select("path").repartition(tasks, "path").mapInArrow(read, schema.toNullable())
+
+
+def read_files(
+    found: DataFrame,
+    root: str,
+    schema: StructType,
+    partitions: Sequence[str],
+    size: int = 0,
+    file_format: str = "parquet",
+    **options: str,
+) -> DataFrame:
+    """The rows of Parquet or JSON files from `list_files`, with the values of their `partitions`.
+
+    The files' total `size`, if known, bounds what one task reads. `options` are those of Spark's
+    JSON reader.
+    """
+    stored = StructType([field for field in schema if field.name not in partitions])
+    from_path = [StructField(name, StringType()) for name in partitions]
+    if file_format == "parquet":
+        rows = _read(found, root, StructType([*stored, *from_path]), _parquet_in, size)
+    else:
+        lines = _read(found, root, StructType(from_path).add("_line", "binary"), _lines_in, size)
+        record = F.from_json(F.col("_line").cast("string"), stored, options)
+        rows = lines.select(F.inline(F.array(record)), *partitions)
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -100,16 +184,13 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
 
 
 def _write_parquet(path: str, pieces: Iterator[pa.RecordBatch]) -> int:
-    group = [next(pieces)]
-    count, size = len(group[0]), group[0].nbytes
-    with pq.ParquetWriter(path, group[0].schema, store_schema=False) as file:
-        for piece in pieces:
-            if size >= _ROW_GROUP_BYTES:
-                file.write_table(pa.Table.from_batches(group))
-                group, size = [], 0
-            group.append(piece)
-            count, size = count + len(piece), size + piece.nbytes
-        file.write_table(pa.Table.from_batches(group))
+    groups, count = _gathered(pieces, _ROW_GROUP_BYTES), 0
+    group = next(groups)
+    layout = {"store_schema": False, "use_dictionary": len(group) >= _LEAST_DICTIONARY_ROWS}
+    with pa.OSFile(path, "wb") as sink, pq.ParquetWriter(sink, group.schema, **layout) as file:
+        while group is not None:
+            file.write_table(group)
+            count, group = count + len(group), next(groups, None)
     return count
 
 
@@ -149,15 +230,17 @@ def write_partitions(
         task, count = TaskContext.get(), 0
         name = f"part-{task.partitionId():05d}.{_EXTENSIONS[file_format]}"
         for partition, runs in groupby(_runs(batches), itemgetter(0)):
-            place = f"{root}/{_path_of(dict(zip(partitions, json.loads(partition))))}"
+            values = dict(zip(partitions, partition.split(_NOT_IN_PATHS), strict=True))
+            place = f"{root}/{_path_of(values)}"
             os.makedirs(place, exist_ok=True)
             unfinished = f"{place}/.attempt-{task.taskAttemptId()}"
             count += write_file(unfinished, map(itemgetter(1), runs))
             os.replace(unfinished, f"{place}/{name}")
         yield pa.record_batch({"rows": [count]})
 
-    values = F.to_json(F.array([F.col(name).cast("string") for name in partitions]))
-    in_order = rows.select(*columns, values.alias("_partition")).sortWithinPartitions("_partition")
+    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partitions]
+    key = F.concat_ws(_NOT_IN_PATHS, *texts).alias("_partition")
+    in_order = rows.select(*columns, key).sortWithinPartitions("_partition")
     with configured(rows.sparkSession, SMALL_BATCHES):
         # One row per task.
         return sum(task.rows for task in in_order.mapInArrow(write, "rows bigint").collect())

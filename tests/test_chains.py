@@ -108,6 +108,14 @@ def test_a_backlog_of_many_small_days_is_carried_by_few_tasks(spark, lake, wareh
     assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
 
 
+@pytest.mark.parametrize("days", [1, 40])
+def test_days_without_any_vehicle_pass_every_stage(spark, lake, warehouse, days):
+    polls = [answer(n, client.POSITIONS, poll(l=[]), run_at=at(n * 86_400)) for n in range(days)]
+    reports = snapshots.poll_positions(recording(spark, *polls), lake, warehouse)
+    assert [(report.read, report.kept) for report in reports] == [(days, days), *[(0, 0)] * 3]
+    assert POSITIONS.refined(lake).files().count() == days
+
+
 def test_a_lost_row_shows_in_the_stage_report(spark, lake, warehouse, monkeypatch):
     snapshots.promote_rows(POSITIONS, frame(spark, "vehicle_positions", [("a", at(0))] * 3), lake)
     load = warehouse.load

@@ -143,6 +143,38 @@ def test_an_unchanged_lake_fills_a_new_warehouse(spark, lake, warehouse, tmp_pat
     assert totals(new.read(RIDERSHIP)) == [("north", 1), ("north", 2)]
 
 
+def test_a_rerun_decodes_only_what_no_finished_run_has_taken_in(lake, warehouse):
+    # The third file is corrupted on purpose.
+    files = [workbook(1, "north", 1), workbook(2, "south", 2), monthly_file(3, b"PK", "west")]
+    run(lake, warehouse, *files)
+    files[1] = workbook(2, "south", 22)
+    with patch.object(sheets, "decode_sheets", wraps=sheets.decode_sheets) as decode:
+        landed, *_ = run(lake, warehouse, *files, workbook(4, "east", 4))
+    assert rows_of(decode.call_args.args[0], "file_id") == [(2,), (3,), (4,)]
+    assert (landed.read, landed.kept, landed.rejected, landed.skipped) == (4, 1, 1, 2)
+    assert totals(warehouse.read(RIDERSHIP)) == [("east", 4), ("north", 1), ("south", 2)]
+
+
+def test_a_load_opens_no_file_that_the_warehouse_has(lake, warehouse):
+    run(lake, warehouse, workbook(1, "São = 1%", 1))
+    for file in Path(lake.refined).glob("*/ano=*/**/part-*"):
+        file.write_bytes(b"corrupted on purpose")
+    *_, loaded = run(lake, warehouse, workbook(2, "south", 2, 3))
+    assert (loaded.read, loaded.kept) == (2, 2)
+    assert totals(warehouse.read(RIDERSHIP)) == [("São = 1%", 1), ("south", 2), ("south", 3)]
+
+
+def test_small_and_large_sheets_in_one_task_keep_their_own_rows(spark):
+    sizes = {1: 2, 2: 10_050, 3: 0, 4: 3}
+    files = [workbook(file_id, "north", *range(size)) for file_id, size in sizes.items()]
+    decoded = sheets.decode_sheets(frame(spark, "ridership_files", files))
+    rows = sheets.sheet_rows(decoded.select("file_id", "content").coalesce(1), HEADERS)
+    assert_rows(
+        rows.select("file_id", "tot_passageiros_transportados"),
+        [(file_id, str(total)) for file_id, size in sizes.items() for total in range(size)],
+    )
+
+
 def test_a_late_version_never_beats_a_newer_unchanged_one(lake, warehouse):
     for file_id, total in ((1, 10), (9, 10), (5, 99)):
         run(lake, warehouse, workbook(file_id, "north", total))

@@ -2,7 +2,7 @@
 
 import os
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from buslake.plans import compaction, snapshots
 from buslake.plans.compaction import CompactionError, compact_refined
 from buslake.plans.snapshots import POSITIONS
-from buslake.session import scratch_folder
+from buslake.session import configured, scratch_folder
 from buslake.sources import folders
-from buslake.storage import batches, files
+from buslake.storage import batches, files, small_files
 from buslake.storage.batches import FileTable
 from tests.samples import document, poll
 from tests.support import Crash, assert_rows, at, crash_before_commit, frame, rows_of
@@ -128,6 +128,50 @@ def test_a_large_backlog_comes_in_portions_oldest_first(spark, table, monkeypatc
     assert [rows_of(portion.files, "dia") for portion in portions] == expected
 
 
+def test_a_scattered_backlog_opens_no_partition_between_its_own(spark, table):
+    days = [(f"{day:02d}",) * 2 for day in range(80)]
+    table.append(polls(spark, *days))
+    for file in Path(table.folder).glob("dia=40/*/*.parquet"):
+        file.write_bytes(b"corrupted on purpose")
+    (backlog,) = table.unprocessed(polls(spark, *days[::2]))
+    assert rows_of(backlog.rows, "nome_arquivo", "dia") == days[1::2]
+
+
+def test_a_backlog_keeps_a_days_polls_together_however_large_the_ledger(spark, table):
+    table.append(polls(spark, *((f"poll{n}", "01") for n in range(40))).coalesce(1))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, as_if_large):
+        (backlog,) = table.unprocessed(polls(spark, ("poll0", "01")))
+        assert rows_of(backlog.rows.groupBy(F.spark_partition_id()).count(), "count") == [(39,)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_wide_backlog_has_the_rows_of_sparks_reader(spark, tmp_path, monkeypatch, file_format):
+    columns = "nome_arquivo string, text string, instant timestamp, wall timestamp_ntz"
+    table = FileTable(spark, str(tmp_path), StructType.fromDDL(columns), ["dia"], file_format)
+
+    def append(prefix: str) -> None:
+        values = [('"ç"\r\n', at(0.5), datetime(2024, 1, 2, 3)), (None, None, None)] * 20
+        values[0] = (str(list(range(9_000))), at(0), None)
+        rows = [(f"{prefix}{day}", *row, f"{day:02d}") for day, row in enumerate(values)]
+        table.append(frame(spark, f"{columns}, dia string", rows))
+
+    append("in tasks ")
+    old_timestamps = configured(spark, {"spark.sql.parquet.outputTimestampType": "INT96"})
+    with patch.object(small_files, "mounted", return_value=None), old_timestamps:
+        append("by spark ")
+        (unmounted,) = table.unprocessed(polls(spark))
+    monkeypatch.setattr(small_files, "SMALL_FILE_BYTES", 10_000)
+    (mounted,) = table.unprocessed(polls(spark))
+    left_to_spark = [path for path in mounted.rows.inputFiles() if "/dia=" in path]
+    assert [Path(path).parent.parent.name for path in left_to_spark] == ["dia=00"] * 2
+    assert mounted.rows.dtypes == unmounted.rows.dtypes
+    assert rows_of(mounted.rows) == rows_of(unmounted.rows) == rows_of(table.read())
+
+
 def test_quarantine_keeps_repeats_within_a_run_but_not_across_runs(spark, lake):
     quarantine = lake.quarantine("things", "trusted")
     rows = [("a", "bad", "x"), ("a", "bad", "x"), ("a", None, None)]
